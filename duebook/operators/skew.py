@@ -1,0 +1,113 @@
+"""Joins and row numbering that stay balanced when one key holds a large share of all rows.
+
+Blank obligation numbers, a guarantee fund or one huge file are such keys. Aggregations
+need no help, because each task combines its rows before the shuffle; joins and windows do.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from duebook.session import BROADCAST_BYTES, CROWDED_ROWS, shuffle_partitions
+from duebook.sources.tables import small_table
+from duebook.sources.workspace import materialise
+
+_KEY_BUCKETS = 65_536
+_CROWDING_FACTOR = 4
+_SLICES_PER_PARTITION = 4
+_BYTES_PER_FIELD = 16
+
+
+def _key_bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+
+
+def crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash buckets of ``keys`` that hold far more than their share, and the pieces that each needs.
+
+    Counting a fixed number of buckets instead of the keys themselves bounds what is shuffled
+    and collected, and reads nothing but the key columns.
+    """
+    harmless = CROWDED_ROWS.of(rows.sparkSession)
+    sizes = dict(rows.groupBy(_key_bucket(keys)).count().where(F.col("count") > harmless).collect())
+    piece = max(harmless, _CROWDING_FACTOR * sum(sizes.values()) // _KEY_BUCKETS, 1)
+    return {bucket: math.ceil(size / piece) for bucket, size in sizes.items() if size > piece}
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows`` and say whether every executor can afford a copy."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(rows.columns)
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return size <= BROADCAST_BYTES.of(rows.sparkSession)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose keys may be skewed, to a ``lookup`` that has few rows per key.
+
+    A lookup that is measured to be small is broadcast, so ``rows`` are not shuffled at all; any
+    other is joined with salting. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Both sides are read more than once, so pass stored tables if they are costly to compute.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return _salted_join(rows, lookup, keys, how)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Deal the rows of crowded keys out to several tasks, and repeat only their lookup rows."""
+    crowded = crowded_buckets(rows, keys)
+    if not crowded:
+        return rows.join(lookup, list(keys), how)
+
+    # At most one row per hash bucket, whatever the size of the input.
+    pieces = F.broadcast(small_table(rows.sparkSession, crowded.items(), "_bucket bigint, _pieces int"))
+
+    def with_pieces(side: DataFrame) -> DataFrame:
+        return side.withColumn("_bucket", _key_bucket(keys)).join(pieces, "_bucket", "left").fillna({"_pieces": 1})
+
+    # The salt follows the input partition and not the row order, so a retried task repeats it.
+    dealt = with_pieces(rows).withColumn("_salt", F.spark_partition_id() % F.col("_pieces"))
+    same_types = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    repeated = with_pieces(same_types).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+    helpers = ("_bucket", "_pieces")
+    return dealt.drop(*helpers).join(repeated.drop(*helpers), [*keys, "_salt"], how).drop("_salt")
+
+
+def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the column ``name``, which numbers the rows of each group from 1 in ``order``.
+
+    Ordinary groups take one window. Crowded ones are sorted across many tasks.
+    """
+    crowded = crowded_buckets(rows, groups)
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).cast("bigint")
+    if not crowded:
+        return rows.withColumn(name, place)
+    is_crowded = _key_bucket(groups).isin(list(crowded))
+    ordinary = rows.where(~is_crowded).withColumn(name, place)
+    return ordinary.unionByName(_number_in_slices(rows.where(is_crowded), groups, order, name))
+
+
+def _number_in_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Cut the ordered rows into slices, number each slice, and add the rows of the slices before it.
+
+    The input partition is the last sort key, so that even exact copies fall into several slices.
+    Spark picks the cuts afresh on every evaluation; storing the slices fixes them.
+    """
+    slice_count = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    cut = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(slice_count, *groups, *order, "_origin")
+    sliced = materialise(cut.withColumn("_slice", F.spark_partition_id()).drop("_origin"), "slices")
+    sliced = sliced.withColumn("_group", F.struct(*groups))
+
+    earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sliced.groupBy("_group", "_slice").count()
+    # Only the first group of a slice can have begun earlier, so at most one row per slice is broadcast.
+    carried = sizes.select("_group", "_slice", F.sum("count").over(earlier_slices).alias("_carried")).dropna()
+
+    place = F.row_number().over(Window.partitionBy(*groups, "_slice").orderBy(*order))
+    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
+        *rows.columns, (F.coalesce("_carried", F.lit(0)) + place).alias(name)
+    )

@@ -1,0 +1,78 @@
+"""The few file operations that Spark's readers and writers do not offer."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+_PARQUET_MAGIC = b"PAR1"
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` has been committed."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The locations directly inside ``folder`` in name order; none if it does not exist."""
+    filesystem, path = _resolve(spark, folder)
+    if not filesystem.exists(path):
+        return []
+    return sorted(f"{folder}/{status.getPath().getName()}" for status in filesystem.listStatus(path))
+
+
+def holds_parquet(spark: SparkSession, location: str) -> bool:
+    """Whether the first data file at or under ``location`` is Parquet rather than text."""
+    filesystem, path = _resolve(spark, location)
+    files = filesystem.listFiles(path, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            content = filesystem.open(file)
+            try:
+                return content.readNBytes(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
+            finally:
+                content.close()
+    return False
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty marker file."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.create(path, True).close()
+
+
+class OwnFolder:
+    """A new, uniquely named folder inside ``parent``: the only kind of path that this library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.location = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self._spark = spark
+        self._filesystem, self._path = _resolve(spark, self.location)
+        self._filesystem.mkdirs(self._path)
+
+    def _inside(self, child: str):
+        return _resolve(self._spark, f"{self.location}/{child}")[1]
+
+    def hand_over(self, child: str, receiver: OwnFolder) -> None:
+        """Move ``child`` into ``receiver`` in one step."""
+        if not self._filesystem.rename(self._inside(child), receiver._inside(child)):
+            raise OSError(f"Could not move {child} from {self.location} to {receiver.location}")
+
+    def remove(self, child: str | None = None) -> None:
+        """Remove the folder, or only its ``child``."""
+        self._filesystem.delete(self._inside(child) if child else self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._filesystem.deleteOnExit(self._path)

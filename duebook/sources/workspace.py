@@ -1,0 +1,62 @@
+"""Working storage for intermediate tables, in the shared folder named by ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from duebook.sources.filesystem import OwnFolder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="duebook-"))
+    return context.getCheckpointDir()
+
+
+def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(spark, shared_folder(spark), f"duebook-{purpose}")
+
+
+def working_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new, empty folder that lasts until the application ends."""
+    folder = _own_folder(spark, purpose)
+    folder.remove_on_exit()
+    return folder
+
+
+def new_workspace(spark: SparkSession, purpose: str) -> str:
+    """The location of a new :func:`working_folder`."""
+    return working_folder(spark, purpose).location
+
+
+def materialise(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once and return them as a table that is stored until the application ends.
+
+    Unlike a cache, the table outlives any executor, and each reader scans only the columns that it needs.
+    """
+    return _store(rows, new_workspace(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialise` for one block only, so that a long-running stream leaves nothing behind."""
+    folder = _own_folder(rows.sparkSession, purpose)
+    try:
+        yield _store(rows, folder.location)
+    finally:
+        folder.remove()
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
