@@ -10,14 +10,28 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.cluster.session import build_session
 from duebook.operators.evaluation import score_inventory
 from duebook.operators.validation import period_totals
-from duebook.plans import clean, export, feature_tables, ingest, maintain, monthly, profile, score, studies, train, validate
+from duebook.plans import (
+    clean,
+    export,
+    feature_tables,
+    ingest,
+    maintain,
+    monthly,
+    profile,
+    score,
+    studies,
+    train,
+    validate,
+)
+from duebook.queries.index import ready_made_queries
 from duebook.schema import FOREST, LINE_SCHEMA, MODELS, PRICED_SCORE_SCHEMA, RAW_SCHEMA
-from duebook.session import build_session
 from duebook.settings import DEFAULT_CUTOFF, DEFAULT_EXPERIMENT, DEFAULT_SALT, TARGET_RULES, Experiment, ModelSettings
 from duebook.sources.model_store import load_model
-from duebook.sources.score_zone import publish_scores, read_scores
+from duebook.sources.score_zone import publish_scores, read_score_table, read_scores
+from duebook.sources.tables import read_table, replace_table
 from duebook.streaming import corrections, loads, monitors
 from duebook.streaming.arrivals import read_arrivals
 
@@ -38,23 +52,24 @@ _LOCATIONS = {
     "zone": "the trusted zone",
     "catalog": "the table of known codes",
     "set-aside": "where rows of other periods go",
-    "quarantine": "where rejected corrections go",
+    "quarantine": "where unusable files, lines and corrections go",
     "reports": "where reports go",
     "models": "the model store",
     "scores": "the score zone",
     "base": "the folder that holds all zones",
+    "tables": "the folder of tables, each stored as <name>.parquet",
     "inbox": "the folder in which Parquet files arrive",
     "progress": "where the stream keeps its progress",
 }
 
-_COMMANDS: list[tuple[Job, Sequence[str | Options]]] = []
+COMMANDS: list[tuple[Job, Sequence[str | Options]]] = []
 
 
 def _command(*arguments: str | Options) -> Callable[[Job], Job]:
     """Make a sub-command of a function, taking the named locations and the given groups of options."""
 
     def register(job: Job) -> Job:
-        _COMMANDS.append((job, arguments))
+        COMMANDS.append((job, arguments))
         return job
 
     return register
@@ -72,6 +87,13 @@ def _model_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--model", choices=MODELS, default=FOREST, help="the saved model to apply")
 
 
+def _query_option(parser: argparse.ArgumentParser) -> None:
+    queries = ready_made_queries()
+    parser.add_argument("query", choices=queries, metavar="QUERY", help="one of the queries below")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "queries:\n" + "\n".join(f"  {name:28}{query.__doc__}" for name, query in queries.items())
+
+
 def _run_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--run-id", required=True, help="names the run's reports, models and scores")
     parser.add_argument("--target", choices=TARGET_RULES, default=DEFAULT_EXPERIMENT.target.name, help="risk rule")
@@ -86,21 +108,24 @@ def _training_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lr-max-iter", type=int, default=usual.models.lr_max_iter, help="logistic iterations")
     parser.add_argument("--rf-trees", type=int, default=usual.models.rf_trees, help="trees in the forest")
     parser.add_argument("--rf-max-depth", type=int, default=usual.models.rf_max_depth, help="depth of each tree")
+    parser.add_argument("--predictors", nargs="+", default=usual.predictors, metavar="NAME", help="use only these")
 
 
-def _salt() -> str:
+def key_salt() -> str:
+    """The secret that makes record keys anonymous."""
     if not os.environ.get(SALT_VARIABLE):
         logger.warning("%s is not set, so anyone who can list obligation numbers can reverse the keys", SALT_VARIABLE)
     return os.environ.get(SALT_VARIABLE) or DEFAULT_SALT
 
 
 def _run(args: Arguments, **training) -> Experiment:
-    return Experiment(args.run_id, TARGET_RULES[args.target], _salt(), **training)
+    return Experiment(args.run_id, TARGET_RULES[args.target], key_salt(), **training)
 
 
 def _experiment(args: Arguments) -> Experiment:
     models = ModelSettings(args.lr_max_iter, args.rf_trees, args.rf_max_depth)
-    return _run(args, seed=args.seed, test_size=args.test_size, sample_fraction=args.sample_fraction, models=models)
+    choices = {name: getattr(args, name) for name in ("seed", "test_size", "sample_fraction", "predictors")}
+    return _run(args, models=models, **choices)
 
 
 @_command("source", "output")
@@ -130,7 +155,8 @@ def build_zone(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("source", "catalog", "output", _cutoff_option)
 def quarantine_rows(spark: SparkSession, args: Arguments) -> DataFrame:
     """Split a delivery into passed and quarantined rows."""
-    return clean.quarantine_delivery(spark, args.source, args.catalog, args.output, args.cutoff).groupBy("reasons").count()
+    judged = clean.quarantine_delivery(spark, args.source, args.catalog, args.output, args.cutoff)
+    return judged.groupBy("reasons").count()
 
 
 @_command("source", "zone", "set-aside", _cutoff_option)
@@ -139,6 +165,12 @@ def load_period(spark: SparkSession, args: Arguments) -> DataFrame:
     return maintain.load_period(spark, args.source, args.zone, args.set_aside, args.cutoff)
 
 
+@_command("source", "zone")
+def preview_corrections(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show what correction files would change, without changing the zone."""
+    return maintain.preview_corrections(spark, args.source, args.zone)
+
+
 @_command("source", "zone", "quarantine")
 def apply_corrections(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge correction files into the trusted zone."""
@@ -166,7 +198,8 @@ def store_features(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("zone", "reports", "models", "scores", _training_options)
 def train_models(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train, save and compare both models."""
-    return train.train_and_compare(spark, args.zone, args.reports, args.models, args.scores, _experiment(args))["metrics"]
+    reports = train.train_and_compare(spark, args.zone, args.reports, args.models, args.scores, _experiment(args))
+    return reports["metrics"]
 
 
 @_command("zone", "scores", _training_options)
@@ -196,7 +229,7 @@ def score_delivery(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("source", "scores")
 def publish(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish a score table to the score zone, without its balances."""
-    publish_scores(spark.read.parquet(args.source), args.scores)
+    publish_scores(read_score_table(spark, args.source), args.scores)
     return score_inventory(read_scores(spark, args.scores))
 
 
@@ -218,6 +251,13 @@ def run_month(spark: SparkSession, args: Arguments) -> DataFrame:
     return monthly.run_month(spark, args.source, monthly.Layout(args.base, args.cutoff), _experiment(args))
 
 
+@_command(_query_option, "tables", "output")
+def run_query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the result of a ready-made query as Parquet."""
+    replace_table(ready_made_queries()[args.query](spark, args.tables), args.output)
+    return read_table(spark, args.output).selectExpr("count(*) AS stored_rows")
+
+
 @_command("inbox", "zone", "progress", _cutoff_option, _interval_option)
 def stream_load(spark: SparkSession, args: Arguments) -> None:
     """Append arriving raw rows to a trusted zone."""
@@ -243,20 +283,21 @@ def stream_metrics(spark: SparkSession, args: Arguments) -> None:
 def stream_corrections(spark: SparkSession, args: Arguments) -> None:
     """Keep the latest of the arriving corrections per obligation and period."""
     lines = read_arrivals(spark, args.inbox, LINE_SCHEMA)
-    corrections.start_latest_corrections(lines, args.output, _salt(), args.interval).awaitTermination()
+    corrections.start_latest_corrections(lines, args.output, key_salt(), args.interval).awaitTermination()
 
 
 @_command("inbox", "models", "output", "progress", _run_options, _model_option, _cutoff_option, _interval_option)
 def stream_scores(spark: SparkSession, args: Arguments) -> None:
     """Score arriving raw rows with a saved model."""
     raw, model = read_arrivals(spark, args.inbox, RAW_SCHEMA), load_model(spark, args.models, args.run_id, args.model)
-    loads.start_scoring(raw, model, args.output, args.progress, _run(args), args.cutoff, args.interval).awaitTermination()
+    query = loads.start_scoring(raw, model, args.output, args.progress, _run(args), args.cutoff, args.interval)
+    query.awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="duebook", description="Loan-portfolio analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for job, arguments in _COMMANDS:
+    for job, arguments in COMMANDS:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for argument in arguments:

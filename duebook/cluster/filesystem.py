@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -33,18 +35,25 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def holds_parquet(spark: SparkSession, location: str) -> bool:
-    """Whether the first data file at or under ``location`` is Parquet rather than text."""
+    """Whether the first data file at or under ``location``, which may be a glob, is Parquet rather than text."""
     filesystem, path = _resolve(spark, location)
-    files = filesystem.listFiles(path, True)
-    while files.hasNext():
-        file = files.next().getPath()
-        if not file.getName().startswith(("_", ".")):
-            content = filesystem.open(file)
-            try:
-                return content.readNBytes(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
-            finally:
-                content.close()
-    return False
+    first = next(_data_files(filesystem, filesystem.globStatus(path) or ()), None)
+    if first is None:
+        return False
+    with closing(filesystem.open(first)) as content:
+        return content.readNBytes(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
+
+
+def _data_files(filesystem, entries: Iterable) -> Iterator:
+    """The files among and under ``entries``, less those that Spark's readers skip."""
+    for entry in entries:
+        path = entry.getPath()
+        if path.getName().startswith(("_", ".")):
+            continue
+        if entry.isDirectory():
+            yield from _data_files(filesystem, filesystem.listStatus(path))
+        else:
+            yield path
 
 
 def touch(spark: SparkSession, location: str) -> None:

@@ -19,13 +19,29 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TUNING = {
+    # The JVM never compiles a longer method. Cleaning 32 fields in one would run interpreted, at half the speed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """``spark`` with the settings that make the jobs fast, except those that its owner has chosen.
+
+    The readers call this, so that a session made elsewhere is served as well. No result depends on it.
+    """
+    for key, value in _TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
 
 def build_session(
     app_name: str = "duebook", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName(app_name).config(map={**_SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tuned((builder.master(master) if master else builder).getOrCreate())
 
 
 @dataclass(frozen=True)
@@ -43,6 +59,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.duebook.broadcastBytes", 32 * 2**20)
 # The number of rows from which one key may be spread over several tasks.
 CROWDED_ROWS = Limit("spark.duebook.crowdedRows", 50_000)
+# The most catalog entries that are written into a plan instead of being joined.
+LISTED_CODES = Limit("spark.duebook.listedCodes", 10_000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,14 +1,17 @@
-"""Working storage for intermediate tables, in the shared folder named by ``spark.checkpoint.dir``."""
+"""Intermediate tables: stored in the shared folder named by ``spark.checkpoint.dir``, or made from a few values."""
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from duebook.sources.filesystem import OwnFolder
+from duebook.cluster.filesystem import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,3 +63,14 @@ def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def as_struct(schema: str | T.StructType) -> T.StructType:
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | T.StructType) -> DataFrame:
+    """A table of settings or model parameters. Sent as Arrow, it needs no Python workers to be read."""
+    struct = as_struct(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -1 +1,5 @@
-"""Column expressions: the business rules and text formats that all operators share."""
+"""The business rules and text formats that all operators share.
+
+Most are columns. Rules that are applied to dozens of fields at once take and return SQL text
+instead, which reaches Spark in one call where the same columns would take thousands.
+"""

@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from duebook.functions.sql_text import sql_name
+
 TRAIN = "train"
 TEST = "test"
 
@@ -45,6 +47,7 @@ def is_sampled(key: Column, fraction: float, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(_SAMPLE_LOTS)) < round(fraction * _SAMPLE_LOTS)
 
 
-def fingerprint(names: Iterable[str]) -> Column:
-    """A 64-bit digest of the named columns that also tells where the nulls are."""
-    return F.xxhash64(*[part for name in names for part in (F.col(name).isNull(), F.col(name))])
+def fingerprint(names: Iterable[str], variant: int = 0) -> Column:
+    """A 64-bit digest of the named columns that also tells where the nulls are. Each ``variant`` is another digest."""
+    parts = ", ".join(f"isnull({name}), {name}" for name in map(sql_name, names))
+    return F.expr(f"xxhash64({variant}, {parts})")

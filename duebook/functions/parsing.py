@@ -1,4 +1,4 @@
-"""Reading integers, amounts and dates from delivered text.
+"""Reading integers, amounts and dates from delivered text. Each function takes and returns a SQL expression.
 
 Every parser gives null for text that it cannot read, whatever the session's ANSI mode.
 A pattern guards each cast: a bare cast would accept text such as ``1d``, ``NaN`` or
@@ -8,88 +8,92 @@ A pattern guards each cast: a bare cast would accept text such as ``1d``, ``NaN`
 from __future__ import annotations
 
 import datetime
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # ``\z`` rather than ``$``, which would also match before a final line break.
 _INTEGER = r"\A([+-]?[0-9]++)(?:\.[0-9]*+)?\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SLASH_DATE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
+_WHOLE_SERIAL = r"\A[0-9]{1,5}\z"
 
 # Day zero of spreadsheet serial dates.
 _SERIAL_EPOCH = datetime.date(1899, 12, 30)
 
 
-def is_blank(text: Column) -> Column:
+def is_blank(text: str) -> str:
     """True for null, empty text and text of spaces only. Tabs and no-break spaces are values."""
-    return text.isNull() | (F.trim(text) == "")
+    return f"coalesce(trim({text}) = '', true)"
+
+
+def finite(number: str) -> str:
+    """``number``, or null if it has overflowed or is not a number."""
+    return f"IF(abs({number}) < double('inf'), {number}, NULL)"
 
 
-def parse_integer(text: Column) -> Column:
+def parse_integer(text: str) -> str:
     """A 32-bit integer from optionally signed digits; a decimal fraction is dropped."""
-    return F.regexp_extract(text, _INTEGER, 1).try_cast("int")
+    return f"try_cast(regexp_extract({text}, r'{_INTEGER}', 1) AS INT)"
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: str) -> str:
     """A finite double from a decimal number with optional sign and exponent."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
+    return finite(f"try_cast(IF({text} RLIKE r'{_DECIMAL}', {text}, NULL) AS DOUBLE)")
 
 
-def parse_amount(text: Column) -> Column:
+def parse_amount(text: str) -> str:
     """An amount of money, in which commas separate thousands."""
-    return parse_decimal(F.replace(text, F.lit(",")))
+    return parse_decimal(f"replace({text}, ',')")
 
 
-def parse_iso_date(text: Column) -> Column:
+def parse_iso_date(text: str) -> str:
     """A real date of the years 1 to 9999 written as ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return f"IF({text} RLIKE r'{_ISO_DATE}', try_cast({text} AS DATE), NULL)"
 
 
-def _slash_fields(text: Column) -> tuple[Column, Column, Column]:
-    return text.substr(1, 2), text.substr(4, 2), text.substr(7, 4)
+def _slash_fields(text: str) -> tuple[str, str, str]:
+    return f"substr({text}, 1, 2)", f"substr({text}, 4, 2)", f"substr({text}, 7, 4)"
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> str:
     """The first real date among ``yyyy-MM-dd``, ``dd/MM/yyyy`` and ``MM/dd/yyyy``.
 
     Month-first can only win when the middle field is too large for a month, so one cast is enough.
     """
     first, middle, year = _slash_fields(text)
-    reordered = F.when(middle <= "12", F.concat_ws("-", year, middle, first)).otherwise(
-        F.concat_ws("-", year, first, middle)
-    )
-    return F.when(text.rlike(_ISO_DATE), text).when(text.rlike(_SLASH_DATE), reordered).try_cast("date")
+    return f"""try_cast(CASE
+        WHEN {text} RLIKE r'{_ISO_DATE}' THEN {text}
+        WHEN {text} RLIKE r'{_SLASH_DATE}' THEN IF(
+            {middle} <= '12', concat_ws('-', {year}, {middle}, {first}), concat_ws('-', {year}, {first}, {middle})
+        )
+    END AS DATE)"""
 
 
-def date_form(text: Column) -> Column:
+def date_form(text: str) -> str:
     """Name the way in which trimmed ``text`` states a date.
 
     ``ambiguous`` marks text that is one date when read day first and another when read month first.
     """
     first, middle, _ = _slash_fields(text)
-    return (
-        F.when(is_blank(text), "missing")
-        .when(parse_date(text).isNull(), F.when(text.rlike(r"\A[0-9]{1,5}\z"), "serial").otherwise("invalid"))
-        .when(~text.contains("/"), "iso")
-        .when(middle > "12", "month_first")
-        .when((first <= "12") & (first != middle), "ambiguous")
-        .otherwise("day_first")
-    )
-
-
-def parse_serial_date(text: Column) -> Column:
+    return f"""CASE
+        WHEN {is_blank(text)} THEN 'missing'
+        WHEN {text} RLIKE r'{_WHOLE_SERIAL}' THEN 'serial'
+        WHEN {parse_date(text)} IS NULL THEN 'invalid'
+        WHEN NOT contains({text}, '/') THEN 'iso'
+        WHEN {middle} > '12' THEN 'month_first'
+        WHEN {first} <= '12' AND {first} != {middle} THEN 'ambiguous'
+        ELSE 'day_first'
+    END"""
+
+
+def parse_serial_date(text: str) -> str:
     """The date of a spreadsheet serial number; the fraction, a time of day, is dropped."""
-    days = parse_decimal(F.trim(text))
+    days = f"try_cast({text} AS DOUBLE)"
     earliest, latest = ((end - _SERIAL_EPOCH).days for end in (datetime.date.min, datetime.date.max))
-    in_calendar = (days >= earliest) & (days < latest + 1)
-    return F.when(in_calendar, F.date_add(F.lit(_SERIAL_EPOCH), F.floor(days).cast("int")))
+    in_calendar = f"trim({text}) RLIKE r'{_DECIMAL}' AND {days} >= {earliest} AND {days} < {latest + 1}"
+    return f"IF({in_calendar}, date_add(DATE '{_SERIAL_EPOCH}', int(floor({days}))), NULL)"
 
 
-def normalise_sheet_date(cell: Column) -> Column:
+def normalise_sheet_date(cell: str) -> str:
     """A date cell as ``yyyy-MM-dd`` text. Other cells stay as they are, for cleaning to judge."""
-    date = F.coalesce(parse_iso_date(cell.substr(1, 10)), parse_serial_date(cell))
-    return F.coalesce(date.cast("string"), cell)
+    date = f"coalesce({parse_iso_date(f'substr({cell}, 1, 10)')}, {parse_serial_date(cell)})"
+    return f"coalesce(string({date}), {cell})"

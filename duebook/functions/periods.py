@@ -2,28 +2,39 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 class Period(NamedTuple):
+    """A reporting month."""
+
     anio: int
     mes: int
 
+    @classmethod
+    def of(cls, day: datetime.date) -> Period:
+        return cls(day.year, day.month)
+
     @property
     def previous(self) -> Period:
         return Period(self.anio, self.mes - 1) if self.mes > 1 else Period(self.anio - 1, 12)
 
 
-def whole_months(later: Column, earlier: Column) -> Column:
-    """Completed months from ``earlier`` to ``later``, rounded down; month end to month end is whole."""
-    calendar_months = (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
-    both_month_ends = (later == F.last_day(later)) & (earlier == F.last_day(earlier))
-    unfinished = (F.day(later) < F.day(earlier)) & ~both_month_ends
-    return (calendar_months - unfinished.cast("int")).cast("bigint")
+def periods_of(rows: DataFrame) -> list[Period]:
+    """The periods that occur in ``rows``."""
+    return [Period(*row) for row in rows.select(*Period._fields).distinct().collect()]
+
+
+def whole_months(later: str, earlier: str) -> str:
+    """SQL for the completed months from ``earlier`` to ``later``, rounded down; month end to month end is whole."""
+    calendar_months = f"(year({later}) - year({earlier})) * 12 + month({later}) - month({earlier})"
+    both_month_ends = f"{later} = last_day({later}) AND {earlier} = last_day({earlier})"
+    return f"bigint({calendar_months} - int(day({later}) < day({earlier}) AND NOT ({both_month_ends})))"
 
 
 def in_period(period: Period) -> Column:
@@ -46,7 +57,7 @@ def month_number() -> Column:
     return F.col("anio").cast("bigint") * 12 + F.col("mes") - 1
 
 
-def period_of(month: Column) -> list[Column]:
+def period_columns(month: Column) -> list[Column]:
     """The ``anio`` and ``mes`` columns of a :func:`month_number`."""
     within_year = F.pmod(month, F.lit(12))
     return [((month - within_year) / 12).cast("int").alias("anio"), (within_year + 1).cast("int").alias("mes")]

@@ -1,4 +1,4 @@
-"""Values written into SQL that has to be kept as text: in audit records and in saved models."""
+"""Names and values from the data, written into SQL text so that they cannot change its meaning."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ import re
 from collections.abc import Sequence
 
 
+def sql_name(name: str) -> str:
+    """A reference to the column ``name``."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def sql_text(value: str) -> str:
     """A literal for ``value``. Unusual text is given as bytes, which no escape or placeholder can alter."""
     is_plain = re.fullmatch(r"[\w ./-]*", value, re.ASCII) and "__THIS__" not in value

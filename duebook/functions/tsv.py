@@ -1,4 +1,4 @@
-"""Tab-separated records as single lines of text.
+"""Tab-separated records as single lines of text. Each function takes and returns a SQL expression.
 
 A field that holds a tab, a double quote or a line break is wrapped in double quotes,
 with inner quotes doubled. A backslash is ordinary text.
@@ -6,45 +6,46 @@ with inner quotes doubled. A backslash is ordinary text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_TAB, _LINE_FEED, _CARRIAGE_RETURN = "chr(9)", "chr(10)", "chr(13)"
+_QUOTE, _TWO_QUOTES = "'\"'", "'\"\"'"
 
 # Possessive quantifiers keep matching linear, and off the call stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^"\t]*+'
 
 
-def without_carriage_return(line: Column) -> Column:
+def without_carriage_return(line: str) -> str:
     """``line`` without the one carriage return that a Windows line end leaves behind."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return f"IF(endswith({line}, {_CARRIAGE_RETURN}), left({line}, length({line}) - 1), {line})"
 
 
-def header_names(line: Column) -> Column:
+def header_names(line: str) -> str:
     """The names in a header line, taken literally apart from a leading byte order mark."""
-    return F.split(F.regexp_replace(line, "\\A\ufeff", ""), "\t")
+    return rf"split(regexp_replace({line}, r'\A\x{{FEFF}}', ''), {_TAB})"
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """The fields of ``line``, still wrapped; null if a quote is stray or unclosed."""
-    ended = F.concat(line, F.lit("\t"))
-    return F.when(~line.contains('"'), F.split(line, "\t")).when(
-        ended.rlike(rf"\A(?:(?:{_FIELD})\t)*+\z"), F.regexp_extract_all(ended, F.lit(rf"\G({_FIELD})\t"))
-    )
+    ended = f"concat({line}, {_TAB})"
+    return rf"""CASE
+        WHEN NOT contains({line}, {_QUOTE}) THEN split({line}, {_TAB})
+        WHEN {ended} RLIKE r'\A(?:(?:{_FIELD})\t)*+\z' THEN regexp_extract_all({ended}, r'\G({_FIELD})\t')
+    END"""
 
 
-def unwrap_field(field: Column) -> Column:
+def unwrap_field(field: str) -> str:
     """The value of one of :func:`split_fields`' fields; null if it is empty."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    inner = f"replace(substr({field}, 2, length({field}) - 2), {_TWO_QUOTES}, {_QUOTE})"
+    return f"""CASE
+        WHEN {field} IN ('', {_TWO_QUOTES}) THEN NULL WHEN startswith({field}, {_QUOTE}) THEN {inner} ELSE {field}
+    END"""
 
 
-def wrap_field(value: Column) -> Column:
+def wrap_field(value: str) -> str:
     """``value`` as a field, in quotes only if it needs them."""
-    quote = F.lit('"')
-    wrapped = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
-    needs_quotes = value.contains("\t") | value.contains('"') | value.contains("\n") | value.contains("\r")
-    return F.when(needs_quotes, wrapped).otherwise(value)
+    needs_quotes = " OR ".join(f"contains({value}, {mark})" for mark in (_TAB, _QUOTE, _LINE_FEED, _CARRIAGE_RETURN))
+    return f"IF({needs_quotes}, concat({_QUOTE}, replace({value}, {_QUOTE}, {_TWO_QUOTES}), {_QUOTE}), {value})"
 
 
-def join_fields(values: Column) -> Column:
+def join_fields(values: str) -> str:
     """An array of values as one record without its line end. Nulls become empty fields."""
-    return F.array_join(F.transform(values, wrap_field), "\t", null_replacement="")
+    return f"array_join(transform({values}, value -> {wrap_field('value')}), {_TAB}, '')"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,22 +13,29 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.features import FEATURES, Preparation, learn_preparation
+from duebook.cluster.session import run_together
+from duebook.cluster.workspace import small_table
+from duebook.operators.features import FEATURES, SCALED_FEATURES, Preparation, learn_preparation
 from duebook.operators.modelling import class_weights
 from duebook.operators.predictors import check_predictors
 from duebook.operators.reshape import stack
-from duebook.schema import FOREST, LABEL, LOGISTIC, MODELS
-from duebook.session import run_together
+from duebook.schema import FOREST, LABEL, LOGISTIC, MODELS, PREDICTORS
 from duebook.settings import ModelSettings
-from duebook.sources.tables import small_table
 
 L2_PENALTY = 0.01
 DECISION_THRESHOLD = 0.5
 
+# Trees split on the order of values alone, so only the logistic model needs them scaled.
+VECTOR_OF = {LOGISTIC: SCALED_FEATURES, FOREST: FEATURES}
+
 _WEIGHT = "class_weight"
-_TRAINING_COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "weightCol": _WEIGHT}
 
-# Declaring both classes saves the forest a scan, and keeps two probabilities if one class has no rows.
+# In every step of a fit each task sends back its statistics, which costs more than a few rows do.
+_FEWEST_ROWS_PER_TASK = 20_000
+
+# The forest gets the label with both classes declared, which saves a scan and keeps two probabilities if one
+# class has no rows. The logistic model must not: it would then take a book without risk for one full of risk.
+_DECLARED_LABEL = "declared_label"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -48,25 +56,27 @@ class TrainingSet:
         return all(self.label_rows.values())
 
 
-def prepare_training(train: DataFrame, exact_medians: bool = False) -> TrainingSet:
+def prepare_training(
+    train: DataFrame, predictors: Sequence[str] = PREDICTORS, exact_medians: bool = False
+) -> TrainingSet:
     """Learn class weights and feature preparation. ``train`` is read several times and should be stored."""
-    check_predictors(train)
+    check_predictors(train, predictors)
     labels, preparation = run_together(
-        train.sparkSession, class_weights(train).collect, partial(learn_preparation, train, exact_medians)
+        train.sparkSession, class_weights(train).collect, partial(learn_preparation, train, predictors, exact_medians)
     )
     weights = {row[LABEL]: row[_WEIGHT] for row in labels}
     weighted = train.withColumn(_WEIGHT, F.when(F.col(LABEL) == 1, weights[1]).otherwise(weights[0]))
-    return TrainingSet(
-        weighted.withMetadata(LABEL, _TWO_CLASSES), preparation, {row[LABEL]: row.train_rows for row in labels}
-    )
+    return TrainingSet(weighted, preparation, {row[LABEL]: row.train_rows for row in labels})
 
 
 def logistic_estimator(max_iterations: int, tolerance: float = 1e-6) -> LogisticRegression:
-    return LogisticRegression(maxIter=max_iterations, tol=tolerance, regParam=L2_PENALTY, **_TRAINING_COLUMNS)
+    columns = {"featuresCol": VECTOR_OF[LOGISTIC], "labelCol": LABEL, "weightCol": _WEIGHT}
+    return LogisticRegression(maxIter=max_iterations, tol=tolerance, regParam=L2_PENALTY, **columns)
 
 
 def forest_estimator(trees: int, max_depth: int, seed: int) -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed, **_TRAINING_COLUMNS)
+    columns = {"featuresCol": VECTOR_OF[FOREST], "labelCol": _DECLARED_LABEL, "weightCol": _WEIGHT}
+    return RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed, **columns)
 
 
 def estimators(settings: ModelSettings, seed: int, names: Sequence[str] = MODELS) -> dict[str, Estimator]:
@@ -78,19 +88,28 @@ def estimators(settings: ModelSettings, seed: int, names: Sequence[str] = MODELS
     return {name: known[name]() for name in names}
 
 
-def fit_model(training: TrainingSet, estimator: Estimator) -> PipelineModel:
-    """Fit ``estimator`` and return it behind its feature preparation. Only the logistic model needs scaling."""
+def fit_models[Name](training: TrainingSet, unfitted: Mapping[Name, Estimator]) -> dict[Name, PipelineModel]:
+    """Fit classifiers side by side, and return each behind its feature preparation.
+
+    Every fit reads its vectors two or three times, so they are built once for all and cached.
+    Whatever a lost executor held is built again from the stored train rows.
+    """
     if not training.size:
         raise ValueError("There are no train rows to fit a model on")
-    preparation = training.preparation.pipeline(scaled=isinstance(estimator, LogisticRegression))
-    vectors = preparation.transform(training.rows).select(*_TRAINING_COLUMNS.values())
-    return PipelineModel([*preparation.stages, estimator.fit(vectors)])
+    preparation = training.preparation
+    vectors = preparation.encoding().transform(training.rows).select(FEATURES, LABEL, _WEIGHT).persist()
+    try:
+        most_tasks = math.ceil(vectors.count() / _FEWEST_ROWS_PER_TASK)
+        declared = F.col(LABEL).alias(_DECLARED_LABEL, metadata=_TWO_CLASSES)
+        inputs = preparation.scaling().transform(vectors.coalesce(most_tasks)).select("*", declared)
 
+        def fit(estimator: Estimator) -> PipelineModel:
+            return PipelineModel([*preparation.stages(estimator.getFeaturesCol()), estimator.fit(inputs)])
 
-def fit_models(training: TrainingSet, unfitted: Mapping[str, Estimator]) -> dict[str, PipelineModel]:
-    """Fit several classifiers side by side."""
-    fits = [partial(fit_model, training, estimator) for estimator in unfitted.values()]
-    return dict(zip(unfitted, run_together(training.rows.sparkSession, *fits), strict=True))
+        fitted = run_together(vectors.sparkSession, *[partial(fit, estimator) for estimator in unfitted.values()])
+    finally:
+        vectors.unpersist()
+    return dict(zip(unfitted, fitted, strict=True))
 
 
 def with_risk(rows: DataFrame, model: PipelineModel) -> DataFrame:
@@ -124,8 +143,10 @@ def feature_diagnostics(
     entries = []
     for name, model in models.items():
         fitted = model.stages[-1]
-        is_linear = isinstance(fitted, LogisticRegressionModel)
-        metric, values = ("coefficient", fitted.coefficients) if is_linear else ("importance", fitted.featureImportances)
+        if isinstance(fitted, LogisticRegressionModel):
+            metric, values = "coefficient", fitted.coefficients
+        else:
+            metric, values = "importance", fitted.featureImportances
         for index, (feature, value) in enumerate(zip(feature_names, values.toArray().tolist(), strict=True)):
             entries.append((run_id, name, metric, index, feature, value, abs(value)))
     schema = (

@@ -3,21 +3,14 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.parsing import is_blank, parse_amount, parse_date, parse_integer
 from duebook.functions.periods import whole_months
-from duebook.schema import (
-    AMOUNT_COLUMNS,
-    DATE_COLUMNS,
-    INTEGER_COLUMNS,
-    RAW_COLUMNS,
-    TRUSTED_COLUMNS,
-    require_columns,
-)
+from duebook.schema import AMOUNT_COLUMNS, DATE_COLUMNS, INTEGER_COLUMNS, RAW_COLUMNS, TRUSTED_COLUMNS, require_columns
 from duebook.settings import DEFAULT_CUTOFF
 
 COLUMN_KINDS = {
@@ -26,7 +19,7 @@ COLUMN_KINDS = {
     **dict.fromkeys(DATE_COLUMNS, "date"),
 }
 
-_PARSERS: dict[str, Callable[[Column], Column]] = {"integer": parse_integer, "amount": parse_amount, "date": parse_date}
+_PARSERS = {"integer": parse_integer, "amount": parse_amount, "date": parse_date}
 
 # Each derived ratio with its numerator and its divisor.
 RATIOS = {
@@ -35,33 +28,28 @@ RATIOS = {
 }
 
 
-def typed_value(name: str) -> Column:
-    """The raw column ``name`` without outer spaces and in its trusted type; null if it is unreadable."""
-    text = F.trim(name)
+def typed_value(name: str) -> str:
+    """SQL for the raw column ``name`` without outer spaces and in its trusted type; null if it is unreadable."""
+    text = f"trim({name})"
     return _PARSERS[COLUMN_KINDS[name]](text) if name in COLUMN_KINDS else text
 
 
-def is_unparsable(text: Column, typed: Column) -> Column:
-    """True where something was delivered but cleaning made null of it."""
-    return typed.isNull() & ~is_blank(text)
+def is_unparsable(text: str, typed: str) -> str:
+    """SQL that is true where something was delivered but cleaning made null of it."""
+    return f"({typed} IS NULL AND NOT {is_blank(text)})"
 
 
 def derive_columns(typed: DataFrame, cutoff: datetime.date | Column = DEFAULT_CUTOFF) -> DataFrame:
     """Add the cut-off, the closed flag, ages, terms and ratios to typed rows."""
-    on = F.col("fecha_corte")
-    ratios = {
-        name: F.when(F.col(divisor) > 0, F.col(numerator) / F.col(divisor))
-        for name, (numerator, divisor) in RATIOS.items()
+    derived = {
+        "credito_cerrado": "coalesce(fecha_de_cancelacion <= fecha_corte, false)",
+        "edad_cliente": f"floor({whole_months('fecha_corte', 'fecha_de_nacimiento')} / 12)",
+        "antiguedad_credito_meses": whole_months("fecha_corte", "fecha_de_otorgamiento"),
+        "meses_hasta_vencimiento": whole_months("fecha_de_vencimiento", "fecha_corte"),
+        **{name: f"IF({divisor} > 0, {numerator} / {divisor}, NULL)" for name, (numerator, divisor) in RATIOS.items()},
     }
-    return typed.withColumn("fecha_corte", F.lit(cutoff)).withColumns(
-        {
-            "credito_cerrado": F.coalesce(F.col("fecha_de_cancelacion") <= on, F.lit(False)),
-            "edad_cliente": F.floor(whole_months(on, F.col("fecha_de_nacimiento")) / 12),
-            "antiguedad_credito_meses": whole_months(on, F.col("fecha_de_otorgamiento")),
-            "meses_hasta_vencimiento": whole_months(F.col("fecha_de_vencimiento"), on),
-            **ratios,
-        }
-    )
+    dated = typed.withColumn("fecha_corte", F.lit(cutoff))
+    return dated.selectExpr("*", *[f"{rule} AS {name}" for name, rule in derived.items()])
 
 
 def clean_delivery(
@@ -72,5 +60,5 @@ def clean_delivery(
     ``cutoff`` may be an expression over the typed columns. The columns in ``keep`` are carried along.
     """
     require_columns(raw, RAW_COLUMNS)
-    typed = raw.select(*[typed_value(name).alias(name) for name in RAW_COLUMNS], *keep)
-    return derive_columns(typed, cutoff).select(*TRUSTED_COLUMNS, *keep)
+    typed = raw.selectExpr(*[f"{typed_value(name)} AS {name}" for name in RAW_COLUMNS], *keep)
+    return derive_columns(typed, cutoff).selectExpr(*TRUSTED_COLUMNS, *keep)

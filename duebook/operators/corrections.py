@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.cluster.skew import join_lookup
+from duebook.functions.measures import sum_or_zero
 from duebook.functions.periods import is_reportable_period, period_end
-from duebook.functions.risk import is_filled
+from duebook.functions.risk import is_active, is_filled, risk_class
 from duebook.operators.cleaning import clean_delivery
 from duebook.operators.ingestion import ORIGIN
-from duebook.operators.skew import join_lookup
+from duebook.operators.reshape import side_by_side
 from duebook.schema import OBLIGATION_KEY, PERIOD, TRUSTED_COLUMNS
 
+# All that correction_impact needs to know of a row.
+IMPACT_COLUMNS = (*OBLIGATION_KEY, "credito_cerrado", "numero_dias_mora", "valor_mora_total", "valor_saldo_total")
+
 
 def clean_corrections(loaded: DataFrame) -> DataFrame:
     """Loaded rows cleaned as of the end of their own period.
@@ -37,11 +44,11 @@ def latest_version(*columns: str) -> Column:
     return F.max_by(F.struct(*columns), F.struct(*ORIGIN))
 
 
-def winning_corrections(usable: DataFrame) -> DataFrame:
-    """The latest correction of each obligation and period, as a trusted row."""
-    values = [name for name in TRUSTED_COLUMNS if name not in OBLIGATION_KEY]
+def winning_corrections(usable: DataFrame, columns: Sequence[str] = TRUSTED_COLUMNS) -> DataFrame:
+    """The latest correction of each obligation and period, as a trusted row or only some of its ``columns``."""
+    values = [name for name in columns if name not in OBLIGATION_KEY]
     latest = usable.groupBy(*OBLIGATION_KEY).agg(latest_version(*values).alias("latest"))
-    return latest.select(*OBLIGATION_KEY, "latest.*").select(*TRUSTED_COLUMNS)
+    return latest.select(*OBLIGATION_KEY, "latest.*").selectExpr(*columns)
 
 
 def apply_corrections(zone: DataFrame, winners: DataFrame) -> DataFrame:
@@ -61,3 +68,21 @@ def correction_effects(zone: DataFrame, winners: DataFrame) -> DataFrame:
         .groupBy(*PERIOD)
         .agg(F.count_if("known").alias("updated_keys"), F.count_if(~F.col("known")).alias("inserted_keys"))
     )
+
+
+def correction_impact(zone: DataFrame, winners: DataFrame) -> DataFrame:
+    """What merging ``winners`` would do, per period: which obligations change their risk class, and their balance.
+
+    An obligation has the worst class and the greatest balance of its rows, and is ``absent`` without any.
+    """
+    # The names sort from the most harmless class to the worst.
+    standing = F.when(is_active(), risk_class()).otherwise("closed")
+    replaced = join_lookup(zone, winners.select(*OBLIGATION_KEY), OBLIGATION_KEY, "left_semi")
+    sides = [
+        rows.select(*OBLIGATION_KEY, standing.alias(f"class_{side}"), F.col("valor_saldo_total").alias(f"saldo_{side}"))
+        for side, rows in (("before", replaced), ("after", winners))
+    ]
+    obligations = side_by_side(OBLIGATION_KEY, *sides).fillna({"class_before": "absent"})
+    return obligations.groupBy(*PERIOD, "class_before", "class_after").agg(
+        F.count("*").alias("obligations"), *[sum_or_zero(name).alias(name) for name in ("saldo_before", "saldo_after")]
+    )

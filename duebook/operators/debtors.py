@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.cluster.skew import join_lookup
+from duebook.cluster.workspace import materialise
 from duebook.functions.keys import obligation_key
 from duebook.functions.risk import code_or_missing, is_active, is_filled
-from duebook.operators.skew import join_lookup
 from duebook.schema import LABEL, OBLIGATION_KEY, PERIOD
 from duebook.settings import DEFAULT_SALT
-from duebook.sources.workspace import materialise
 
 DEBTOR = "identificacion6"
 

@@ -3,43 +3,35 @@
 from __future__ import annotations
 
 import datetime
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.cluster.session import LISTED_CODES
+from duebook.cluster.skew import join_lookup
+from duebook.cluster.workspace import materialise
 from duebook.functions.parsing import date_form, is_blank
 from duebook.functions.risk import has_implausible_age, is_filled
+from duebook.functions.sql_text import sql_among
 from duebook.operators.cleaning import COLUMN_KINDS, clean_delivery, is_unparsable, typed_value
-from duebook.operators.reshape import as_rows
-from duebook.operators.skew import fits_broadcast, join_lookup
 from duebook.schema import AMOUNT_COLUMNS, CODE_COLUMNS, DATE_COLUMNS, OBLIGATION_KEY, RAW_COLUMNS, TRUSTED_COLUMNS
 from duebook.settings import DEFAULT_CUTOFF
-from duebook.sources.workspace import materialise
 
 NO_FAULT = "ok"
 
 
 def unparsable_values(raw: DataFrame) -> DataFrame:
     """Per typed column: how many values are missing, readable, or would silently become null."""
-    counts = raw.agg(
-        F.count("*").alias("total_rows"),
-        *[F.count_if(is_blank(F.col(name))).alias(f"missing_{name}") for name in COLUMN_KINDS],
-        *[F.count(typed_value(name)).alias(f"parsed_{name}") for name in COLUMN_KINDS],
-    )
-    per_column = as_rows(
-        {
-            "column_name": name,
-            "kind": kind,
-            "missing_rows": F.col(f"missing_{name}"),
-            "parsed_rows": F.col(f"parsed_{name}"),
-        }
+    per_column = ", ".join(
+        f"struct('{name}', '{kind}', count_if({is_blank(name)}), count({typed_value(name)}))"
         for name, kind in COLUMN_KINDS.items()
     )
+    counts = raw.selectExpr(f"array({per_column}) AS per_column", "count(*) AS total_rows").select(
+        F.inline("per_column").alias("column_name", "kind", "missing_rows", "parsed_rows"), "total_rows"
+    )
     rest = F.col("total_rows") - F.col("missing_rows") - F.col("parsed_rows")
-    return counts.select(per_column, "total_rows").withColumn("unparsable_rows", rest).drop("total_rows")
+    return counts.withColumn("unparsable_rows", rest).drop("total_rows")
 
 
 def date_format_audit(raw: DataFrame) -> DataFrame:
@@ -48,7 +40,7 @@ def date_format_audit(raw: DataFrame) -> DataFrame:
     Dates repeat heavily, so each different text is counted first and classified once.
     """
     texts = raw.unpivot([], list(DATE_COLUMNS), "column_name", "text").groupBy("column_name", "text").count()
-    return texts.groupBy("column_name", date_form(F.trim("text")).alias("date_form")).agg(
+    return texts.groupBy("column_name", F.expr(date_form("trim(text)")).alias("date_form")).agg(
         F.sum("count").alias("registros")
     )
 
@@ -72,7 +64,7 @@ def judge_rows(raw: DataFrame, catalog: DataFrame, cutoff: datetime.date = DEFAU
     marked = join_lookup(_mark_unknown_codes(cleaned, catalog), _repeated_keys(cleaned), OBLIGATION_KEY, "left")
     granted = F.col("fecha_de_otorgamiento")
     faults = {
-        "unparsable": _any(is_unparsable(F.col(f"raw.{name}"), F.col(name)) for name in COLUMN_KINDS),
+        "unparsable": _any(is_unparsable(f"raw.{name}", name) for name in COLUMN_KINDS),
         "unknown_code": F.col("unknown_code"),
         "negative_amount": F.least(*AMOUNT_COLUMNS) < 0,
         "date_order": granted > F.least("fecha_de_vencimiento", "fecha_de_cancelacion"),
@@ -84,8 +76,8 @@ def judge_rows(raw: DataFrame, catalog: DataFrame, cutoff: datetime.date = DEFAU
     return marked.withColumn("found", found).select(*TRUSTED_COLUMNS, "raw", reasons.alias("reasons"))
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
+def _any(conditions: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(conditions))
 
 
 def _repeated_keys(cleaned: DataFrame) -> DataFrame:
@@ -94,16 +86,20 @@ def _repeated_keys(cleaned: DataFrame) -> DataFrame:
 
 
 def _mark_unknown_codes(cleaned: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``unknown_code``. A catalog of ordinary size becomes set tests; a huge one is joined per column."""
-    known = catalog.where(F.col("column_name").isin(*CODE_COLUMNS)).select("column_name", "code")
-    marked = cleaned
-    if fits_broadcast(known):
-        codes = dict(known.groupBy("column_name").agg(F.collect_set("code")).collect())
-        listed = {name: F.col(name).isin(codes.get(name, [])) for name in CODE_COLUMNS}
-    else:
-        for name in CODE_COLUMNS:
-            own = known.where(F.col("column_name") == name).select(F.col("code").alias(name)).distinct()
-            marked = join_lookup(marked, own.withColumn(f"listed_{name}", F.lit(True)), [name], "left")
-        listed = {name: F.col(f"listed_{name}").isNotNull() for name in CODE_COLUMNS}
-    unknown = _any(is_filled(name) & ~listed[name] for name in CODE_COLUMNS)
-    return marked.select(*cleaned.columns, unknown.alias("unknown_code"))
+    """Add ``unknown_code``. A catalog of ordinary length becomes set tests, and no row has to move."""
+    known = catalog.where(sql_among("column_name", CODE_COLUMNS)).select("column_name", "code").dropna()
+    most = LISTED_CODES.of(cleaned.sparkSession)
+    entries = known.take(most + 1)
+    if len(entries) > most:
+        return _join_unknown_codes(cleaned, known)
+    listed = {name: sql_among(name, [code for owner, code in entries if owner == name]) for name in CODE_COLUMNS}
+    return cleaned.withColumn("unknown_code", _any(f"({name} != '' AND NOT ({listed[name]}))" for name in listed))
+
+
+def _join_unknown_codes(cleaned: DataFrame, known: DataFrame) -> DataFrame:
+    """For a long catalog: judge each combination of codes once, so that the rows take one join and not thirteen."""
+    rows = cleaned.withColumn("codes", F.struct(*CODE_COLUMNS))
+    combinations = materialise(rows.select("codes").distinct(), "combinations").select("codes", "codes.*")
+    values = combinations.unpivot("codes", list(CODE_COLUMNS), "column_name", "code").where(is_filled("code"))
+    faulty = join_lookup(values, known.distinct(), ["column_name", "code"], "left_anti").select("codes").distinct()
+    return join_lookup(rows, materialise(faulty.withColumn("unknown_code", F.lit(True)), "faulty"), ["codes"], "left")

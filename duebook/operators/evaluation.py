@@ -84,6 +84,36 @@ def threshold_sweep(scores: DataFrame) -> DataFrame:
     return verdict_metrics(verdicts, groups, "copies").select(*groups, *OUTCOMES, *PRECISION_AND_RECALL, *EXPOSURES)
 
 
+def score_calibration(scores: DataFrame, bins: int = 10) -> DataFrame:
+    """Per run and model: whether the scores can be read as probabilities, and not only as a ranking.
+
+    Class weights push scores above the true risk, so a provision of score times balance, ``expected_risk_saldo``,
+    overshoots. ``calibration_error`` is the mean gap between score and risk rate over equally wide ``bins``.
+    """
+    score, label = F.col("risk_probability"), F.col("actual_label")
+    sums = {
+        "copies": F.lit(1),
+        "scores": score,
+        "risks": label,
+        "squares": (score - label) * (score - label),
+        "expected": score * F.col(_BALANCE),
+        "actual": label * F.col(_BALANCE),
+    }
+    binned = scores.groupBy(*RUN_AND_MODEL, F.least(F.floor(score * bins), F.lit(bins - 1))).agg(
+        *[F.sum(value).alias(name) for name, value in sums.items()]
+    )
+    size = F.sum("copies")
+    return binned.groupBy(*RUN_AND_MODEL).agg(
+        size.alias("test_rows"),
+        (F.sum("scores") / size).alias("mean_probability"),
+        (F.sum("risks") / size).alias("risk_rate"),
+        (F.sum("squares") / size).alias("brier_score"),
+        (F.sum(F.abs(F.col("scores") - F.col("risks"))) / size).alias("calibration_error"),
+        sum_or_zero("expected").alias("expected_risk_saldo"),
+        sum_or_zero("actual").alias("risk_saldo"),
+    )
+
+
 def model_agreement(scores: DataFrame) -> DataFrame:
     """Per run: the records by their outcome under each model, and how far apart the two scores are."""
 

@@ -1,6 +1,6 @@
 """Feature preparation: learned once from train rows, shared by both models, applied to any rows.
 
-Learning takes one scan for all code columns and one for all numbers, however many predictors there are.
+All code columns are learned in the same scan, and all numbers in the same few, however many predictors there are.
 """
 
 from __future__ import annotations
@@ -11,33 +11,37 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from duebook.cluster.session import run_together
 from duebook.functions.keys import TEST, TRAIN
+from duebook.functions.parsing import finite
 from duebook.functions.sql_text import sql_among, sql_text
 from duebook.operators.medians import lower_medians
 from duebook.operators.modelling import side_counts
-from duebook.operators.reshape import as_rows
-from duebook.schema import CATEGORICAL_PREDICTORS, MISSING, NUMERIC_PREDICTORS
-from duebook.session import run_together
+from duebook.schema import CATEGORICAL_PREDICTORS, MISSING, NUMERIC_PREDICTORS, PREDICTORS
 
 FEATURES = "features"
+SCALED_FEATURES = "scaled_features"
 UNSEEN = "__unknown"
 
 _TOKENS = "category_tokens"
 _SLOTS = "category_slots"
 
+_MEDIAN_TOLERANCE = 0.0005
+
 # More one-hot slots than this mean that free text or identifiers have got into a code column.
 MAX_CATEGORIES = 100_000
 
 
-def _finite(name: str) -> str:
+def _number(name: str) -> str:
     """SQL for a predictor as a double; a ratio that has overflowed counts as missing."""
-    return f"IF(abs(double({name})) < double('inf'), double({name}), NULL)"
+    return finite(f"double({name})")
 
 
 @dataclass(frozen=True)
@@ -47,11 +51,16 @@ class NumericRule:
     median: float | None
     deviation: float
 
-    def sql(self, name: str, scaled: bool) -> str:
-        filled = f"coalesce({_finite(name)}, {self.median or 0.0!r}D)"
-        if not scaled:
-            return filled
-        return f"{filled} / {self.deviation!r}D" if self.deviation else "0D"
+    @property
+    def scale(self) -> float:
+        """The factor that gives unit deviation. A constant predictor tells nothing and becomes 0."""
+        return 1 / self.deviation if self.deviation else 0.0
+
+    def filled(self, name: str) -> str:
+        return f"coalesce({_number(name)}, {self.median or 0.0!r}D)"
+
+    def scaled(self, name: str) -> str:
+        return f"{self.filled(name)} / {self.deviation!r}D" if self.deviation else "0D"
 
 
 @dataclass(frozen=True)
@@ -67,32 +76,44 @@ class Preparation:
         slots = [f"{name}={value}" for name, values in self.categories.items() for value in (*values, UNSEEN)]
         return [*slots, *self.numerics]
 
-    def pipeline(self, scaled: bool) -> PipelineModel:
-        """Stages that add the ``features`` vector to any rows that have the predictors."""
-        numbers = {f"{name}_number": rule.sql(name, scaled) for name, rule in self.numerics.items()}
-        encoding = _one_hot_stages(self.categories, [f"{sql} AS {name}" for name, sql in numbers.items()])
-        return PipelineModel([*encoding, VectorAssembler(inputCols=[_SLOTS, *numbers], outputCol=FEATURES)])
+    def encoding(self) -> PipelineModel:
+        """The stages that both models share. They add :data:`FEATURES` to any rows that have the predictors."""
+        numbers = {f"{name}_number": rule.filled(name) for name, rule in self.numerics.items()}
+        if not self.categories:
+            return PipelineModel([_adding(numbers), VectorAssembler(inputCols=list(numbers), outputCol=FEATURES)])
+        tokens, slots = _one_hot(self.categories)
+        assembler = VectorAssembler(inputCols=[_SLOTS, *numbers], outputCol=FEATURES)
+        return PipelineModel([_adding({_TOKENS: tokens, **numbers}), slots, assembler])
+
+    def scaling(self) -> Transformer:
+        """The stage that adds :data:`SCALED_FEATURES`, in which the numbers have unit standard deviation."""
+        slots = len(self.feature_names) - len(self.numerics)
+        factors = Vectors.dense([1.0] * slots + [rule.scale for rule in self.numerics.values()])
+        return ElementwiseProduct(scalingVec=factors, inputCol=FEATURES, outputCol=SCALED_FEATURES)
 
+    def stages(self, vector: str) -> list[Transformer]:
+        """Everything that it takes to add the column ``vector``, scaled or not."""
+        return [*self.encoding().stages, *([self.scaling()] if vector == SCALED_FEATURES else [])]
 
-def _one_hot_stages(categories: Mapping[str, Sequence[str]], further_columns: Sequence[str] = ()) -> list[Transformer]:
-    """Stages that add the slots of all predictors as one sparse vector; each block ends with a slot for unseen values.
 
-    A row is a bag of one token per predictor, so one lookup does the work of an indexer and an encoder per column.
+def _adding(columns: Mapping[str, str]) -> Transformer:
+    """A stage that adds ``columns``, each given as SQL."""
+    listed = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return SQLTransformer(statement=f"SELECT *, {listed} FROM __THIS__")
+
+
+def _one_hot(categories: Mapping[str, Sequence[str]]) -> tuple[str, Transformer]:
+    """SQL for a row's tokens, one per predictor, and the stage that makes a sparse vector of slots from them.
+
+    One lookup so does the work of an indexer and an encoder per column. A block's last slot is for unseen values.
     """
     tokens, vocabulary = [], []
     for name, values in categories.items():
         value = f"coalesce({name}, {sql_text(MISSING)})"
         tokens.append(f"IF({sql_among(value, values)}, concat('{name}=', {value}), '{name}')")
         vocabulary += [*[f"{name}={known}" for known in values], name]
-    columns = ", ".join([f"array({', '.join(tokens)}) AS {_TOKENS}", *further_columns])
-    return [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol=_TOKENS, outputCol=_SLOTS),
-    ]
-
-
-def _category_values(rows: DataFrame, *carried: str) -> DataFrame:
-    return rows.unpivot(list(carried), list(CATEGORICAL_PREDICTORS), "column_name", "value")
+    slots = CountVectorizerModel.from_vocabulary(vocabulary, inputCol=_TOKENS, outputCol=_SLOTS)
+    return f"array({', '.join(tokens)})", slots
 
 
 def category_index(split: DataFrame) -> DataFrame:
@@ -100,40 +121,44 @@ def category_index(split: DataFrame) -> DataFrame:
 
     Train values are numbered by frequency. Values seen only in test share the next index.
     """
-    counts = _category_values(split, "side").groupBy("column_name", "value").agg(*side_counts())
+    values = split.unpivot("side", list(CATEGORICAL_PREDICTORS), "column_name", "value")
+    counts = values.groupBy("column_name", "value").agg(*side_counts())
     by_frequency = Window.partitionBy("column_name").orderBy(F.desc("train_rows"), "value")
     index = F.count_if(F.col("train_rows") > 0).over(by_frequency.rowsBetween(Window.unboundedPreceding, -1))
     return counts.select("column_name", "value", index.cast("int").alias("category_index"), "train_rows", "test_rows")
 
 
-def learn_categories(train: DataFrame) -> dict[str, list[str]]:
+def learn_categories(train: DataFrame, names: Sequence[str] = CATEGORICAL_PREDICTORS) -> dict[str, list[str]]:
     """Each categorical predictor's values in the order of :func:`category_index`."""
-    counts = _category_values(train).groupBy("column_name", "value").count()
+    if not names:
+        return {}
+    counts = train.unpivot([], list(names), "column_name", "value").groupBy("column_name", "value").count()
     ordered = counts.orderBy(F.desc("count"), "value").take(MAX_CATEGORIES + 1)
     if len(ordered) > MAX_CATEGORIES:
         raise ValueError(f"The categorical predictors have over {MAX_CATEGORIES} values; screen them before training")
-    return {name: [row.value for row in ordered if row.column_name == name] for name in CATEGORICAL_PREDICTORS}
+    return {name: [row.value for row in ordered if row.column_name == name] for name in names}
 
 
-def learn_numerics(train: DataFrame, exact_medians: bool = False) -> dict[str, NumericRule]:
-    """Each numeric predictor's rule. Sketched medians need one scan; exact ones need a few more."""
-    numbers = train.selectExpr(*[f"{_finite(name)} AS {name}" for name in NUMERIC_PREDICTORS])
+def learn_numerics(
+    train: DataFrame, names: Sequence[str] = NUMERIC_PREDICTORS, exact_medians: bool = False
+) -> dict[str, NumericRule]:
+    """Each numeric predictor's rule. Unless they must be exact, medians are within a thousandth of the middle."""
+    if not names:
+        return {}
+    numbers = train.selectExpr(*[f"{_number(name)} AS {name}" for name in names])
     described = [
-        F.struct(
-            F.count(name).alias("known"),
-            (F.count("*") - F.count(name)).alias("unknown"),
-            F.avg(name).alias("mean"),
-            F.var_pop(name).alias("variance"),
-            (F.min(name) < F.max(name)).alias("varies"),
-            (F.lit(None) if exact_medians else F.percentile_approx(name, 0.5)).alias("median"),
-        ).alias(name)
-        for name in NUMERIC_PREDICTORS
+        f"""struct(
+            count({name}) AS known, count(*) - count({name}) AS unknown, avg({name}) AS mean,
+            var_pop({name}) AS variance, min({name}) < max({name}) AS varies
+        ) AS {name}"""
+        for name in names
     ]
-    moments = numbers.agg(*described).first().asDict()
-    medians = {name: own.median for name, own in moments.items()}
-    if exact_medians:
-        medians = lower_medians(numbers, {name: own.known for name, own in moments.items()})
-    return {name: NumericRule(medians[name], _filled_deviation(own, medians[name])) for name, own in moments.items()}
+    moments, medians = run_together(
+        train.sparkSession,
+        numbers.selectExpr(*described).first,
+        partial(lower_medians, numbers, names, 0.0 if exact_medians else _MEDIAN_TOLERANCE),
+    )
+    return {name: NumericRule(median, _filled_deviation(moments[name], median)) for name, median in medians.items()}
 
 
 def _filled_deviation(moments: Row, median: float | None) -> float:
@@ -145,23 +170,26 @@ def _filled_deviation(moments: Row, median: float | None) -> float:
     return math.sqrt(squares / (rows - 1)) if math.isfinite(squares) else 0.0
 
 
-def learn_preparation(train: DataFrame, exact_medians: bool = False) -> Preparation:
-    learned = run_together(
-        train.sparkSession, partial(learn_categories, train), partial(learn_numerics, train, exact_medians)
-    )
-    return Preparation(*learned)
+def learn_preparation(
+    train: DataFrame, predictors: Sequence[str] = PREDICTORS, exact_medians: bool = False
+) -> Preparation:
+    """The categories and numeric rules of ``predictors``, learned side by side."""
+    codes = [name for name in CATEGORICAL_PREDICTORS if name in predictors]
+    numbers = [name for name in NUMERIC_PREDICTORS if name in predictors]
+    lessons = partial(learn_categories, train, codes), partial(learn_numerics, train, numbers, exact_medians)
+    return Preparation(*run_together(train.sparkSession, *lessons))
 
 
 def hot_positions(rows: DataFrame, categories: Mapping[str, Sequence[str]]) -> DataFrame:
     """For each record, the number of one-hot slots and which of them are set."""
-    encoded = PipelineModel(_one_hot_stages(categories)).transform(rows).withColumn(_SLOTS, F.unwrap_udt(_SLOTS))
-    slots = F.col(_SLOTS)
-    return encoded.select("record_key", slots["size"].alias("width"), slots["indices"].alias("hot_positions"))
+    tokens, slots = _one_hot(categories)
+    encoded = slots.transform(rows.withColumn(_TOKENS, F.expr(tokens))).withColumn("vector", F.unwrap_udt(_SLOTS))
+    return encoded.selectExpr("record_key", "vector.size AS width", "vector.indices AS hot_positions")
 
 
 def scale_numerics(rows: DataFrame, numerics: Mapping[str, NumericRule]) -> DataFrame:
     """Each record's numeric predictors, filled and at unit standard deviation. Nothing is centred."""
-    return rows.selectExpr("record_key", *[f"{rule.sql(name, True)} AS {name}" for name, rule in numerics.items()])
+    return rows.selectExpr("record_key", *[f"{rule.scaled(name)} AS {name}" for name, rule in numerics.items()])
 
 
 def fill_medians(rows: DataFrame, numerics: Mapping[str, NumericRule]) -> DataFrame:
@@ -172,35 +200,25 @@ def fill_medians(rows: DataFrame, numerics: Mapping[str, NumericRule]) -> DataFr
 
 def imputation_report(split: DataFrame, numerics: Mapping[str, NumericRule]) -> DataFrame:
     """Per numeric predictor: its median, the train values behind it, and the nulls it fills on each side."""
-
-    def on_side(side: str, holds: Column) -> Column:
-        return F.count_if((F.col("side") == side) & holds)
-
-    return split.select(
-        as_rows(
-            {
-                "column_name": name,
-                "median_value": F.lit(rule.median).cast("double"),
-                "train_values": on_side(TRAIN, F.col(name).isNotNull()),
-                "train_filled": on_side(TRAIN, F.col(name).isNull()),
-                "test_filled": on_side(TEST, F.col(name).isNull()),
-            }
-            for name, rule in numerics.items()
+    per_column = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(rule.median).cast("double").alias("median_value"),
+            F.expr(f"count_if(side = '{TRAIN}' AND {name} IS NOT NULL) AS train_values"),
+            *[F.expr(f"count_if(side = '{side}' AND {name} IS NULL) AS {side}_filled") for side in (TRAIN, TEST)],
         )
-    )
+        for name, rule in numerics.items()
+    ]
+    return split.agg(F.array(*per_column).alias("per_column")).select(F.inline("per_column"))
 
 
 def describe_vectors(vectors: DataFrame, positions: DataFrame) -> DataFrame:
     """Add to ``positions`` (``model``, ``feature_index``) how many ``vectors`` are not 0 there, and their sum."""
-    summaries = vectors.groupBy("model").agg(Summarizer.metrics("numNonZeros", "sum").summary(F.col(FEATURES)).alias("s"))
+    summary = Summarizer.metrics("numNonZeros", "sum").summary(F.col(FEATURES))
+    summaries = vectors.groupBy("model").agg(summary.alias("summary"))
     per_position = summaries.select(
         "model",
-        F.posexplode(vector_to_array("s.numNonZeros")).alias("feature_index", "nonzero_rows"),
-        vector_to_array("s.sum").alias("totals"),
-    ).select(
-        "model",
-        "feature_index",
-        F.col("nonzero_rows").cast("bigint"),
-        F.get("totals", "feature_index").alias("total"),
-    )
+        F.posexplode(vector_to_array("summary.numNonZeros")).alias("feature_index", "nonzero"),
+        vector_to_array("summary.sum").alias("totals"),
+    ).selectExpr("model", "feature_index", "bigint(nonzero) AS nonzero_rows", "totals[feature_index] AS total")
     return positions.join(per_position, ["model", "feature_index"], "left").fillna(0, ["nonzero_rows", "total"])

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.cluster.skew import join_lookup
+from duebook.cluster.workspace import materialise
+from duebook.functions.sql_text import sql_text
 from duebook.functions.tsv import header_names, split_fields, unwrap_field, without_carriage_return
-from duebook.operators.skew import join_lookup
 from duebook.schema import RAW_COLUMNS
 
 # Where a row came from. In this order, the greater of two corrections is the later one.
@@ -14,7 +18,7 @@ ORIGIN = ("landed_at", "file_id", "line_no")
 
 
 def _expected_names() -> Column:
-    return F.lit(list(RAW_COLUMNS))
+    return F.expr(f"array({', '.join(map(sql_text, RAW_COLUMNS))})")
 
 
 def compare_header(names: Column) -> dict[str, Column]:
@@ -52,7 +56,7 @@ def _is_data() -> Column:
 
 
 def _names() -> Column:
-    return header_names(without_carriage_return(F.col("line")))
+    return F.expr(header_names(without_carriage_return("line")))
 
 
 def header_check(lines: DataFrame) -> DataFrame:
@@ -74,7 +78,9 @@ def split_data_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
         .when(width < len(RAW_COLUMNS), "too_few_fields")
         .when(width > len(RAW_COLUMNS), "too_many_fields")
     )
-    return data.withColumn("fields", split_fields(without_carriage_return(F.col("line")))).withColumn("reason", reason)
+    # Filters cannot be pushed through a generator, so each line is split once and not again for every filter.
+    fields = f"explode(array({split_fields(without_carriage_return('line'))})) AS fields"
+    return data.selectExpr("*", fields).withColumn("reason", reason)
 
 
 def _is_well_formed() -> Column:
@@ -83,10 +89,28 @@ def _is_well_formed() -> Column:
 
 def loaded_rows(split_lines: DataFrame) -> DataFrame:
     """The well-formed lines of :func:`split_data_lines` as raw rows, preceded by their :data:`ORIGIN`."""
-    values = [unwrap_field(F.get("fields", place)).alias(name) for place, name in enumerate(RAW_COLUMNS)]
-    return split_lines.where(_is_well_formed()).select(*ORIGIN, *values)
+    values = [f"{unwrap_field(f'get(fields, {place})')} AS {name}" for place, name in enumerate(RAW_COLUMNS)]
+    return split_lines.where(_is_well_formed()).selectExpr(*ORIGIN, *values)
 
 
 def malformed_lines(split_lines: DataFrame) -> DataFrame:
     """The other lines of :func:`split_data_lines`, whole, with what is wrong with them."""
     return split_lines.where(~_is_well_formed()).select(*ORIGIN, "reason", "line")
+
+
+class SortedLines(NamedTuple):
+    """What became of landed files: each data line is loaded or malformed, unless its whole file is refused."""
+
+    loaded: DataFrame
+    malformed: DataFrame
+    refused_files: DataFrame
+
+
+def sort_out_lines(lines: DataFrame) -> SortedLines:
+    """Judge every file by its header and every line of the accepted ones by its fields."""
+    files = materialise(header_check(lines), "headers")
+    refused = files.where("NOT expected_columns_match")
+    if "file_path" in lines.columns:
+        refused = refused.join(lines.where(_is_header()).select("file_id", "file_path"), "file_id")
+    data = split_data_lines(lines, files.where("expected_columns_match"))
+    return SortedLines(loaded_rows(data), malformed_lines(data), refused)

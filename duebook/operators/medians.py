@@ -1,64 +1,86 @@
-"""Exact medians without sorting or shuffling the rows.
+"""Medians without sorting or shuffling the rows.
 
-A sketch proposes pivots near the median, and a count gives their exact ranks. Either a pivot
-is the median, or the search narrows to the values between two pivots, some thousands of times
-fewer. A trillion values take four such steps, each of which only scans and aggregates.
+A histogram shows which bin holds the middle value, and the next pass divides that bin alone. Counts
+do not depend on the order of the rows, so neither does the result, which a sketch cannot promise.
+Two passes usually come within a thousandth of the middle, and each further one some thousand times closer.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-_SKETCH_ACCURACY = 10_000
+_BINS_PER_DOUBLING = 16
+_FINER_BINS = 4096
+# Added to binary exponents to make those of all doubles positive.
+_EXPONENT_SHIFT = 1100
 
 
-@dataclass
-class _Search:
-    """The value at ``place`` lies strictly between ``low`` and ``high``."""
+@dataclass(frozen=True)
+class _Range:
+    """``size`` values from ``low`` to ``high``, of which the median is the one at ``place``."""
 
-    place: int
-    below_high: int
-    up_to_low: int = 0
     low: float = -math.inf
     high: float = math.inf
-    found: float | None = None
+    size: int | None = None
+    place: int | None = None
 
-    def pivots(self, value: Column) -> Column:
-        middle = (self.place - self.up_to_low - 0.5) / (self.below_high - self.up_to_low)
-        margin = 2 / _SKETCH_ACCURACY
-        quantiles = [max(middle - margin, 0.0), middle, min(middle + margin, 1.0)]
-        return F.percentile_approx(F.when((value > self.low) & (value < self.high), value), quantiles, _SKETCH_ACCURACY)
+    def bin_of(self, name: str) -> str:
+        """SQL for a bin that rises with the column ``name``; null outside the range. The bins are few at any size."""
+        if self.size is None:
+            exponent = f"coalesce(log2(abs({name})) + {_EXPONENT_SHIFT}, 0)"
+            return f"signum({name}) * floor({exponent} * {_BINS_PER_DOUBLING})"
+        low, high = f"{self.low!r}D", f"{self.high!r}D"
+        finer = name if self.size <= _FINER_BINS else f"rint(({name} - {low}) / ({high} - {low}) * {_FINER_BINS})"
+        return f"IF({name} >= {low} AND {name} <= {high}, {finer}, NULL)"
 
-    def narrow(self, pivot: float, below: int, up_to: int) -> None:
-        if below < self.place <= up_to:
-            self.found = pivot
-        elif up_to < self.place and pivot > self.low:
-            self.low, self.up_to_low = pivot, up_to
-        elif below >= self.place and pivot < self.high:
-            self.high, self.below_high = pivot, below
+    def narrowed(self, bins: Iterable[Row]) -> _Range:
+        """The one of this range's ``bins`` that holds the median."""
+        ordered = sorted(bins, key=lambda found: found.low)
+        place = self.place or (sum(found.size for found in ordered) + 1) // 2
+        for found in ordered:
+            if place <= found.size:
+                return _Range(found.low, found.high, found.size, place)
+            place -= found.size
+        raise RuntimeError("The rows changed between two passes; store them before asking for their medians")
 
 
-def lower_medians(rows: DataFrame, sizes: Mapping[str, int]) -> dict[str, float | None]:
-    """The median of each column in ``sizes``, which gives its number of non-null values.
+def lower_medians(rows: DataFrame, columns: Sequence[str], tolerance: float = 0.0) -> dict[str, float | None]:
+    """The median of each of ``columns``, which hold finite doubles or nulls; ``None`` without values.
 
-    Of an even number of values it is the lower middle one. Values must be finite doubles or null.
+    Of an even number of values it is the lower middle one. With a ``tolerance``, it may
+    instead be a value whose place is off by at most that fraction of the column's values.
     """
-    searches = {name: _Search(place=(size + 1) // 2, below_high=size) for name, size in sizes.items() if size}
-    while unfinished := {name: search for name, search in searches.items() if search.found is None}:
-        pivots = rows.agg(*[search.pivots(F.col(name)).alias(name) for name, search in unfinished.items()]).first()
-        ranks = rows.agg(*[_ranks(F.col(name), pivots[name]).alias(name) for name in unfinished]).first()
-        for name, search in unfinished.items():
-            for ranked in ranks[name]:
-                search.narrow(*ranked)
-    return {name: searches[name].found if size else None for name, size in sizes.items()}
+    medians: dict[str, float | None] = dict.fromkeys(columns)
+    searching, sizes = dict.fromkeys(columns, _Range()), {}
+    while searching:
+        histograms, still_searching = _histograms(rows, searching), {}
+        for name, bins in histograms.items():
+            sizes.setdefault(name, sum(found.size for found in bins))
+            closer = searching[name].narrowed(bins)
+            if closer.low == closer.high or closer.place - 1 <= tolerance * sizes[name]:
+                medians[name] = closer.low
+            else:
+                still_searching[name] = closer
+        searching = still_searching
+    return medians
 
 
-def _ranks(value: Column, pivots: list[float]) -> Column:
-    return F.array(
-        *[F.struct(F.lit(pivot), F.count_if(value < pivot), F.count_if(value <= pivot)) for pivot in set(pivots)]
+def _histograms(rows: DataFrame, ranges: dict[str, _Range]) -> dict[str, list[Row]]:
+    """The filled bins of every range, from one scan."""
+    names = list(ranges)
+    cells = ", ".join(f"{number}, {ranges[name].bin_of(name)}, {name}" for number, name in enumerate(names))
+    bins = (
+        rows.selectExpr(f"stack({len(names)}, {cells}) AS (number, bin, value)")
+        .where("bin IS NOT NULL")
+        .groupBy("number", "bin")
+        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
     )
+    histograms: dict[str, list[Row]] = {}
+    for found in bins.collect():
+        histograms.setdefault(names[found.number], []).append(found)
+    return histograms

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.cluster.session import CROWDED_ROWS, shuffle_partitions
+from duebook.cluster.skew import number_rows
 from duebook.functions.keys import TEST, TRAIN, is_sampled, key_stem, record_key, split_side
-from duebook.functions.risk import code_or_missing, is_flagged
+from duebook.functions.measures import count_rows
+from duebook.functions.risk import code_or_missing, is_filled, is_flagged
 from duebook.operators.predictors import check_predictors
 from duebook.operators.reshape import as_rows
-from duebook.operators.skew import number_rows
 from duebook.operators.target import labelled_rows
 from duebook.schema import CATEGORICAL_PREDICTORS, LABEL, PERIOD, PREDICTORS, SPECIAL_DAYS
 from duebook.settings import DEFAULT_EXPERIMENT, CombinedTarget, Experiment
@@ -28,13 +30,32 @@ def number_repeats(labelled: DataFrame, predictors: Sequence[str], keep: Sequenc
     The repeats of an obligation are numbered in the order of the label and all predictors. Those
     after the last one asked for only order rows that look alike here, so they stay out of the shuffle.
     """
+    check_predictors(labelled, predictors)
+    if not predictors and not keep:
+        return _number_by_label(labelled)
     deciding = PREDICTORS[: max((PREDICTORS.index(name) + 1 for name in predictors), default=0)]
-    check_predictors(labelled, deciding)
     rows = labelled.select(key_stem().alias("stem"), LABEL, *predictor_columns(deciding), *keep)
     numbered = number_rows(rows, ["stem"], [LABEL, *deciding, *keep], "occurrence")
     return numbered.select("stem", "occurrence", LABEL, *predictors, *keep)
 
 
+def _number_by_label(labelled: DataFrame) -> DataFrame:
+    """Where only labels are wanted, two counts per obligation replace the sort: its healthy rows come first.
+
+    The numbers of a crowded obligation are written out in stretches, by several tasks.
+    """
+    spark = labelled.sparkSession
+    stretch = CROWDED_ROWS.of(spark)
+    counts = labelled.groupBy(key_stem().alias("stem")).agg(
+        F.count("*").alias("size"), F.count_if(F.col(LABEL) == 0).alias("healthy")
+    )
+    ordinary = counts.where(F.col("size") <= stretch).withColumn("start", F.lit(1))
+    crowded = counts.where(F.col("size") > stretch).selectExpr("*", f"explode(sequence(1, size, {stretch})) AS start")
+    stretches = ordinary.unionByName(crowded.repartition(shuffle_partitions(spark), "stem", "start"))
+    numbered = stretches.selectExpr("*", f"explode(sequence(start, least(start + {stretch - 1}, size))) AS occurrence")
+    return numbered.selectExpr("stem", "occurrence", f"int(occurrence > healthy) AS {LABEL}")
+
+
 def anonymise(numbered: DataFrame, salt: Column | str) -> DataFrame:
     """Replace the ``stem`` and ``occurrence`` of :func:`number_repeats` by a ``record_key``."""
     key = record_key(F.col("stem"), F.col("occurrence"), salt)
@@ -45,14 +66,14 @@ def model_frame(
     trusted: DataFrame,
     experiment: Experiment = DEFAULT_EXPERIMENT,
     predictors: Sequence[str] = PREDICTORS,
-    with_period: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The rows that a model may learn from: a unique anonymous key, the label and allowed predictors.
 
-    A row has the same key whichever ``predictors`` are asked for.
+    A row has the same key whichever ``predictors`` are asked for. The columns in ``keep`` are carried along.
     """
     labelled = labelled_rows(trusted, experiment.target)
-    return anonymise(number_repeats(labelled, predictors, PERIOD if with_period else ()), experiment.salt)
+    return anonymise(number_repeats(labelled, predictors, keep), experiment.salt)
 
 
 def combined_labels(
@@ -92,6 +113,35 @@ def side_counts() -> list[Column]:
     return [F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in (TRAIN, TEST)]
 
 
+def split_overlap(trusted: DataFrame, experiment: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Per label: how many test rows belong to an obligation, or a debtor, that also has train rows.
+
+    The split is by row, and a zone of several months holds most obligations several times. The larger
+    the overlap, the more the test metrics reward recognising an obligation instead of judging a new one.
+    """
+    units = {"obligation": "numero_de_obligacion", "debtor": "identificacion6"}
+    frame = model_frame(trusted, experiment, keep=list(units.values()))
+    is_test = split_side(F.col("record_key"), experiment.test_size) == TEST
+    named = [F.col(column).alias(unit) for unit, column in units.items()]
+    tested = F.col("test_label")
+    members = (
+        frame.select(F.when(is_test, F.col(LABEL)).alias("test_label"), *named)
+        .unpivot("test_label", list(units), "unit", "member")
+        .groupBy("member", "unit")
+        .agg(
+            (F.bool_or(tested.isNull()) & is_filled("member")).alias("in_train"),
+            F.array(F.count_if(tested == 0), F.count_if(tested == 1)).alias("per_label"),
+        )
+    )
+    counts = (
+        members.select("unit", "in_train", F.posexplode("per_label").alias(LABEL, "copies"))
+        .where(F.col("copies") > 0)
+        .groupBy("unit", LABEL)
+        .agg(count_rows("copies").alias("test_rows"), count_rows("copies", F.col("in_train")).alias("overlap_rows"))
+    )
+    return counts.withColumn("overlap_share", F.col("overlap_rows") / F.col("test_rows"))
+
+
 def class_weights(train: DataFrame) -> DataFrame:
     """For both labels, the weight at which they count equally. A label without rows has weight 1."""
     counts = train.agg(F.count_if(F.col(LABEL) == 0).alias("healthy"), F.count_if(F.col(LABEL) == 1).alias("risky"))

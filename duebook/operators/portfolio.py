@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.measures import share_within, sum_or_zero, total_balance
-from duebook.functions.periods import Period, in_period, is_calendar_period, month_number, period_of
+from duebook.functions.measures import count_rows, share_within, sum_or_zero, total_balance
+from duebook.functions.periods import Period, in_period, is_calendar_period, month_number, period_columns
 from duebook.functions.risk import (
     bucket_name,
     bucket_severity,
@@ -53,6 +53,23 @@ def portfolio_segments(labelled: DataFrame, levels: Sequence[str] = SEGMENT_LEVE
     )
 
 
+def vintage_risk(labelled: DataFrame) -> DataFrame:
+    """Per cut-off and year of grant: how much of that vintage is at risk, and how this compares with the whole book.
+
+    A ``relative_risk`` well above 1 in a young vintage points at looser lending and not at mere ageing.
+    """
+    vintages = labelled.groupBy("fecha_corte", F.year("fecha_de_otorgamiento").alias("grant_year")).agg(
+        F.count("*").alias("registros"),
+        F.sum(LABEL).alias("risk_rows"),
+        F.avg(LABEL).alias("risk_rate"),
+        sum_or_zero("valor_saldo_total").alias("saldo_total"),
+        sum_or_zero("valor_saldo_total", F.col(LABEL) == 1).alias("risk_saldo"),
+    )
+    cutoff = Window.partitionBy("fecha_corte")
+    book_rate = F.sum("risk_rows").over(cutoff) / F.sum("registros").over(cutoff)
+    return vintages.withColumn("relative_risk", F.try_divide("risk_rate", book_rate))
+
+
 def delinquency_trend(trusted: DataFrame) -> DataFrame:
     """Each month's delinquency buckets beside the same bucket in the calendar month before."""
     buckets = (
@@ -60,9 +77,8 @@ def delinquency_trend(trusted: DataFrame) -> DataFrame:
         .groupBy(*PERIOD, delinquency_bucket())
         .agg(F.count("*").alias("registros"), total_balance())
     )
-    shares = buckets.select(
-        *PERIOD, "bucket_dias_mora", "registros", share_within("registros", *PERIOD).alias("pct_registros"), "saldo_total"
-    )
+    share = share_within("registros", *PERIOD).alias("pct_registros")
+    shares = buckets.select(*PERIOD, "bucket_dias_mora", "registros", share, "saldo_total")
     month_before = Window.partitionBy("bucket_dias_mora").orderBy(month_number()).rangeBetween(-1, -1)
     return shares.withColumns(
         {f"previous_{name}": F.first(name).over(month_before) for name in ("pct_registros", "saldo_total")}
@@ -98,7 +114,7 @@ def bucket_migration(trusted: DataFrame) -> DataFrame:
         F.col("has_next_month") & (start != _CLOSED)
     )
     return followed.select(
-        *period_of(F.col("month")),
+        *period_columns(F.col("month")),
         bucket_name(start).alias("from_state"),
         F.when(end.isNull(), "absent").when(end == _CLOSED, "closed").otherwise(bucket_name(end)).alias("to_state"),
         "obligations",
@@ -107,6 +123,43 @@ def bucket_migration(trusted: DataFrame) -> DataFrame:
     )
 
 
+def forward_risk_rates(labelled: DataFrame, horizons: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """Per month and worst rating: how many healthy obligations are at risk within each of ``horizons`` months.
+
+    The label only describes the cut-off; this is what followed. A horizon whose last month
+    is not in the zone is left out, because its rate would look better than it is.
+    """
+    states = (
+        labelled.where(is_filled("numero_de_obligacion") & is_calendar_period())
+        .groupBy("numero_de_obligacion", month_number().alias("month"), "calificacion")
+        .agg(F.max(LABEL).alias("at_risk"), F.max("valor_saldo_total").alias("saldo"))
+        # An obligation now has a few rows per month at most, so its whole history can meet in one task.
+        .repartition("numero_de_obligacion")
+        .groupBy("numero_de_obligacion", "month")
+        .agg(*[F.max(name).alias(name) for name in ("calificacion", "at_risk", "saldo")])
+    )
+    month, horizon = F.col("month"), F.col("horizon_months")
+    ahead = Window.partitionBy("numero_de_obligacion").orderBy(month).rangeBetween(0, max(horizons))
+    fates = (
+        states.withColumn("months_to_risk", F.min(F.when(F.col("at_risk") == 1, month)).over(ahead) - month)
+        .groupBy(month, "calificacion", "months_to_risk")
+        .agg(F.count("*").alias("copies"), F.sum("saldo").alias("saldo"))
+    )
+    observed = (
+        fates.withColumn("known_months", F.collect_set(month).over(Window.partitionBy()))
+        .withColumn("horizon_months", F.explode(F.lit(list(horizons))))
+        .where(~F.col("months_to_risk").eqNullSafe(0) & F.array_contains("known_months", month + horizon))
+    )
+    turned = F.col("months_to_risk") <= horizon
+    rates = observed.groupBy(month, "calificacion", horizon).agg(
+        count_rows("copies").alias("healthy_obligations"),
+        count_rows("copies", turned).alias("turned_risky"),
+        (count_rows("copies", turned) / count_rows("copies")).alias("forward_rate"),
+        sum_or_zero("saldo", turned).alias("turned_saldo"),
+    )
+    return rates.select(*period_columns(month), "*").drop("month")
+
+
 def reconcile_delivery(trusted: DataFrame, delivered: DataFrame, period: Period) -> DataFrame:
     """Set the cleaned delivery of ``period`` against the zone's month before, obligation by obligation.
 

@@ -1,38 +1,23 @@
-"""Checks on the predictors before a model is trained or reused."""
+"""Checks on the predictors before a model is trained."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.cluster.workspace import small_table
 from duebook.functions.measures import count_rows
-from duebook.functions.risk import code_or_missing
 from duebook.operators.reshape import as_rows, stack
-from duebook.schema import (
-    CATEGORICAL_PREDICTORS,
-    LABEL,
-    LEAKAGE_COLUMNS,
-    NUMERIC_PREDICTORS,
-    PERSONAL_COLUMNS,
-    PREDICTORS,
-    require_columns,
-)
-from duebook.sources.tables import small_table
+from duebook.schema import LABEL, NUMERIC_PREDICTORS, PREDICTORS, refuse_unsafe_predictors, require_columns
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
 def check_predictors(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> None:
     """Raise ``ValueError``, naming them, if predictors are personal, give the label away or are absent."""
-    refused = {
-        "are personal data": [name for name in predictors if name.lower() in PERSONAL_COLUMNS],
-        "give the label away": [name for name in predictors if name.lower() in (LABEL, *LEAKAGE_COLUMNS)],
-    }
-    complaints = [f"These predictors {why}: {', '.join(names)}" for why, names in refused.items() if names]
-    if complaints:
-        raise ValueError(". ".join(complaints))
+    refuse_unsafe_predictors(predictors)
     require_columns(rows, predictors, "predictors")
 
 
@@ -50,7 +35,7 @@ def predictor_screen(labelled: DataFrame, predictors: Sequence[str] = PREDICTORS
     frequencies = labelled.select(cells).groupBy("column_name", *slots.values()).count()
     every_predictor = small_table(labelled.sparkSession, [(name,) for name in types], "column_name string")
 
-    has_value = F.coalesce(*[F.col(slot).cast("string") for slot in slots.values()]).isNotNull()
+    has_value = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots.values()))
     is_text = F.col("column_name").isin([name for name, kind in types.items() if kind == "string"])
     return (
         stack([frequencies, every_predictor])
@@ -79,36 +64,3 @@ def predictor_quantiles(labelled: DataFrame, predictors: Sequence[str] = NUMERIC
     )
     named = {name: F.get("quantiles", place) for place, name in enumerate(_QUANTILES)}
     return described.withColumns(named).drop("quantiles")
-
-
-def category_drift(
-    trained_on: DataFrame, delivered: DataFrame, predictors: Sequence[str] = CATEGORICAL_PREDICTORS
-) -> DataFrame:
-    """Per categorical predictor: new values, vanished values and the share of rows that has moved.
-
-    ``share_shift`` is the total variation distance between the two sides, and null if one is empty.
-    """
-    sides = stack(
-        rows.select(F.lit(is_new).alias("is_new"), *map(code_or_missing, predictors))
-        for is_new, rows in ((False, trained_on), (True, delivered))
-    )
-    frequencies = (
-        sides.unpivot("is_new", list(predictors), "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
-    )
-    every_predictor = small_table(trained_on.sparkSession, [(name,) for name in predictors], "column_name string")
-
-    old, new, column = F.col("old"), F.col("new"), Window.partitionBy("column_name")
-    gap = F.abs(F.try_divide(new, F.sum(new).over(column)) - F.try_divide(old, F.sum(old).over(column)))
-    return (
-        stack([frequencies, every_predictor])
-        .withColumn("gap", gap)
-        .groupBy("column_name")
-        .agg(
-            F.count_if(old == 0).alias("unseen_values"),
-            count_rows("new", old == 0).alias("unseen_rows"),
-            F.count_if(new == 0).alias("vanished_values"),
-            (F.sum("gap") / 2).alias("share_shift"),
-        )
-    )

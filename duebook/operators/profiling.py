@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.functions.keys import fingerprint
 from duebook.functions.measures import count_rows
 from duebook.functions.parsing import is_blank
-from duebook.operators.reshape import as_rows
 from duebook.schema import CODE_COLUMNS, PERSONAL_COLUMNS, RAW_COLUMNS, STATUS_COLUMNS
 
 
@@ -18,36 +18,38 @@ def without_personal_columns(rows: DataFrame) -> DataFrame:
 
 
 def column_statistics(raw: DataFrame) -> DataFrame:
-    """One wide row with the row count, every column's blanks and every code column's cardinality.
+    """One row with the row count, every column's blanks and every code column's cardinality.
 
     A report that selects from it computes only the figures that it shows.
     """
-    blanks = [F.count_if(is_blank(F.col(name))).alias(f"blank_{name}") for name in RAW_COLUMNS]
-    # The sketch skips empty text, so each value gets a prefix.
-    sketches = {name: F.hll_sketch_agg(F.concat(F.lit("="), name)) for name in CODE_COLUMNS}
-    distinct = [F.hll_sketch_estimate(sketch).alias(f"distinct_{name}") for name, sketch in sketches.items()]
-    return raw.agg(F.count("*").alias("total_rows"), *blanks, *distinct)
+    blanks = ", ".join(f"'{name}', count_if({is_blank(name)})" for name in RAW_COLUMNS)
+    # The sketch takes hashes faster than text, and would skip empty text.
+    hashes = {name: f"nvl2({name}, xxhash64({name}), NULL)" for name in CODE_COLUMNS}
+    distinct = ", ".join(f"'{name}', hll_sketch_estimate(hll_sketch_agg({value}))" for name, value in hashes.items())
+    return raw.selectExpr("count(*) AS total_rows", f"map({blanks}) AS blanks", f"map({distinct}) AS cardinalities")
 
 
 def null_profile(statistics: DataFrame) -> DataFrame:
     """From :func:`column_statistics`: how many values of each column are null, empty or only spaces."""
-    blanks = as_rows({"column_name": name, "null_count": F.col(f"blank_{name}")} for name in RAW_COLUMNS)
-    return statistics.select(blanks, "total_rows").select(
-        "column_name", "null_count", F.try_divide("null_count", "total_rows").alias("null_pct")
-    )
+    blanks = statistics.select(F.explode("blanks").alias("column_name", "null_count"), "total_rows")
+    return blanks.select("column_name", "null_count", F.try_divide("null_count", "total_rows").alias("null_pct"))
 
 
 def cardinality_profile(statistics: DataFrame) -> DataFrame:
     """From :func:`column_statistics`: about how many different values each code column has."""
-    return statistics.select(
-        as_rows({"column_name": name, "approx_distinct": F.col(f"distinct_{name}")} for name in CODE_COLUMNS)
-    )
+    return statistics.select(F.explode("cardinalities").alias("column_name", "approx_distinct"))
 
 
 def duplicate_profile(raw: DataFrame) -> DataFrame:
-    """One row: how many rows merely repeat another in all their non-personal columns."""
-    impersonal = without_personal_columns(raw)
-    groups = impersonal.groupBy(*impersonal.columns).agg(F.count("*").alias("copies"))
+    """One row: how many rows merely repeat another in all their non-personal columns.
+
+    Rows are compared by a 128-bit fingerprint, an eighth of their size in the shuffle. Even among
+    a trillion rows, the chance that any two different ones share theirs is about one in 10**15.
+    """
+    impersonal = without_personal_columns(raw).columns
+    groups = raw.groupBy(*[fingerprint(impersonal, half).alias(f"half_{half}") for half in (0, 1)]).agg(
+        F.count("*").alias("copies")
+    )
     return groups.agg(
         count_rows("copies").alias("total_rows"),
         F.count_if(F.col("copies") > 1).alias("duplicate_groups"),

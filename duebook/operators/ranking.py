@@ -14,25 +14,27 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.cluster.session import shuffle_partitions
+from duebook.cluster.skew import join_lookup, number_rows, planning_sample
+from duebook.cluster.workspace import materialise
 from duebook.functions.measures import ratio_or_zero, sum_or_zero
 from duebook.operators.evaluation import EXPOSURES, OUTCOMES, QUALITY, verdict_metrics
 from duebook.operators.reshape import stack
-from duebook.operators.skew import join_lookup, number_rows
 from duebook.schema import RUN_AND_MODEL
-from duebook.session import shuffle_partitions
-from duebook.sources.workspace import materialise
 
 RECALL_TARGETS = (80, 90, 95, 99)
 
 _SCORE = "risk_probability"
-_BAND = (*RUN_AND_MODEL, "band")
+# The band comes first because sorts are fastest when their first key tells most rows apart.
+_BAND = ("band", *RUN_AND_MODEL)
 _BANDS_PER_PARTITION = 8
 
 
 def _score_bands(scores: DataFrame) -> Bucketizer:
     """A transformer that adds ``band``, which rises with the score."""
     bands = _BANDS_PER_PARTITION * shuffle_partitions(scores.sparkSession)
-    cuts = scores.approxQuantile(_SCORE, [step / bands for step in range(1, bands)], 0.25 / bands)
+    steps = [step / bands for step in range(1, bands)]
+    cuts = planning_sample(scores.select(_SCORE)).approxQuantile(_SCORE, steps, 0.25 / bands)
     return Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol=_SCORE, outputCol="band")
 
 
@@ -56,9 +58,10 @@ def score_curve(scores: DataFrame, **further_measures: Column) -> DataFrame:
         "negatives": F.count_if(F.col("actual_label") == 0),
         **further_measures,
     }
-    ties = scores.groupBy(*RUN_AND_MODEL, _SCORE).agg(*[measure.alias(name) for name, measure in measures.items()])
-    points = _score_bands(scores).transform(ties)
-    band_totals = points.groupBy(*_BAND).agg(*[F.sum(name).alias(name) for name in measures])
+    named = [measure.alias(name) for name, measure in measures.items()]
+    banded = _score_bands(scores).transform(scores)
+    points = banded.groupBy(*_BAND, _SCORE).agg(*named)
+    band_totals = banded.groupBy(*_BAND).agg(*named)
     context = band_totals.select(
         *_BAND,
         *[_in_higher_bands(name).alias(f"higher_{name}") for name in measures],
@@ -67,7 +70,9 @@ def score_curve(scores: DataFrame, **further_measures: Column) -> DataFrame:
     downwards = Window.partitionBy(*_BAND).orderBy(F.desc(_SCORE)).rowsBetween(Window.unboundedPreceding, 0)
     within_band = points.withColumns({f"band_{name}": F.sum(name).over(downwards) for name in measures})
     return within_band.join(context, list(_BAND), "left").select(
-        *ties.columns,
+        *RUN_AND_MODEL,
+        _SCORE,
+        *measures,
         *[(F.col(f"higher_{name}") + F.col(f"band_{name}")).alias(f"flagged_{name}") for name in measures],
         *[f"all_{name}" for name in measures],
     )

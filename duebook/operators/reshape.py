@@ -14,8 +14,9 @@ def as_rows(records: Iterable[Mapping[str, Column | str | int | float | None]])
 
     All records have the same keys, which name the output columns. Plain values become literals.
     """
-    structs = [F.struct(*[F.lit(value).alias(name) for name, value in record.items()]) for record in records]
-    return F.inline(F.array(*structs))
+    listed = list(records)
+    cells = [F.lit(value) for record in listed for value in record.values()]
+    return F.stack(F.lit(len(listed)), *cells).alias(*listed[0])
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -24,7 +25,7 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def side_by_side(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
-    """One row per key, null being a value, with the figures of ``tables`` that each have a key at most once.
+    """One row per key, null being a value, with the figures of all ``tables``; of several, the greatest.
 
     Where a table lacks a key, its counts are 0 and its other figures null.
     """

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.cluster.skew import join_lookup
 from duebook.functions.parsing import normalise_sheet_date
 from duebook.functions.tsv import join_fields
 from duebook.operators.ingestion import check_headers
-from duebook.operators.skew import join_lookup
 from duebook.schema import DATE_COLUMNS
 
 
@@ -36,10 +36,7 @@ def sheet_lines(sheet_rows: DataFrame) -> DataFrame:
     layouts = sheet_rows.where(is_header_row()).select(
         "workbook_id", F.transform("cells", lambda name: name.isin(*DATE_COLUMNS)).alias("holds_date")
     )
-
-    def exported(cell: Column, place: Column) -> Column:
-        return F.when(F.get("holds_date", place) & (cell != ""), normalise_sheet_date(cell)).otherwise(cell)
-
-    return join_lookup(sheet_rows, layouts, ["workbook_id"], "left").select(
-        "workbook_id", "row_no", join_fields(F.transform("cells", exported)).alias("line")
-    )
+    exported = f"IF(get(holds_date, place) AND cell != '', {normalise_sheet_date('cell')}, cell)"
+    line = join_fields(f"transform(cells, (cell, place) -> {exported})")
+    with_layout = join_lookup(sheet_rows, layouts, ["workbook_id"], "left")
+    return with_layout.selectExpr("workbook_id", "row_no", f"{line} AS line")

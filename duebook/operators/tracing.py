@@ -7,28 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.periods import in_periods
+from duebook.cluster.skew import join_lookup
+from duebook.cluster.workspace import materialise
+from duebook.functions.periods import in_periods, periods_of
 from duebook.operators.evaluation import OUTCOMES, PRECISION_AND_RECALL, verdict_metrics
 from duebook.operators.modelling import anonymise, number_repeats
-from duebook.operators.skew import join_lookup
 from duebook.operators.target import labelled_rows
 from duebook.schema import PERIOD, RUN_AND_MODEL, SCORE_COLUMNS
-from duebook.sources.zones import periods_of
 
 SEGMENT_COLUMNS = ("tipo_de_obligacion", "tipo_de_sujeto", "sexo")
 
-_RECORD = ["run_id", "record_key"]
+_RECORD = ["packed_key", "run_id"]
 
 
-def records_of_runs(trusted: DataFrame, runs: DataFrame, predictors: Sequence[str]) -> DataFrame:
-    """For every run, the model rows of its period under the keys that its salt gives them.
+def trace_scores(
+    scores: DataFrame, runs: DataFrame, trusted: DataFrame, predictors: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``scores`` with the ``predictors`` of the model rows that they were given for.
 
-    Only those periods are read, and a period is numbered once however many runs share it.
+    A run's salt makes the keys of its period again. Only the periods of runs with scores are read,
+    and a period is numbered once however many runs share it. Keys are shuffled as bytes, at half their size.
     """
-    labelled = labelled_rows(trusted.where(in_periods(periods_of(runs))))
+    scored_runs = materialise(runs.join(scores.select("run_id").distinct(), "run_id", "left_semi"), "runs")
+    labelled = labelled_rows(trusted.where(in_periods(periods_of(scored_runs))))
     numbered = number_repeats(labelled, predictors, keep=PERIOD)
-    per_run = join_lookup(numbered, runs.select("run_id", "key_salt", *PERIOD), PERIOD)
-    return anonymise(per_run, F.col("key_salt")).select(*_RECORD, *predictors)
+    per_run = join_lookup(numbered, scored_runs.select("run_id", "key_salt", *PERIOD), PERIOD)
+    records = anonymise(per_run, F.col("key_salt")).withColumn("packed_key", F.unhex("record_key"))
+
+    # Other text gets a digest of another length, which matches nothing and, unlike null, crowds no task.
+    key = F.col("record_key")
+    digits = F.when(key.rlike(r"\A[0-9a-f]{64}\z"), key).otherwise(F.md5(key))
+    packed = scores.select(*SCORE_COLUMNS, F.unhex(digits).alias("packed_key"))
+    return packed.join(records.select(*_RECORD, *predictors), _RECORD, how).drop("packed_key")
 
 
 def collections_worklist(scores: DataFrame, runs: DataFrame, trusted: DataFrame, length: int = 100) -> DataFrame:
@@ -36,9 +46,9 @@ def collections_worklist(scores: DataFrame, runs: DataFrame, trusted: DataFrame,
 
     Spark applies the limit inside each task first, so a large product is never sorted in one place.
     """
-    records = records_of_runs(trusted, runs, ["tipo_de_obligacion", "valor_saldo_total"])
-    flagged = scores.where(F.col("prediction") == 1).select(*SCORE_COLUMNS)
-    at_risk = flagged.join(records.where(F.col("valor_saldo_total") > 0), _RECORD).withColumn(
+    flagged = scores.where(F.col("prediction") == 1)
+    traced = trace_scores(flagged, runs, trusted, ["tipo_de_obligacion", "valor_saldo_total"])
+    at_risk = traced.where(F.col("valor_saldo_total") > 0).withColumn(
         "saldo_at_risk", F.col("risk_probability") * F.col("valor_saldo_total")
     )
     queue = (*RUN_AND_MODEL, "tipo_de_obligacion")
@@ -53,8 +63,9 @@ def segment_model_quality(
     scores: DataFrame, runs: DataFrame, trusted: DataFrame, columns: Sequence[str] = SEGMENT_COLUMNS
 ) -> DataFrame:
     """Outcomes, precision and recall per value of each of ``columns``; untraceable scores count under null."""
-    traced = scores.join(records_of_runs(trusted, runs, columns), _RECORD, "left")
+    traced = trace_scores(scores, runs, trusted, columns, "left")
     verdict = [*RUN_AND_MODEL, "actual_label", "prediction"]
-    cells = traced.groupBy(*verdict, *columns).count().unpivot([*verdict, "count"], list(columns), "column_name", "value")
+    counts = traced.groupBy(*verdict, *columns).count()
+    cells = counts.unpivot([*verdict, "count"], list(columns), "column_name", "value")
     groups = (*RUN_AND_MODEL, "column_name", "value")
     return verdict_metrics(cells, groups, "count").select(*groups, *OUTCOMES, *PRECISION_AND_RECALL)

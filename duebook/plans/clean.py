@@ -11,11 +11,13 @@ from duebook.operators.cleaning import clean_delivery
 from duebook.operators.delivery_audits import NO_FAULT, judge_rows
 from duebook.settings import DEFAULT_CUTOFF
 from duebook.sources.deliveries import read_delivery
-from duebook.sources.tables import read_if_present, replace_table
+from duebook.sources.tables import read_if_present, read_table, replace_table
 from duebook.sources.zones import read_zone, write_zone
 
 
-def build_trusted_zone(spark: SparkSession, source: str, zone: str, cutoff: datetime.date = DEFAULT_CUTOFF) -> DataFrame:
+def build_trusted_zone(
+    spark: SparkSession, source: str, zone: str, cutoff: datetime.date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Replace the ``zone`` by the cleaned delivery at ``source``, and return its rows as stored."""
     write_zone(clean_delivery(read_delivery(spark, source).checked_rows(), cutoff), zone)
     return read_zone(spark, zone)
@@ -29,7 +31,7 @@ def quarantine_delivery(
     Quarantined rows keep their delivered text in ``raw``. One write fills both folders,
     so each row is in exactly one of them, however the job is stopped or repeated.
     """
-    judged = judge_rows(read_delivery(spark, source).checked_rows(), spark.read.parquet(catalog), cutoff)
+    judged = judge_rows(read_delivery(spark, source).checked_rows(), read_table(spark, catalog), cutoff)
     failed = F.col("reasons") != NO_FAULT
     sorted_out = judged.withColumns(
         {"raw": F.when(failed, F.col("raw")), "verdict": F.when(failed, "quarantined").otherwise("passed")}

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.cluster.filesystem import exists
+from duebook.cluster.skew import join_lookup
+from duebook.cluster.workspace import materialise
 from duebook.operators.sheets import is_header_row, sheet_lines
-from duebook.operators.skew import join_lookup
-from duebook.schema import SHEET_SCHEMA, require_columns
-from duebook.sources.tables import read_if_present
-from duebook.sources.workspace import materialise
+from duebook.schema import SHEET_SCHEMA
+from duebook.sources.tables import read_if_present, read_table
 
 ROWS_PER_FILE = 100_000
 
@@ -23,16 +24,16 @@ def export_workbooks(spark: SparkSession, source: str, output: str, rows_per_fil
     once all its parts are written, and is skipped from then on unless its length has changed.
     Returns each workbook's row count, header included, and whether this run exported it.
     """
-    sheet_rows = spark.read.parquet(source)
-    require_columns(sheet_rows, SHEET_SCHEMA.names)
+    sheet_rows = read_table(spark, source, SHEET_SCHEMA.names)
     manifest = f"{output}/manifest"
     complete = read_if_present(spark, manifest, _MANIFEST_SCHEMA).distinct().withColumn("exported_now", F.lit(False))
     lengths = sheet_rows.groupBy("workbook_id").agg(F.count("*").alias("sheet_rows"))
     workbooks = materialise(lengths.join(complete, lengths.columns, "left").fillna(True), "workbooks")
 
     waiting = workbooks.where("exported_now").drop("exported_now")
-    lines = sheet_lines(join_lookup(sheet_rows, waiting, ["workbook_id"], "left_semi"))
-    parts = _cut_into_parts(lines, rows_per_file)
+    if exists(spark, manifest):
+        sheet_rows = join_lookup(sheet_rows, waiting, ["workbook_id"], "left_semi")
+    parts = _cut_into_parts(sheet_lines(sheet_rows), rows_per_file)
     writer = parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("workbook_id", "part").text(f"{output}/tsv")
     waiting.write.mode("append").parquet(manifest)

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from duebook.cluster.session import run_together
+from duebook.cluster.workspace import small_table
 from duebook.functions.keys import TRAIN
 from duebook.operators import features
+from duebook.operators.classifiers import VECTOR_OF
 from duebook.operators.modelling import rows_on
 from duebook.plans.train import stored_split
-from duebook.schema import LABEL, LOGISTIC, MODELS
-from duebook.session import run_together
+from duebook.schema import LABEL, MODELS
 from duebook.settings import DEFAULT_EXPERIMENT, Experiment
 from duebook.sources.model_store import save_model
-from duebook.sources.tables import replace_table, small_table
+from duebook.sources.tables import replace_table
 from duebook.sources.zones import read_zone
 
 
@@ -36,11 +40,11 @@ def store_feature_vectors(
     Returns the name of every vector position, with how often it is used and the sum of its entries.
     """
     split = stored_split(read_zone(spark, zone), experiment)
-    preparation = features.learn_preparation(rows_on(split, TRAIN), exact_medians=True)
+    preparation = features.learn_preparation(rows_on(split, TRAIN), experiment.predictors, exact_medians=True)
     writes = []
-    for name in MODELS:
-        pipeline = preparation.pipeline(scaled=name == LOGISTIC)
-        vectors = pipeline.transform(split).select("record_key", LABEL, "side", features.FEATURES)
+    for name, vector in VECTOR_OF.items():
+        pipeline = PipelineModel(preparation.stages(vector))
+        vectors = pipeline.transform(split).select("record_key", LABEL, "side", F.col(vector).alias(features.FEATURES))
         writes.append(partial(replace_table, vectors, f"{output}/vectors/model={name}"))
         writes.append(partial(save_model, spark, pipeline, f"{output}/preparation", experiment.run_id, name))
     run_together(spark, *writes)

@@ -2,47 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators import ingestion
-from duebook.session import run_together
+from duebook.cluster.session import run_together
+from duebook.operators.ingestion import SortedLines, sort_out_lines
 from duebook.sources.landed_files import read_landed_lines
 from duebook.sources.tables import read_if_present, replace_partitions
-from duebook.sources.workspace import materialise
 
 
-@dataclass(frozen=True)
-class Ingested:
-    """What the output holds after a load, earlier loads included."""
-
-    loaded: DataFrame
-    quarantined: DataFrame
-    refused_files: DataFrame
-
-
-def ingest_files(spark: SparkSession, source: str, output: str) -> Ingested:
-    """Load the landed files at ``source`` into ``output``.
+def ingest_files(spark: SparkSession, source: str, output: str) -> SortedLines:
+    """Load the landed files at ``source`` into ``output``, and return what it holds, earlier loads included.
 
     All three outputs have one folder per ``file_id``, so loading a file again replaces it and adds nothing.
     """
-    lines = read_landed_lines(spark, source)
-    files = materialise(ingestion.header_check(lines), "headers")
-    refused = files.where(~files.expected_columns_match)
-    if "file_path" in lines.columns:
-        refused = refused.join(lines.where(lines.line_no == 1).select("file_id", "file_path"), "file_id")
-    data = ingestion.split_data_lines(lines, files.where(files.expected_columns_match))
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         replace_partitions(rows, f"{output}/{name}", "file_id")
         return read_if_present(spark, f"{output}/{name}", rows.schema)
 
-    stored = run_together(
-        spark,
-        partial(store, "loaded", ingestion.loaded_rows(data)),
-        partial(store, "quarantined", ingestion.malformed_lines(data)),
-        partial(store, "refused_files", refused),
-    )
-    return Ingested(*stored)
+    outputs = sort_out_lines(read_landed_lines(spark, source))._asdict()
+    return SortedLines(*run_together(spark, *[partial(store, name, rows) for name, rows in outputs.items()]))

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.periods import Period, in_period, in_periods
-from duebook.operators import corrections, ingestion
+from duebook.cluster.session import run_together
+from duebook.cluster.workspace import materialise
+from duebook.functions.periods import Period, in_period, in_periods, periods_of
+from duebook.operators import corrections
 from duebook.operators.cleaning import clean_delivery
+from duebook.operators.ingestion import sort_out_lines
 from duebook.operators.reshape import side_by_side
 from duebook.operators.validation import period_totals
 from duebook.schema import PERIOD, TRUSTED_SCHEMA
-from duebook.session import run_together
 from duebook.settings import DEFAULT_CUTOFF
 from duebook.sources import zones
 from duebook.sources.deliveries import read_delivery
 from duebook.sources.landed_files import read_landed_lines
 from duebook.sources.tables import read_if_present, replace_partitions, replace_table
-from duebook.sources.workspace import materialise
 
 
 def load_period(
@@ -31,7 +33,7 @@ def load_period(
     Rows of any other period go to a folder of that cut-off under ``set_aside``, so a few late rows
     cannot replace a whole month. Returns, per period, what the zone holds and what was set aside.
     """
-    period = Period(cutoff.year, cutoff.month)
+    period = Period.of(cutoff)
     cleaned = clean_delivery(read_delivery(spark, source).checked_rows(), cutoff)
     late = f"{set_aside}/cutoff={cutoff}"
     run_together(
@@ -44,23 +46,41 @@ def load_period(
     return figures.select(*PERIOD, "registros", "active_rows", "saldo_total", "set_aside_rows")
 
 
+def preview_corrections(spark: SparkSession, source: str, zone: str) -> DataFrame:
+    """What :func:`upsert_corrections` would do to risk classes and balances. The zone is only read."""
+    usable = corrections.usable_corrections(
+        corrections.clean_corrections(sort_out_lines(read_landed_lines(spark, source)).loaded)
+    )
+    winners = materialise(corrections.winning_corrections(usable, corrections.IMPACT_COLUMNS), "winners")
+    return corrections.correction_impact(zones.read_zone(spark, zone).where(in_periods(periods_of(winners))), winners)
+
+
 def upsert_corrections(spark: SparkSession, source: str, zone: str, quarantine: str) -> DataFrame:
     """Merge the correction files at ``source`` into the zone; the latest version of an obligation wins.
 
-    Only corrected periods are rewritten. Corrections that name no obligation or period go to ``quarantine``,
-    in one folder per file. Returns, per period, what the zone holds and how many keys were updated or inserted.
+    Only corrected periods are rewritten. Whatever cannot be used goes to ``quarantine`` with its reason:
+    ``refused_files``, ``malformed`` lines, and corrections ``rejected`` for naming no obligation or period.
+    Returns, per period, what the zone holds and how many keys were updated or inserted.
     """
+
+    def set_aside(name: str, rows: DataFrame) -> Callable[[], None]:
+        return partial(replace_partitions, rows, f"{quarantine}/{name}", "file_id")
+
     zones.finish_rewrites(spark, zone)
-    lines = read_landed_lines(spark, source)
-    loaded = ingestion.loaded_rows(ingestion.split_data_lines(lines, ingestion.accepted_files(lines)))
-    cleaned = materialise(corrections.clean_corrections(loaded), "corrections")
+    lines = sort_out_lines(read_landed_lines(spark, source))
+    cleaned, *_ = run_together(
+        spark,
+        partial(materialise, corrections.clean_corrections(lines.loaded), "corrections"),
+        set_aside("malformed", lines.malformed),
+        set_aside("refused_files", lines.refused_files),
+    )
     winners, _ = run_together(
         spark,
         partial(materialise, corrections.winning_corrections(corrections.usable_corrections(cleaned)), "winners"),
-        partial(replace_partitions, corrections.rejected_corrections(cleaned), quarantine, "file_id"),
+        set_aside("rejected", corrections.rejected_corrections(cleaned)),
     )
 
-    affected = zones.read_zone(spark, zone).where(in_periods(zones.periods_of(winners)))
+    affected = zones.read_zone(spark, zone).where(in_periods(periods_of(winners)))
     effects = materialise(corrections.correction_effects(affected, winners), "effects")
     zones.rewrite_periods(corrections.apply_corrections(affected, winners), zone)
 

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.cluster.filesystem import is_complete
+from duebook.cluster.workspace import small_table
 from duebook.functions.risk import is_active
 from duebook.operators.cleaning import clean_delivery
 from duebook.plans.profile import write_profile
@@ -21,7 +23,6 @@ from duebook.plans.validate import validate_zone
 from duebook.schema import LABEL, RUN_AND_MODEL, TRUSTED_COLUMNS
 from duebook.settings import DEFAULT_CUTOFF, Experiment
 from duebook.sources.deliveries import read_delivery, write_delivery
-from duebook.sources.filesystem import is_complete
 from duebook.sources.reports import Report, write_report
 from duebook.sources.score_zone import read_scores
 from duebook.sources.zones import read_zone, write_zone
@@ -119,8 +120,11 @@ def prepare_snapshot(spark: SparkSession, source: str, layout: Layout, reuse_lan
 def run_month(spark: SparkSession, source: str, layout: Layout, experiment: Experiment) -> DataFrame:
     """Prepare the delivery and train on it. Returns the run's completion record, one row per model.
 
-    The record is written last, so its presence shows that every stage has ended well.
+    The record is written last, and a rerun empties it first, so its rows show that every stage has ended well.
     """
+    completion = layout.completion_record(experiment.run_id)
+    if is_complete(spark, completion):
+        write_report(Report(small_table(spark, [], "run_id string")), completion)
     snapshot = prepare_snapshot(spark, source, layout, reuse_landed=True).first()
 
     logger.info("Training run %s", experiment.run_id)
@@ -149,4 +153,4 @@ def run_month(spark: SparkSession, source: str, layout: Layout, experiment: Expe
         "accuracy",
         "auc_roc",
     )
-    return write_report(Report(record, ["model"]), layout.completion_record(experiment.run_id))
+    return write_report(Report(record, ["model"]), completion)

@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.cluster.session import run_together
+from duebook.cluster.workspace import materialise
 from duebook.operators import profiling
 from duebook.operators.reshape import as_rows, stack
 from duebook.schema import STATUS_COLUMNS
-from duebook.session import run_together
 from duebook.settings import DEFAULT_CUTOFF
 from duebook.sources.deliveries import Delivery, read_delivery
 from duebook.sources.reports import Report, write_reports
-from duebook.sources.workspace import materialise
 
 
 def profile_delivery(
@@ -29,9 +29,9 @@ def profile_delivery(
 def write_profile(delivery: Delivery, output: str, cutoff: datetime.date) -> dict[str, DataFrame]:
     """Replace the reports in ``output`` and return them by name, as written."""
     raw = delivery.rows
-    aggregates = (profiling.column_statistics(raw), profiling.duplicate_profile(raw), profiling.value_distributions(raw))
+    aggregates = (profiling.column_statistics, profiling.duplicate_profile, profiling.value_distributions)
     statistics, duplicates, distributions = run_together(
-        raw.sparkSession, *[partial(materialise, aggregate, "profile") for aggregate in aggregates]
+        raw.sparkSession, *[partial(materialise, aggregate(raw), "profile") for aggregate in aggregates]
     )
     summary = {
         "rows": F.col("total_rows"),

@@ -9,18 +9,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.cluster.session import run_together
+from duebook.cluster.workspace import materialise
 from duebook.operators.classifiers import score_records
 from duebook.operators.cleaning import clean_delivery
 from duebook.operators.modelling import model_frame
 from duebook.operators.ranking import metrics_table
 from duebook.schema import MODELS, RUN_AND_MODEL
-from duebook.session import run_together
 from duebook.settings import DEFAULT_CUTOFF, DEFAULT_EXPERIMENT, Experiment
 from duebook.sources.deliveries import read_delivery
 from duebook.sources.model_store import load_model
 from duebook.sources.reports import Report, write_report
-from duebook.sources.score_zone import publish_scores, read_scores
-from duebook.sources.workspace import materialise
+from duebook.sources.score_zone import publish_scores, read_score_table, read_scores
 
 
 def score_delivery(
@@ -49,4 +49,4 @@ def score_delivery(
 
 def report_metrics(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the comparison of all runs and models in the score table at ``source``, and return it."""
-    return write_report(Report(metrics_table(spark.read.parquet(source)), RUN_AND_MODEL), output)
+    return write_report(Report(metrics_table(read_score_table(spark, source)), RUN_AND_MODEL), output)

@@ -4,26 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duebook.cluster.workspace import materialise, small_table
 from duebook.functions.keys import TEST, TRAIN
-from duebook.functions.periods import in_period, is_calendar_period
+from duebook.functions.periods import in_period, is_calendar_period, periods_of
 from duebook.operators import classifiers
 from duebook.operators.evaluation import PRECISION_AND_RECALL
-from duebook.operators.modelling import model_frame, rows_on
+from duebook.operators.modelling import model_frame, rows_on, stratified_sample
 from duebook.operators.ranking import metrics_table
 from duebook.operators.reshape import stack
 from duebook.plans.train import stored_split
-from duebook.session import run_together
+from duebook.schema import LOGISTIC, MODELS, PERIOD
 from duebook.settings import DEFAULT_EXPERIMENT, MODEL_PRESETS, Experiment, ModelSettings
 from duebook.sources.reports import Report, write_reports
 from duebook.sources.score_zone import publish_scores, read_scores
-from duebook.sources.tables import small_table
-from duebook.sources.workspace import materialise
-from duebook.sources.zones import periods_of, read_zone
+from duebook.sources.zones import read_zone
 
 logger = logging.getLogger(__name__)
 
@@ -53,13 +51,17 @@ def compare_settings(
     The test scores are published with the setting's name as their run id.
     """
     split = stored_split(read_zone(spark, zone), experiment)
-    training = classifiers.prepare_training(rows_on(split, TRAIN))
-
-    def scores_under(setting: str) -> DataFrame:
-        models = classifiers.fit_models(training, classifiers.estimators(settings[setting], experiment.seed))
-        return classifiers.score_records(rows_on(split, TEST), models, setting)
-
-    scores = stack(run_together(spark, *[partial(scores_under, setting) for setting in settings]))
+    training = classifiers.prepare_training(rows_on(split, TRAIN), experiment.predictors)
+    unfitted = {
+        (setting, name): estimator
+        for setting, effort in settings.items()
+        for name, estimator in classifiers.estimators(effort, experiment.seed).items()
+    }
+    fitted = classifiers.fit_models(training, unfitted)
+    scores = stack(
+        classifiers.score_records(rows_on(split, TEST), {name: fitted[setting, name] for name in MODELS}, setting)
+        for setting in settings
+    )
     metrics = _published_metrics(scores, score_zone, *settings).withColumnRenamed("run_id", "setting")
     rank = F.row_number().over(Window.orderBy(F.desc("auc_roc"), "setting", "model")).alias("auc_rank")
     return metrics.select("setting", "model", "test_rows", "positive_rows", "auc_roc", "auc_pr", "f1_positive", rank)
@@ -70,9 +72,10 @@ def backtest_latest_period(
 ) -> DataFrame:
     """Train on all months but the latest and test on that one. No rows if the earlier months lack a label."""
     dated = read_zone(spark, zone).where(is_calendar_period())
-    frame = materialise(model_frame(dated, experiment, with_period=True), "model-rows")
+    frame = model_frame(dated, experiment, keep=PERIOD)
+    frame = materialise(stratified_sample(frame, experiment.sample_fraction, experiment.seed), "model-rows")
     latest = max(periods_of(frame), default=None)
-    training = latest and classifiers.prepare_training(frame.where(~in_period(latest)))
+    training = latest and classifiers.prepare_training(frame.where(~in_period(latest)), experiment.predictors)
     if not training or not training.has_both_labels:
         return small_table(spark, [], _BACKTEST_SCHEMA)
 
@@ -98,11 +101,11 @@ def converged_coefficients(
     They are written to ``output`` beside a report on convergence. No rows if train lacks a label.
     """
     split = stored_split(read_zone(spark, zone), experiment)
-    training = classifiers.prepare_training(rows_on(split, TRAIN), exact_medians=True)
+    training = classifiers.prepare_training(rows_on(split, TRAIN), experiment.predictors, exact_medians=True)
     terms, convergence = [], (0, False, None)
     if training.has_both_labels:
         estimator = classifiers.logistic_estimator(max_iterations, _CONVERGED_TOLERANCE)
-        fitted = classifiers.fit_model(training, estimator).stages[-1]
+        fitted = classifiers.fit_models(training, {LOGISTIC: estimator})[LOGISTIC].stages[-1]
         names = ["intercept", *training.preparation.feature_names]
         values = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
         terms = [(index, *term) for index, term in enumerate(zip(names, values, strict=True), start=-1)]

@@ -10,6 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.cluster.session import run_together
+from duebook.cluster.workspace import materialise
 from duebook.functions.keys import TEST, TRAIN
 from duebook.operators import classifiers
 from duebook.operators.evaluation import confusion_matrix
@@ -17,12 +19,10 @@ from duebook.operators.modelling import rows_on, split_frame, split_summary
 from duebook.operators.ranking import metrics_table
 from duebook.operators.target import label_distribution
 from duebook.schema import LABEL, MODELS, RUN_AND_MODEL
-from duebook.session import run_together
 from duebook.settings import DEFAULT_EXPERIMENT, Experiment
 from duebook.sources.model_store import save_model
 from duebook.sources.reports import Report, write_reports
 from duebook.sources.score_zone import publish_scores
-from duebook.sources.workspace import materialise
 from duebook.sources.zones import read_zone
 
 
@@ -56,10 +56,12 @@ def stored_split(trusted: DataFrame, experiment: Experiment = DEFAULT_EXPERIMENT
     return materialise(split_frame(trusted, experiment), "model-rows")
 
 
-def fit_run(trusted: DataFrame, experiment: Experiment = DEFAULT_EXPERIMENT, names: Sequence[str] = MODELS) -> FittedRun:
+def fit_run(
+    trusted: DataFrame, experiment: Experiment = DEFAULT_EXPERIMENT, names: Sequence[str] = MODELS
+) -> FittedRun:
     """Fit the models of the given ``names`` on one split, with one set of weights and features."""
     split = stored_split(trusted, experiment)
-    training = classifiers.prepare_training(rows_on(split, TRAIN))
+    training = classifiers.prepare_training(rows_on(split, TRAIN), experiment.predictors)
     models = classifiers.fit_models(training, classifiers.estimators(experiment.models, experiment.seed, names))
     return FittedRun(experiment, split, training.preparation.feature_names, models)
 

@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.cluster.workspace import materialise
 from duebook.operators import validation
 from duebook.operators.reshape import stack
 from duebook.plans.profile import distribution_reports
 from duebook.sources.reports import Report, write_reports
-from duebook.sources.workspace import materialise
 from duebook.sources.zones import read_zone
 
 _COPIES = "copies"
@@ -37,12 +37,13 @@ def validate_zone(spark: SparkSession, zone: str, output: str) -> dict[str, Data
 def validation_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The counts and sums of all validation reports in one long table, for comparing runs."""
     figures = ("registros", "saldo_total", "mora_total")
+    counted = {"value": "item", "count": "registros"}
     renamed = {
         "active_status": {"credito_cerrado": "item"},
         "active_estado_subestado": {"estado": "item", "sub_estado": "sub_item"},
         "active_calificacion_mora": {"calificacion": "item"},
         "active_mora_buckets": {"bucket_dias_mora": "item"},
-        **{f"active_distribution_{name}": {"value": "item", "count": "registros"} for name in validation.SIGNAL_COLUMNS},
+        **{f"active_distribution_{name}": counted for name in validation.SIGNAL_COLUMNS},
     }
     items = {name: reports[name].withColumnsRenamed(names) for name, names in renamed.items()}
     items["quality_checks"] = reports["quality_checks"].unpivot([], None, "item", "registros")

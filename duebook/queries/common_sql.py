@@ -31,7 +31,8 @@ def union_of(template: str, names: Iterable[str]) -> str:
 def date_in(text: str, layout: str) -> str:
     """The date that ``text`` states in ``layout``, if writing it back gives the same text."""
     parsed = f"try_strptime({text}, '{layout}')"
-    return f"CASE WHEN year({parsed}) BETWEEN 1 AND 9999 AND strftime({parsed}, '{layout}') = {text} THEN {parsed}::DATE END"
+    is_exact = f"year({parsed}) BETWEEN 1 AND 9999 AND strftime({parsed}, '{layout}') = {text}"
+    return f"CASE WHEN {is_exact} THEN {parsed}::DATE END"
 
 
 def decimal_in(text: str) -> str:
@@ -42,7 +43,8 @@ def decimal_in(text: str) -> str:
 def typed(name: str) -> str:
     text = f"trim({name}, ' ')"
     if name in INTEGER_COLUMNS:
-        return rf"CASE WHEN regexp_full_match({text}, '[+-]?\d+(\.\d*)?') THEN TRY_CAST(split_part({text}, '.', 1) AS INT) END"
+        is_number = rf"regexp_full_match({text}, '[+-]?\d+(\.\d*)?')"
+        return f"CASE WHEN {is_number} THEN TRY_CAST(split_part({text}, '.', 1) AS INT) END"
     if name in AMOUNT_COLUMNS:
         return decimal_in(f"replace({text}, ',', '')")
     if name in DATE_COLUMNS:
@@ -103,9 +105,9 @@ MODEL_ROWS = f"""(
     SELECT {key_of("n")} AS record_key, label, {each("@", CATEGORICAL_PREDICTORS)}, {each("@", NUMERIC_PREDICTORS)}
     FROM {NUMBERED_ROWS})"""
 
-SPLIT_ROWS = f"""(
-    SELECT *, CASE WHEN ('0x' || record_key[1:8])::BIGINT % 10000 < 3000 THEN 'test' ELSE 'train' END AS side
-    FROM {MODEL_ROWS})"""
+SIDE = "CASE WHEN ('0x' || record_key[1:8])::BIGINT % 10000 < 3000 THEN 'test' ELSE 'train' END"
+
+SPLIT_ROWS = f"(SELECT *, {SIDE} AS side FROM {MODEL_ROWS})"
 
 EXPECTED_NAMES = f"""[{each("'@'", RAW_COLUMNS)}]"""
 

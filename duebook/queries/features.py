@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.cluster.workspace import materialise, new_workspace
 from duebook.functions.keys import TRAIN
 from duebook.operators import features
 from duebook.operators.modelling import rows_on, split_frame
 from duebook.plans.feature_tables import store_feature_vectors, store_imputed_rows
 from duebook.queries.inputs import TRUSTED
 from duebook.schema import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS
-from duebook.sources.workspace import materialise, new_workspace
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:

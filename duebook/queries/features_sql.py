@@ -34,7 +34,8 @@ WITH split AS {SPLIT_ROWS}, codes AS (
     FROM codes JOIN indexes USING (column_name, value) JOIN slots USING (column_name, category_index)
 ), filled AS (
     SELECT record_key, side, {each(
-        "coalesce(@, (SELECT quantile_disc(@, 0.5) FROM split WHERE side = 'train'), 0)::DOUBLE AS @", NUMERIC_PREDICTORS
+        "coalesce(@, (SELECT quantile_disc(@, 0.5) FROM split WHERE side = 'train'), 0)::DOUBLE AS @",
+        NUMERIC_PREDICTORS,
     )} FROM split
 ), scaled AS (
     SELECT record_key, {each(
@@ -51,7 +52,8 @@ FROM hot GROUP BY record_key"""
 
 SCALE_NUMERICS_SQL = f"{_PREPARED} SELECT * FROM scaled"
 
-_NUMBER_POSITION = f"""((SELECT count(*) FROM slots) + list_position([{each("'@'", NUMERIC_PREDICTORS)}], '@') - 1)::INT"""
+_NUMBER_POSITION = f"""(
+    (SELECT count(*) FROM slots) + list_position([{each("'@'", NUMERIC_PREDICTORS)}], '@') - 1)::INT"""
 
 ASSEMBLE_FEATURES_SQL = _PREPARED + "\nUNION ALL ".join(
     f"""SELECT '{model}' AS model, slot AS feature_index, slot_name AS feature_name,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.cluster.workspace import new_workspace
 from duebook.functions.measures import total_balance
 from duebook.operators import delivery_audits, ingestion, profiling, sheets
 from duebook.plans.clean import quarantine_delivery
@@ -12,7 +13,6 @@ from duebook.plans.export import export_workbooks
 from duebook.plans.ingest import ingest_files
 from duebook.plans.profile import profile_delivery, profile_figures
 from duebook.queries.inputs import CATALOG, LINES, RAW, SHEETS
-from duebook.sources.workspace import new_workspace
 
 
 def inspect_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,12 +52,14 @@ WITH cells AS (
     SELECT workbook_id, row_no, place, CASE
         WHEN is_date IS NULL OR row_no = 1 THEN cell
         WHEN {date_in("cell[1:10]", "%Y-%m-%d")} IS NOT NULL THEN cell[1:10]
-        WHEN {_SERIAL_DAYS} BETWEEN -693593 AND 2958465 THEN strftime(DATE '1899-12-30' + {_SERIAL_DAYS}::INT, '%Y-%m-%d')
+        WHEN {_SERIAL_DAYS} BETWEEN -693593 AND 2958465
+            THEN strftime(DATE '1899-12-30' + {_SERIAL_DAYS}::INT, '%Y-%m-%d')
         ELSE cell END AS cell
     FROM cells LEFT JOIN dates USING (workbook_id, place)
 )
 SELECT workbook_id, row_no, string_agg(
-    CASE WHEN regexp_matches(cell, '[\\t"\\r\\n]') THEN '"' || replace(cell, '"', '""') || '"' ELSE coalesce(cell, '') END,
+    CASE WHEN regexp_matches(cell, '[\\t"\\r\\n]') THEN '"' || replace(cell, '"', '""') || '"'
+        ELSE coalesce(cell, '') END,
     chr(9) ORDER BY place
 ) AS line
 FROM sheet_rows LEFT JOIN normalised USING (workbook_id, row_no)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.keys import TRAIN
-from duebook.operators import modelling, predictors, target
+from duebook.operators import drift, modelling, predictors, target
 from duebook.operators.cleaning import clean_delivery
 from duebook.queries.inputs import RAW, TRUSTED
 from duebook.settings import DEFAULT_EXPERIMENT, CombinedTarget
@@ -17,6 +17,10 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.labelled_rows(TRUSTED.read(spark, data_dir))
 
 
+def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return target.labelled_rows(clean_delivery(RAW.read(spark, data_dir)))
+
+
 def target_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, balance and arrears that each candidate definition of risk flags."""
     return target.compare_target_rules(TRUSTED.read(spark, data_dir))
@@ -54,8 +58,12 @@ def predictor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the delivery's categorical predictors have moved from the zone's."""
-    delivered = target.labelled_rows(clean_delivery(RAW.read(spark, data_dir)))
-    return predictors.category_drift(_labelled(spark, data_dir), delivered)
+    return drift.category_drift(_labelled(spark, data_dir), _delivered(spark, data_dir))
+
+
+def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the delivery's numeric predictors have moved from the zone's."""
+    return drift.numeric_drift(_labelled(spark, data_dir), _delivered(spark, data_dir))
 
 
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +82,11 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.split_frame(TRUSTED.read(spark, data_dir), predictors=())
 
 
+def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test rows share their obligation or debtor with train rows, which flatters the test metrics."""
+    return modelling.split_overlap(TRUSTED.read(spark, data_dir))
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights at which healthy and risky train rows count equally."""
     return modelling.class_weights(modelling.rows_on(train_test_split(spark, data_dir), TRAIN))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from duebook.queries.common_sql import MODEL_ROWS, SPLIT_ROWS, cleaned, each, key_of, labelled, union_of
+from duebook.queries.common_sql import MODEL_ROWS, SIDE, SPLIT_ROWS, cleaned, each, key_of, labelled, union_of
 from duebook.schema import CATEGORICAL_PREDICTORS, CODE_COLUMNS, NUMERIC_PREDICTORS, PREDICTORS
 
 _RULES = {
@@ -31,13 +31,17 @@ _SIGNALS = f"""(
         (upper(calificacion) IN ('R4', 'R5', 'R6', 'R7', 'R8')) IS TRUE AS risky_rating
     FROM {labelled()})"""
 
-_OCCURRENCE = f"""row_number() OVER (
-    PARTITION BY coalesce(numero_de_obligacion, ''), anio, mes
-    ORDER BY label, {each("coalesce(@, '__MISSING__')", CATEGORICAL_PREDICTORS)},
-        {each("@ NULLS FIRST", NUMERIC_PREDICTORS)}, in_arrears, deteriorated_sub_state, risky_rating)"""
+
+def _key(last_in_order: str) -> str:
+    return key_of(f"""row_number() OVER (
+        PARTITION BY coalesce(numero_de_obligacion, ''), anio, mes
+        ORDER BY label, {each("coalesce(@, '__MISSING__')", CATEGORICAL_PREDICTORS)},
+            {each("@ NULLS FIRST", NUMERIC_PREDICTORS)}, {last_in_order})""")
+
 
 TARGET_COMBINED_RULE_SQL = f"""
-SELECT {key_of(_OCCURRENCE)} AS record_key, label, anio, mes, in_arrears, deteriorated_sub_state, risky_rating,
+SELECT {_key("in_arrears, deteriorated_sub_state, risky_rating")} AS record_key,
+    label, anio, mes, in_arrears, deteriorated_sub_state, risky_rating,
     (in_arrears AND deteriorated_sub_state AND risky_rating)::INT AS combined_label
 FROM {_SIGNALS}"""
 
@@ -54,7 +58,8 @@ FROM {labelled()} GROUP BY label"""
 LABEL_RATE_BY_CODE_SQL = f"WITH model_rows AS {labelled()}\n" + union_of(
     """SELECT '@' AS column_name, coalesce(@, '__MISSING__') AS value,
         '@' IN ('estado', 'sub_estado', 'calificacion') AS is_leakage,
-        count(*) AS registros, sum(label)::BIGINT AS risk_rows, avg(label) AS risk_rate FROM model_rows GROUP BY value""",
+        count(*) AS registros, sum(label)::BIGINT AS risk_rows, avg(label) AS risk_rate
+    FROM model_rows GROUP BY value""",
     CODE_COLUMNS,
 )
 
@@ -87,6 +92,20 @@ MODEL_FRAME_SQL = f"SELECT * FROM {MODEL_ROWS}"
 
 TRAIN_TEST_SPLIT_SQL = f"SELECT record_key, label, side FROM {SPLIT_ROWS}"
 
+SPLIT_OVERLAP_SQL = f"""
+WITH split AS (
+    SELECT label, numero_de_obligacion AS obligation, identificacion6 AS debtor, {SIDE} AS side
+    FROM (SELECT *, {_key("numero_de_obligacion NULLS FIRST, identificacion6 NULLS FIRST")} AS record_key
+        FROM {labelled()})
+)
+""" + union_of(
+    """SELECT '@' AS unit, label, count(*) AS test_rows,
+        count(*) FILTER (@ IN (SELECT @ FROM split WHERE side = 'train' AND @ <> '')) AS overlap_rows,
+        count(*) FILTER (@ IN (SELECT @ FROM split WHERE side = 'train' AND @ <> '')) / count(*) AS overlap_share
+    FROM split WHERE side = 'test' GROUP BY label""",
+    ("obligation", "debtor"),
+)
+
 CLASS_WEIGHTS_SQL = f"""
 WITH train AS (SELECT * FROM {SPLIT_ROWS} WHERE side = 'train'), weights AS (
     SELECT label, count(record_key) AS train_rows, CASE WHEN count(record_key) = 0 THEN 1.0

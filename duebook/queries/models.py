@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.cluster.workspace import new_workspace
 from duebook.plans import studies
 from duebook.plans.monthly import Layout, run_month
 from duebook.plans.score import score_delivery
@@ -12,7 +13,6 @@ from duebook.queries.inputs import RAW, TRUSTED
 from duebook.schema import FOREST, LOGISTIC, SCORE_COLUMNS
 from duebook.settings import LIGHT_MODELS, Experiment
 from duebook.sources.reports import write_report
-from duebook.sources.workspace import new_workspace
 
 
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:

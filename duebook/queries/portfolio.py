@@ -15,8 +15,7 @@ from duebook.settings import DEFAULT_CUTOFF
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which obligations of the delivery are new, carried over, closed or gone since the month before."""
     delivered = clean_delivery(RAW.read(spark, data_dir), DEFAULT_CUTOFF)
-    period = Period(DEFAULT_CUTOFF.year, DEFAULT_CUTOFF.month)
-    return portfolio.reconcile_delivery(TRUSTED.read(spark, data_dir), delivered, period)
+    return portfolio.reconcile_delivery(TRUSTED.read(spark, data_dir), delivered, Period.of(DEFAULT_CUTOFF))
 
 
 def portfolio_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +23,11 @@ def portfolio_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.portfolio_segments(labelled_rows(TRUSTED.read(spark, data_dir)))
 
 
+def vintage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk rate and balance at risk of each year's lending, at every cut-off."""
+    return portfolio.vintage_risk(labelled_rows(TRUSTED.read(spark, data_dir)))
+
+
 def delinquency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delinquency buckets followed from month to month."""
     return portfolio.delinquency_trend(TRUSTED.read(spark, data_dir))
@@ -34,6 +38,11 @@ def bucket_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.bucket_migration(TRUSTED.read(spark, data_dir))
 
 
+def forward_risk_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many healthy obligations of each rating are at risk one, two and three months later."""
+    return portfolio.forward_risk_rates(labelled_rows(TRUSTED.read(spark, data_dir)))
+
+
 def debtor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each cut-off's active balance rests on the largest debtors."""
     return debtors.debtor_concentration(TRUSTED.read(spark, data_dir))

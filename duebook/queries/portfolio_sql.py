@@ -42,7 +42,8 @@ WITH buckets AS (
 SELECT own.* EXCLUDE (month_no), earlier.pct_registros AS previous_pct_registros,
     earlier.saldo_total AS previous_saldo_total
 FROM buckets AS own
-LEFT JOIN buckets AS earlier ON earlier.month_no = own.month_no - 1 AND earlier.bucket_dias_mora = own.bucket_dias_mora"""
+LEFT JOIN buckets AS earlier
+    ON earlier.month_no = own.month_no - 1 AND earlier.bucket_dias_mora = own.bucket_dias_mora"""
 
 BUCKET_MIGRATION_SQL = f"""
 WITH states AS (
@@ -88,3 +89,30 @@ FROM (
 )
 WHERE at_risk = 0 AND risk_share > 0
 GROUP BY numero_de_obligacion, anio, mes"""
+
+VINTAGE_RISK_SQL = f"""
+SELECT fecha_corte, year(fecha_de_otorgamiento)::INT AS grant_year, count(*) AS registros,
+    sum(label)::BIGINT AS risk_rows, avg(label) AS risk_rate, coalesce(sum(valor_saldo_total), 0) AS saldo_total,
+    coalesce(sum(valor_saldo_total) FILTER (label = 1), 0) AS risk_saldo,
+    avg(label) / nullif(any_value(book_rate), 0) AS relative_risk
+FROM (SELECT *, avg(label) OVER (PARTITION BY fecha_corte) AS book_rate FROM {labelled()})
+GROUP BY fecha_corte, grant_year"""
+
+FORWARD_RISK_RATES_SQL = f"""
+WITH states AS (
+    SELECT numero_de_obligacion AS number, month_no, anio, mes, max(label) AS at_risk,
+        max(calificacion) AS calificacion, max(valor_saldo_total) AS saldo
+    FROM {labelled(_DATED)} WHERE numero_de_obligacion <> '' GROUP BY ALL
+), followed AS (
+    SELECT *, EXISTS (
+        SELECT 1 FROM states AS later
+        WHERE later.number = own.number AND later.at_risk = 1
+            AND later.month_no BETWEEN own.month_no + 1 AND own.month_no + own.horizon_months
+    ) AS turned
+    FROM (SELECT *, unnest([1, 2, 3]) AS horizon_months FROM states WHERE at_risk = 0) AS own
+    WHERE month_no + horizon_months IN (SELECT month_no FROM states)
+)
+SELECT anio, mes, calificacion, horizon_months, count(*) AS healthy_obligations,
+    count(*) FILTER (turned) AS turned_risky, avg(turned::INT) AS forward_rate,
+    coalesce(sum(saldo) FILTER (turned), 0) AS turned_saldo
+FROM followed GROUP BY ALL"""

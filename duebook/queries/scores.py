@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.cluster.workspace import new_workspace
 from duebook.operators import evaluation, ranking, tracing
 from duebook.operators.evaluation import EXPOSURES, OUTCOMES, QUALITY
 from duebook.plans.score import report_metrics
 from duebook.queries.inputs import RUNS, SCORES, TRUSTED
 from duebook.schema import RUN_AND_MODEL
 from duebook.sources.score_zone import publish_scores, read_scores
-from duebook.sources.workspace import new_workspace
 
 
 def publish_score_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,11 @@ def threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.threshold_for_recall(SCORES.read(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's scores match the observed risk closely enough to be read as probabilities."""
+    return evaluation.score_calibration(SCORES.read(spark, data_dir))
+
+
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two models' outcomes compared record by record."""
     return evaluation.model_agreement(SCORES.read(spark, data_dir))

@@ -48,7 +48,8 @@ GROUP BY run_id, model"""
 
 _CUTS = """(
     SELECT DISTINCT ON (run_id, model, risk_probability) run_id, model, risk_probability,
-        count(*) FILTER (actual_label = 1) OVER downwards AS tp, count(*) FILTER (actual_label = 0) OVER downwards AS fp,
+        count(*) FILTER (actual_label = 1) OVER downwards AS tp,
+        count(*) FILTER (actual_label = 0) OVER downwards AS fp,
         coalesce(sum(valor_saldo_total) FILTER (actual_label = 0) OVER downwards, 0) AS fp_saldo_expuesto,
         count(*) FILTER (actual_label = 1) OVER (PARTITION BY run_id, model) AS positives
     FROM model_scores WINDOW downwards AS (PARTITION BY run_id, model ORDER BY risk_probability DESC))"""
@@ -69,7 +70,8 @@ FROM ({CLASSIFICATION_METRICS_SQL}) JOIN ({ERROR_EXPOSURE_SQL}) USING (run_id, m
 JOIN ({AUC_ROC_SQL}) USING (run_id, model) JOIN ({AUC_PR_SQL}) USING (run_id, model)"""
 
 MODEL_RANKING_SQL = f"""
-SELECT run_id, model, (row_number() OVER best)::INT AS auc_rank, auc_roc, auc_roc - first(auc_roc) OVER best AS auc_delta,
+SELECT run_id, model, (row_number() OVER best)::INT AS auc_rank, auc_roc,
+    auc_roc - first(auc_roc) OVER best AS auc_delta,
     fn_saldo_expuesto - first(fn_saldo_expuesto) OVER best AS fn_saldo_delta,
     fp_saldo_expuesto - first(fp_saldo_expuesto) OVER best AS fp_saldo_delta
 FROM ({METRICS_TABLE_SQL}) WINDOW best AS (PARTITION BY run_id ORDER BY auc_roc DESC, model)"""
@@ -91,7 +93,7 @@ QUALIFY row_number() OVER (PARTITION BY run_id, model, recall_target_pct ORDER B
 
 
 def _scores_of(model: str) -> str:
-    outcome = "(CASE WHEN actual_label = prediction THEN 't' ELSE 'f' END || CASE prediction WHEN 1 THEN 'p' ELSE 'n' END)"
+    outcome = "if(actual_label = prediction, 't', 'f') || if(prediction = 1, 'p', 'n')"
     return f"(SELECT *, {outcome} AS outcome FROM model_scores WHERE model = '{model}')"
 
 
@@ -103,6 +105,17 @@ FROM {_scores_of("logistic_regression")} AS logistic
 FULL JOIN {_scores_of("random_forest")} AS forest USING (run_id, record_key)
 GROUP BY ALL"""
 
+SCORE_CALIBRATION_SQL = """
+SELECT run_id, model, count(*) AS test_rows, avg(risk_probability) AS mean_probability, avg(actual_label) AS risk_rate,
+    avg(pow(risk_probability - actual_label, 2)) AS brier_score, avg(abs(bin_gap)) AS calibration_error,
+    coalesce(sum(risk_probability * valor_saldo_total), 0) AS expected_risk_saldo,
+    coalesce(sum(valor_saldo_total) FILTER (actual_label = 1), 0) AS risk_saldo
+FROM (
+    SELECT *, avg(risk_probability - actual_label) OVER bin AS bin_gap
+    FROM model_scores WINDOW bin AS (PARTITION BY run_id, model, least(floor(risk_probability * 10), 9))
+)
+GROUP BY run_id, model"""
+
 SCORE_DECILES_SQL = f"""
 SELECT *, {quotient("sum(risk_rows) OVER (own ORDER BY decile)", "sum(risk_rows) OVER own")} AS cumulative_recall
 FROM (
@@ -136,6 +149,7 @@ QUALIFY priority <= 100"""
 SEGMENT_MODEL_QUALITY_SQL = f"""
 WITH traced AS (SELECT * FROM model_scores LEFT JOIN {_RUN_RECORDS} USING (run_id, record_key))
 """ + union_of(
-    f"SELECT run_id, model, '@' AS column_name, @ AS value, {_OUTCOMES}, {_RATES} FROM traced GROUP BY run_id, model, @",
+    f"""SELECT run_id, model, '@' AS column_name, @ AS value, {_OUTCOMES}, {_RATES}
+    FROM traced GROUP BY run_id, model, @""",
     ("tipo_de_obligacion", "tipo_de_sujeto", "sexo"),
 )

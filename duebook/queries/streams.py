@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.cluster.workspace import new_workspace
 from duebook.operators.validation import period_totals
 from duebook.plans.train import fit_run
 from duebook.queries.inputs import LINES, RAW, SCORES, TRUSTED
@@ -14,7 +15,6 @@ from duebook.schema import FOREST, LINE_SCHEMA, PRICED_SCORE_SCHEMA, RAW_SCHEMA,
 from duebook.settings import DEFAULT_EXPERIMENT
 from duebook.sources.model_store import load_model
 from duebook.sources.tables import read_if_present
-from duebook.sources.workspace import new_workspace
 from duebook.streaming import corrections, loads, monitors
 from duebook.streaming.arrivals import replay
 

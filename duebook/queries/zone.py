@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.cluster.workspace import new_workspace
 from duebook.operators import validation, zone_audits
 from duebook.plans import clean, maintain
 from duebook.plans.monthly import Layout, prepare_snapshot
 from duebook.plans.validate import validate_zone, validation_figures
 from duebook.queries.inputs import LINES, RAW, TRUSTED
-from duebook.sources.workspace import new_workspace
 from duebook.sources.zones import write_zone
 
 
@@ -36,6 +36,11 @@ def load_period_into_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain.load_period(spark, RAW.location(data_dir), zone, new_workspace(spark, "set-aside"))
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before merging the correction files: which obligations they would move to another risk class."""
+    return maintain.preview_corrections(spark, LINES.location(data_dir), TRUSTED.location(data_dir))
+
+
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the correction files into the zone and total every period."""
     zone = _working_copy(spark, data_dir)

@@ -28,7 +28,8 @@ SELECT count(*) AS raw_rows,
 FROM {cleaned("landed")}"""
 
 LOAD_PERIOD_INTO_TRUSTED_SQL = f"""
-SELECT anio, mes, count(*) FILTER (stored) AS registros, count(*) FILTER (stored AND NOT credito_cerrado) AS active_rows,
+SELECT anio, mes, count(*) FILTER (stored) AS registros,
+    count(*) FILTER (stored AND NOT credito_cerrado) AS active_rows,
     sum(valor_saldo_total) FILTER (stored) AS saldo_total, count(*) FILTER (NOT stored) AS set_aside_rows
 FROM (
     SELECT *, true AS stored FROM obligations_trusted WHERE (anio = 2026 AND mes = 4) IS NOT TRUE
@@ -50,6 +51,22 @@ FROM (
 )
 GROUP BY anio, mes"""
 
+_SEVERITY = """CASE WHEN credito_cerrado THEN 2 WHEN numero_dias_mora = 999 THEN 5
+    WHEN numero_dias_mora >= 30 OR valor_mora_total > 0 THEN 4 ELSE 3 END"""
+
+_CLASSES = "['absent', 'closed', 'healthy', 'risk', 'special_999']"
+
+CORRECTION_IMPACT_SQL = f"""
+SELECT anio, mes, list_extract({_CLASSES}, coalesce(worst, 1)) AS class_before,
+    list_extract({_CLASSES}, {_SEVERITY}) AS class_after, count(*) AS obligations,
+    coalesce(sum(greatest_saldo), 0) AS saldo_before, coalesce(sum(valor_saldo_total), 0) AS saldo_after
+FROM (SELECT * FROM {CORRECTIONS} WHERE is_latest)
+LEFT JOIN (
+    SELECT numero_de_obligacion, anio, mes, max({_SEVERITY}) AS worst, max(valor_saldo_total) AS greatest_saldo
+    FROM obligations_trusted GROUP BY ALL
+) USING (numero_de_obligacion, anio, mes)
+GROUP BY ALL"""
+
 ACTIVE_STATUS_SQL = f"""
 SELECT credito_cerrado, {TOTALS}, count(*) / (SELECT count(*) FROM obligations_trusted) AS pct_registros
 FROM obligations_trusted GROUP BY credito_cerrado"""
@@ -135,7 +152,8 @@ FROM (
     FROM (
         SELECT 'ratio_utilizacion' AS ratio, tipo_de_obligacion, valor_saldo_total AS above, valor_limite AS below
         FROM obligations_trusted
-        UNION ALL SELECT 'ratio_cuota_saldo', tipo_de_obligacion, valor_cuota, valor_saldo_total FROM obligations_trusted
+        UNION ALL
+        SELECT 'ratio_cuota_saldo', tipo_de_obligacion, valor_cuota, valor_saldo_total FROM obligations_trusted
     )
 )
 GROUP BY ratio, tipo_de_obligacion"""

@@ -6,7 +6,8 @@ value can be counted and reported instead of stopping the load.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -162,9 +163,30 @@ RUN_AND_MODEL = ("run_id", "model")
 PRICED_SCORE_SCHEMA = T.StructType([*SCORE_SCHEMA, TRUSTED_SCHEMA["valor_saldo_total"]])
 
 
+def name_pattern(name: str) -> str:
+    """A regular expression for ``name`` in any case, with or without its underscores."""
+    return f"(?i:{name.replace('_', '_?')})"
+
+
+def standard_name(spelling: str) -> str:
+    """This library's name for a column, which the source system may spell like ``NumeroDiasMora``."""
+    return next((name for name in TRUSTED_COLUMNS if re.fullmatch(name_pattern(name), spelling)), spelling)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], role: str = "columns") -> None:
     """Raise ``ValueError`` naming every one of ``names`` that ``rows`` lacks."""
     present = set(rows.columns)
     absent = [name for name in names if name not in present]
     if absent:
         raise ValueError(f"The input lacks these {role}: {', '.join(absent)}")
+
+
+def refuse_unsafe_predictors(names: Sequence[str]) -> None:
+    """Raise ``ValueError`` naming every one of ``names`` that is personal or gives the label away."""
+    refused = {
+        "are personal data": [name for name in names if name.lower() in PERSONAL_COLUMNS],
+        "give the label away": [name for name in names if name.lower() in (LABEL, *LEAKAGE_COLUMNS)],
+    }
+    complaints = [f"These predictors {why}: {', '.join(found)}" for why, found in refused.items() if found]
+    if complaints:
+        raise ValueError(". ".join(complaints))

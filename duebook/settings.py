@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from duebook.functions.sql_text import sql_among
-from duebook.schema import SPECIAL_DAYS
+from duebook.schema import PREDICTORS, SPECIAL_DAYS, refuse_unsafe_predictors
 
 DEFAULT_CUTOFF = datetime.date(2026, 4, 30)
 DEFAULT_SEED = 20260430
@@ -89,11 +89,12 @@ class Experiment:
 
     run_id: str = "experiment"
     target: TargetRule = EXPERIMENTAL_RULE
-    salt: str = DEFAULT_SALT
+    salt: str = field(default=DEFAULT_SALT, repr=False)
     seed: int = DEFAULT_SEED
     test_size: float = 0.3
     sample_fraction: float = 1.0
     models: ModelSettings = DEFAULT_MODELS
+    predictors: Sequence[str] = PREDICTORS
 
     def __post_init__(self) -> None:
         # The run id names output folders, so it must not be able to point at any other folder.
@@ -103,6 +104,10 @@ class Experiment:
             raise ValueError(f"test_size must lie between 0 and 1: {self.test_size}")
         if not 0 < self.sample_fraction <= 1:
             raise ValueError(f"sample_fraction must be above 0 and at most 1: {self.sample_fraction}")
+        refuse_unsafe_predictors(self.predictors)
+        unknown = [name for name in self.predictors if name not in PREDICTORS]
+        if unknown or not self.predictors:
+            raise ValueError(f"Choose one or more of the known predictors; these are not among them: {unknown}")
 
 
 DEFAULT_EXPERIMENT = Experiment()

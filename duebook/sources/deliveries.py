@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.schema import RAW_COLUMNS, RAW_SCHEMA
-from duebook.sources.filesystem import holds_parquet
+from duebook.cluster.filesystem import holds_parquet
+from duebook.cluster.session import tuned
+from duebook.schema import RAW_COLUMNS, RAW_SCHEMA, name_pattern
 from duebook.sources.reports import EXACT_TEXT_OPTIONS
+from duebook.sources.tables import read_table
 
 _TSV_OPTIONS = {**EXACT_TEXT_OPTIONS, "sep": "\t"}
+_HEADER = r"\A" + r"\t".join(map(name_pattern, RAW_COLUMNS)) + r"\r?\z"
 
 # A file whose values hold line breaks is read by a single task, so landed files are kept short.
-_ROWS_PER_FILE = 500_000
+ROWS_PER_FILE = 250_000
 
 
 class WrongHeaderError(ValueError):
@@ -38,18 +42,20 @@ class Delivery:
 def read_delivery(spark: SparkSession, location: str) -> Delivery:
     """Open the delivery at ``location``. A table's columns are matched by name, a file's by position."""
     if holds_parquet(spark, location):
-        table = spark.read.parquet(location)
+        table = read_table(spark, location)
         present = set(table.columns)
-        texts = [(F.col(name) if name in present else F.lit(None)).cast("string").alias(name) for name in RAW_COLUMNS]
-        return Delivery(location, table.select(*texts), present == set(RAW_COLUMNS))
+        texts = [f"string({name if name in present else 'NULL'}) AS {name}" for name in RAW_COLUMNS]
+        return Delivery(location, table.selectExpr(*texts), present == set(RAW_COLUMNS))
 
     files = _inspect_files(spark, location)
-    if files.one_record_per_line:
-        layout = {"multiLine": False, "lineSep": None}
-    else:
-        layout = {"multiLine": True, "lineSep": None if files.windows_line_ends else "\n"}
-    options = {name: value for name, value in (_TSV_OPTIONS | layout).items() if value is not None}
-    return Delivery(location, spark.read.schema(RAW_SCHEMA).options(**options).csv(location), files.headers_match)
+    options = _TSV_OPTIONS | {"multiLine": not files.one_record_per_line, "recursiveFileLookup": True}
+    if files.one_record_per_line or files.windows_line_ends:
+        del options["lineSep"]
+    rows = tuned(spark).read.schema(RAW_SCHEMA).options(**options).csv(location)
+    if options["multiLine"] and files.most_lines > 2 * ROWS_PER_FILE:
+        # Only the reading of such a file is left to one task; all further work is shared.
+        rows = rows.repartition(math.ceil(files.all_lines / ROWS_PER_FILE))
+    return Delivery(location, rows, files.headers_match)
 
 
 def _inspect_files(spark: SparkSession, location: str) -> Row:
@@ -59,28 +65,31 @@ def _inspect_files(spark: SparkSession, location: str) -> Row:
     tasks in a mode that would cut values at line breaks and skip rows of nothing but blanks.
     """
     line = F.col("value")
-    header = "\t".join(RAW_COLUMNS)
-    lines = spark.read.text(location, lineSep="\n").select(
+    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
         line,
         F.col("_metadata.file_path").alias("file"),
         F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
+        line.rlike(_HEADER).alias("is_header"),
     )
     open_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
     inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
-    only_blanks = line.rlike(r"\A(?=.*\t)[\x00-\x20]++\z")
+    only_blanks = line.rlike(r"\A[\x00-\x20]++\z") & line.contains("\t")
     per_file = lines.groupBy("file").agg(
-        F.min("place").eqNullSafe(F.min(F.when(line.isin(header, f"{header}\r"), F.col("place")))).alias("header"),
-        F.bool_or(line == f"{header}\r").alias("windows"),
+        F.count("*").alias("lines"),
+        F.min("place").eqNullSafe(F.min(F.when(F.col("is_header"), F.col("place")))).alias("header"),
+        F.bool_or(F.col("is_header") & line.endswith("\r")).alias("windows"),
         F.bool_or(open_quote | inner_return | only_blanks).alias("irregular"),
     )
-    return per_file.agg(
-        F.coalesce(F.bool_and("header"), F.lit(False)).alias("headers_match"),
-        F.bool_or("windows").alias("windows_line_ends"),
-        (~F.bool_or("irregular")).alias("one_record_per_line"),
+    return per_file.selectExpr(
+        "coalesce(bool_and(header), false) AS headers_match",
+        "bool_or(windows) AS windows_line_ends",
+        "count_if(irregular) = 0 AS one_record_per_line",
+        "max(lines) AS most_lines",
+        "sum(lines) AS all_lines",
     ).first()
 
 
 def write_delivery(raw: DataFrame, location: str) -> None:
     """Land raw rows as TSV. Empty text comes back as null; everything else comes back unchanged."""
     writer = raw.select(*RAW_COLUMNS).write.mode("overwrite")
-    writer.options(**_TSV_OPTIONS, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(location)
+    writer.options(**_TSV_OPTIONS, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(location)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.skew import join_lookup
-from duebook.schema import LINE_SCHEMA, require_columns
-from duebook.sources.filesystem import holds_parquet
-from duebook.sources.workspace import materialise
+from duebook.cluster.filesystem import holds_parquet
+from duebook.cluster.session import tuned
+from duebook.cluster.skew import count_shifts, join_lookup
+from duebook.cluster.workspace import materialise
+from duebook.schema import LINE_SCHEMA
+from duebook.sources.tables import read_table
 
 
 def read_landed_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -18,10 +20,8 @@ def read_landed_lines(spark: SparkSession, location: str) -> DataFrame:
     so it is the same in every run, and ``landed_at`` is the time of the file's last change.
     """
     if holds_parquet(spark, location):
-        lines = spark.read.parquet(location)
-        require_columns(lines, LINE_SCHEMA.names)
-        return lines
-    return _number_lines(spark.read.text(location, lineSep="\n", recursiveFileLookup=True))
+        return read_table(spark, location, LINE_SCHEMA.names)
+    return _number_lines(tuned(spark).read.text(location, lineSep="\n", recursiveFileLookup=True))
 
 
 def _number_lines(text: DataFrame) -> DataFrame:
@@ -39,13 +39,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
         F.col("value").alias("line"),
     )
     blocks = materialise(placed, "landed-lines")
-    earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0))
-    shifts = (
-        blocks.groupBy("file_path", "block")
-        .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
-        .select("file_path", "block", (lines_before + 1 - F.col("first_place")).alias("shift"))
-    )
+    shifts = count_shifts(blocks, "file_path", "block", "place")
     return join_lookup(blocks, shifts, ["file_path", "block"]).select(
         F.xxhash64("file_path").alias("file_id"),
         (F.col("place") + F.col("shift")).alias("line_no"),

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
-from duebook.session import run_together
+from duebook.cluster.session import run_together
 
 # Under these options any text survives being written and read: spaces, quotes and line breaks too.
 EXACT_TEXT_OPTIONS = {

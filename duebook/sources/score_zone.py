@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.schema import RUN_AND_MODEL, SCORE_COLUMNS, SCORE_SCHEMA
-from duebook.sources.tables import read_if_present, replace_partitions
+from duebook.sources.tables import read_if_present, read_table, replace_partitions
 
 
 def publish_scores(scores: DataFrame, location: str) -> None:
@@ -20,3 +20,9 @@ def read_scores(spark: SparkSession, location: str) -> DataFrame:
     """The stored scores. The declared schema keeps a run named ``007`` from coming back as 7."""
     # Spark files empty text under the folder name that stands for null.
     return read_if_present(spark, location, SCORE_SCHEMA).fillna("", list(RUN_AND_MODEL))
+
+
+def read_score_table(spark: SparkSession, location: str) -> DataFrame:
+    """The scores at ``location``, which is either a score zone or a table that also has their balances."""
+    table = read_table(spark, location, SCORE_COLUMNS)
+    return table if "valor_saldo_total" in table.columns else read_scores(spark, location)

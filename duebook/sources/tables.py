@@ -1,31 +1,31 @@
-"""Parquet tables, and small tables made from values in memory."""
+"""Reading and replacing Parquet tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from duebook.sources.filesystem import exists
+from duebook.cluster.filesystem import exists
+from duebook.cluster.session import tuned
+from duebook.cluster.workspace import as_struct, small_table
+from duebook.schema import require_columns, standard_name
 
 
-def _as_struct(schema: str | T.StructType) -> T.StructType:
-    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | T.StructType) -> DataFrame:
-    """A table of settings or model parameters. Sent as Arrow, it needs no Python workers to be read."""
-    struct = _as_struct(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+def read_table(spark: SparkSession, location: str, required: Iterable[str] = ()) -> DataFrame:
+    """The Parquet table at ``location`` with the columns that it really has, which must include ``required``."""
+    table = tuned(spark).read.parquet(location)
+    names = [standard_name(spelling) for spelling in table.columns]
+    if names != table.columns:
+        table = table.toDF(*names)
+    require_columns(table, required)
+    return table
 
 
 def read_if_present(spark: SparkSession, location: str, schema: str | T.StructType) -> DataFrame:
     """The Parquet table at ``location`` under ``schema``, or no rows if nothing was written there yet."""
-    struct = _as_struct(schema)
+    struct = as_struct(schema)
     if not exists(spark, location):
         return small_table(spark, [], struct)
     return spark.read.schema(struct).parquet(location).select(*struct.names)

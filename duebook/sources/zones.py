@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from duebook.cluster.filesystem import OwnFolder, children, exists, is_complete, touch
+from duebook.cluster.workspace import small_table
 from duebook.functions.periods import Period
+from duebook.functions.sql_text import sql_name
 from duebook.schema import PERIOD, TRUSTED_SCHEMA
-from duebook.sources.filesystem import OwnFolder, children, exists, is_complete, touch
-from duebook.sources.tables import replace_partitions, replace_table, small_table
+from duebook.sources.tables import read_table, replace_partitions, replace_table
 
 # Readers of the zone skip this folder, as they skip every name that starts with an underscore.
 _REWRITES = "_rewrites"
@@ -23,19 +24,14 @@ _PUBLISHED = "published"
 def read_zone(spark: SparkSession, location: str) -> DataFrame:
     """The rows at ``location``, stored as one table or in folders by period, with the columns really there."""
     try:
-        stored = spark.read.parquet(location)
+        stored = read_table(spark, location)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         # A zone without rows has no files to take columns from.
         return small_table(spark, [], TRUSTED_SCHEMA)
-    others = [name for name in stored.columns if name not in PERIOD]
-    return stored.select(*[F.col(name).cast("int") for name in PERIOD], *others)
-
-
-def periods_of(rows: DataFrame) -> list[Period]:
-    """The periods that occur in ``rows``."""
-    return [Period(*row) for row in rows.select(*PERIOD).distinct().collect()]
+    others = [sql_name(name) for name in stored.columns if name not in PERIOD]
+    return stored.selectExpr(*[f"int({name}) AS {name}" for name in PERIOD], *others)
 
 
 def write_zone(rows: DataFrame, location: str) -> None:

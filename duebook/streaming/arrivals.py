@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from duebook.sources.filesystem import exists
-from duebook.sources.workspace import working_folder
+from duebook.cluster.filesystem import exists
+from duebook.cluster.session import tuned
+from duebook.cluster.workspace import working_folder
+
+# A backlog is worked off in batches of this size, so that a stop loses only the work of the last.
+_FILES_PER_BATCH = 10_000
 
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: T.StructType) -> DataFrame:
     """The Parquet files that appear anywhere under ``inbox``, as a stream under ``schema``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+    reader = tuned(spark).readStream.schema(schema)
+    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=_FILES_PER_BATCH).parquet(inbox)
 
 
 def start_query(writer: DataStreamWriter, progress: str, interval: str | None = None) -> StreamingQuery:

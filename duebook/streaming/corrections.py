@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from duebook.cluster.skew import join_lookup
+from duebook.cluster.workspace import temporary_table
 from duebook.functions.keys import obligation_key
-from duebook.functions.periods import in_periods
+from duebook.functions.periods import in_periods, periods_of
 from duebook.operators import ingestion
 from duebook.operators.corrections import clean_corrections, latest_version, usable_corrections
-from duebook.operators.skew import join_lookup
 from duebook.schema import PERIOD
 from duebook.settings import DEFAULT_SALT
 from duebook.sources import zones
 from duebook.sources.tables import read_if_present, replace_table
-from duebook.sources.workspace import temporary_table
 from duebook.streaming.arrivals import start_query
 
 _KEY = ("record_key", *PERIOD)
@@ -58,7 +58,7 @@ def upsert_batch(lines: DataFrame, batch_id: int, output: str, salt: str = DEFAU
     corrections = clean_corrections(ingestion.loaded_rows(ingestion.split_data_lines(lines, accepted)))
     with temporary_table(corrections.select(obligation_key(salt), *PERIOD, *_LATEST, "reason"), "batch") as cleaned:
         arrived = usable_corrections(cleaned)
-        periods = zones.periods_of(arrived)
+        periods = periods_of(arrived)
         if periods:
             stored = read_if_present(spark, table, _TABLE_SCHEMA).where(in_periods(periods))
             zones.rewrite_periods(_merge(stored, arrived, batch_id), table)

@@ -20,7 +20,9 @@ from duebook.schema import PERIOD
 from duebook.settings import DEFAULT_CUTOFF, DEFAULT_EXPERIMENT, Experiment
 from duebook.streaming.arrivals import start_query
 
-LIVE_SCORE_SCHEMA = "record_key string, anio int, mes int, risk_class string, prediction double, risk_probability double"
+LIVE_SCORE_SCHEMA = (
+    "record_key string, anio int, mes int, risk_class string, prediction double, risk_probability double"
+)
 
 
 def start_trusted_load(

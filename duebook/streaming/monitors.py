@@ -10,11 +10,11 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from duebook.cluster.session import session_setting
 from duebook.operators.cleaning import clean_delivery
 from duebook.operators.evaluation import EXPOSURES, OUTCOMES, PRECISION_AND_RECALL, verdict_metrics
 from duebook.operators.validation import delinquency_buckets
 from duebook.schema import RUN_AND_MODEL
-from duebook.session import session_setting
 from duebook.settings import DEFAULT_CUTOFF
 from duebook.sources.tables import replace_table
 from duebook.streaming.arrivals import start_query

@@ -17,23 +17,30 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from duebook import schema
 from tests.helpers import HEADER
 
-INTEGERS = ["0", "29", "30", " 31 ", "+60", "-3", "29.9", "999", "999.0", "181", "0007", "1,020", "2147483648", "\u0663", "5\n"]
-AMOUNTS = ["0", "-0.0", "250", " 1,250.75 ", "1.250,75", ".5", "5.", "1.2E+03", "-45", "1e999", "NaN", "1d", "0x10", "\t7"]
+INTEGERS = ["0", "29", "30", " 31 ", "+60", "-3", "29.9", "999", "999.0", "181"]
+INTEGERS += ["0007", "1,020", "2147483648", "\u0663", "5\n"]
+AMOUNTS = ["0", "-0.0", "250", " 1,250.75 ", "1.250,75", ".5", "5.", "1.2E+03", "-45"]
+AMOUNTS += ["1e999", "NaN", "1d", "0x10", "\t7"]
 DATES = [
     *["2026-04-30", "2026-05-01", "2024-02-29", "2027-02-28", "1990-05-31", "0001-01-01", "1582-10-10", "9999-12-31"],
     *["04/03/2026", "30/04/2026", "04/30/2026", "03/03/2020", "31/04/2026", "13/13/2026", "00/01/2026", "1/2/2026"],
     *["2026-02-30", "0000-01-01", "01/01/0000", "2026-4-3", "2026-04-30 00:00:00", " 2025-01-31 ", "46142", "123456"],
 ]
-CODES = ["A", "A", "A", "B", "a", " B ", "01", "1", "\u00e9", "e\u0301", "A\u00a0", "\uff5e", "\U0001f600", "it's", "\\N"]
-CODES += ["__MISSING__", "__unknown", "__THIS__", "${x}", 'say "so"', "two\nlines", "a\rb", "x\r\ny", "ATRASO", "r8", "a,b"]
-NAMES = ["PERSONA UNO", 'EL "ALIAS"', "TAB\tINSIDE", "LINE\nBREAK", "BACK\\SLASH\\", '\\"', '"', "#1", "X" * 20_000, '"a' * 9_000]
+CODES = ["A", "A", "A", "B", "a", " B ", "01", "1", "\u00e9", "e\u0301", "A\u00a0", "\uff5e", "\U0001f600"]
+CODES += ["it's", "\\N"]
+CODES += ["__MISSING__", "__unknown", "__THIS__", "${x}"]
+CODES += ['say "so"', "two\nlines", "a\rb", "x\r\ny", "ATRASO", "r8", "a,b"]
+NAMES = ["PERSONA UNO", 'EL "ALIAS"', "TAB\tINSIDE", "LINE\nBREAK", "BACK\\SLASH\\", '\\"', '"', "#1"]
+NAMES += ["X" * 20_000, '"a' * 9_000]
 NUMBERS = ["7"] * 20 + [f"{number:04}" for number in range(40)] + [" 7", "07", "7|2026"]
 DEBTORS = ["FUND"] * 8 + [f"D{number}" for number in range(16)]
-PERIODS = [(2026, 3)] * 6 + [(2026, 2), (2026, 1), (2025, 12)] * 3 + [(2026, 4), (2025, 10), (2026, 13), (None, 3), (2026, None)]
+PERIODS = [(2026, 3)] * 6 + [(2026, 2), (2026, 1), (2025, 12)] * 3
+PERIODS += [(2026, 4), (2025, 10), (2026, 13), (None, 3), (2026, None)]
 RAW_PERIODS = [("2026", "4")] * 9 + [("2026.0", " 04"), ("2026", "3"), ("2026", "3"), ("2025", "12"), ("2024", "2")]
 RAW_PERIODS += [("2026", "13"), (None, "4"), ("anio", "mes"), ("1899", "1"), ("-5", "0")]
 BLANKS = [None, None, "", "  "]
-RUNS = [("007", 2026, 3, "pepper"), ("run/b=\u00f1%", 2026, 3, "20260430"), ("", 2026, 2, "a|b"), ("no_scores", 2026, 1, "x")]
+RUNS = [("007", 2026, 3, "pepper"), ("run/b=\u00f1%", 2026, 3, "20260430"), ("", 2026, 2, "a|b")]
+RUNS += [("no_scores", 2026, 1, "x")]
 
 
 def _raw_row(dice: random.Random) -> dict:
@@ -95,12 +102,14 @@ def _field(dice: random.Random, value: str | None) -> str:
 
 def _lines(dice: random.Random) -> list[dict]:
     names = list(schema.RAW_COLUMNS)
-    headers = [HEADER, HEADER, f"\ufeff{HEADER}\r", HEADER, HEADER.upper(), f"{HEADER}\textra", f"{HEADER}\r\r", "", None]
-    headers += ["\t".join(names[:-1]), "\t".join([names[1], names[0], *names[2:]])]
+    headers = [HEADER, HEADER, f"\ufeff{HEADER}\r", HEADER, HEADER.upper(), f"{HEADER}\textra", f"{HEADER}\r\r"]
+    headers += ["", None, "\t".join(names[:-1]), "\t".join([names[1], names[0], *names[2:]])]
     rows = []
     for file_id, header in enumerate(headers):
-        lines = ["\t".join(_field(dice, value) for value in _raw_row(dice).values()) for _ in range(70 if file_id < 3 else 3)]
-        lines += [lines[0], f"{lines[1]}\r", f"{lines[2]}\t", lines[0][:40], f'"x"{lines[1]}', "", "\r", " ", HEADER, "\t" * 31]
+        length = 70 if file_id < 3 else 3
+        lines = ["\t".join(_field(dice, value) for value in _raw_row(dice).values()) for _ in range(length)]
+        lines += [lines[0], f"{lines[1]}\r", f"{lines[2]}\t", lines[0][:40], f'"x"{lines[1]}']
+        lines += ["", "\r", " ", HEADER, "\t" * 31]
         for line_no, line in enumerate([header, *(lines if file_id != 3 else [])], 1):
             if line is not None:
                 landed_at = datetime.datetime(2026, 5, 9 if file_id < 2 else 2)
@@ -109,9 +118,11 @@ def _lines(dice: random.Random) -> list[dict]:
 
 
 def _sheets(dice: random.Random) -> list[dict]:
-    cells = ["46142.75", " 46142 ", "4.6142E+04", "-1.5", "-693593", "-693593.5", "2958465.9", "2958466", "1e400", "0", "nan"]
+    cells = ["46142.75", " 46142 ", "4.6142E+04", "-1.5", "-693593", "-693593.5", "2958465.9", "2958466"]
+    cells += ["1e400", "0", "nan"]
     cells += ["2026-04-30T08:00:00", "2026-02-30T00:00", " 2026-04-30", "1,000", "", None, *DATES, *NAMES[:8], "a\rb"]
-    headers = [list(schema.RAW_COLUMNS), ["fecha_de_nacimiento", "Fecha_De_Vencimiento", None, "fecha_de_nacimiento"], None, []]
+    misspelt = ["fecha_de_nacimiento", "Fecha_De_Vencimiento", None, "fecha_de_nacimiento"]
+    headers = [list(schema.RAW_COLUMNS), misspelt, None, []]
     rows = []
     for workbook_id, header in enumerate(headers):
         body = [dice.choices(cells, k=dice.choice([0, 1, 4, 32, 33])) for _ in range(60 if workbook_id == 0 else 15)]

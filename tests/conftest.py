@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from duebook.session import BROADCAST_BYTES, CROWDED_ROWS, build_session, session_setting
+from duebook.cluster.session import build_session, session_setting
 from tests import awkward_tables
+from tests.helpers import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +17,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("duebook-tests", "local[*]", settings)
@@ -49,10 +52,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths meant for large ones: no broadcasts, and salting for any repeated key."""
-    with (
-        session_setting(spark, BROADCAST_BYTES.key, 0),
-        session_setting(spark, CROWDED_ROWS.key, 3),
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
-    ):
+    with ExitStack() as settings:
+        for key, value in AS_IF_HUGE.items():
+            settings.enter_context(session_setting(spark, key, value))
         yield

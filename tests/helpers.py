@@ -9,12 +9,21 @@ from pathlib import Path
 
 import duckdb
 
+from duebook.cluster.session import BROADCAST_BYTES, CROWDED_ROWS, LISTED_CODES
+from duebook.cluster.workspace import small_table
 from duebook.queries.inputs import TABLES
 from duebook.schema import LINE_SCHEMA, PRICED_SCORE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, TRUSTED_COLUMNS, TRUSTED_SCHEMA
-from duebook.sources.tables import small_table
 
 HEADER = "\t".join(RAW_COLUMNS)
 
+# Makes small tables take the plans meant for large ones: no broadcasts, and several tasks for any repeated key.
+AS_IF_HUGE = {
+    BROADCAST_BYTES.key: 0,
+    CROWDED_ROWS.key: 3,
+    LISTED_CODES.key: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def raw_row(**values) -> dict:
     """A raw row of April 2026 that is null wherever the test says nothing."""
@@ -70,12 +79,6 @@ def stored(rows, location) -> str:
     return str(location)
 
 
-def evaluate(spark, expression, values, kind="string") -> list:
-    """``expression`` applied to each of ``values``."""
-    rows = small_table(spark, enumerate(values), f"place int, value {kind}").repartition(1)
-    return [row[1] for row in sorted(rows.select("place", expression(rows.value)).collect())]
-
-
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over the tables in ``data_dir``."""
     with duckdb.connect() as database:
@@ -128,3 +131,11 @@ def data_files(folder) -> dict[str, bytes]:
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class StoppedError(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_arguments, **_options):
+    raise StoppedError

@@ -2,34 +2,28 @@
 
 from __future__ import annotations
 
-import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.helpers import assert_matches_sql
+from duebook.queries import features_sql, intake_sql, labels_sql, portfolio_sql, scores_sql, streams_sql, zone_sql
+from duebook.queries.index import ready_made_queries
+from tests.helpers import AS_IF_HUGE, assert_matches_sql
 
-FAMILIES = ("intake", "zone", "labels", "features", "scores", "portfolio", "streams")
-
-
-def _checked_queries() -> dict:
-    """Each ``NAME_SQL`` constant with the query ``name`` of the module beside it."""
-    pairs = {}
-    for family in FAMILIES:
-        queries = importlib.import_module(f"duebook.queries.{family}")
-        for constant, sql in vars(importlib.import_module(f"duebook.queries.{family}_sql")).items():
-            name = constant.removesuffix("_SQL").lower()
-            if constant.endswith("_SQL") and name not in pairs:
-                pairs[name] = (getattr(queries, name), sql)
-    return pairs
-
-
-CHECKED = _checked_queries()
+# Each NAME_SQL constant states the result of the query called name.
+CHECKED = {
+    constant.removesuffix("_SQL").lower(): sql
+    for module in (intake_sql, zone_sql, labels_sql, features_sql, scores_sql, portfolio_sql, streams_sql)
+    for constant, sql in vars(module).items()
+    if constant.endswith("_SQL")
+}
 
 # The queries that join to a lookup or number rows, and so have another plan for large or skewed input.
 SIZE_DEPENDENT = (
     "export_sheets_to_tsv",
     "ingest_raw_files",
     "quarantine_invalid_rows",
+    "correction_impact",
     "upsert_corrections",
     "model_frame",
     "train_test_split",
@@ -43,28 +37,29 @@ SIZE_DEPENDENT = (
     "stream_latest_corrections",
 )
 
-
-def _compare(spark, name: str, data_dir: str) -> None:
-    query, sql = CHECKED[name]
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
-
-
-@pytest.mark.parametrize("name", CHECKED)
-def test_on_sample_tables(spark, sample_dir, name):
-    _compare(spark, name, sample_dir)
+CASES = [
+    *[(tables, name) for tables in ("awkward", "empty", "sample") for name in CHECKED],
+    *[("huge", name) for name in SIZE_DEPENDENT],
+]
 
 
-@pytest.mark.parametrize("name", CHECKED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    _compare(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, empty_dir, sample_dir):
+    """The selected cases, running four at a time: on small tables a single query leaves most cores idle."""
+    folders = {"awkward": awkward_dir, "empty": empty_dir, "sample": sample_dir, "huge": awkward_dir}
 
+    def compare(tables: str, name: str) -> None:
+        session = spark.newSession()
+        for key, value in AS_IF_HUGE.items() if tables == "huge" else ():
+            session.conf.set(key, value)
+        assert_matches_sql(ready_made_queries()[name](session, folders[tables]), CHECKED[name], folders[tables])
 
-@pytest.mark.parametrize("name", CHECKED)
-def test_on_empty_tables(spark, empty_dir, name):
-    _compare(spark, name, empty_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-@pytest.mark.usefixtures("as_if_huge")
-def test_with_the_plans_for_large_input(spark, awkward_dir, name):
-    _compare(spark, name, awkward_dir)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_gives_the_rows_of_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
