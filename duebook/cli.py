@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.cluster.session import build_session
+from duebook.functions.periods import Period
 from duebook.operators.evaluation import score_inventory
 from duebook.operators.validation import period_totals
 from duebook.plans import (
@@ -79,6 +80,10 @@ def _cutoff_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--cutoff", type=datetime.date.fromisoformat, default=DEFAULT_CUTOFF, help="cut-off date")
 
 
+def _periods_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--periods", nargs="+", type=Period.parse, metavar="YYYY-MM", help="read only these months")
+
+
 def _interval_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
 
@@ -101,6 +106,7 @@ def _run_options(parser: argparse.ArgumentParser) -> None:
 
 def _training_options(parser: argparse.ArgumentParser) -> None:
     _run_options(parser)
+    _periods_option(parser)
     usual = DEFAULT_EXPERIMENT
     parser.add_argument("--test-size", type=float, default=usual.test_size, help="share of rows held out")
     parser.add_argument("--sample-fraction", type=float, default=usual.sample_fraction, help="share of rows used")
@@ -124,7 +130,7 @@ def _run(args: Arguments, **training) -> Experiment:
 
 def _experiment(args: Arguments) -> Experiment:
     models = ModelSettings(args.lr_max_iter, args.rf_trees, args.rf_max_depth)
-    choices = {name: getattr(args, name) for name in ("seed", "test_size", "sample_fraction", "predictors")}
+    choices = {name: getattr(args, name) for name in ("seed", "test_size", "sample_fraction", "predictors", "periods")}
     return _run(args, models=models, **choices)
 
 
@@ -177,10 +183,10 @@ def apply_corrections(spark: SparkSession, args: Arguments) -> DataFrame:
     return maintain.upsert_corrections(spark, args.source, args.zone, args.quarantine)
 
 
-@_command("zone", "reports")
+@_command("zone", "reports", _periods_option)
 def validate_zone(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report on the trusted zone's quality and on signals of risk."""
-    return validate.validate_zone(spark, args.zone, args.reports)["active_mora_buckets"]
+    return validate.validate_zone(spark, args.zone, args.reports, args.periods)["active_mora_buckets"]
 
 
 @_command("zone", "output", _training_options)
@@ -239,6 +245,13 @@ def report_metrics(spark: SparkSession, args: Arguments) -> DataFrame:
     return score.report_metrics(spark, args.source, args.reports)
 
 
+@_command("zone", "scores", "output", _run_options, _periods_option)
+def worklist(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store, per product, the flagged obligations of a run with the most balance at risk."""
+    listed = score.store_worklist(spark, args.zone, args.scores, args.output, _run(args, periods=args.periods))
+    return listed.groupBy("model", "tipo_de_obligacion").count()
+
+
 @_command("source", "base", _cutoff_option)
 def prepare_snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
     """Land, profile, clean and validate a delivery."""
@@ -289,8 +302,9 @@ def stream_corrections(spark: SparkSession, args: Arguments) -> None:
 @_command("inbox", "models", "output", "progress", _run_options, _model_option, _cutoff_option, _interval_option)
 def stream_scores(spark: SparkSession, args: Arguments) -> None:
     """Score arriving raw rows with a saved model."""
-    raw, model = read_arrivals(spark, args.inbox, RAW_SCHEMA), load_model(spark, args.models, args.run_id, args.model)
-    query = loads.start_scoring(raw, model, args.output, args.progress, _run(args), args.cutoff, args.interval)
+    raw = read_arrivals(spark, args.inbox, RAW_SCHEMA)
+    models = {args.model: load_model(spark, args.models, args.run_id, args.model)}
+    query = loads.start_scoring(raw, models, args.output, args.progress, _run(args), args.cutoff, args.interval)
     query.awaitTermination()
 
 

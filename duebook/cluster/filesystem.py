@@ -56,6 +56,21 @@ def _data_files(filesystem, entries: Iterable) -> Iterator:
             yield path
 
 
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files under ``source`` to the same places under ``target``. After a stop, just call it again."""
+    filesystem, old_root = _resolve(spark, source)
+    root_length = len(filesystem.makeQualified(old_root).toString())
+    for file in _data_files(filesystem, filesystem.listStatus(old_root)):
+        _, new_path = _resolve(spark, target + file.toString()[root_length:])
+        filesystem.mkdirs(new_path.getParent())
+        _rename(filesystem, file, new_path)
+
+
+def _rename(filesystem, old_path, new_path) -> None:
+    if not filesystem.rename(old_path, new_path):
+        raise OSError(f"Could not move {old_path} to {new_path}")
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file."""
     filesystem, path = _resolve(spark, location)
@@ -76,8 +91,7 @@ class OwnFolder:
 
     def hand_over(self, child: str, receiver: OwnFolder) -> None:
         """Move ``child`` into ``receiver`` in one step."""
-        if not self._filesystem.rename(self._inside(child), receiver._inside(child)):
-            raise OSError(f"Could not move {child} from {self.location} to {receiver.location}")
+        _rename(self._filesystem, self._inside(child), receiver._inside(child))
 
     def remove(self, child: str | None = None) -> None:
         """Remove the folder, or only its ``child``."""

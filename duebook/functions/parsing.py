@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime
 
 # ``\z`` rather than ``$``, which would also match before a final line break.
-_INTEGER = r"\A([+-]?[0-9]++)(?:\.[0-9]*+)?\z"
+_INTEGER = r"\A[+-]?[0-9]++(?:\.[0-9]*+)?\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SLASH_DATE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
@@ -32,7 +32,7 @@ def finite(number: str) -> str:
 
 def parse_integer(text: str) -> str:
     """A 32-bit integer from optionally signed digits; a decimal fraction is dropped."""
-    return f"try_cast(regexp_extract({text}, r'{_INTEGER}', 1) AS INT)"
+    return f"try_cast(IF({text} RLIKE r'{_INTEGER}', substring_index({text}, '.', 1), NULL) AS INT)"
 
 
 def parse_decimal(text: str) -> str:

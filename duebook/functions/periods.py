@@ -20,13 +20,18 @@ class Period(NamedTuple):
     def of(cls, day: datetime.date) -> Period:
         return cls(day.year, day.month)
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """The period written like ``2026-04``."""
+        return cls.of(datetime.date.fromisoformat(f"{text}-01"))
+
     @property
     def previous(self) -> Period:
         return Period(self.anio, self.mes - 1) if self.mes > 1 else Period(self.anio - 1, 12)
 
 
 def periods_of(rows: DataFrame) -> list[Period]:
-    """The periods that occur in ``rows``."""
+    """The periods that occur in ``rows``, which should be known to hold real months only."""
     return [Period(*row) for row in rows.select(*Period._fields).distinct().collect()]
 
 

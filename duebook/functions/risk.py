@@ -50,8 +50,12 @@ def bucket_name(severity: Column) -> Column:
     return F.elt(severity + 1, *map(F.lit, BUCKETS))
 
 
-def delinquency_bucket() -> Column:
-    return bucket_name(bucket_severity()).alias("bucket_dias_mora")
+def delinquency_bucket(null_bucket: str | None = None) -> Column:
+    """The name of the row's bucket. With ``null_bucket``, unknown days get a bucket of that name."""
+    name = bucket_name(bucket_severity())
+    if null_bucket is not None:
+        name = F.when(F.col("numero_dias_mora").isNull(), null_bucket).otherwise(name)
+    return name.alias("bucket_dias_mora")
 
 
 def is_flagged(rule: TargetRule = EXPERIMENTAL_RULE) -> Column:

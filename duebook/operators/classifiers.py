@@ -18,8 +18,8 @@ from duebook.cluster.workspace import small_table
 from duebook.operators.features import FEATURES, SCALED_FEATURES, Preparation, learn_preparation
 from duebook.operators.modelling import class_weights
 from duebook.operators.predictors import check_predictors
-from duebook.operators.reshape import stack
-from duebook.schema import FOREST, LABEL, LOGISTIC, MODELS, PREDICTORS
+from duebook.operators.reshape import as_rows
+from duebook.schema import FOREST, LABEL, LOGISTIC, MODELS, PREDICTORS, PRICED_SCORE_SCHEMA
 from duebook.settings import ModelSettings
 
 L2_PENALTY = 0.01
@@ -96,44 +96,45 @@ def fit_models[Name](training: TrainingSet, unfitted: Mapping[Name, Estimator])
     """
     if not training.size:
         raise ValueError("There are no train rows to fit a model on")
-    preparation = training.preparation
-    vectors = preparation.encoding().transform(training.rows).select(FEATURES, LABEL, _WEIGHT).persist()
+    encoding, scaling = training.preparation.encoding(), training.preparation.scaling()
+    vectors = encoding.transform(training.rows).select(FEATURES, LABEL, _WEIGHT).persist()
     try:
         most_tasks = math.ceil(vectors.count() / _FEWEST_ROWS_PER_TASK)
         declared = F.col(LABEL).alias(_DECLARED_LABEL, metadata=_TWO_CLASSES)
-        inputs = preparation.scaling().transform(vectors.coalesce(most_tasks)).select("*", declared)
-
-        def fit(estimator: Estimator) -> PipelineModel:
-            return PipelineModel([*preparation.stages(estimator.getFeaturesCol()), estimator.fit(inputs)])
-
-        fitted = run_together(vectors.sparkSession, *[partial(fit, estimator) for estimator in unfitted.values()])
+        inputs = scaling.transform(vectors.coalesce(most_tasks)).select("*", declared)
+        fits = [partial(estimator.fit, inputs) for estimator in unfitted.values()]
+        fitted = dict(zip(unfitted, run_together(vectors.sparkSession, *fits), strict=True))
     finally:
         vectors.unpersist()
-    return dict(zip(unfitted, fitted, strict=True))
+    stages = {FEATURES: encoding.stages, SCALED_FEATURES: [*encoding.stages, scaling]}
+    return {name: PipelineModel([*stages[model.getFeaturesCol()], model]) for name, model in fitted.items()}
+
 
+def with_risk(rows: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
+    """Each row once per model, with ``model``, ``prediction`` and ``risk_probability`` added.
 
-def with_risk(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``prediction`` and ``risk_probability``. Unseen codes and null predictors are scored too."""
+    Unseen codes and null predictors are scored too. The models must have been fitted
+    together: they then share their preparation, which is applied once for all of them.
+    """
     check_predictors(rows)
-    scored = model.transform(rows).withColumn("risk_probability", vector_to_array("probability")[1])
+    if len({model.stages[0].uid for model in models.values()}) > 1:
+        raise ValueError(f"These models were not fitted together; train the run again: {', '.join(models)}")
+    shared = {stage.uid: stage for model in models.values() for stage in model.stages[:-1]}
+    scored = PipelineModel(list(shared.values())).transform(rows)
+    risks = []
+    for place, (name, model) in enumerate(models.items()):
+        classifier, column = model.stages[-1], f"probability_{place}"
+        outputs = {classifier.probabilityCol: column, classifier.rawPredictionCol: "", classifier.predictionCol: ""}
+        scored = classifier.transform(scored, outputs)
+        risks.append({"model": name, "risk_probability": vector_to_array(column)[1]})
     prediction = (F.col("risk_probability") > DECISION_THRESHOLD).cast("double")
-    return scored.select(*rows.columns, prediction.alias("prediction"), "risk_probability")
+    return scored.select(*rows.columns, as_rows(risks)).withColumn("prediction", prediction)
 
 
 def score_records(frame: DataFrame, models: Mapping[str, PipelineModel], run_id: str) -> DataFrame:
     """One score per model and model row, with the row's balance for pricing errors."""
-    return stack(
-        with_risk(frame, model).select(
-            F.lit(run_id).alias("run_id"),
-            F.lit(name).alias("model"),
-            "record_key",
-            F.col(LABEL).alias("actual_label"),
-            "prediction",
-            "risk_probability",
-            "valor_saldo_total",
-        )
-        for name, model in models.items()
-    )
+    scored = with_risk(frame, models).withColumns({"run_id": F.lit(run_id), "actual_label": F.col(LABEL)})
+    return scored.select(*PRICED_SCORE_SCHEMA.names)
 
 
 def feature_diagnostics(

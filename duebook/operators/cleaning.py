@@ -53,12 +53,18 @@ def derive_columns(typed: DataFrame, cutoff: datetime.date | Column = DEFAULT_CU
 
 
 def clean_delivery(
-    raw: DataFrame, cutoff: datetime.date | Column = DEFAULT_CUTOFF, keep: Sequence[str] = ()
+    raw: DataFrame,
+    cutoff: datetime.date | Column = DEFAULT_CUTOFF,
+    keep: Sequence[str] = (),
+    blank_as_null: bool = False,
 ) -> DataFrame:
     """One trusted row for every raw row; no value, however bad, drops a row or stops the job.
 
     ``cutoff`` may be an expression over the typed columns. The columns in ``keep`` are carried along.
+    Blank text becomes empty text, a category of its own, unless ``blank_as_null`` is set.
     """
     require_columns(raw, RAW_COLUMNS)
     typed = raw.selectExpr(*[f"{typed_value(name)} AS {name}" for name in RAW_COLUMNS], *keep)
+    if blank_as_null:
+        typed = typed.replace("", None, list(RAW_COLUMNS))
     return derive_columns(typed, cutoff).selectExpr(*TRUSTED_COLUMNS, *keep)

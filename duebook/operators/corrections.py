@@ -51,10 +51,9 @@ def winning_corrections(usable: DataFrame, columns: Sequence[str] = TRUSTED_COLU
     return latest.select(*OBLIGATION_KEY, "latest.*").selectExpr(*columns)
 
 
-def apply_corrections(zone: DataFrame, winners: DataFrame) -> DataFrame:
-    """``zone`` with each winner in place of all rows of its obligation and period."""
-    untouched = join_lookup(zone, winners.select(*OBLIGATION_KEY), OBLIGATION_KEY, "left_anti")
-    return untouched.select(*zone.columns).unionByName(winners, allowMissingColumns=True)
+def uncorrected_rows(zone: DataFrame, winners: DataFrame) -> DataFrame:
+    """The rows of ``zone`` that stay: a winner takes the place of all rows of its obligation and period."""
+    return join_lookup(zone, winners.select(*OBLIGATION_KEY), OBLIGATION_KEY, "left_anti").select(*zone.columns)
 
 
 def correction_effects(zone: DataFrame, winners: DataFrame) -> DataFrame:

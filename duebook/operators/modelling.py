@@ -11,9 +11,10 @@ from duebook.cluster.session import CROWDED_ROWS, shuffle_partitions
 from duebook.cluster.skew import number_rows
 from duebook.functions.keys import TEST, TRAIN, is_sampled, key_stem, record_key, split_side
 from duebook.functions.measures import count_rows
+from duebook.functions.periods import in_periods
 from duebook.functions.risk import code_or_missing, is_filled, is_flagged
 from duebook.operators.predictors import check_predictors
-from duebook.operators.reshape import as_rows
+from duebook.operators.reshape import as_facts, as_rows
 from duebook.operators.target import labelled_rows
 from duebook.schema import CATEGORICAL_PREDICTORS, LABEL, PERIOD, PREDICTORS, SPECIAL_DAYS
 from duebook.settings import DEFAULT_EXPERIMENT, CombinedTarget, Experiment
@@ -62,6 +63,11 @@ def anonymise(numbered: DataFrame, salt: Column | str) -> DataFrame:
     return numbered.select(key, "*").drop("stem", "occurrence")
 
 
+def _model_rows(trusted: DataFrame, experiment: Experiment) -> DataFrame:
+    chosen = trusted if experiment.periods is None else trusted.where(in_periods(experiment.periods))
+    return labelled_rows(chosen, experiment.target)
+
+
 def model_frame(
     trusted: DataFrame,
     experiment: Experiment = DEFAULT_EXPERIMENT,
@@ -72,8 +78,7 @@ def model_frame(
 
     A row has the same key whichever ``predictors`` are asked for. The columns in ``keep`` are carried along.
     """
-    labelled = labelled_rows(trusted, experiment.target)
-    return anonymise(number_repeats(labelled, predictors, keep), experiment.salt)
+    return anonymise(number_repeats(_model_rows(trusted, experiment), predictors, keep), experiment.salt)
 
 
 def combined_labels(
@@ -84,7 +89,7 @@ def combined_labels(
     Rows keep the key and the label that they have in :func:`model_frame`, so the two can be joined.
     """
     signals = {signal.name: is_flagged(signal) for signal in target.signals}
-    labelled = labelled_rows(trusted, experiment.target).withColumns(
+    labelled = _model_rows(trusted, experiment).withColumns(
         {**signals, "combined_label": is_flagged(target.rule).cast("int")}
     )
     shown = [*PERIOD, *signals, "combined_label"]
@@ -155,7 +160,7 @@ def class_weights(train: DataFrame) -> DataFrame:
 
 
 def split_summary(split: DataFrame, experiment: Experiment) -> DataFrame:
-    """The audit record of a training run: its row counts, settings, target rule and scope."""
+    """The audit record of a training run: its row counts, settings, target rule, scope and any narrowing."""
     facts = {
         "run_id": experiment.run_id,
         "total_model_rows": F.col("train_rows") + F.col("test_rows"),
@@ -172,5 +177,10 @@ def split_summary(split: DataFrame, experiment: Experiment) -> DataFrame:
         "target_status": "experimental_pending_business_validation",
         "scope": "classification_at_cutoff_not_future_prediction",
     }
-    entries = as_rows({"metric": metric, "value": F.lit(value).cast("string")} for metric, value in facts.items())
-    return split.agg(*side_counts()).select(entries)
+    if experiment.periods is not None:
+        facts["periods"] = " ".join(f"{anio}-{mes:02}" for anio, mes in experiment.periods)
+    if set(experiment.predictors) != set(PREDICTORS):
+        facts["predictors"] = " ".join(experiment.predictors)
+    if experiment.sample_fraction < 1:
+        facts["sample_fraction"] = str(experiment.sample_fraction)
+    return split.agg(*side_counts()).select(as_facts(facts))

@@ -19,6 +19,11 @@ def as_rows(records: Iterable[Mapping[str, Column | str | int | float | None]])
     return F.stack(F.lit(len(listed)), *cells).alias(*listed[0])
 
 
+def as_facts(facts: Mapping[str, object]) -> Column:
+    """A generator of one ``metric`` and its ``value``, as text, for each of ``facts``."""
+    return as_rows({"metric": metric, "value": F.lit(value).cast("string")} for metric, value in facts.items())
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``tables``, matched by column name; a column that a table lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

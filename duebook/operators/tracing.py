@@ -12,25 +12,24 @@ from duebook.cluster.workspace import materialise
 from duebook.functions.periods import in_periods, periods_of
 from duebook.operators.evaluation import OUTCOMES, PRECISION_AND_RECALL, verdict_metrics
 from duebook.operators.modelling import anonymise, number_repeats
-from duebook.operators.target import labelled_rows
 from duebook.schema import PERIOD, RUN_AND_MODEL, SCORE_COLUMNS
 
 SEGMENT_COLUMNS = ("tipo_de_obligacion", "tipo_de_sujeto", "sexo")
+WORKLIST_LENGTH = 100
 
 _RECORD = ["packed_key", "run_id"]
 
 
 def trace_scores(
-    scores: DataFrame, runs: DataFrame, trusted: DataFrame, predictors: Sequence[str], how: str = "inner"
+    scores: DataFrame, runs: DataFrame, labelled: DataFrame, predictors: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """``scores`` with the ``predictors`` of the model rows that they were given for.
+    """``scores`` with the ``predictors`` of the ``labelled`` rows that they were given for.
 
     A run's salt makes the keys of its period again. Only the periods of runs with scores are read,
     and a period is numbered once however many runs share it. Keys are shuffled as bytes, at half their size.
     """
     scored_runs = materialise(runs.join(scores.select("run_id").distinct(), "run_id", "left_semi"), "runs")
-    labelled = labelled_rows(trusted.where(in_periods(periods_of(scored_runs))))
-    numbered = number_repeats(labelled, predictors, keep=PERIOD)
+    numbered = number_repeats(labelled.where(in_periods(periods_of(scored_runs))), predictors, keep=PERIOD)
     per_run = join_lookup(numbered, scored_runs.select("run_id", "key_salt", *PERIOD), PERIOD)
     records = anonymise(per_run, F.col("key_salt")).withColumn("packed_key", F.unhex("record_key"))
 
@@ -41,13 +40,15 @@ def trace_scores(
     return packed.join(records.select(*_RECORD, *predictors), _RECORD, how).drop("packed_key")
 
 
-def collections_worklist(scores: DataFrame, runs: DataFrame, trusted: DataFrame, length: int = 100) -> DataFrame:
+def collections_worklist(
+    scores: DataFrame, runs: DataFrame, labelled: DataFrame, length: int = WORKLIST_LENGTH
+) -> DataFrame:
     """Per run, model and product: the ``length`` flagged obligations with the most balance at risk.
 
     Spark applies the limit inside each task first, so a large product is never sorted in one place.
     """
     flagged = scores.where(F.col("prediction") == 1)
-    traced = trace_scores(flagged, runs, trusted, ["tipo_de_obligacion", "valor_saldo_total"])
+    traced = trace_scores(flagged, runs, labelled, ["tipo_de_obligacion", "valor_saldo_total"])
     at_risk = traced.where(F.col("valor_saldo_total") > 0).withColumn(
         "saldo_at_risk", F.col("risk_probability") * F.col("valor_saldo_total")
     )
@@ -60,10 +61,10 @@ def collections_worklist(scores: DataFrame, runs: DataFrame, trusted: DataFrame,
 
 
 def segment_model_quality(
-    scores: DataFrame, runs: DataFrame, trusted: DataFrame, columns: Sequence[str] = SEGMENT_COLUMNS
+    scores: DataFrame, runs: DataFrame, labelled: DataFrame, columns: Sequence[str] = SEGMENT_COLUMNS
 ) -> DataFrame:
     """Outcomes, precision and recall per value of each of ``columns``; untraceable scores count under null."""
-    traced = trace_scores(scores, runs, trusted, columns, "left")
+    traced = trace_scores(scores, runs, labelled, columns, "left")
     verdict = [*RUN_AND_MODEL, "actual_label", "prediction"]
     counts = traced.groupBy(*verdict, *columns).count()
     cells = counts.unpivot([*verdict, "count"], list(columns), "column_name", "value")

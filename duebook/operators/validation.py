@@ -104,10 +104,12 @@ def rating_delinquency(trusted: DataFrame, copies: str | None = None) -> DataFra
     )
 
 
-def delinquency_buckets(trusted: DataFrame, copies: str | None = None, per_period: bool = False) -> DataFrame:
+def delinquency_buckets(
+    trusted: DataFrame, copies: str | None = None, per_period: bool = False, null_bucket: str | None = None
+) -> DataFrame:
     """The active portfolio aged into buckets of days past due, with rows, balance and arrears."""
     groups = PERIOD if per_period else ()
-    return trusted.where(is_active()).groupBy(*groups, delinquency_bucket()).agg(*_totals(copies))
+    return trusted.where(is_active()).groupBy(*groups, delinquency_bucket(null_bucket)).agg(*_totals(copies))
 
 
 def period_totals(trusted: DataFrame) -> DataFrame:

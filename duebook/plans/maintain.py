@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from duebook.cluster.session import run_together
 from duebook.cluster.workspace import materialise
-from duebook.functions.periods import Period, in_period, in_periods, periods_of
+from duebook.functions.periods import Period, in_period, periods_of
 from duebook.operators import corrections
 from duebook.operators.cleaning import clean_delivery
 from duebook.operators.ingestion import sort_out_lines
@@ -52,7 +52,7 @@ def preview_corrections(spark: SparkSession, source: str, zone: str) -> DataFram
         corrections.clean_corrections(sort_out_lines(read_landed_lines(spark, source)).loaded)
     )
     winners = materialise(corrections.winning_corrections(usable, corrections.IMPACT_COLUMNS), "winners")
-    return corrections.correction_impact(zones.read_zone(spark, zone).where(in_periods(periods_of(winners))), winners)
+    return corrections.correction_impact(zones.read_zone(spark, zone, periods_of(winners)), winners)
 
 
 def upsert_corrections(spark: SparkSession, source: str, zone: str, quarantine: str) -> DataFrame:
@@ -80,9 +80,11 @@ def upsert_corrections(spark: SparkSession, source: str, zone: str, quarantine:
         set_aside("rejected", corrections.rejected_corrections(cleaned)),
     )
 
-    affected = zones.read_zone(spark, zone).where(in_periods(periods_of(winners)))
+    affected = zones.read_zone(spark, zone, periods_of(winners))
     effects = materialise(corrections.correction_effects(affected, winners), "effects")
-    zones.rewrite_periods(corrections.apply_corrections(affected, winners), zone)
+    # A zone with further columns keeps them; they are null in the corrected rows.
+    changed = affected.limit(0).unionByName(winners, allowMissingColumns=True)
+    zones.rewrite_periods(changed, corrections.uncorrected_rows(affected, winners), zone)
 
     figures = side_by_side(PERIOD, _stored_totals(spark, zone), effects)
     return figures.select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duebook.cluster.session import run_together
 from duebook.cluster.workspace import materialise
 from duebook.operators import profiling
-from duebook.operators.reshape import as_rows, stack
+from duebook.operators.reshape import as_facts, stack
 from duebook.schema import STATUS_COLUMNS
 from duebook.settings import DEFAULT_CUTOFF
 from duebook.sources.deliveries import Delivery, read_delivery
@@ -40,9 +40,8 @@ def write_profile(delivery: Delivery, output: str, cutoff: datetime.date) -> dic
         "expected_columns_match": delivery.header_matches,
         "cut_off_date": cutoff,
     }
-    entries = as_rows({"metric": metric, "value": F.lit(value).cast("string")} for metric, value in summary.items())
     reports = {
-        "summary": Report(statistics.select(entries)),
+        "summary": Report(statistics.select(as_facts(summary))),
         "nulls": Report(profiling.null_profile(statistics)),
         "duplicates": Report(duplicates),
         "cardinality": Report(profiling.cardinality_profile(statistics)),

@@ -1,4 +1,4 @@
-"""Jobs on scores: scoring a new delivery with saved models, and reporting on stored scores."""
+"""Jobs on scores: scoring a new delivery with saved models, reporting on stored scores and acting on them."""
 
 from __future__ import annotations
 
@@ -15,12 +15,16 @@ from duebook.operators.classifiers import score_records
 from duebook.operators.cleaning import clean_delivery
 from duebook.operators.modelling import model_frame
 from duebook.operators.ranking import metrics_table
-from duebook.schema import MODELS, RUN_AND_MODEL
+from duebook.operators.target import labelled_rows
+from duebook.operators.tracing import WORKLIST_LENGTH, collections_worklist
+from duebook.schema import MODELS, PERIOD, RUN_AND_MODEL
 from duebook.settings import DEFAULT_CUTOFF, DEFAULT_EXPERIMENT, Experiment
 from duebook.sources.deliveries import read_delivery
 from duebook.sources.model_store import load_model
 from duebook.sources.reports import Report, write_report
 from duebook.sources.score_zone import publish_scores, read_score_table, read_scores
+from duebook.sources.tables import read_table, replace_table
+from duebook.sources.zones import read_zone
 
 
 def score_delivery(
@@ -50,3 +54,15 @@ def score_delivery(
 def report_metrics(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the comparison of all runs and models in the score table at ``source``, and return it."""
     return write_report(Report(metrics_table(read_score_table(spark, source)), RUN_AND_MODEL), output)
+
+
+def store_worklist(
+    spark: SparkSession, zone: str, score_zone: str, output: str, experiment: Experiment, length: int = WORKLIST_LENGTH
+) -> DataFrame:
+    """Write the collections worklist of one published run, and return it. It takes the run's salt to trace scores."""
+    labelled = labelled_rows(read_zone(spark, zone, experiment.periods), experiment.target)
+    run = {"run_id": F.lit(experiment.run_id), "key_salt": F.lit(experiment.salt)}
+    scores = read_scores(spark, score_zone).where(F.col("run_id") == experiment.run_id)
+    worklist = collections_worklist(scores, labelled.select(*PERIOD).distinct().withColumns(run), labelled, length)
+    replace_table(worklist, output)
+    return read_table(spark, output)

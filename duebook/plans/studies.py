@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.cluster.workspace import materialise, small_table
 from duebook.functions.keys import TEST, TRAIN
-from duebook.functions.periods import in_period, is_calendar_period, periods_of
+from duebook.functions.periods import Period, in_period, is_calendar_period, month_number, period_columns
 from duebook.operators import classifiers
 from duebook.operators.evaluation import PRECISION_AND_RECALL
 from duebook.operators.modelling import model_frame, rows_on, stratified_sample
@@ -74,9 +74,10 @@ def backtest_latest_period(
     dated = read_zone(spark, zone).where(is_calendar_period())
     frame = model_frame(dated, experiment, keep=PERIOD)
     frame = materialise(stratified_sample(frame, experiment.sample_fraction, experiment.seed), "model-rows")
-    latest = max(periods_of(frame), default=None)
-    training = latest and classifiers.prepare_training(frame.where(~in_period(latest)), experiment.predictors)
-    if not training or not training.has_both_labels:
+    newest = frame.agg(F.max(month_number()).alias("month")).select(*period_columns(F.col("month")))
+    latest = Period(*newest.first())
+    training = classifiers.prepare_training(frame.where(~in_period(latest)), experiment.predictors)
+    if not training.has_both_labels:
         return small_table(spark, [], _BACKTEST_SCHEMA)
 
     models = classifiers.fit_models(training, classifiers.estimators(experiment.models, experiment.seed))

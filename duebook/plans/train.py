@@ -82,7 +82,6 @@ def train_and_compare(
 
     def evaluate() -> dict[str, DataFrame]:
         scores = materialise(run.held_out_scores(), "scores")
-        publish_scores(scores, score_zone)
         comparison = {
             "label_distribution": Report(label_distribution(run.split, experiment.run_id), [LABEL]),
             "split_summary": Report(split_summary(run.split, experiment)),
@@ -90,7 +89,8 @@ def train_and_compare(
             "confusion_matrix": Report(confusion_matrix(scores), [*RUN_AND_MODEL, "actual_label", "prediction"]),
             "feature_diagnostics": run.diagnostics(),
         }
-        return write_reports(comparison, f"{reports}/{experiment.run_id}")
+        write = partial(write_reports, comparison, f"{reports}/{experiment.run_id}")
+        return run_together(spark, write, partial(publish_scores, scores, score_zone))[0]
 
     written, _ = run_together(spark, evaluate, partial(run.save, model_store))
     return written

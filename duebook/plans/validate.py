@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cluster.workspace import materialise
+from duebook.functions.periods import Period
 from duebook.operators import validation
 from duebook.operators.reshape import stack
 from duebook.plans.profile import distribution_reports
@@ -17,9 +18,14 @@ from duebook.sources.zones import read_zone
 _COPIES = "copies"
 
 
-def validate_zone(spark: SparkSession, zone: str, output: str) -> dict[str, DataFrame]:
-    """Replace the reports in ``output`` and return them by name, as written. The zone is scanned once."""
-    rows = materialise(validation.condense(read_zone(spark, zone), _COPIES), "validation")
+def validate_zone(
+    spark: SparkSession, zone: str, output: str, periods: Sequence[Period] | None = None
+) -> dict[str, DataFrame]:
+    """Replace the reports in ``output`` and return them by name, as written.
+
+    The zone, or only its given ``periods``, is scanned once.
+    """
+    rows = materialise(validation.condense(read_zone(spark, zone, periods), _COPIES), "validation")
     distributions = validation.active_distributions(rows, _COPIES)
     reports = {
         "active_status": Report(validation.active_status(rows, _COPIES), ["credito_cerrado"]),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duebook.cluster.workspace import new_workspace
 from duebook.operators import evaluation, ranking, tracing
 from duebook.operators.evaluation import EXPOSURES, OUTCOMES, QUALITY
+from duebook.operators.target import labelled_rows
 from duebook.plans.score import report_metrics
 from duebook.queries.inputs import RUNS, SCORES, TRUSTED
 from duebook.schema import RUN_AND_MODEL
@@ -84,11 +85,15 @@ def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.score_deciles(SCORES.read(spark, data_dir))
 
 
+def _scores_runs_and_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return SCORES.read(spark, data_dir), RUNS.read(spark, data_dir), labelled_rows(TRUSTED.read(spark, data_dir))
+
+
 def collections_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the hundred flagged obligations with the most balance at risk."""
-    return tracing.collections_worklist(*(table.read(spark, data_dir) for table in (SCORES, RUNS, TRUSTED)))
+    return tracing.collections_worklist(*_scores_runs_and_rows(spark, data_dir))
 
 
 def segment_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each model errs: outcomes by product, kind of debtor and sex."""
-    return tracing.segment_model_quality(*(table.read(spark, data_dir) for table in (SCORES, RUNS, TRUSTED)))
+    return tracing.segment_model_quality(*_scores_runs_and_rows(spark, data_dir))

@@ -62,7 +62,7 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     forest = load_model(spark, store, DEFAULT_EXPERIMENT.run_id, FOREST)
 
     output, progress = _output_and_progress(spark)
-    start = partial(loads.start_scoring, model=forest, output=output, progress=progress)
+    start = partial(loads.start_scoring, models={FOREST: forest}, output=output, progress=progress)
     replay(RAW.read(spark, data_dir), RAW_SCHEMA, start)
     return (
         read_if_present(spark, output, loads.LIVE_SCORE_SCHEMA)

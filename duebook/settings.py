@@ -7,6 +7,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from duebook.functions.periods import Period
 from duebook.functions.sql_text import sql_among
 from duebook.schema import PREDICTORS, SPECIAL_DAYS, refuse_unsafe_predictors
 
@@ -85,7 +86,7 @@ MODEL_PRESETS = {"light": LIGHT_MODELS, "default": DEFAULT_MODELS}
 
 @dataclass(frozen=True)
 class Experiment:
-    """Everything besides the data that decides the outcome of a training run."""
+    """Everything besides the data that decides the outcome of a training run. Without ``periods``, all are used."""
 
     run_id: str = "experiment"
     target: TargetRule = EXPERIMENTAL_RULE
@@ -95,6 +96,7 @@ class Experiment:
     sample_fraction: float = 1.0
     models: ModelSettings = DEFAULT_MODELS
     predictors: Sequence[str] = PREDICTORS
+    periods: Sequence[Period] | None = None
 
     def __post_init__(self) -> None:
         # The run id names output folders, so it must not be able to point at any other folder.

@@ -15,6 +15,8 @@ EXACT_TEXT_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Its default is the NUL character, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,

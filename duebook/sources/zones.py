@@ -5,33 +5,41 @@ A zone has one writer at a time.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.cluster.filesystem import OwnFolder, children, exists, is_complete, touch
+from duebook.cluster.filesystem import OwnFolder, children, exists, move_data_files, touch
+from duebook.cluster.session import run_together
 from duebook.cluster.workspace import small_table
-from duebook.functions.periods import Period
+from duebook.functions.periods import Period, in_periods
 from duebook.functions.sql_text import sql_name
 from duebook.schema import PERIOD, TRUSTED_SCHEMA
 from duebook.sources.tables import read_table, replace_partitions, replace_table
 
 # Readers of the zone skip this folder, as they skip every name that starts with an underscore.
 _REWRITES = "_rewrites"
-_STAGED = "rows"
-_PUBLISHED = "published"
+_KEPT, _CHANGED = "kept", "changed"
+# How far a rewrite has come.
+_STAGED, _REPLACED = "staged", "replaced"
+
 
+def read_zone(spark: SparkSession, location: str, periods: Iterable[Period] | None = None) -> DataFrame:
+    """The rows at ``location``, stored as one table or in folders by period, with the columns really there.
 
-def read_zone(spark: SparkSession, location: str) -> DataFrame:
-    """The rows at ``location``, stored as one table or in folders by period, with the columns really there."""
+    With ``periods``, only their rows are read.
+    """
     try:
-        stored = read_table(spark, location)
+        stored = read_table(spark, location, PERIOD)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         # A zone without rows has no files to take columns from.
         return small_table(spark, [], TRUSTED_SCHEMA)
     others = [sql_name(name) for name in stored.columns if name not in PERIOD]
-    return stored.selectExpr(*[f"int({name}) AS {name}" for name in PERIOD], *others)
+    rows = stored.selectExpr(*[f"int({name}) AS {name}" for name in PERIOD], *others)
+    return rows if periods is None else rows.where(in_periods(periods))
 
 
 def write_zone(rows: DataFrame, location: str) -> None:
@@ -53,17 +61,23 @@ def replace_period(rows: DataFrame, location: str, period: Period) -> None:
         replace_partitions(rows, location, *PERIOD)
 
 
-def rewrite_periods(rows: DataFrame, location: str) -> None:
-    """Replace the periods that occur in ``rows``, where ``rows`` are computed from the zone itself.
+def rewrite_periods(changed: DataFrame, kept: DataFrame, location: str) -> None:
+    """Make the periods of ``changed`` hold those rows and the ``kept`` ones. Both may be read from the zone itself.
 
-    Swapping a period's folder is not atomic, and a stop at that moment would lose the only copy of
-    its rows. They are therefore staged inside the zone first, where :func:`finish_rewrites` finds them.
+    Swapping a period's folder is not atomic, and a stop at that moment would lose the only copy of its rows.
+    They are therefore staged inside the zone first, where :func:`finish_rewrites` finds them. The few changed
+    rows then replace their periods, and the files of the many kept ones are moved in and not written again.
     """
-    spark = rows.sparkSession
+    spark = changed.sparkSession
     rewrite = OwnFolder(spark, f"{location}/{_REWRITES}", "rewrite")
-    rows.write.parquet(f"{rewrite.location}/{_STAGED}")
+    run_together(
+        spark,
+        lambda: changed.write.parquet(f"{rewrite.location}/{_CHANGED}"),
+        lambda: kept.write.partitionBy(*PERIOD).parquet(f"{rewrite.location}/{_KEPT}"),
+    )
+    touch(spark, f"{rewrite.location}/{_STAGED}")
     _publish(spark, rewrite.location, location)
-    # The marker goes last, so that half-removed rows can never pass for a waiting rewrite.
+    # This marker goes first, so that a half-removed folder can never pass for a waiting rewrite.
     rewrite.remove(_STAGED)
     rewrite.remove()
 
@@ -71,10 +85,13 @@ def rewrite_periods(rows: DataFrame, location: str) -> None:
 def finish_rewrites(spark: SparkSession, location: str) -> None:
     """Publish what a stopped :func:`rewrite_periods` had staged. Call it before reading a zone to change it."""
     for rewrite in children(spark, f"{location}/{_REWRITES}"):
-        if is_complete(spark, f"{rewrite}/{_STAGED}") and not exists(spark, f"{rewrite}/{_PUBLISHED}"):
+        if exists(spark, f"{rewrite}/{_STAGED}"):
             _publish(spark, rewrite, location)
 
 
 def _publish(spark: SparkSession, rewrite: str, location: str) -> None:
-    replace_partitions(spark.read.parquet(f"{rewrite}/{_STAGED}"), location, *PERIOD)
-    touch(spark, f"{rewrite}/{_PUBLISHED}")
+    """Do whatever is still to be done of a staged rewrite, which may be nothing."""
+    if not exists(spark, f"{rewrite}/{_REPLACED}"):
+        replace_partitions(spark.read.parquet(f"{rewrite}/{_CHANGED}"), location, *PERIOD)
+        touch(spark, f"{rewrite}/{_REPLACED}")
+    move_data_files(spark, f"{rewrite}/{_KEPT}", location)

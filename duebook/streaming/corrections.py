@@ -61,19 +61,17 @@ def upsert_batch(lines: DataFrame, batch_id: int, output: str, salt: str = DEFAU
         periods = periods_of(arrived)
         if periods:
             stored = read_if_present(spark, table, _TABLE_SCHEMA).where(in_periods(periods))
-            zones.rewrite_periods(_merge(stored, arrived, batch_id), table)
+            keys = arrived.select("record_key").distinct()
+            touched, kept = (join_lookup(stored, keys, keys.columns, how) for how in ("left_semi", "left_anti"))
+            zones.rewrite_periods(_merge(touched, arrived, batch_id), kept, table)
 
 
 def _merge(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
-    """``stored`` with the ``arrived`` versions counted in. Only the keys that arrived are regrouped."""
-    arrived_keys = arrived.select("record_key", F.lit(True).alias("touched")).distinct()
-    marked = join_lookup(stored, arrived_keys, ["record_key"], "left")
-    untouched, touched = (marked.where(F.isnull("touched") == side).drop("touched") for side in (True, False))
-
+    """The ``stored`` rows with the ``arrived`` versions counted in, unless this batch has been counted before."""
     is_counted = F.coalesce(F.max("last_batch") >= batch_id, F.lit(False))
     new_versions = F.when(is_counted, 0).otherwise(F.count_if(F.isnull("last_batch")))
     merged = (
-        touched.unionByName(arrived, allowMissingColumns=True)
+        stored.unionByName(arrived, allowMissingColumns=True)
         .groupBy(*_KEY)
         .agg(
             (F.coalesce(F.max("versions"), F.lit(0)) + new_versions).alias("versions"),
@@ -81,4 +79,4 @@ def _merge(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
             latest_version(*_LATEST).alias("latest"),
         )
     )
-    return untouched.unionByName(merged.select(*_KEY, "versions", "last_batch", "latest.*"))
+    return merged.select(*_KEY, "versions", "last_batch", "latest.*")

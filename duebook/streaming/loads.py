@@ -7,6 +7,7 @@ so readers of the folder see every row exactly once, even after a batch is repea
 from __future__ import annotations
 
 import datetime
+from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from duebook.settings import DEFAULT_CUTOFF, DEFAULT_EXPERIMENT, Experiment
 from duebook.streaming.arrivals import start_query
 
 LIVE_SCORE_SCHEMA = (
-    "record_key string, anio int, mes int, risk_class string, prediction double, risk_probability double"
+    "model string, record_key string, anio int, mes int, risk_class string, prediction double, risk_probability double"
 )
 
 
@@ -35,18 +36,19 @@ def start_trusted_load(
 
 def start_scoring(
     raw: DataFrame,
-    model: PipelineModel,
+    models: Mapping[str, PipelineModel],
     output: str,
     progress: str,
     experiment: Experiment = DEFAULT_EXPERIMENT,
     cutoff: datetime.date = DEFAULT_CUTOFF,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Score every active row with a fitted ``model``, also those whose special code keeps them out of training.
+    """Score every active row with fitted ``models``, also those whose special code keeps them out of training.
 
     Repeats cannot be numbered while more may arrive, so all rows of an obligation share its key.
     """
-    scored = with_risk(clean_delivery(raw, cutoff).where(is_active()), model).select(
+    scored = with_risk(clean_delivery(raw, cutoff).where(is_active()), models).select(
+        "model",
         obligation_key(experiment.salt),
         *PERIOD,
         risk_class(experiment.target).alias("risk_class"),

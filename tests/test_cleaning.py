@@ -60,6 +60,11 @@ def test_session_settings_do_not_change_the_result(spark, awkward_dir):
         assert_same_rows(clean_delivery(RAW.read(spark, awkward_dir)).collect(), usual)
 
 
+def test_blank_text_is_empty_unless_it_is_asked_to_be_null(spark):
+    raw = raw_table(spark, raw_row(sexo="  "))
+    assert [clean_delivery(raw, blank_as_null=choice).first().sexo for choice in (False, True)] == ["", None]
+
+
 def test_missing_columns_are_named(spark):
     with pytest.raises(ValueError, match="moneda, destino"):
         clean_delivery(raw_table(spark, raw_row()).drop("destino", "moneda"))

@@ -28,7 +28,7 @@ WORKFLOWS = {
         "load-period --source {raw} --zone {out}/zone --set-aside {out}/late",
         "preview-corrections --source {lines} --zone {out}/zone",
         "apply-corrections --source {lines} --zone {out}/zone --quarantine {out}/unusable",
-        "validate-zone --zone {out}/zone --reports {out}/validation",
+        "validate-zone --zone {out}/zone --reports {out}/validation --periods 2026-03 2026-04",
     ],
     "studies": [
         f"impute-medians --zone {{trusted}} --output {{out}}/imputed {QUICK}",
@@ -40,6 +40,7 @@ WORKFLOWS = {
     "scoring": [
         f"train-models --zone {{trusted}} --reports {{out}}/training --models {{out}}/models --scores {{out}}/s {QUICK}"
         " --target days_30 --test-size 0.25",
+        "worklist --zone {trusted} --scores {out}/s --output {out}/calls --run-id r1 --target days_30",
         "score-delivery --source {raw} --models {out}/models --scores {out}/delivered --run-id r1",
         "stream-scores --inbox {raw} --models {out}/models --output {out}/live --progress {out}/p1 --run-id r1",
         "report-metrics --source {out}/delivered --reports {out}/metrics",
@@ -76,6 +77,7 @@ def test_the_workflows_write_where_they_are_told_and_show_no_personal_data(spark
     run_together(spark, *[partial(follow, commands) for commands in WORKFLOWS.values()])
 
     assert {"metric": "cut_off_date", "value": "2026-05-31"} in read_report(tmp_path / "profile/summary")
+    assert not spark.read.parquet(str(tmp_path / "calls")).isEmpty()
     audit = {row["metric"]: row["value"] for row in read_report(tmp_path / "training/r1/split_summary")}
     assert (audit["rf_trees"], audit["test_size"]) == ("2", "0.25")
     assert audit["target_rule"].startswith("numero_dias_mora >= 30;")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +90,16 @@ def test_landing_keeps_every_value_but_empty_text(spark, awkward_dir, tmp_path):
     assert_same_rows(read_delivery(spark, str(tmp_path)).checked_rows().collect(), expected)
 
 
+@pytest.mark.parametrize(
+    "marks", ['"\\\t #\x00\x1a\x85\u2028\ufeff', "\r", '\r\n"\x00'], ids=["on one line", "returns", "line breaks"]
+)
+def test_landing_keeps_control_characters_at_both_ends_of_a_record(spark, tmp_path, marks):
+    texts = ["".join(text) for length in (1, 2, 3) for text in itertools.product(f"a{marks}", repeat=length)]
+    raw = raw_table(spark, *[raw_row(anio=text, fecha_de_cancelacion=text) for text in texts])
+    write_delivery(raw.coalesce(2), str(tmp_path))
+    assert_same_rows(read_delivery(spark, str(tmp_path)).checked_rows().collect(), raw.collect())
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("name", ["PLAIN", '"TWO\nLINES"'])
 def test_one_large_file_does_not_leave_its_rows_in_one_task(spark, tmp_path, monkeypatch, name, line_end):

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.functions.keys import split_side
+from duebook.functions.periods import Period
 from duebook.functions.risk import delinquency_bucket
 from duebook.operators import modelling
 from duebook.operators.predictors import predictor_screen
 from duebook.operators.profiling import value_distributions
 from duebook.operators.target import labelled_rows
+from duebook.operators.validation import delinquency_buckets
 from duebook.queries import labels
 from duebook.queries.inputs import TRUSTED
 from duebook.schema import LABEL, LEAKAGE_COLUMNS, PERIOD, PERSONAL_COLUMNS, PREDICTORS
@@ -41,6 +43,15 @@ def test_bucket_edges(spark):
     expected |= {90: "061_090", 91: "091_180", 180: "091_180", 181: "181_mas", 999: "999_especial", None: "181_mas"}
     rows = trusted_table(spark, *[trusted_row(numero_dias_mora=days) for days in expected])
     assert dict(rows.select("numero_dias_mora", delinquency_bucket()).collect()) == expected
+    apart = dict(delinquency_buckets(rows, null_bucket="sin_dato").select("bucket_dias_mora", "registros").collect())
+    assert (apart["sin_dato"], apart["181_mas"]) == (1, 1)
+
+
+def test_a_narrowed_experiment_uses_only_its_periods_and_says_so(spark):
+    experiment = Experiment(periods=[Period.parse("2026-02")], predictors=["sexo"])
+    split = modelling.split_frame(trusted_table(spark, trusted_row(), trusted_row(mes=2)), experiment)
+    summary = dict(modelling.split_summary(split, experiment).collect())
+    assert (summary["total_model_rows"], summary["periods"], summary["predictors"]) == ("1", "2026-02", "sexo")
 
 
 def test_repeats_are_numbered_in_their_keys_healthy_first(spark):

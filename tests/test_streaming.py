@@ -88,10 +88,10 @@ def test_an_older_correction_that_arrives_later_is_counted_but_replaces_nothing(
 
 def test_streamed_scores_equal_batch_scores(spark, awkward_dir, arrive, output, progress):
     experiment = Experiment(models=ModelSettings(rf_trees=5, rf_max_depth=3))
-    forest = fit_run(TRUSTED.read(spark, awkward_dir), experiment, [FOREST]).models[FOREST]
+    forest = fit_run(TRUSTED.read(spark, awkward_dir), experiment, [FOREST]).models
     raw = RAW.read(spark, awkward_dir)
     for part in ("sexo IS NULL", "sexo IS NOT NULL"):
-        arrive(raw.where(part), partial(loads.start_scoring, model=forest, output=output, progress=progress))
+        arrive(raw.where(part), partial(loads.start_scoring, models=forest, output=output, progress=progress))
 
     streamed, batch = spark.read.parquet(output), with_risk(clean_delivery(raw).where("NOT credito_cerrado"), forest)
     assert not set(streamed.columns) & set(PERSONAL_COLUMNS)

@@ -107,13 +107,19 @@ def test_the_latest_correction_wins_and_merging_again_changes_nothing(spark, zon
     assert [row.file_id for row in set_aside["refused_files"]] == [3]
 
 
-def test_a_merge_killed_while_swapping_a_period_loses_nothing(spark, zone, correction_files, tmp_path, monkeypatch):
-    def lose_march_and_stop(*_):
-        (zone / "anio=2026/mes=3").rename(tmp_path / "lost")
+@pytest.mark.parametrize("step", ["touch", "replace_partitions", "move_data_files"])
+def test_a_merge_killed_at_any_step_loses_and_doubles_nothing(spark, zone, correction_files, tmp_path, step):
+    move_files = zones.move_data_files
+
+    def die_halfway(*arguments):
+        if step == "replace_partitions":
+            (zone / "anio=2026/mes=3").rename(tmp_path / "lost")
+        if step == "move_data_files":
+            move_files(*arguments)
         stop()
 
-    with monkeypatch.context() as patched, pytest.raises(StoppedError):
-        patched.setattr(zones, "replace_partitions", lose_march_and_stop)
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(StoppedError):
+        patched.setattr(zones, step, die_halfway)
         maintain.upsert_corrections(spark, correction_files, str(zone), str(tmp_path / "quarantine"))
 
     maintain.upsert_corrections(spark, correction_files, str(zone), str(tmp_path / "quarantine"))
