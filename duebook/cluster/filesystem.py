@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 _PARQUET_MAGIC = b"PAR1"
+_PARALLEL_MOVES = 16
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -34,6 +36,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f"{folder}/{status.getPath().getName()}" for status in filesystem.listStatus(path))
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes stored at or under ``location``, which may be a glob."""
+    filesystem, path = _resolve(spark, location)
+    return sum(filesystem.getContentSummary(entry.getPath()).getLength() for entry in filesystem.globStatus(path) or ())
+
+
 def holds_parquet(spark: SparkSession, location: str) -> bool:
     """Whether the first data file at or under ``location``, which may be a glob, is Parquet rather than text."""
     filesystem, path = _resolve(spark, location)
@@ -60,11 +68,15 @@ def move_data_files(spark: SparkSession, source: str, target: str) -> None:
     """Move the data files under ``source`` to the same places under ``target``. After a stop, just call it again."""
     filesystem, old_root = _resolve(spark, source)
     root_length = len(filesystem.makeQualified(old_root).toString())
-    for file in _data_files(filesystem, filesystem.listStatus(old_root)):
+
+    def move(file) -> None:
         _, new_path = _resolve(spark, target + file.toString()[root_length:])
         filesystem.mkdirs(new_path.getParent())
         _rename(filesystem, file, new_path)
 
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(move, _data_files(filesystem, filesystem.listStatus(old_root))))
+
 
 def _rename(filesystem, old_path, new_path) -> None:
     if not filesystem.rename(old_path, new_path):

@@ -30,8 +30,8 @@ VECTOR_OF = {LOGISTIC: SCALED_FEATURES, FOREST: FEATURES}
 
 _WEIGHT = "class_weight"
 
-# In every step of a fit each task sends back its statistics, which costs more than a few rows do.
-_FEWEST_ROWS_PER_TASK = 20_000
+# A logistic iteration does so little per row that a task with fewer would mostly be overhead.
+_LOGISTIC_ROWS_PER_TASK = 100_000
 
 # The forest gets the label with both classes declared, which saves a scan and keeps two probabilities if one
 # class has no rows. The logistic model must not: it would then take a book without risk for one full of risk.
@@ -99,10 +99,13 @@ def fit_models[Name](training: TrainingSet, unfitted: Mapping[Name, Estimator])
     encoding, scaling = training.preparation.encoding(), training.preparation.scaling()
     vectors = encoding.transform(training.rows).select(FEATURES, LABEL, _WEIGHT).persist()
     try:
-        most_tasks = math.ceil(vectors.count() / _FEWEST_ROWS_PER_TASK)
+        logistic_tasks = math.ceil(vectors.count() / _LOGISTIC_ROWS_PER_TASK)
         declared = F.col(LABEL).alias(_DECLARED_LABEL, metadata=_TWO_CLASSES)
-        inputs = scaling.transform(vectors.coalesce(most_tasks)).select("*", declared)
-        fits = [partial(estimator.fit, inputs) for estimator in unfitted.values()]
+        inputs = scaling.transform(vectors).select("*", declared)
+        fits = [
+            partial(each.fit, inputs.coalesce(logistic_tasks) if isinstance(each, LogisticRegression) else inputs)
+            for each in unfitted.values()
+        ]
         fitted = dict(zip(unfitted, run_together(vectors.sparkSession, *fits), strict=True))
     finally:
         vectors.unpersist()

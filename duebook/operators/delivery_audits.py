@@ -60,8 +60,8 @@ def judge_rows(raw: DataFrame, catalog: DataFrame, cutoff: datetime.date = DEFAU
 
     ``reasons`` lists the faults separated by commas, or is ``ok``.
     """
-    cleaned = clean_delivery(raw.withColumn("raw", F.struct(*RAW_COLUMNS)), cutoff, keep=["raw"])
-    marked = join_lookup(_mark_unknown_codes(cleaned, catalog), _repeated_keys(cleaned), OBLIGATION_KEY, "left")
+    with_text = _mark_repeated_keys(raw).withColumn("raw", F.struct(*RAW_COLUMNS))
+    marked = _mark_unknown_codes(clean_delivery(with_text, cutoff, keep=["raw", "repeated_key"]), catalog)
     granted = F.col("fecha_de_otorgamiento")
     faults = {
         "unparsable": _any(is_unparsable(f"raw.{name}", name) for name in COLUMN_KINDS),
@@ -80,9 +80,13 @@ def _any(conditions: Iterable[str]) -> Column:
     return F.expr(" OR ".join(conditions))
 
 
-def _repeated_keys(cleaned: DataFrame) -> DataFrame:
-    keys = cleaned.groupBy(*OBLIGATION_KEY).count().where((F.col("count") > 1) & is_filled("numero_de_obligacion"))
-    return materialise(keys.select(*OBLIGATION_KEY, F.lit(True).alias("repeated_key")), "repeated-keys")
+def _mark_repeated_keys(raw: DataFrame) -> DataFrame:
+    """Add ``repeated_key``. This comes before cleaning, so that a shuffle would carry each value only once."""
+    keyed = raw.selectExpr("*", *[f"{typed_value(name)} AS key_{name}" for name in OBLIGATION_KEY])
+    key = [f"key_{name}" for name in OBLIGATION_KEY]
+    repeated = keyed.groupBy(*key).count().where((F.col("count") > 1) & is_filled("key_numero_de_obligacion"))
+    stored = materialise(repeated.select(*key, F.lit(True).alias("repeated_key")), "repeated-keys")
+    return join_lookup(keyed, stored, key, "left")
 
 
 def _mark_unknown_codes(cleaned: DataFrame, catalog: DataFrame) -> DataFrame:

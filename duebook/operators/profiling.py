@@ -18,7 +18,7 @@ def without_personal_columns(rows: DataFrame) -> DataFrame:
 
 
 def column_statistics(raw: DataFrame) -> DataFrame:
-    """One row with the row count, every column's blanks and every code column's cardinality.
+    """One row with the row and partition counts, every column's blanks and every code column's cardinality.
 
     A report that selects from it computes only the figures that it shows.
     """
@@ -26,7 +26,12 @@ def column_statistics(raw: DataFrame) -> DataFrame:
     # The sketch takes hashes faster than text, and would skip empty text.
     hashes = {name: f"nvl2({name}, xxhash64({name}), NULL)" for name in CODE_COLUMNS}
     distinct = ", ".join(f"'{name}', hll_sketch_estimate(hll_sketch_agg({value}))" for name, value in hashes.items())
-    return raw.selectExpr("count(*) AS total_rows", f"map({blanks}) AS blanks", f"map({distinct}) AS cardinalities")
+    return raw.withColumn("partition_id", F.spark_partition_id()).selectExpr(
+        "count(*) AS total_rows",
+        "coalesce(max(partition_id) + 1, 0) AS partitions",
+        f"map({blanks}) AS blanks",
+        f"map({distinct}) AS cardinalities",
+    )
 
 
 def null_profile(statistics: DataFrame) -> DataFrame:

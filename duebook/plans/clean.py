@@ -7,19 +7,30 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.cluster.filesystem import size_of
+from duebook.cluster.session import GATHER_BYTES
+from duebook.functions.periods import Period
 from duebook.operators.cleaning import clean_delivery
 from duebook.operators.delivery_audits import NO_FAULT, judge_rows
 from duebook.settings import DEFAULT_CUTOFF
-from duebook.sources.deliveries import read_delivery
+from duebook.sources.deliveries import Delivery, read_delivery
 from duebook.sources.tables import read_if_present, read_table, replace_table
-from duebook.sources.zones import read_zone, write_zone
+from duebook.sources.zones import gather_late_rows, read_zone, write_zone
 
 
 def build_trusted_zone(
     spark: SparkSession, source: str, zone: str, cutoff: datetime.date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Replace the ``zone`` by the cleaned delivery at ``source``, and return its rows as stored."""
-    write_zone(clean_delivery(read_delivery(spark, source).checked_rows(), cutoff), zone)
+    return store_cleaned(read_delivery(spark, source), zone, cutoff)
+
+
+def store_cleaned(delivery: Delivery, zone: str, cutoff: datetime.date) -> DataFrame:
+    """:func:`build_trusted_zone` for a delivery that is already open."""
+    spark, cleaned = delivery.rows.sparkSession, clean_delivery(delivery.checked_rows(), cutoff)
+    if size_of(spark, delivery.location) > GATHER_BYTES.of(spark):
+        cleaned = gather_late_rows(cleaned, Period.of(cutoff))
+    write_zone(cleaned, zone)
     return read_zone(spark, zone)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from duebook.cluster.filesystem import is_complete
 from duebook.cluster.workspace import small_table
 from duebook.functions.risk import is_active
-from duebook.operators.cleaning import clean_delivery
+from duebook.plans.clean import store_cleaned
 from duebook.plans.profile import write_profile
 from duebook.plans.train import train_and_compare
 from duebook.plans.validate import validate_zone
@@ -25,7 +25,6 @@ from duebook.settings import DEFAULT_CUTOFF, Experiment
 from duebook.sources.deliveries import read_delivery, write_delivery
 from duebook.sources.reports import Report, write_report
 from duebook.sources.score_zone import read_scores
-from duebook.sources.zones import read_zone, write_zone
 
 logger = logging.getLogger(__name__)
 
@@ -83,18 +82,19 @@ def prepare_snapshot(spark: SparkSession, source: str, layout: Layout, reuse_lan
 
     With ``reuse_landed``, a delivery that the raw zone already holds completely is not landed again.
     """
-    if not (reuse_landed and is_complete(spark, layout.raw)):
+    if reuse_landed and is_complete(spark, layout.raw):
+        logger.warning("Using the delivery that is already in %s; %s is not read", layout.raw, source)
+    else:
         logger.info("Landing the delivery in %s", layout.raw)
         write_delivery(read_delivery(spark, source).checked_rows(), layout.raw)
     landed = read_delivery(spark, layout.raw)
-    raw = landed.checked_rows()
+    landed.check_header()
 
     logger.info("Profiling the delivery")
     profile = write_profile(landed, layout.analytics("profile"), layout.cutoff)["duplicates"].first()
 
     logger.info("Building the trusted zone in %s", layout.trusted)
-    write_zone(clean_delivery(raw, layout.cutoff), layout.trusted)
-    trusted = read_zone(spark, layout.trusted)
+    trusted = store_cleaned(landed, layout.trusted, layout.cutoff)
     trusted_rows = check_zone(trusted, profile.total_rows)
 
     logger.info("Validating the trusted zone")

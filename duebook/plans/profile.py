@@ -36,7 +36,7 @@ def write_profile(delivery: Delivery, output: str, cutoff: datetime.date) -> dic
     summary = {
         "rows": F.col("total_rows"),
         "columns": len(raw.columns),
-        "files": len(raw.inputFiles()),
+        "partitions": F.col("partitions"),
         "expected_columns_match": delivery.header_matches,
         "cut_off_date": cutoff,
     }

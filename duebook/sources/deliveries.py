@@ -33,9 +33,12 @@ class Delivery:
     rows: DataFrame
     header_matches: bool
 
-    def checked_rows(self) -> DataFrame:
+    def check_header(self) -> None:
         if not self.header_matches:
             raise WrongHeaderError(f"{self.location} does not have the {len(RAW_COLUMNS)} expected columns")
+
+    def checked_rows(self) -> DataFrame:
+        self.check_header()
         return self.rows
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.cluster.filesystem import OwnFolder, children, exists, move_data_files, touch
 from duebook.cluster.session import run_together
 from duebook.cluster.workspace import small_table
-from duebook.functions.periods import Period, in_periods
+from duebook.functions.periods import Period, in_period, in_periods
 from duebook.functions.sql_text import sql_name
 from duebook.schema import PERIOD, TRUSTED_SCHEMA
 from duebook.sources.tables import read_table, replace_partitions, replace_table
@@ -50,6 +50,14 @@ def write_zone(rows: DataFrame, location: str) -> None:
     replace_table(rows, location, *PERIOD)
 
 
+def gather_late_rows(rows: DataFrame, main: Period) -> DataFrame:
+    """``rows`` with those outside the ``main`` period shuffled into evenly sized tasks; the others stay where they are.
+
+    Every task of a delivery holds a few rows of many earlier months, and would write a tiny file for each.
+    """
+    return rows.where(in_period(main)).unionByName(rows.where(~in_period(main)).hint("rebalance", *PERIOD))
+
+
 def replace_period(rows: DataFrame, location: str, period: Period) -> None:
     """Make ``rows``, which all belong to ``period`` and do not come from the zone, its whole content."""
     spark = rows.sparkSession

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-from duebook.cluster.session import BROADCAST_BYTES, CROWDED_ROWS, LISTED_CODES
+from duebook.cluster.session import BROADCAST_BYTES, CROWDED_ROWS, GATHER_BYTES, LISTED_CODES
 from duebook.cluster.workspace import small_table
 from duebook.queries.inputs import TABLES
 from duebook.schema import LINE_SCHEMA, PRICED_SCORE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, TRUSTED_COLUMNS, TRUSTED_SCHEMA
@@ -20,6 +20,7 @@ HEADER = "\t".join(RAW_COLUMNS)
 AS_IF_HUGE = {
     BROADCAST_BYTES.key: 0,
     CROWDED_ROWS.key: 3,
+    GATHER_BYTES.key: 0,
     LISTED_CODES.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }

@@ -18,11 +18,12 @@ CHECKED = {
     if constant.endswith("_SQL")
 }
 
-# The queries that join to a lookup or number rows, and so have another plan for large or skewed input.
+# The queries that have another plan for large or skewed input.
 SIZE_DEPENDENT = (
     "export_sheets_to_tsv",
     "ingest_raw_files",
     "quarantine_invalid_rows",
+    "build_trusted_zone",
     "correction_impact",
     "upsert_corrections",
     "model_frame",

@@ -51,6 +51,14 @@ def test_building_a_zone_replaces_it_and_keeps_rows_without_a_period(spark, zone
     assert [folder.name for folder in (zone / "anio=2026").iterdir()] == ["mes=4"]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_large_delivery_gathers_its_late_rows_but_not_its_own_month(spark, tmp_path):
+    rows = [raw_row(mes=month, numero_de_obligacion=str(number)) for number in range(60) for month in "34"]
+    delivery = stored(raw_table(spark, *rows).repartition(6, "numero_de_obligacion"), tmp_path / "delivery")
+    clean.build_trusted_zone(spark, delivery, str(tmp_path / "zone"))
+    assert [len(data_files(tmp_path / f"zone/anio=2026/mes={month}")) for month in (3, 4)] == [1, 6]
+
+
 def test_every_row_passes_or_is_quarantined_with_its_text(spark, tmp_path):
     rows = [raw_row(sexo="F"), raw_row(numero_de_obligacion="2", sexo="f", valor_cuota=" N/D ")]
     delivery = stored(raw_table(spark, *rows), tmp_path / "delivery")
@@ -166,7 +174,7 @@ def test_a_month_is_recorded_only_while_its_last_attempt_is_complete(spark, awkw
             patched.setattr(monthly, stage, stop)
             monthly.run_month(spark, RAW.location(awkward_dir), layout, experiment)
 
-    run_until("write_zone")
+    run_until("store_cleaned")
     assert {folder.name for folder in tmp_path.iterdir()} == {"raw", "analytics"}
     landed = data_files(layout.raw)
 
