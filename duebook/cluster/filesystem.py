@@ -28,12 +28,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The locations directly inside ``folder`` in name order; none if it does not exist."""
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder``, in order; none if it does not exist."""
     filesystem, path = _resolve(spark, folder)
     if not filesystem.exists(path):
         return []
-    return sorted(f"{folder}/{status.getPath().getName()}" for status in filesystem.listStatus(path))
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
 def size_of(spark: SparkSession, location: str) -> int:

@@ -1,4 +1,4 @@
-"""Joins and row numbering that stay balanced when one key holds a large share of all rows.
+"""Joins, group totals and row numbering that stay balanced when one key holds a large share of all rows.
 
 Blank obligation numbers, a guarantee fund or one huge file are such keys. Aggregations
 need no help, because each task combines its rows before the shuffle; joins and windows do.
@@ -8,7 +8,7 @@ Samples and size checks only choose between plans here. Every plan gives the sam
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +37,10 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(sql_name, keys))})"
 
 
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
 def _most_pieces(rows: DataFrame) -> int:
     return _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
@@ -92,6 +96,22 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return dealt.drop(*helpers).join(repeated.drop(*helpers), [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_totals(rows: DataFrame, groups: Sequence[str], **totals: Column) -> DataFrame:
+    """Add to each row the aggregates ``totals`` over its group. The ``groups`` columns must not be null.
+
+    Ordinary groups take one window. Crowded ones are added up in place and their rows never move.
+    """
+    crowded = crowded_keys(rows, groups)
+    windowed = {name: total.over(Window.partitionBy(*groups)) for name, total in totals.items()}
+    if not crowded:
+        return rows.withColumns(windowed)
+    is_crowded = _is_among(groups, crowded)
+    crowd = rows.where(is_crowded)
+    # At most _MOST_CROWDED_KEYS rows, whatever the size of the input.
+    crowd_totals = F.broadcast(crowd.groupBy(*groups).agg(*[total.alias(name) for name, total in totals.items()]))
+    return rows.where(~is_crowded).withColumns(windowed).unionByName(crowd.join(crowd_totals, list(groups)))
+
+
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``, which numbers the rows of each group from 1 in ``order``.
 
@@ -101,7 +121,7 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column |
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).cast("bigint")
     if not crowded:
         return rows.withColumn(name, place)
-    is_crowded = F.expr(f"{_key_hash(groups)} IN ({', '.join(f'{key}L' for key in crowded)})")
+    is_crowded = _is_among(groups, crowded)
     slices = min(max(sum(crowded.values()), shuffle_partitions(rows.sparkSession)), _most_pieces(rows))
     ordinary = rows.where(~is_crowded).withColumn(name, place)
     return ordinary.unionByName(_number_in_slices(rows.where(is_crowded), groups, order, name, slices))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 
 def sql_name(name: str) -> str:
-    """A reference to the column ``name``."""
+    """The column ``name``, quoted."""
     return "`" + name.replace("`", "``") + "`"
 
 

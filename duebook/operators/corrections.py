@@ -12,9 +12,8 @@ from duebook.functions.measures import sum_or_zero
 from duebook.functions.periods import is_reportable_period, period_end
 from duebook.functions.risk import is_active, is_filled, risk_class
 from duebook.operators.cleaning import clean_delivery
-from duebook.operators.ingestion import ORIGIN
 from duebook.operators.reshape import side_by_side
-from duebook.schema import OBLIGATION_KEY, PERIOD, TRUSTED_COLUMNS
+from duebook.schema import OBLIGATION_KEY, ORIGIN, PERIOD, TRUSTED_COLUMNS
 
 # All that correction_impact needs to know of a row.
 IMPACT_COLUMNS = (*OBLIGATION_KEY, "credito_cerrado", "numero_dias_mora", "valor_mora_total", "valor_saldo_total")

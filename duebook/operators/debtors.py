@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.cluster.skew import join_lookup
+from duebook.cluster.skew import with_group_totals
 from duebook.cluster.workspace import materialise
 from duebook.functions.keys import obligation_key
 from duebook.functions.risk import code_or_missing, is_active, is_filled
@@ -62,25 +62,19 @@ def debtor_concentration(trusted: DataFrame, tops: Sequence[int] = (1, 10, 100))
 def preventive_watchlist(labelled: DataFrame, salt: str = DEFAULT_SALT) -> DataFrame:
     """The healthy obligations of debtors who, in the same period, hold an obligation that is at risk.
 
-    Each debtor is reduced to one risk share before the join, so obligations are never paired.
+    Each debtor is reduced to one risk share, so obligations are never paired.
     """
     used = labelled.where(is_filled("numero_de_obligacion")).dropna(subset=list(PERIOD))
-    obligations = used.groupBy(*OBLIGATION_KEY).agg(
-        F.max(LABEL).alias("at_risk"), F.max("valor_saldo_total").alias("valor_saldo_total")
-    )
-    links = used.where(is_filled(DEBTOR)).select(*OBLIGATION_KEY, DEBTOR)
-    holdings = materialise(
-        join_lookup(links, materialise(obligations, "obligations"), OBLIGATION_KEY).distinct(), "holdings"
-    )
-    shares = holdings.groupBy(DEBTOR, *PERIOD).agg(F.avg("at_risk").alias("risk_share"))
-    troubled = materialise(shares.where(F.col("risk_share") > 0), "troubled-debtors")
+    judged = with_group_totals(used, OBLIGATION_KEY, at_risk=F.max(LABEL), saldo=F.max("valor_saldo_total"))
+    holdings = judged.where(is_filled(DEBTOR)).select(*OBLIGATION_KEY, DEBTOR, "at_risk", "saldo").distinct()
     listed = (
-        join_lookup(holdings.where(F.col("at_risk") == 0), troubled, [DEBTOR, *PERIOD])
+        with_group_totals(materialise(holdings, "holdings"), [DEBTOR, *PERIOD], risk_share=F.avg("at_risk"))
+        .where("at_risk = 0 AND risk_share > 0")
         .groupBy(*OBLIGATION_KEY)
         .agg(
             F.count("*").alias("troubled_debtors"),
             F.max("risk_share").alias("worst_risk_share"),
-            F.max("valor_saldo_total").alias("valor_saldo_total"),
+            F.max("saldo").alias("valor_saldo_total"),
         )
     )
     return listed.select(obligation_key(salt), "*").drop("numero_de_obligacion")

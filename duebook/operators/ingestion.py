@@ -11,10 +11,7 @@ from duebook.cluster.skew import join_lookup
 from duebook.cluster.workspace import materialise
 from duebook.functions.sql_text import sql_text
 from duebook.functions.tsv import header_names, split_fields, unwrap_field, without_carriage_return
-from duebook.schema import RAW_COLUMNS
-
-# Where a row came from. In this order, the greater of two corrections is the later one.
-ORIGIN = ("landed_at", "file_id", "line_no")
+from duebook.schema import ORIGIN, RAW_COLUMNS
 
 
 def _expected_names() -> Column:

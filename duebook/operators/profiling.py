@@ -10,76 +10,85 @@ from pyspark.sql import functions as F
 from duebook.functions.keys import fingerprint
 from duebook.functions.measures import count_rows
 from duebook.functions.parsing import is_blank
-from duebook.schema import CODE_COLUMNS, PERSONAL_COLUMNS, RAW_COLUMNS, STATUS_COLUMNS
+from duebook.functions.sql_text import sql_name
+from duebook.schema import CODE_COLUMNS, INTEGER_COLUMNS, PERSONAL_COLUMNS, RAW_COLUMNS
+
+# What tally counts besides the code columns.
+BLANKS, REPEATS = "blanks", "repeats"
+EVERYTHING = (*CODE_COLUMNS, BLANKS, REPEATS)
 
 
 def without_personal_columns(rows: DataFrame) -> DataFrame:
     return rows.drop(*PERSONAL_COLUMNS)
 
 
-def column_statistics(raw: DataFrame) -> DataFrame:
-    """One row with the row and partition counts, every column's blanks and every code column's cardinality.
-
-    A report that selects from it computes only the figures that it shows.
-    """
-    blanks = ", ".join(f"'{name}', count_if({is_blank(name)})" for name in RAW_COLUMNS)
-    # The sketch takes hashes faster than text, and would skip empty text.
-    hashes = {name: f"nvl2({name}, xxhash64({name}), NULL)" for name in CODE_COLUMNS}
-    distinct = ", ".join(f"'{name}', hll_sketch_estimate(hll_sketch_agg({value}))" for name, value in hashes.items())
-    return raw.withColumn("partition_id", F.spark_partition_id()).selectExpr(
-        "count(*) AS total_rows",
-        "coalesce(max(partition_id) + 1, 0) AS partitions",
-        f"map({blanks}) AS blanks",
-        f"map({distinct}) AS cardinalities",
-    )
-
-
-def null_profile(statistics: DataFrame) -> DataFrame:
-    """From :func:`column_statistics`: how many values of each column are null, empty or only spaces."""
-    blanks = statistics.select(F.explode("blanks").alias("column_name", "null_count"), "total_rows")
-    return blanks.select("column_name", "null_count", F.try_divide("null_count", "total_rows").alias("null_pct"))
-
-
-def cardinality_profile(statistics: DataFrame) -> DataFrame:
-    """From :func:`column_statistics`: about how many different values each code column has."""
-    return statistics.select(F.explode("cardinalities").alias("column_name", "approx_distinct"))
-
+def tally(raw: DataFrame, topics: Sequence[str] = EVERYTHING) -> DataFrame:
+    """From one scan, the ``count`` of rows per ``column_name`` and ``value``: all that the profile's reports need.
 
-def duplicate_profile(raw: DataFrame) -> DataFrame:
-    """One row: how many rows merely repeat another in all their non-personal columns.
+    Each of ``topics`` is a code column or one of these two:
 
-    Rows are compared by a 128-bit fingerprint, an eighth of their size in the shuffle. Even among
-    a trillion rows, the chance that any two different ones share theirs is about one in 10**15.
+    - :data:`BLANKS`, whose value has a bit for each column that is blank in the row.
+    - :data:`REPEATS`, whose value says how often the row's non-personal columns occur in ``raw``.
+      Rows are compared by a 128-bit fingerprint, which is a fraction of their size in the shuffle.
+      Even among a trillion rows, the chance that any two different ones share theirs is about one in 10**15.
     """
-    impersonal = without_personal_columns(raw).columns
-    groups = raw.groupBy(*[fingerprint(impersonal, half).alias(f"half_{half}") for half in (0, 1)]).agg(
-        F.count("*").alias("copies")
+    blanks = " + ".join(f"IF({is_blank(name)}, {1 << bit}L, 0)" for bit, name in enumerate(RAW_COLUMNS))
+    halves = [F.hex(fingerprint(without_personal_columns(raw).columns, half)) for half in (0, 1)]
+    values = raw.withColumns({BLANKS: F.expr(blanks), REPEATS: F.concat_ws(" ", *halves)})
+    counts = count_values(values, topics)
+    if REPEATS not in topics:
+        return counts
+    value = F.when(F.col("column_name") == REPEATS, F.col("count").cast("string")).otherwise(F.col("value"))
+    return counts.groupBy("column_name", value.alias("value")).agg(F.sum("count").alias("count"))
+
+
+def null_profile(counts: DataFrame) -> DataFrame:
+    """From :func:`tally`: how many values of each column are null, empty or only spaces."""
+    per_column = ", ".join(
+        f"'{name}', coalesce(sum(count * getbit(bigint(value), {bit})), 0)" for bit, name in enumerate(RAW_COLUMNS)
     )
-    return groups.agg(
-        count_rows("copies").alias("total_rows"),
-        F.count_if(F.col("copies") > 1).alias("duplicate_groups"),
-        (count_rows("copies") - F.count("*")).alias("duplicate_rows"),
+    patterns = counts.where(F.col("column_name") == BLANKS)
+    totals = patterns.selectExpr(f"map({per_column}) AS nulls", "sum(count) AS total")
+    nulls = totals.select(F.explode("nulls").alias("column_name", "null_count"), "total")
+    return nulls.select("column_name", "null_count", F.try_divide("null_count", "total").alias("null_pct"))
+
+
+def cardinality_profile(counts: DataFrame) -> DataFrame:
+    """From :func:`tally`: how many different values each code column has. Codes are too few to need a sketch."""
+    per_column = ", ".join(f"'{name}', count_if(column_name = '{name}' AND value IS NOT NULL)" for name in CODE_COLUMNS)
+    totals = counts.selectExpr(f"map({per_column}) AS cardinalities")
+    return totals.select(F.explode("cardinalities").alias("column_name", "approx_distinct"))
+
+
+def duplicate_profile(counts: DataFrame) -> DataFrame:
+    """From :func:`tally`, one row: how many rows merely repeat another in all their non-personal columns."""
+    sizes = counts.where(F.col("column_name") == REPEATS).selectExpr("*", "count DIV bigint(value) AS groups")
+    return sizes.agg(
+        count_rows("count").alias("total_rows"),
+        count_rows("groups", F.col("value") != "1").alias("duplicate_groups"),
+        (count_rows("count") - count_rows("groups")).alias("duplicate_rows"),
     )
 
 
-def value_distributions(
-    rows: DataFrame, columns: Sequence[str] = STATUS_COLUMNS, copies: str | None = None
-) -> DataFrame:
-    """Rank the values of several code or integer columns by frequency, in one scan.
-
-    Equally frequent values follow their own order: null first, integers as numbers, text by code point.
-    """
+def count_values(rows: DataFrame, columns: Sequence[str], copies: str | None = None) -> DataFrame:
+    """The ``count`` of rows for every ``value``, as text, of each of ``columns``, in one scan."""
     personal = [name for name in columns if name in PERSONAL_COLUMNS]
     if personal:
         raise ValueError(f"A distribution would show personal data: {', '.join(personal)}")
-    integer_columns = [name for name, kind in rows.dtypes if name in columns and kind in ("int", "bigint")]
     carried = [copies] if copies else []
-    counts = (
-        rows.select(*carried, *[F.col(name).cast("string") for name in columns])
+    return (
+        rows.selectExpr(*carried, *[f"string({name}) AS {name}" for name in map(sql_name, columns)])
         .unpivot(carried, list(columns), "column_name", "value")
         .groupBy("column_name", "value")
         .agg(count_rows(copies).alias("count"))
     )
-    as_number = F.when(F.col("column_name").isin(integer_columns), F.col("value").try_cast("bigint"))
+
+
+def rank_values(counts: DataFrame) -> DataFrame:
+    """Add to :func:`count_values` each value's ``sort_order`` within its column, commonest first.
+
+    Equally frequent values follow their own order: null first, integers as numbers, text by code point.
+    """
+    as_number = F.when(F.col("column_name").isin(*INTEGER_COLUMNS), F.col("value").try_cast("bigint"))
     by_frequency = Window.partitionBy("column_name").orderBy(F.desc("count"), as_number, "value")
     return counts.withColumn("sort_order", F.row_number().over(by_frequency).cast("bigint"))

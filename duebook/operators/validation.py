@@ -18,7 +18,7 @@ from duebook.functions.measures import (
     values_up_to,
 )
 from duebook.functions.risk import delinquency_bucket, has_implausible_age, has_special_code, is_active
-from duebook.operators.profiling import value_distributions
+from duebook.operators.profiling import count_values, rank_values
 from duebook.schema import PERIOD, STATUS_COLUMNS
 
 DAYS = "numero_dias_mora"
@@ -75,7 +75,7 @@ def active_status(trusted: DataFrame, copies: str | None = None) -> DataFrame:
 
 def active_distributions(trusted: DataFrame, copies: str | None = None) -> DataFrame:
     """The values of state, sub-state, rating and days past due among active rows, ranked by frequency."""
-    return value_distributions(trusted.where(is_active()), SIGNAL_COLUMNS, copies)
+    return rank_values(count_values(trusted.where(is_active()), SIGNAL_COLUMNS, copies))
 
 
 def active_state_substate(trusted: DataFrame, copies: str | None = None) -> DataFrame:

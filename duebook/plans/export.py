@@ -18,23 +18,33 @@ _MANIFEST_SCHEMA = "workbook_id bigint, sheet_rows bigint"
 
 
 def export_workbooks(spark: SparkSession, source: str, output: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Write each workbook at ``source`` to ``output/tsv/workbook_id=<id>/part=<n>``, header first, rows in order.
+    """Export the workbooks at ``source`` with ISO dates, in the manner of :func:`export_lines`."""
+    return export_lines(sheet_lines(read_table(spark, source, SHEET_SCHEMA.names)), output, rows_per_file)
+
+
+def export_lines(lines: DataFrame, output: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Write each workbook's ``lines`` to ``output/tsv/workbook_id=<id>/part=<n>``, header first, rows in order.
 
     A long workbook is cut into parts that each repeat the header. A workbook enters ``output/manifest``
-    once all its parts are written, and is skipped from then on unless its length has changed.
+    once all its parts are written, and is skipped from then on unless it has gained rows.
     Returns each workbook's row count, header included, and whether this run exported it.
     """
-    sheet_rows = read_table(spark, source, SHEET_SCHEMA.names)
-    manifest = f"{output}/manifest"
-    complete = read_if_present(spark, manifest, _MANIFEST_SCHEMA).distinct().withColumn("exported_now", F.lit(False))
-    lengths = sheet_rows.groupBy("workbook_id").agg(F.count("*").alias("sheet_rows"))
-    workbooks = materialise(lengths.join(complete, lengths.columns, "left").fillna(True), "workbooks")
+    spark, manifest = lines.sparkSession, f"{output}/manifest"
+    recorded = read_if_present(spark, manifest, _MANIFEST_SCHEMA).withColumnRenamed("sheet_rows", "recorded_rows")
+    lengths = (
+        lines.select("workbook_id", "row_no")
+        .unionByName(recorded, allowMissingColumns=True)
+        .groupBy("workbook_id")
+        .agg(F.count("row_no").alias("sheet_rows"), F.coalesce(F.max("recorded_rows"), F.lit(0)).alias("recorded"))
+        .where("sheet_rows > 0")
+        .selectExpr("workbook_id", "sheet_rows", "sheet_rows > recorded AS exported_now")
+    )
+    workbooks = materialise(lengths, "workbooks")
 
     waiting = workbooks.where("exported_now").drop("exported_now")
     if exists(spark, manifest):
-        sheet_rows = join_lookup(sheet_rows, waiting, ["workbook_id"], "left_semi")
-    parts = _cut_into_parts(sheet_lines(sheet_rows), rows_per_file)
-    writer = parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        lines = join_lookup(lines, waiting, ["workbook_id"], "left_semi")
+    writer = _cut_into_parts(lines, rows_per_file).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("workbook_id", "part").text(f"{output}/tsv")
     waiting.write.mode("append").parquet(manifest)
     return workbooks

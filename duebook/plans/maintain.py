@@ -66,7 +66,7 @@ def upsert_corrections(spark: SparkSession, source: str, zone: str, quarantine:
     def set_aside(name: str, rows: DataFrame) -> Callable[[], None]:
         return partial(replace_partitions, rows, f"{quarantine}/{name}", "file_id")
 
-    zones.finish_rewrites(spark, zone)
+    zones.open_for_change(spark, zone)
     lines = sort_out_lines(read_landed_lines(spark, source))
     cleaned, *_ = run_together(
         spark,

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.cluster.session import run_together
+from duebook.cluster.filesystem import size_of
 from duebook.cluster.workspace import materialise
 from duebook.operators import profiling
 from duebook.operators.reshape import as_facts, stack
@@ -27,25 +26,22 @@ def profile_delivery(
 
 
 def write_profile(delivery: Delivery, output: str, cutoff: datetime.date) -> dict[str, DataFrame]:
-    """Replace the reports in ``output`` and return them by name, as written."""
-    raw = delivery.rows
-    aggregates = (profiling.column_statistics, profiling.duplicate_profile, profiling.value_distributions)
-    statistics, duplicates, distributions = run_together(
-        raw.sparkSession, *[partial(materialise, aggregate(raw), "profile") for aggregate in aggregates]
-    )
+    """Replace the reports in ``output`` and return them by name, as written. The rows are scanned once."""
+    counts = materialise(profiling.tally(delivery.rows), "profile")
+    duplicates = profiling.duplicate_profile(counts)
     summary = {
         "rows": F.col("total_rows"),
-        "columns": len(raw.columns),
-        "partitions": F.col("partitions"),
+        "columns": len(delivery.rows.columns),
+        "bytes": size_of(counts.sparkSession, delivery.location),
         "expected_columns_match": delivery.header_matches,
         "cut_off_date": cutoff,
     }
     reports = {
-        "summary": Report(statistics.select(as_facts(summary))),
-        "nulls": Report(profiling.null_profile(statistics)),
+        "summary": Report(duplicates.select(as_facts(summary))),
+        "nulls": Report(profiling.null_profile(counts)),
         "duplicates": Report(duplicates),
-        "cardinality": Report(profiling.cardinality_profile(statistics)),
-        **distribution_reports(distributions, STATUS_COLUMNS, "distribution"),
+        "cardinality": Report(profiling.cardinality_profile(counts)),
+        **distribution_reports(profiling.rank_values(counts), STATUS_COLUMNS, "distribution"),
     }
     return write_reports(reports, output)
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.cluster.workspace import new_workspace
+from duebook.cluster.workspace import materialise, new_workspace
 from duebook.functions.measures import total_balance
 from duebook.operators import delivery_audits, ingestion, profiling, sheets
 from duebook.plans.clean import quarantine_delivery
-from duebook.plans.export import export_workbooks
+from duebook.plans.export import export_lines
 from duebook.plans.ingest import ingest_files
 from duebook.plans.profile import profile_delivery, profile_figures
 from duebook.queries.inputs import CATALOG, LINES, RAW, SHEETS
+from duebook.schema import CODE_COLUMNS, STATUS_COLUMNS
 
 
 def inspect_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +23,9 @@ def inspect_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_sheets_to_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the workbooks to TSV files with ISO dates, and list the record written for each sheet row."""
-    export_workbooks(spark, SHEETS.location(data_dir), new_workspace(spark, "export"))
-    return sheets.sheet_lines(SHEETS.read(spark, data_dir))
+    lines = materialise(sheets.sheet_lines(SHEETS.read(spark, data_dir)), "sheet-lines")
+    export_lines(lines, new_workspace(spark, "export"))
+    return lines
 
 
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,22 +45,22 @@ def profile_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and blank values in each column of the delivery."""
-    return profiling.null_profile(profiling.column_statistics(RAW.read(spark, data_dir)))
+    return profiling.null_profile(profiling.tally(RAW.read(spark, data_dir), [profiling.BLANKS]))
 
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surplus copies of rows in the delivery, judged on the non-personal columns."""
-    return profiling.duplicate_profile(RAW.read(spark, data_dir))
+    return profiling.duplicate_profile(profiling.tally(RAW.read(spark, data_dir), [profiling.REPEATS]))
 
 
 def profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of different values in each code column of the delivery."""
-    return profiling.cardinality_profile(profiling.column_statistics(RAW.read(spark, data_dir)))
+    """The number of different values in each code column of the delivery."""
+    return profiling.cardinality_profile(profiling.tally(RAW.read(spark, data_dir), CODE_COLUMNS))
 
 
 def profile_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered states, sub-states and ratings, ranked by frequency."""
-    return profiling.value_distributions(RAW.read(spark, data_dir))
+    return profiling.rank_values(profiling.tally(RAW.read(spark, data_dir), STATUS_COLUMNS))
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,10 @@ SELECT coalesce(sum(n), 0)::BIGINT AS total_rows, count(*) FILTER (n > 1) AS dup
     coalesce(sum(n - 1), 0)::BIGINT AS duplicate_rows
 FROM (SELECT * EXCLUDE ({each("@", PERSONAL_COLUMNS)}), count(*) AS n FROM obligations_raw GROUP BY ALL)"""
 
+PROFILE_CARDINALITY_SQL = union_of(
+    "SELECT '@' AS column_name, count(DISTINCT @) AS approx_distinct FROM obligations_raw", CODE_COLUMNS
+)
+
 PROFILE_DISTRIBUTIONS_SQL = union_of(
     """SELECT '@' AS column_name, @ AS value, count(*) AS count,
         row_number() OVER (ORDER BY count(*) DESC, @ NULLS FIRST) AS sort_order FROM obligations_raw GROUP BY @""",

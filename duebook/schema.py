@@ -146,6 +146,9 @@ LINE_SCHEMA = _struct(
     line=T.StringType(),
 )
 
+# Where a loaded row came from. In this order, the greater of two corrections is the later one.
+ORIGIN = ("landed_at", "file_id", "line_no")
+
 SHEET_SCHEMA = _struct(workbook_id=T.LongType(), row_no=T.LongType(), cells=T.ArrayType(T.StringType()))
 
 SCORE_SCHEMA = _struct(

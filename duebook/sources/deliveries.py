@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from duebook.cluster.filesystem import holds_parquet
 from duebook.cluster.session import tuned
-from duebook.schema import RAW_COLUMNS, RAW_SCHEMA, name_pattern
+from duebook.schema import ORIGIN, RAW_COLUMNS, RAW_SCHEMA, name_pattern
 from duebook.sources.reports import EXACT_TEXT_OPTIONS
 from duebook.sources.tables import read_table
 
@@ -27,15 +28,18 @@ class WrongHeaderError(ValueError):
 
 @dataclass(frozen=True)
 class Delivery:
-    """The rows of a delivery under the raw schema, and whether its real column names are the expected ones."""
+    """The rows of a delivery under the raw schema, and how its real column names compare with the expected ones."""
 
     location: str
     rows: DataFrame
     header_matches: bool
+    absent_columns: Sequence[str]
 
     def check_header(self) -> None:
+        if self.absent_columns:
+            raise WrongHeaderError(f"{self.location} lacks these columns: {', '.join(self.absent_columns)}")
         if not self.header_matches:
-            raise WrongHeaderError(f"{self.location} does not have the {len(RAW_COLUMNS)} expected columns")
+            raise WrongHeaderError(f"{self.location} has further columns, or has them in another order")
 
     def checked_rows(self) -> DataFrame:
         self.check_header()
@@ -44,43 +48,56 @@ class Delivery:
 
 def read_delivery(spark: SparkSession, location: str) -> Delivery:
     """Open the delivery at ``location``. A table's columns are matched by name, a file's by position."""
-    if holds_parquet(spark, location):
-        table = read_table(spark, location)
-        present = set(table.columns)
-        texts = [f"string({name if name in present else 'NULL'}) AS {name}" for name in RAW_COLUMNS]
-        return Delivery(location, table.selectExpr(*texts), present == set(RAW_COLUMNS))
+    return _read_parquet(spark, location) if holds_parquet(spark, location) else _read_tsv(tuned(spark), location)
 
-    files = _inspect_files(spark, location)
+
+def write_delivery(raw: DataFrame, location: str) -> None:
+    """Land raw rows as TSV. Empty text comes back as null; everything else comes back unchanged."""
+    writer = raw.select(*RAW_COLUMNS).write.mode("overwrite")
+    writer.options(**_TSV_OPTIONS, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(location)
+
+
+def _read_parquet(spark: SparkSession, location: str) -> Delivery:
+    """The rows that the ingestion job has loaded are a delivery too, apart from their origin."""
+    table = read_table(spark, location).drop(*ORIGIN)
+    present = set(table.columns)
+    texts = [f"string({name if name in present else 'NULL'}) AS {name}" for name in RAW_COLUMNS]
+    absent = [name for name in RAW_COLUMNS if name not in present]
+    return Delivery(location, table.selectExpr(*texts), present == set(RAW_COLUMNS), absent)
+
+
+def _read_tsv(spark: SparkSession, location: str) -> Delivery:
+    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
+    )
+    files = _inspect_files(lines)
     options = _TSV_OPTIONS | {"multiLine": not files.one_record_per_line, "recursiveFileLookup": True}
     if files.one_record_per_line or files.windows_line_ends:
         del options["lineSep"]
-    rows = tuned(spark).read.schema(RAW_SCHEMA).options(**options).csv(location)
+    rows = spark.read.schema(RAW_SCHEMA).options(**options).csv(location)
     if options["multiLine"] and files.most_lines > 2 * ROWS_PER_FILE:
         # Only the reading of such a file is left to one task; all further work is shared.
         rows = rows.repartition(math.ceil(files.all_lines / ROWS_PER_FILE))
-    return Delivery(location, rows, files.headers_match)
+    return Delivery(location, rows, files.headers_match, () if files.headers_match else _absent_columns(lines))
 
 
-def _inspect_files(spark: SparkSession, location: str) -> Row:
+def _inspect_files(lines: DataFrame) -> Row:
     """Find out, in one parallel pass over the plain lines, what the CSV reader will not tell.
 
     Under a declared schema it ignores header names. And it can only share a large file between
     tasks in a mode that would cut values at line breaks and skip rows of nothing but blanks.
     """
-    line = F.col("value")
-    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
-        line,
-        F.col("_metadata.file_path").alias("file"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
-        line.rlike(_HEADER).alias("is_header"),
-    )
+    line = F.col("line")
+    is_header = line.rlike(_HEADER)
     open_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
     inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
     only_blanks = line.rlike(r"\A[\x00-\x20]++\z") & line.contains("\t")
     per_file = lines.groupBy("file").agg(
         F.count("*").alias("lines"),
-        F.min("place").eqNullSafe(F.min(F.when(F.col("is_header"), F.col("place")))).alias("header"),
-        F.bool_or(F.col("is_header") & line.endswith("\r")).alias("windows"),
+        F.min("place").eqNullSafe(F.min(F.when(is_header, F.col("place")))).alias("header"),
+        F.bool_or(line.endswith("\r") & is_header).alias("windows"),
         F.bool_or(open_quote | inner_return | only_blanks).alias("irregular"),
     )
     return per_file.selectExpr(
@@ -92,7 +109,8 @@ def _inspect_files(spark: SparkSession, location: str) -> Row:
     ).first()
 
 
-def write_delivery(raw: DataFrame, location: str) -> None:
-    """Land raw rows as TSV. Empty text comes back as null; everything else comes back unchanged."""
-    writer = raw.select(*RAW_COLUMNS).write.mode("overwrite")
-    writer.options(**_TSV_OPTIONS, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(location)
+def _absent_columns(lines: DataFrame) -> list[str]:
+    """The expected names that the first line of any file lacks."""
+    headers = lines.groupBy("file").agg(F.min_by("line", "place").alias("line"))
+    everywhere = [F.bool_and(F.col("line").rlike(rf"(\A|\t){name_pattern(name)}(\t|\r?\z)")) for name in RAW_COLUMNS]
+    return [name for name, found in zip(RAW_COLUMNS, headers.agg(*everywhere).first(), strict=True) if not found]

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.cluster.filesystem import OwnFolder, children, exists, move_data_files, touch
+from duebook.cluster.filesystem import OwnFolder, child_names, exists, move_data_files, touch
 from duebook.cluster.session import run_together
 from duebook.cluster.workspace import small_table
 from duebook.functions.periods import Period, in_period, in_periods
@@ -24,6 +24,13 @@ _KEPT, _CHANGED = "kept", "changed"
 # How far a rewrite has come.
 _STAGED, _REPLACED = "staged", "replaced"
 
+# Where Spark's file sink lists the files of a stream.
+_STREAM_LOG = "_spark_metadata"
+
+
+class ZoneLayoutError(ValueError):
+    """A zone is stored in a way under which the change would lose or hide rows."""
+
 
 def read_zone(spark: SparkSession, location: str, periods: Iterable[Period] | None = None) -> DataFrame:
     """The rows at ``location``, stored as one table or in folders by period, with the columns really there.
@@ -61,7 +68,7 @@ def gather_late_rows(rows: DataFrame, main: Period) -> DataFrame:
 def replace_period(rows: DataFrame, location: str, period: Period) -> None:
     """Make ``rows``, which all belong to ``period`` and do not come from the zone, its whole content."""
     spark = rows.sparkSession
-    finish_rewrites(spark, location)
+    open_for_change(spark, location)
     folder = f"{location}/anio={period.anio}/mes={period.mes}"
     if exists(spark, folder) and rows.isEmpty():
         replace_table(rows.drop(*PERIOD), folder)
@@ -73,7 +80,7 @@ def rewrite_periods(changed: DataFrame, kept: DataFrame, location: str) -> None:
     """Make the periods of ``changed`` hold those rows and the ``kept`` ones. Both may be read from the zone itself.
 
     Swapping a period's folder is not atomic, and a stop at that moment would lose the only copy of its rows.
-    They are therefore staged inside the zone first, where :func:`finish_rewrites` finds them. The few changed
+    They are therefore staged inside the zone first, where :func:`open_for_change` finds them. The few changed
     rows then replace their periods, and the files of the many kept ones are moved in and not written again.
     """
     spark = changed.sparkSession
@@ -90,13 +97,28 @@ def rewrite_periods(changed: DataFrame, kept: DataFrame, location: str) -> None:
     rewrite.remove()
 
 
-def finish_rewrites(spark: SparkSession, location: str) -> None:
-    """Publish what a stopped :func:`rewrite_periods` had staged. Call it before reading a zone to change it."""
-    for rewrite in children(spark, f"{location}/{_REWRITES}"):
+def open_for_change(spark: SparkSession, location: str) -> None:
+    """Call this before reading a zone to change it. It publishes what a stopped :func:`rewrite_periods` had staged."""
+    if exists(spark, f"{location}/{_STREAM_LOG}"):
+        raise ZoneLayoutError(f"A stream writes {location}, and readers would see no change but the stream's")
+    if not all(name.startswith(f"{PERIOD[0]}=") for name in _visible_names(spark, location)):
+        raise ZoneLayoutError(f"{location} is not stored in folders by {' and '.join(PERIOD)}")
+    for name in child_names(spark, f"{location}/{_REWRITES}"):
+        rewrite = f"{location}/{_REWRITES}/{name}"
         if exists(spark, f"{rewrite}/{_STAGED}"):
             _publish(spark, rewrite, location)
 
 
+def open_for_stream(spark: SparkSession, location: str) -> None:
+    """Call this before a stream appends to a zone, whose readers will then see the stream's files only."""
+    if _visible_names(spark, location) and not exists(spark, f"{location}/{_STREAM_LOG}"):
+        raise ZoneLayoutError(f"{location} holds rows that a stream would hide; give the stream a zone of its own")
+
+
+def _visible_names(spark: SparkSession, location: str) -> list[str]:
+    return [name for name in child_names(spark, location) if not name.startswith(("_", "."))]
+
+
 def _publish(spark: SparkSession, rewrite: str, location: str) -> None:
     """Do whatever is still to be done of a staged rewrite, which may be nothing."""
     if not exists(spark, f"{rewrite}/{_REPLACED}"):

@@ -14,14 +14,14 @@ from duebook.functions.keys import obligation_key
 from duebook.functions.periods import in_periods, periods_of
 from duebook.operators import ingestion
 from duebook.operators.corrections import clean_corrections, latest_version, usable_corrections
-from duebook.schema import PERIOD
+from duebook.schema import ORIGIN, PERIOD
 from duebook.settings import DEFAULT_SALT
 from duebook.sources import zones
 from duebook.sources.tables import read_if_present, replace_table
 from duebook.streaming.arrivals import start_query
 
 _KEY = ("record_key", *PERIOD)
-_LATEST = (*ingestion.ORIGIN, "numero_dias_mora", "valor_saldo_total")
+_LATEST = (*ORIGIN, "numero_dias_mora", "valor_saldo_total")
 
 _TABLE_SCHEMA = (
     "record_key string, anio int, mes int, versions bigint, last_batch bigint, landed_at timestamp_ntz, "
@@ -51,7 +51,7 @@ def upsert_batch(lines: DataFrame, batch_id: int, output: str, salt: str = DEFAU
     Header verdicts are stored rather than kept in keyed state, which would put a whole file in one task.
     """
     spark, table = lines.sparkSession, f"{output}/latest"
-    zones.finish_rewrites(spark, table)
+    zones.open_for_change(spark, table)
     replace_table(ingestion.accepted_files(lines), f"{output}/accepted_files/batch={batch_id}")
     accepted = read_if_present(spark, f"{output}/accepted_files", "file_id bigint")
 

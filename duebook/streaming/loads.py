@@ -19,6 +19,7 @@ from duebook.operators.classifiers import with_risk
 from duebook.operators.cleaning import clean_delivery
 from duebook.schema import PERIOD
 from duebook.settings import DEFAULT_CUTOFF, DEFAULT_EXPERIMENT, Experiment
+from duebook.sources.zones import open_for_stream
 from duebook.streaming.arrivals import start_query
 
 LIVE_SCORE_SCHEMA = (
@@ -30,6 +31,7 @@ def start_trusted_load(
     raw: DataFrame, zone: str, progress: str, cutoff: datetime.date = DEFAULT_CUTOFF, interval: str | None = None
 ) -> StreamingQuery:
     """Clean raw rows and append each to its own period of the ``zone``, which only this stream may write."""
+    open_for_stream(raw.sparkSession, zone)
     writer = clean_delivery(raw, cutoff).writeStream.format("parquet").partitionBy(*PERIOD).option("path", zone)
     return start_query(writer, progress, interval)
 

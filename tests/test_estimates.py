@@ -15,12 +15,11 @@ from duebook.operators.cleaning import clean_delivery
 from duebook.operators.drift import numeric_drift
 from duebook.operators.medians import lower_medians
 from duebook.operators.modelling import split_frame
-from duebook.operators.profiling import cardinality_profile, column_statistics
 from duebook.operators.target import labelled_rows
 from duebook.plans.feature_tables import store_imputed_rows
-from duebook.queries import features, intake, labels, portfolio
+from duebook.queries import features, labels, portfolio
 from duebook.queries.inputs import RAW, TRUSTED
-from duebook.schema import CODE_COLUMNS, MISSING, NUMERIC_PREDICTORS, RAW_COLUMNS
+from duebook.schema import MISSING, NUMERIC_PREDICTORS
 
 
 @pytest.fixture(params=["awkward_dir", "empty_dir", "sample_dir"])
@@ -63,17 +62,6 @@ def test_medians_of_hard_distributions(spark):
         assert_near_quantile(median, known(rows, name), 0.5)
 
 
-def test_cardinalities(spark, data_dir):
-    rows = RAW.read(spark, data_dir).collect()
-    estimates = dict(intake.profile_cardinality(spark, data_dir).collect())
-    assert estimates == pytest.approx({name: len(set(known(rows, name))) for name in CODE_COLUMNS}, rel=0.05)
-
-
-def test_cardinality_of_a_code_column_full_of_free_text(spark):
-    raw = spark.range(50_000).selectExpr(*[f"string(id) AS {name}" for name in RAW_COLUMNS])
-    assert dict(cardinality_profile(column_statistics(raw)).collect())["destino"] == pytest.approx(50_000, rel=0.05)
-
-
 def test_predictor_quantiles(spark, data_dir):
     rows = labelled_rows(TRUSTED.read(spark, data_dir)).collect()
     result = labels.predictor_quantiles(spark, data_dir).collect()

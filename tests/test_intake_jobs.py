@@ -12,6 +12,7 @@ from duebook.cluster.workspace import small_table
 from duebook.plans.export import export_workbooks
 from duebook.plans.ingest import ingest_files
 from duebook.plans.profile import profile_delivery
+from duebook.plans.score import score_delivery
 from duebook.queries.inputs import RAW
 from duebook.schema import PERSONAL_COLUMNS, RAW_COLUMNS, SHEET_SCHEMA
 from duebook.sources import deliveries
@@ -74,6 +75,7 @@ def test_a_folder_of_files_is_loaded_refused_or_quarantined_and_only_once(spark,
     assert reasons == {4: "too_few_fields", 5: "too_many_fields", 6: "broken_quoting"}
     (file,) = refused.collect()
     assert file.file_path.endswith("headless.tsv") and "INVENTADA" not in str(file)
+    assert read_delivery(spark, str(tmp_path / "out/loaded")).checked_rows().count() == 2
 
 
 def test_the_lines_of_a_file_that_many_tasks_read_keep_their_numbers(spark, tmp_path):
@@ -113,14 +115,27 @@ def test_one_large_file_does_not_leave_its_rows_in_one_task(spark, tmp_path, mon
     assert len({row.task for row in found}) >= 4
 
 
-@pytest.mark.parametrize("first_lines", [[HEADER.replace("anio\tmes", "mes\tanio")], [], [raw_line(), HEADER]])
-def test_one_wrong_header_among_the_files_refuses_the_delivery(spark, tmp_path, first_lines):
+@pytest.mark.parametrize(
+    ("first_lines", "complaint"),
+    [
+        ([HEADER.replace("anio\tmes", "mes\tanio")], "another order"),
+        ([HEADER.replace("sexo", "genero")], "lacks these columns: sexo$"),
+        ([raw_line(), HEADER], "lacks these columns: anio, mes"),
+    ],
+)
+def test_one_wrong_header_among_the_files_refuses_the_delivery(spark, tmp_path, first_lines, complaint):
     (tmp_path / "a.tsv").write_text(f"{HEADER}\n{raw_line()}\n")
     (tmp_path / "b.tsv").write_text("\n".join([*first_lines, raw_line()]))
-    with pytest.raises(WrongHeaderError):
+    with pytest.raises(WrongHeaderError, match=complaint):
         read_delivery(spark, str(tmp_path)).checked_rows()
 
 
+def test_scoring_names_the_columns_that_a_delivered_table_lacks(spark, tmp_path):
+    delivery = stored(raw_table(spark, raw_row()).drop("sexo", "valor_cuota"), tmp_path / "delivery")
+    with pytest.raises(WrongHeaderError, match="lacks these columns: sexo, valor_cuota$"):
+        score_delivery(spark, delivery, str(tmp_path / "models"), str(tmp_path / "scores"))
+
+
 def test_the_source_systems_own_spelling_of_the_columns_is_accepted(spark, tmp_path):
     spelt = [name.title().replace("_", "") for name in RAW_COLUMNS]
     (tmp_path / "file.tsv").write_text("\t".join(spelt) + "\n" + raw_line(numero_dias_mora="12"))

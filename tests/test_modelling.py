@@ -13,7 +13,7 @@ from duebook.functions.periods import Period
 from duebook.functions.risk import delinquency_bucket
 from duebook.operators import modelling
 from duebook.operators.predictors import predictor_screen
-from duebook.operators.profiling import value_distributions
+from duebook.operators.profiling import count_values
 from duebook.operators.target import labelled_rows
 from duebook.operators.validation import delinquency_buckets
 from duebook.queries import labels
@@ -112,7 +112,7 @@ def test_personal_and_leaking_predictors_are_refused_by_name(spark):
     with pytest.raises(ValueError, match="personal data: nombre_completo"):
         modelling.model_frame(rows, predictors=["nombre_completo"])
     with pytest.raises(ValueError, match="personal data: nombre_completo"):
-        value_distributions(rows, ["nombre_completo"])
+        count_values(rows, ["nombre_completo"])
 
 
 def test_absent_predictors_are_listed(spark):

@@ -21,6 +21,7 @@ SINGLE_SCANS = {
     "rating_delinquency": 4,
     "quality_checks": 9,
     "special_code_profile": 7,
+    "profile_nulls": 32,
     "profile_duplicates": 28,
     "profile_cardinality": 13,
     "profile_distributions": 3,

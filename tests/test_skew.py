@@ -40,7 +40,8 @@ def test_numbering_equals_a_plain_window(skewed, descending):
 
 @pytest.mark.parametrize("crowd", ["key = 'hot'", "key IS NULL"])
 def test_no_task_numbers_a_whole_crowded_key(skewed, crowd):
-    assert largest_task(skew.number_rows(skewed, ["key"], ["value"], "place").where(crowd)) < ROWS / 6
+    numbered = skew.number_rows(skewed, ["key"], ["value"], "place")
+    assert largest_task(numbered.where(f"{crowd} AND place > 0")) < ROWS / 6
 
 
 def test_no_task_writes_out_all_repeats_of_a_crowded_obligation(skewed):
@@ -50,6 +51,14 @@ def test_no_task_writes_out_all_repeats_of_a_crowded_obligation(skewed):
     assert largest_task(numbered) < ROWS / 6
 
 
+def test_group_totals_equal_a_plain_window_without_gathering_a_crowded_key(skewed):
+    keyed = skewed.where("key IS NOT NULL")
+    totalled = skew.with_group_totals(keyed, ["key"], total=F.sum("value"))
+    plain = keyed.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
+    assert_same_rows(totalled.collect(), plain.collect())
+    assert largest_task(totalled.where("key = 'hot' AND total > 0")) < ROWS / 6
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_join(spark, skewed, how):
     lookup = spark.range(900).selectExpr("CASE WHEN id < 2 THEN 'hot' WHEN id > 2 THEN string(id) END AS key", "id")

@@ -6,13 +6,14 @@ from functools import partial
 
 import pytest
 
+from duebook.functions.periods import Period
 from duebook.operators.classifiers import with_risk
 from duebook.operators.cleaning import clean_delivery
 from duebook.plans.train import fit_run
 from duebook.queries.inputs import RAW, TRUSTED
 from duebook.schema import FOREST, PERSONAL_COLUMNS, TRUSTED_COLUMNS
 from duebook.settings import Experiment, ModelSettings
-from duebook.sources.zones import read_zone
+from duebook.sources.zones import ZoneLayoutError, read_zone, replace_period, write_zone
 from duebook.streaming import corrections, loads, monitors
 from duebook.streaming.arrivals import read_arrivals
 from tests.helpers import HEADER, assert_same_rows, line_table, raw_line, raw_row, raw_table, score_table
@@ -55,6 +56,17 @@ def test_the_zone_gets_every_row_once(spark, arrive, output, progress):
     assert sorted(row.mes for row in zone.collect()) == [1, 4, 4, 4]
 
 
+def test_streams_and_batch_jobs_cannot_hide_each_others_rows(spark, arrive, output, progress, tmp_path):
+    raw, built = raw_table(spark, raw_row()), str(tmp_path / "built")
+    arrive(raw, partial(loads.start_trusted_load, zone=output, progress=progress))
+    with pytest.raises(ZoneLayoutError, match="A stream writes"):
+        replace_period(clean_delivery(raw), output, Period(2026, 4))
+
+    write_zone(clean_delivery(raw), built)
+    with pytest.raises(ZoneLayoutError, match="a stream would hide"):
+        arrive(raw, partial(loads.start_trusted_load, zone=built, progress=progress))
+
+
 def test_buckets_are_published_after_each_arrival(spark, arrive, output, progress):
     start = partial(monitors.start_bucket_monitor, output=output, progress=progress)
     for days, expected in ((["0"], {"000": 1}), (["0", "45"], {"000": 2, "031_060": 1})):

@@ -134,6 +134,14 @@ def test_a_merge_killed_at_any_step_loses_and_doubles_nothing(spark, zone, corre
     assert_same_rows(balances(spark, zone), CORRECTED)
 
 
+def test_a_table_without_period_folders_is_not_changed(spark, correction_files, tmp_path):
+    flat = stored(trusted_table(spark, trusted_row()), tmp_path / "flat")
+    before = data_files(flat)
+    with pytest.raises(zones.ZoneLayoutError, match="not stored in folders"):
+        maintain.upsert_corrections(spark, correction_files, flat, str(tmp_path / "quarantine"))
+    assert data_files(flat) == before
+
+
 def test_validation_writes_nine_ordered_reports(spark, zone, tmp_path):
     for _ in range(2):
         validate_zone(spark, str(zone), str(tmp_path / "reports"))
