@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ _SAMPLED_COPIES = 50
 # Any further key holds under a ten-thousandth of the rows, and takes the ordinary plan.
 _MOST_CROWDED_KEYS = 10_000
 _PIECES_PER_PARTITION = 2
+_MOST_ROWS_PER_TASK = 2_000_000
 
 _BYTES_PER_FIELD = 16
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -56,6 +58,33 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: min(math.ceil(size / piece), _most_pieces(rows)) for key, size in largest}
 
 
+class TaskSizes(NamedTuple):
+    """The rows that a scan reads in all, and in its largest task."""
+
+    total: int
+    largest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> TaskSizes:
+        """Measure ``rows``. In a Parquet table this reads no column."""
+        tasks = rows.groupBy(F.spark_partition_id()).count()
+        return cls(*tasks.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first())
+
+
+def spread(rows: DataFrame, sizes: TaskSizes | None = None) -> DataFrame:
+    """``rows`` dealt out evenly if one task reads over a quarter of them while cores stand idle; else as they are.
+
+    A file that cannot be split is read by one task, but the costlier work that follows need not stay there.
+    """
+    total, largest = sizes or TaskSizes.of(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worth_a_task = CROWDED_ROWS.of(rows.sparkSession) / 10
+    if largest <= max(total / 4, 2 * total / cores, 4 * worth_a_task):
+        return rows
+    rows_per_task = min(max(total / cores, worth_a_task), _MOST_ROWS_PER_TASK)
+    return rows.repartition(math.ceil(total / rows_per_task))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and say whether every executor can afford a copy."""
     varying = [sql_name(field.name) for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]

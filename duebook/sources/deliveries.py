@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.cluster.filesystem import holds_parquet
 from duebook.cluster.session import tuned
+from duebook.cluster.skew import TaskSizes, spread
 from duebook.schema import ORIGIN, RAW_COLUMNS, RAW_SCHEMA, name_pattern
 from duebook.sources.reports import EXACT_TEXT_OPTIONS
 from duebook.sources.tables import read_table
@@ -19,7 +19,7 @@ _TSV_OPTIONS = {**EXACT_TEXT_OPTIONS, "sep": "\t"}
 _HEADER = r"\A" + r"\t".join(map(name_pattern, RAW_COLUMNS)) + r"\r?\z"
 
 # A file whose values hold line breaks is read by a single task, so landed files are kept short.
-ROWS_PER_FILE = 250_000
+_ROWS_PER_FILE = 250_000
 
 
 class WrongHeaderError(ValueError):
@@ -34,6 +34,7 @@ class Delivery:
     rows: DataFrame
     header_matches: bool
     absent_columns: Sequence[str]
+    task_sizes: TaskSizes | None = None
 
     def check_header(self) -> None:
         if self.absent_columns:
@@ -42,8 +43,9 @@ class Delivery:
             raise WrongHeaderError(f"{self.location} has further columns, or has them in another order")
 
     def checked_rows(self) -> DataFrame:
+        """The rows for a job that converts and stores them, which costs several times more than reading them."""
         self.check_header()
-        return self.rows
+        return spread(self.rows, self.task_sizes)
 
 
 def read_delivery(spark: SparkSession, location: str) -> Delivery:
@@ -54,7 +56,7 @@ def read_delivery(spark: SparkSession, location: str) -> Delivery:
 def write_delivery(raw: DataFrame, location: str) -> None:
     """Land raw rows as TSV. Empty text comes back as null; everything else comes back unchanged."""
     writer = raw.select(*RAW_COLUMNS).write.mode("overwrite")
-    writer.options(**_TSV_OPTIONS, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(location)
+    writer.options(**_TSV_OPTIONS, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(location)
 
 
 def _read_parquet(spark: SparkSession, location: str) -> Delivery:
@@ -77,10 +79,8 @@ def _read_tsv(spark: SparkSession, location: str) -> Delivery:
     if files.one_record_per_line or files.windows_line_ends:
         del options["lineSep"]
     rows = spark.read.schema(RAW_SCHEMA).options(**options).csv(location)
-    if options["multiLine"] and files.most_lines > 2 * ROWS_PER_FILE:
-        # Only the reading of such a file is left to one task; all further work is shared.
-        rows = rows.repartition(math.ceil(files.all_lines / ROWS_PER_FILE))
-    return Delivery(location, rows, files.headers_match, () if files.headers_match else _absent_columns(lines))
+    sizes = TaskSizes(files.lines, files.longest_block if files.one_record_per_line else files.longest_file)
+    return Delivery(location, rows, files.headers_match, () if files.headers_match else _absent_columns(lines), sizes)
 
 
 def _inspect_files(lines: DataFrame) -> Row:
@@ -96,6 +96,7 @@ def _inspect_files(lines: DataFrame) -> Row:
     only_blanks = line.rlike(r"\A[\x00-\x20]++\z") & line.contains("\t")
     per_file = lines.groupBy("file").agg(
         F.count("*").alias("lines"),
+        F.count("place").alias("first_block"),
         F.min("place").eqNullSafe(F.min(F.when(is_header, F.col("place")))).alias("header"),
         F.bool_or(line.endswith("\r") & is_header).alias("windows"),
         F.bool_or(open_quote | inner_return | only_blanks).alias("irregular"),
@@ -104,8 +105,9 @@ def _inspect_files(lines: DataFrame) -> Row:
         "coalesce(bool_and(header), false) AS headers_match",
         "bool_or(windows) AS windows_line_ends",
         "count_if(irregular) = 0 AS one_record_per_line",
-        "max(lines) AS most_lines",
-        "sum(lines) AS all_lines",
+        "coalesce(sum(lines), 0) AS lines",
+        "coalesce(max(lines), 0) AS longest_file",
+        "coalesce(max(first_block), 0) AS longest_block",
     ).first()
 
 

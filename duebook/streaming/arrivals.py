@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duebook.cluster.filesystem import exists
 from duebook.cluster.session import tuned
+from duebook.cluster.skew import spread
 from duebook.cluster.workspace import working_folder
 
 # A backlog is worked off in batches of this size, so that a stop loses only the work of the last.
@@ -46,7 +47,7 @@ def replay(
     turn = F.pmod(F.xxhash64(*schema.names), F.lit(arrivals))
     if comes_first is not None:
         turn = F.when(comes_first, 0).otherwise(turn)
-    dealt = table.select(*schema.names, turn.alias("arrival"))
+    dealt = spread(table).select(*schema.names, turn.alias("arrival"))
     dealt.write.mode("append").partitionBy("arrival").parquet(waiting.location)
 
     for arrival in (f"arrival={number}" for number in range(arrivals)):

@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("duebook-tests", "local[*]", settings)
+    session = build_session("duebook-tests", "local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

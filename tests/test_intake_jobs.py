@@ -15,7 +15,6 @@ from duebook.plans.profile import profile_delivery
 from duebook.plans.score import score_delivery
 from duebook.queries.inputs import RAW
 from duebook.schema import PERSONAL_COLUMNS, RAW_COLUMNS, SHEET_SCHEMA
-from duebook.sources import deliveries
 from duebook.sources.deliveries import WrongHeaderError, read_delivery, write_delivery
 from duebook.sources.landed_files import read_landed_lines
 from tests.helpers import HEADER, assert_same_rows, data_files, raw_line, raw_row, raw_table, read_report, stored
@@ -104,8 +103,8 @@ def test_landing_keeps_control_characters_at_both_ends_of_a_record(spark, tmp_pa
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("name", ["PLAIN", '"TWO\nLINES"'])
-def test_one_large_file_does_not_leave_its_rows_in_one_task(spark, tmp_path, monkeypatch, name, line_end):
-    monkeypatch.setattr(deliveries, "ROWS_PER_FILE", 50)
+@pytest.mark.usefixtures("as_if_huge")
+def test_one_large_file_does_not_leave_its_rows_in_one_task(spark, tmp_path, name, line_end):
     lines = [f"\ufeff{HEADER}", *[raw_line(nombre_completo=name, fecha_de_cancelacion="last")] * 200, ""]
     (tmp_path / "all.tsv").write_bytes(line_end.join(lines).encode())
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", 2000):

@@ -68,6 +68,12 @@ def test_a_salted_join_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(joined.collect(), skewed.join(lookup, "key", how).collect())
 
 
+def test_input_is_spread_only_if_one_task_would_hold_much_of_it(skewed):
+    assert skew.spread(skewed) is skewed
+    dealt = skew.spread(skewed.coalesce(1))
+    assert dealt.count() == ROWS and largest_task(dealt) < ROWS / 6
+
+
 def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark):
     rows, lookup = spark.range(50), spark.range(10).selectExpr("id", "array(repeat('x', 1000)) AS texts")
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):

@@ -53,8 +53,9 @@ def test_building_a_zone_replaces_it_and_keeps_rows_without_a_period(spark, zone
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_large_delivery_gathers_its_late_rows_but_not_its_own_month(spark, tmp_path):
-    rows = [raw_row(mes=month, numero_de_obligacion=str(number)) for number in range(60) for month in "34"]
-    delivery = stored(raw_table(spark, *rows).repartition(6, "numero_de_obligacion"), tmp_path / "delivery")
+    delivery, file = str(tmp_path / "delivery"), raw_table(spark, *[raw_row(mes=month) for month in "34" * 10])
+    for _ in range(6):
+        file.coalesce(1).write.mode("append").parquet(delivery)
     clean.build_trusted_zone(spark, delivery, str(tmp_path / "zone"))
     assert [len(data_files(tmp_path / f"zone/anio=2026/mes={month}")) for month in (3, 4)] == [1, 6]
 
