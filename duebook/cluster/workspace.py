@@ -52,7 +52,7 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like :func:`materialise` for one block only, so that a long-running stream leaves nothing behind."""
+    """Like :func:`materialise` for one block only, where no result reads the table afterwards."""
     folder = _own_folder(rows.sparkSession, purpose)
     try:
         yield _store(rows, folder.location)

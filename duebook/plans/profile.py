@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cluster.filesystem import size_of
-from duebook.cluster.workspace import materialise
+from duebook.cluster.workspace import temporary_table
 from duebook.operators import profiling
 from duebook.operators.reshape import as_facts, stack
 from duebook.schema import STATUS_COLUMNS
@@ -27,23 +27,25 @@ def profile_delivery(
 
 def write_profile(delivery: Delivery, output: str, cutoff: datetime.date) -> dict[str, DataFrame]:
     """Replace the reports in ``output`` and return them by name, as written. The rows are scanned once."""
-    counts = materialise(profiling.tally(delivery.rows), "profile")
-    duplicates = profiling.duplicate_profile(counts)
-    summary = {
-        "rows": F.col("total_rows"),
+    facts = {
         "columns": len(delivery.rows.columns),
-        "bytes": size_of(counts.sparkSession, delivery.location),
+        "bytes": size_of(delivery.rows.sparkSession, delivery.location),
         "expected_columns_match": delivery.header_matches,
         "cut_off_date": cutoff,
     }
-    reports = {
-        "summary": Report(duplicates.select(as_facts(summary))),
+    with temporary_table(profiling.tally(delivery.rows), "profile") as counts:
+        return write_reports(_reports(counts, facts), output)
+
+
+def _reports(counts: DataFrame, facts: Mapping[str, object]) -> dict[str, Report]:
+    duplicates = profiling.duplicate_profile(counts)
+    return {
+        "summary": Report(duplicates.select(as_facts({"rows": F.col("total_rows"), **facts}))),
         "nulls": Report(profiling.null_profile(counts)),
         "duplicates": Report(duplicates),
         "cardinality": Report(profiling.cardinality_profile(counts)),
         **distribution_reports(profiling.rank_values(counts), STATUS_COLUMNS, "distribution"),
     }
-    return write_reports(reports, output)
 
 
 def distribution_reports(distributions: DataFrame, columns: Sequence[str], prefix: str) -> dict[str, Report]:

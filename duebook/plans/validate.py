@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.cluster.workspace import materialise
+from duebook.cluster.workspace import temporary_table
 from duebook.functions.periods import Period
 from duebook.operators import validation
 from duebook.operators.reshape import stack
@@ -25,9 +25,13 @@ def validate_zone(
 
     The zone, or only its given ``periods``, is scanned once.
     """
-    rows = materialise(validation.condense(read_zone(spark, zone, periods), _COPIES), "validation")
+    with temporary_table(validation.condense(read_zone(spark, zone, periods), _COPIES), "validation") as rows:
+        return write_reports(_reports(rows), output)
+
+
+def _reports(rows: DataFrame) -> dict[str, Report]:
     distributions = validation.active_distributions(rows, _COPIES)
-    reports = {
+    return {
         "active_status": Report(validation.active_status(rows, _COPIES), ["credito_cerrado"]),
         **distribution_reports(distributions, validation.SIGNAL_COLUMNS, "active_distribution"),
         "active_estado_subestado": Report(
@@ -37,7 +41,6 @@ def validate_zone(
         "active_mora_buckets": Report(validation.delinquency_buckets(rows, _COPIES), ["bucket_dias_mora"]),
         "quality_checks": Report(validation.quality_checks(rows, _COPIES)),
     }
-    return write_reports(reports, output)
 
 
 def validation_figures(reports: Mapping[str, DataFrame]) -> DataFrame:

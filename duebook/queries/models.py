@@ -4,25 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.cluster.workspace import new_workspace
+from duebook.cluster.workspace import new_workspace, small_table
+from duebook.operators.target import labelled_rows
 from duebook.plans import studies
 from duebook.plans.monthly import Layout, run_month
 from duebook.plans.score import score_delivery
 from duebook.plans.train import fit_run, train_and_compare
 from duebook.queries.inputs import RAW, TRUSTED
-from duebook.schema import FOREST, LOGISTIC, SCORE_COLUMNS
+from duebook.schema import FOREST, LOGISTIC, SCORE_COLUMNS, SCORE_SCHEMA
 from duebook.settings import LIGHT_MODELS, Experiment
 from duebook.sources.reports import write_report
 
 
+def _held_out_scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    trusted = TRUSTED.read(spark, data_dir)
+    if labelled_rows(trusted).isEmpty():
+        return small_table(spark, [], SCORE_SCHEMA)
+    return fit_run(trusted, names=[model]).held_out_scores().select(*SCORE_COLUMNS)
+
+
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the class-weighted logistic baseline and score every test record."""
-    return fit_run(TRUSTED.read(spark, data_dir), names=[LOGISTIC]).held_out_scores().select(*SCORE_COLUMNS)
+    return _held_out_scores(spark, data_dir, LOGISTIC)
 
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the class-weighted random forest and score every test record."""
-    return fit_run(TRUSTED.read(spark, data_dir), names=[FOREST]).held_out_scores().select(*SCORE_COLUMNS)
+    return _held_out_scores(spark, data_dir, FOREST)
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,21 @@
-"""A stream that keeps the latest correction of every obligation and period in a stored table."""
+"""A stream that keeps the latest correction of every obligation and period in a stored table.
+
+Rewriting the table for a handful of lines would make every batch cost as much as the table. Each batch
+is therefore stored beside it, under ``versions``, and folded in once enough has come together.
+:func:`read_latest_corrections` applies whatever is still waiting, so it is current after every batch.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from duebook.cluster.filesystem import child_names, is_complete, size_of, touch
 from duebook.cluster.skew import join_lookup
-from duebook.cluster.workspace import temporary_table
 from duebook.functions.keys import obligation_key
 from duebook.functions.periods import in_periods, periods_of
 from duebook.operators import ingestion
@@ -20,6 +26,10 @@ from duebook.sources import zones
 from duebook.sources.tables import read_if_present, replace_table
 from duebook.streaming.arrivals import start_query
 
+# Waiting batches are folded in when they reach this share of the table's size, or this number.
+FOLD_SHARE = 0.1
+_MOST_WAITING_BATCHES = 200
+
 _KEY = ("record_key", *PERIOD)
 _LATEST = (*ORIGIN, "numero_dias_mora", "valor_saldo_total")
 
@@ -42,41 +52,74 @@ def start_latest_corrections(
 
 def read_latest_corrections(spark: SparkSession, output: str) -> DataFrame:
     """Per obligation and period: how many versions have arrived, and the origin and figures of the latest."""
-    return read_if_present(spark, f"{output}/latest", _TABLE_SCHEMA).drop("last_batch", "landed_at")
-
+    table = read_if_present(spark, f"{output}/latest", _TABLE_SCHEMA)
+    if waiting := _waiting_batches(spark, output):
+        changed, kept = _upsert(table, _read_batches(spark, waiting))
+        table = kept.unionByName(changed)
+    return table.drop("last_batch", "landed_at")
 
-def upsert_batch(lines: DataFrame, batch_id: int, output: str, salt: str = DEFAULT_SALT) -> None:
-    """Merge one batch of lines. Doing it again, after a stop at any point, changes nothing.
 
-    Header verdicts are stored rather than kept in keyed state, which would put a whole file in one task.
-    """
+def upsert_batch(
+    lines: DataFrame, batch_id: int, output: str, salt: str = DEFAULT_SALT, fold_share: float = FOLD_SHARE
+) -> None:
+    """Take in one batch of lines. Doing it again, after a stop at any point, changes nothing."""
     spark, table = lines.sparkSession, f"{output}/latest"
     zones.open_for_change(spark, table)
-    replace_table(ingestion.accepted_files(lines), f"{output}/accepted_files/batch={batch_id}")
-    accepted = read_if_present(spark, f"{output}/accepted_files", "file_id bigint")
+    _store_batch(lines, batch_id, output, salt)
+
+    waiting = _waiting_batches(spark, output)
+    waiting_bytes = sum(size_of(spark, batch) for batch in waiting)
+    if waiting_bytes < fold_share * size_of(spark, table) and len(waiting) < _MOST_WAITING_BATCHES:
+        return
+    arrived = _read_batches(spark, waiting)
+    if periods := periods_of(arrived):
+        stored = read_if_present(spark, table, _TABLE_SCHEMA).where(in_periods(periods))
+        zones.rewrite_periods(*_upsert(stored, arrived), table)
+    touch(spark, f"{output}/folded/{batch_id}")
 
+
+def _store_batch(lines: DataFrame, batch_id: int, output: str, salt: str) -> None:
+    """Store the batch's corrections, each as a table row of one version; unusable ones keep their ``reason``.
+
+    Header verdicts are stored too rather than kept in keyed state, which would put a whole file in one task.
+    """
+    replace_table(ingestion.accepted_files(lines), f"{output}/accepted_files/batch={batch_id}")
+    accepted = read_if_present(lines.sparkSession, f"{output}/accepted_files", "file_id bigint")
     corrections = clean_corrections(ingestion.loaded_rows(ingestion.split_data_lines(lines, accepted)))
-    with temporary_table(corrections.select(obligation_key(salt), *PERIOD, *_LATEST, "reason"), "batch") as cleaned:
-        arrived = usable_corrections(cleaned)
-        periods = periods_of(arrived)
-        if periods:
-            stored = read_if_present(spark, table, _TABLE_SCHEMA).where(in_periods(periods))
-            keys = arrived.select("record_key").distinct()
-            touched, kept = (join_lookup(stored, keys, keys.columns, how) for how in ("left_semi", "left_anti"))
-            zones.rewrite_periods(_merge(touched, arrived, batch_id), kept, table)
-
-
-def _merge(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
-    """The ``stored`` rows with the ``arrived`` versions counted in, unless this batch has been counted before."""
-    is_counted = F.coalesce(F.max("last_batch") >= batch_id, F.lit(False))
-    new_versions = F.when(is_counted, 0).otherwise(F.count_if(F.isnull("last_batch")))
-    merged = (
-        stored.unionByName(arrived, allowMissingColumns=True)
-        .groupBy(*_KEY)
-        .agg(
-            (F.coalesce(F.max("versions"), F.lit(0)) + new_versions).alias("versions"),
-            F.greatest(F.max("last_batch"), F.lit(batch_id)).alias("last_batch"),
-            latest_version(*_LATEST).alias("latest"),
-        )
+    counters = F.expr("1L AS versions"), F.expr(f"{batch_id}L AS last_batch")
+    versions = corrections.select(obligation_key(salt), *PERIOD, *counters, *_LATEST, "reason")
+    replace_table(versions, f"{output}/versions/{batch_id}")
+
+
+def _waiting_batches(spark: SparkSession, output: str) -> list[str]:
+    folded = max(map(int, child_names(spark, f"{output}/folded")), default=-1)
+    later = [f"{output}/versions/{name}" for name in child_names(spark, f"{output}/versions") if int(name) > folded]
+    return [batch for batch in later if is_complete(spark, batch)]
+
+
+def _read_batches(spark: SparkSession, batches: Sequence[str]) -> DataFrame:
+    return usable_corrections(spark.read.schema(f"{_TABLE_SCHEMA}, reason string").parquet(*batches))
+
+
+def _upsert(stored: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The table rows that ``arrived`` changes or adds, and the ``stored`` ones that stay as they are.
+
+    A stop can come between a fold and its marker, so a row ignores the batches that it has already counted.
+    """
+    keys = arrived.select("record_key").distinct()
+    touched, kept = (join_lookup(stored, keys, keys.columns, how) for how in ("left_semi", "left_anti"))
+    per_batch = _combine(arrived.withColumn("batch", F.col("last_batch")), *_KEY, "batch")
+
+    is_stored = F.col("batch").isNull()
+    counted = F.max(F.when(is_stored, F.col("last_batch")).otherwise(-1)).over(Window.partitionBy(*_KEY))
+    both = touched.unionByName(per_batch, allowMissingColumns=True).withColumn("counted", counted)
+    return _combine(both.where(is_stored | (F.col("batch") > F.col("counted"))), *_KEY), kept
+
+
+def _combine(rows: DataFrame, *groups: str) -> DataFrame:
+    combined = rows.groupBy(*groups).agg(
+        F.sum("versions").alias("versions"),
+        F.max("last_batch").alias("last_batch"),
+        latest_version(*_LATEST).alias("latest"),
     )
-    return merged.select(*_KEY, "versions", "last_batch", "latest.*")
+    return combined.select(*groups, "versions", "last_batch", "latest.*")

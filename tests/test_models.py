@@ -11,6 +11,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.sql import functions as F
 
 from duebook.cluster.session import run_together
+from duebook.functions.keys import obligation_key, split_side
 from duebook.operators import classifiers, features
 from duebook.operators.cleaning import clean_delivery
 from duebook.operators.modelling import model_frame, rows_on, split_frame
@@ -193,6 +194,41 @@ def test_a_book_with_one_label_and_no_predictor_values_gets_that_label(spark, tm
     assert studies.converged_coefficients(spark, zone, str(tmp_path / "reports")).isEmpty()
 
 
+def test_an_empty_book_has_no_scores(spark, empty_dir):
+    for query in (models.logistic_scores, models.forest_scores):
+        scores = query(spark, empty_dir)
+        assert tuple(scores.columns) == SCORE_COLUMNS and scores.isEmpty()
+
+
+def test_held_out_rows_do_not_shape_the_model_and_runs_cannot_be_mixed(spark):
+    def book(shift: float):
+        rows = [
+            trusted_row(numero_de_obligacion=str(n), numero_dias_mora=n % 3 * 20, valor_cuota=float(n % 3 + n % 2))
+            for n in range(90)
+        ]
+        is_test = split_side(obligation_key(Experiment().salt), Experiment().test_size) == "test"
+        altered = {"valor_cuota": F.col("valor_cuota") + shift, "sexo": F.lit(f"only in test {shift}")}
+        return trusted_table(spark, *rows).withColumns(
+            {name: F.when(is_test, value).otherwise(F.col(name)) for name, value in altered.items()}
+        )
+
+    first, second = (train.fit_run(book(shift), Experiment(models=QUICK), [LOGISTIC]) for shift in (0.0, 1e6))
+    both = {"first": first.models[LOGISTIC], "second": second.models[LOGISTIC]}
+    assert first.feature_names == second.feature_names
+    np.testing.assert_allclose(*[model.stages[-1].coefficients.toArray() for model in both.values()])
+    with pytest.raises(ValueError, match="not fitted together"):
+        classifiers.with_risk(first.split, both)
+
+
+def test_a_saved_preparation_gives_the_stored_vectors_again(spark, awkward_dir, tmp_path):
+    feature_tables.store_feature_vectors(spark, TRUSTED.location(awkward_dir), str(tmp_path))
+    frame = model_frame(TRUSTED.read(spark, awkward_dir))
+    for name, vector in classifiers.VECTOR_OF.items():
+        again = PipelineModel.load(f"{tmp_path}/preparation/experiment/{name}").transform(frame)
+        written = spark.read.parquet(f"{tmp_path}/vectors/model={name}")
+        assert dict(again["record_key", vector].collect()) == dict(written["record_key", "features"].collect())
+
+
 def test_training_says_what_it_lacks(spark, empty_dir, monkeypatch):
     with pytest.raises(ValueError, match="no train rows"):
         train.fit_run(TRUSTED.read(spark, empty_dir))

@@ -16,7 +16,18 @@ from duebook.settings import Experiment, ModelSettings
 from duebook.sources.zones import ZoneLayoutError, read_zone, replace_period, write_zone
 from duebook.streaming import corrections, loads, monitors
 from duebook.streaming.arrivals import read_arrivals
-from tests.helpers import HEADER, assert_same_rows, line_table, raw_line, raw_row, raw_table, score_table
+from tests.helpers import (
+    HEADER,
+    StoppedError,
+    assert_same_rows,
+    data_files,
+    line_table,
+    raw_line,
+    raw_row,
+    raw_table,
+    score_table,
+    stop,
+)
 
 
 @pytest.fixture
@@ -98,6 +109,33 @@ def test_an_older_correction_that_arrives_later_is_counted_but_replaces_nothing(
     assert_same_rows(latest.collect(), [(2, 2, 20), (1, 1, 5), (1, 2, None)])
 
 
+def test_small_batches_count_at_once_without_a_rewrite_and_once_after_a_broken_fold(spark, output):
+    def take(batch_id: int, fold_share: float) -> None:
+        lines = line_table(spark, {batch_id: [HEADER, raw_line(), raw_line(numero_de_obligacion=f"only {batch_id}")]})
+        corrections.upsert_batch(lines, batch_id, output, fold_share=fold_share)
+
+    def assert_holds(batches: int) -> None:
+        latest = corrections.read_latest_corrections(spark, output).select("versions", "file_id")
+        assert_same_rows(latest.collect(), [(batches, batches - 1), *[(1, batch) for batch in range(batches)]])
+
+    take(0, fold_share=100)
+    table = data_files(f"{output}/latest")
+    take(1, fold_share=100)
+    assert table and data_files(f"{output}/latest") == table
+    assert_holds(2)
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(StoppedError):
+        patched.setattr(corrections, "touch", stop)
+        take(2, fold_share=0)
+    take(2, fold_share=100)
+    assert_holds(3)
+
+    for _ in range(2):
+        take(3, fold_share=0)
+    assert_holds(4)
+    assert spark.read.parquet(f"{output}/latest").count() == 5
+
+
 def test_streamed_scores_equal_batch_scores(spark, awkward_dir, arrive, output, progress):
     experiment = Experiment(models=ModelSettings(rf_trees=5, rf_max_depth=3))
     forest = fit_run(TRUSTED.read(spark, awkward_dir), experiment, [FOREST]).models
