@@ -13,13 +13,14 @@ _PARQUET_MAGIC = b"PAR1"
 _PARALLEL_MOVES = 16
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system and path objects for ``location``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     return filesystem.exists(path)
 
 
@@ -30,7 +31,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, in order; none if it does not exist."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = resolve(spark, folder)
     if not filesystem.exists(path):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
@@ -38,13 +39,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def size_of(spark: SparkSession, location: str) -> int:
     """The bytes stored at or under ``location``, which may be a glob."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     return sum(filesystem.getContentSummary(entry.getPath()).getLength() for entry in filesystem.globStatus(path) or ())
 
 
 def holds_parquet(spark: SparkSession, location: str) -> bool:
     """Whether the first data file at or under ``location``, which may be a glob, is Parquet rather than text."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     first = next(_data_files(filesystem, filesystem.globStatus(path) or ()), None)
     if first is None:
         return False
@@ -66,11 +67,11 @@ def _data_files(filesystem, entries: Iterable) -> Iterator:
 
 def move_data_files(spark: SparkSession, source: str, target: str) -> None:
     """Move the data files under ``source`` to the same places under ``target``. After a stop, just call it again."""
-    filesystem, old_root = _resolve(spark, source)
+    filesystem, old_root = resolve(spark, source)
     root_length = len(filesystem.makeQualified(old_root).toString())
 
     def move(file) -> None:
-        _, new_path = _resolve(spark, target + file.toString()[root_length:])
+        _, new_path = resolve(spark, target + file.toString()[root_length:])
         filesystem.mkdirs(new_path.getParent())
         _rename(filesystem, file, new_path)
 
@@ -85,7 +86,7 @@ def _rename(filesystem, old_path, new_path) -> None:
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     filesystem.create(path, True).close()
 
 
@@ -95,11 +96,11 @@ class OwnFolder:
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         self.location = f"{parent}/{purpose}-{uuid.uuid4().hex}"
         self._spark = spark
-        self._filesystem, self._path = _resolve(spark, self.location)
+        self._filesystem, self._path = resolve(spark, self.location)
         self._filesystem.mkdirs(self._path)
 
     def _inside(self, child: str):
-        return _resolve(self._spark, f"{self.location}/{child}")[1]
+        return resolve(self._spark, f"{self.location}/{child}")[1]
 
     def hand_over(self, child: str, receiver: OwnFolder) -> None:
         """Move ``child`` into ``receiver`` in one step."""
