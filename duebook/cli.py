@@ -281,14 +281,14 @@ def stream_load(spark: SparkSession, args: Arguments) -> None:
 @_command("inbox", "output", "progress", _cutoff_option, _interval_option)
 def stream_buckets(spark: SparkSession, args: Arguments) -> None:
     """Keep the delinquency buckets of arriving raw rows up to date."""
-    raw = read_arrivals(spark, args.inbox, RAW_SCHEMA)
+    raw = read_arrivals(monitors.monitor_session(spark), args.inbox, RAW_SCHEMA)
     monitors.start_bucket_monitor(raw, args.output, args.progress, args.cutoff, args.interval).awaitTermination()
 
 
 @_command("inbox", "output", "progress", _interval_option)
 def stream_metrics(spark: SparkSession, args: Arguments) -> None:
     """Keep the metrics of arriving scores up to date."""
-    scores = read_arrivals(spark, args.inbox, PRICED_SCORE_SCHEMA)
+    scores = read_arrivals(monitors.monitor_session(spark), args.inbox, PRICED_SCORE_SCHEMA)
     monitors.start_score_monitor(scores, args.output, args.progress, args.interval).awaitTermination()
 
 

@@ -17,31 +17,25 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression takes longer than planning a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-_TUNING = {
     # The JVM never compiles a longer method. Cleaning 32 fields in one would run interpreted, at half the speed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
-def tuned(spark: SparkSession) -> SparkSession:
-    """``spark`` with the settings that make the jobs fast, except those that its owner has chosen.
-
-    The readers call this, so that a session made elsewhere is served as well. No result depends on it.
-    """
-    for key, value in _TUNING.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
-
-
 def build_session(
     app_name: str = "duebook", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName(app_name).config(map={**_SESSION_DEFAULTS, **(settings or {})})
-    return tuned((builder.master(master) if master else builder).getOrCreate())
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which nobody who uses ``spark`` will notice."""
+    session = spark.newSession()
+    for key, value in [*spark.conf.getAll.items() - session.conf.getAll.items(), *settings.items()]:
+        session.conf.set(key, value)
+    return session
 
 
 @dataclass(frozen=True)

@@ -34,7 +34,7 @@ def stream_trusted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delinquency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each period's delinquency buckets, as published once the whole delivery has arrived."""
     output, progress = _output_and_progress(spark)
-    raw = RAW.read(spark, data_dir)
+    raw = RAW.read(monitors.monitor_session(spark), data_dir)
     replay(raw, RAW_SCHEMA, partial(monitors.start_bucket_monitor, output=output, progress=progress))
     return read_if_present(spark, output, monitors.buckets_by_period(raw).schema)
 
@@ -42,7 +42,7 @@ def stream_delinquency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's outcomes and exposed balance, as published once all its scores have arrived."""
     output, progress = _output_and_progress(spark)
-    scores = SCORES.read(spark, data_dir)
+    scores = SCORES.read(monitors.monitor_session(spark), data_dir)
     replay(scores, PRICED_SCORE_SCHEMA, partial(monitors.start_score_monitor, output=output, progress=progress))
     return read_if_present(spark, output, monitors.score_metrics(scores).schema)
 

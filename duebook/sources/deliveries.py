@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cluster.filesystem import holds_parquet
-from duebook.cluster.session import tuned
 from duebook.cluster.skew import TaskSizes, spread
 from duebook.schema import ORIGIN, RAW_COLUMNS, RAW_SCHEMA, name_pattern
 from duebook.sources.reports import EXACT_TEXT_OPTIONS
@@ -50,7 +49,7 @@ class Delivery:
 
 def read_delivery(spark: SparkSession, location: str) -> Delivery:
     """Open the delivery at ``location``. A table's columns are matched by name, a file's by position."""
-    return _read_parquet(spark, location) if holds_parquet(spark, location) else _read_tsv(tuned(spark), location)
+    return _read_parquet(spark, location) if holds_parquet(spark, location) else _read_tsv(spark, location)
 
 
 def write_delivery(raw: DataFrame, location: str) -> None:

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duebook.cluster.filesystem import exists
-from duebook.cluster.session import tuned
 from duebook.cluster.skew import spread
 from duebook.cluster.workspace import working_folder
 
@@ -20,7 +19,7 @@ _FILES_PER_BATCH = 10_000
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: T.StructType) -> DataFrame:
     """The Parquet files that appear anywhere under ``inbox``, as a stream under ``schema``."""
-    reader = tuned(spark).readStream.schema(schema)
+    reader = spark.readStream.schema(schema)
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=_FILES_PER_BATCH).parquet(inbox)
 
 

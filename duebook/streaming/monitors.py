@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from duebook.cluster.session import session_setting
+from duebook.cluster.session import own_session
 from duebook.operators.cleaning import clean_delivery
 from duebook.operators.evaluation import EXPOSURES, OUTCOMES, PRECISION_AND_RECALL, verdict_metrics
 from duebook.operators.validation import delinquency_buckets
@@ -24,6 +24,11 @@ from duebook.streaming.arrivals import start_query
 _STATE_PARTITIONS = 2
 
 
+def monitor_session(spark: SparkSession) -> SparkSession:
+    """The session in which to read a monitor's arrivals. Any other gives the same reports, at a higher cost."""
+    return own_session(spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)})
+
+
 def buckets_by_period(raw: DataFrame, cutoff: datetime.date = DEFAULT_CUTOFF) -> DataFrame:
     return delinquency_buckets(clean_delivery(raw, cutoff), per_period=True)
 
@@ -47,5 +52,4 @@ def start_score_monitor(scores: DataFrame, output: str, progress: str, interval:
 def _publish_running_totals(totals: DataFrame, output: str, progress: str, interval: str | None) -> StreamingQuery:
     """Replace ``output`` by the complete totals each time, which makes a repeated batch harmless."""
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _: replace_table(batch, output))
-    with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
-        return start_query(writer, progress, interval)
+    return start_query(writer, progress, interval)

@@ -8,8 +8,10 @@ from types import SimpleNamespace
 import pytest
 
 from duebook.cluster.filesystem import holds_parquet
-from duebook.cluster.session import run_together, session_setting, tuned
+from duebook.cluster.session import run_together
 from duebook.cluster.workspace import materialise, shared_folder, temporary_table
+from duebook.queries.inputs import RAW
+from duebook.streaming.monitors import monitor_session
 from tests.helpers import stored
 
 
@@ -33,11 +35,15 @@ def test_a_temporary_table_removes_itself_and_nothing_else(spark):
     assert lasting.count() == 3
 
 
-def test_tuning_respects_the_choice_of_the_sessions_owner(spark):
-    key = "spark.sql.codegen.hugeMethodLimit"
-    assert tuned(spark.newSession()).conf.get(key) == "8000"
-    with session_setting(spark, key, 30_000):
-        assert tuned(spark).conf.get(key) == "30000"
+def test_reading_changes_no_setting_and_a_monitor_has_a_session_of_its_own(spark, small_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    session.conf.set("spark.duebook.crowdedRows", "7")
+    before = session.conf.getAll
+    RAW.read(session, small_dir)
+    own = monitor_session(session).conf
+    assert session.conf.getAll == before
+    assert (own.get("spark.duebook.crowdedRows"), own.get("spark.sql.shuffle.partitions")) == ("7", "2")
 
 
 def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark):
