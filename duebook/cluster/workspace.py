@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from duebook.cluster.filesystem import OwnFolder
 
+_TEMPORARY: ContextVar[list[OwnFolder]] = ContextVar("temporary tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -20,19 +25,17 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="duebook-"))
+    root = tempfile.mkdtemp(prefix="duebook-")
+    atexit.register(shutil.rmtree, root, ignore_errors=True)
+    context.setCheckpointDir(root)
     return context.getCheckpointDir()
 
 
-def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    return OwnFolder(spark, shared_folder(spark), f"duebook-{purpose}")
-
-
 def working_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, empty folder that lasts until the application ends."""
-    folder = _own_folder(spark, purpose)
+    folder = OwnFolder(spark, shared_folder(spark), f"duebook-{purpose}")
     folder.remove_on_exit()
     return folder
 
@@ -43,21 +46,41 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once and return them as a table that is stored until the application ends.
+    """Compute ``rows`` once and return them as a stored table, which lasts as long as :func:`temporary_tables` says.
 
     Unlike a cache, the table outlives any executor, and each reader scans only the columns that it needs.
     """
-    return _store(rows, new_workspace(rows.sparkSession, purpose))
+    folder = working_folder(rows.sparkSession, purpose)
+    _TEMPORARY.get([]).append(folder)
+    return _store(rows, folder.location)
+
+
+def lasting_result(rows: DataFrame) -> DataFrame:
+    """``rows`` stored until the application ends, so that the temporary tables behind them can go."""
+    return _store(rows, new_workspace(rows.sparkSession, "result"))
 
 
 @contextmanager
-def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like :func:`materialise` for one block only, where no result reads the table afterwards."""
-    folder = _own_folder(rows.sparkSession, purpose)
+def temporary_tables() -> Iterator[None]:
+    """Remove, when a block or decorated job ends, all that :func:`materialise` has stored during it.
+
+    Such tables often hold personal data. Outside any block, they last until the application ends.
+    """
+    folders: list[OwnFolder] = []
+    outer = _TEMPORARY.set(folders)
     try:
-        yield _store(rows, folder.location)
+        yield
     finally:
-        folder.remove()
+        _TEMPORARY.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialise` for one block only, where no result reads the table afterwards."""
+    with temporary_tables():
+        yield materialise(rows, purpose)
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.cluster.skew import with_group_totals
-from duebook.cluster.workspace import materialise
+from duebook.cluster.workspace import lasting_result, materialise, temporary_tables
 from duebook.functions.keys import obligation_key
 from duebook.functions.risk import code_or_missing, is_active, is_filled
 from duebook.schema import LABEL, OBLIGATION_KEY, PERIOD
@@ -59,6 +59,7 @@ def debtor_concentration(trusted: DataFrame, tops: Sequence[int] = (1, 10, 100))
     )
 
 
+@temporary_tables()
 def preventive_watchlist(labelled: DataFrame, salt: str = DEFAULT_SALT) -> DataFrame:
     """The healthy obligations of debtors who, in the same period, hold an obligation that is at risk.
 
@@ -77,7 +78,7 @@ def preventive_watchlist(labelled: DataFrame, salt: str = DEFAULT_SALT) -> DataF
             F.max("saldo").alias("valor_saldo_total"),
         )
     )
-    return listed.select(obligation_key(salt), "*").drop("numero_de_obligacion")
+    return lasting_result(listed.select(obligation_key(salt), "*").drop("numero_de_obligacion"))
 
 
 def distinct_debtors(trusted: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.cluster.filesystem import size_of
 from duebook.cluster.session import GATHER_BYTES
+from duebook.cluster.workspace import temporary_tables
 from duebook.functions.periods import Period
 from duebook.operators.cleaning import clean_delivery
 from duebook.operators.delivery_audits import NO_FAULT, judge_rows
@@ -18,6 +19,7 @@ from duebook.sources.tables import read_if_present, read_table, replace_table
 from duebook.sources.zones import gather_late_rows, read_zone, write_zone
 
 
+@temporary_tables()
 def build_trusted_zone(
     spark: SparkSession, source: str, zone: str, cutoff: datetime.date = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -34,6 +36,7 @@ def store_cleaned(delivery: Delivery, zone: str, cutoff: datetime.date) -> DataF
     return read_zone(spark, zone)
 
 
+@temporary_tables()
 def quarantine_delivery(
     spark: SparkSession, source: str, catalog: str, output: str, cutoff: datetime.date = DEFAULT_CUTOFF
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cluster.session import run_together
-from duebook.cluster.workspace import small_table
+from duebook.cluster.workspace import lasting_result, small_table, temporary_tables
 from duebook.functions.keys import TRAIN
 from duebook.operators import features
 from duebook.operators.classifiers import VECTOR_OF
@@ -22,6 +22,7 @@ from duebook.sources.tables import replace_table
 from duebook.sources.zones import read_zone
 
 
+@temporary_tables()
 def store_imputed_rows(
     spark: SparkSession, zone: str, output: str, experiment: Experiment = DEFAULT_EXPERIMENT
 ) -> DataFrame:
@@ -29,9 +30,10 @@ def store_imputed_rows(
     split = stored_split(read_zone(spark, zone), experiment)
     numerics = features.learn_numerics(rows_on(split, TRAIN))
     replace_table(features.fill_medians(split, numerics), output)
-    return features.imputation_report(split, numerics)
+    return lasting_result(features.imputation_report(split, numerics))
 
 
+@temporary_tables()
 def store_feature_vectors(
     spark: SparkSession, zone: str, output: str, experiment: Experiment = DEFAULT_EXPERIMENT
 ) -> DataFrame:

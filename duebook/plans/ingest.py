@@ -7,11 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.cluster.session import run_together
+from duebook.cluster.workspace import temporary_tables
 from duebook.operators.ingestion import SortedLines, sort_out_lines
 from duebook.sources.landed_files import read_landed_lines
 from duebook.sources.tables import read_if_present, replace_partitions
 
 
+@temporary_tables()
 def ingest_files(spark: SparkSession, source: str, output: str) -> SortedLines:
     """Load the landed files at ``source`` into ``output``, and return what it holds, earlier loads included.
 

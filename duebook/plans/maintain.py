@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cluster.session import run_together
-from duebook.cluster.workspace import materialise
+from duebook.cluster.workspace import lasting_result, materialise, temporary_tables
 from duebook.functions.periods import Period, in_period, periods_of
 from duebook.operators import corrections
 from duebook.operators.cleaning import clean_delivery
@@ -25,6 +25,7 @@ from duebook.sources.landed_files import read_landed_lines
 from duebook.sources.tables import read_if_present, replace_partitions, replace_table
 
 
+@temporary_tables()
 def load_period(
     spark: SparkSession, source: str, zone: str, set_aside: str, cutoff: datetime.date = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -46,6 +47,7 @@ def load_period(
     return figures.select(*PERIOD, "registros", "active_rows", "saldo_total", "set_aside_rows")
 
 
+@temporary_tables()
 def preview_corrections(spark: SparkSession, source: str, zone: str) -> DataFrame:
     """What :func:`upsert_corrections` would do to risk classes and balances. The zone is only read."""
     usable = corrections.usable_corrections(
@@ -55,6 +57,7 @@ def preview_corrections(spark: SparkSession, source: str, zone: str) -> DataFram
     return corrections.correction_impact(zones.read_zone(spark, zone, periods_of(winners)), winners)
 
 
+@temporary_tables()
 def upsert_corrections(spark: SparkSession, source: str, zone: str, quarantine: str) -> DataFrame:
     """Merge the correction files at ``source`` into the zone; the latest version of an obligation wins.
 
@@ -81,7 +84,7 @@ def upsert_corrections(spark: SparkSession, source: str, zone: str, quarantine:
     )
 
     affected = zones.read_zone(spark, zone, periods_of(winners))
-    effects = materialise(corrections.correction_effects(affected, winners), "effects")
+    effects = lasting_result(corrections.correction_effects(affected, winners))
     # A zone with further columns keeps them; they are null in the corrected rows.
     changed = affected.limit(0).unionByName(winners, allowMissingColumns=True)
     zones.rewrite_periods(changed, corrections.uncorrected_rows(affected, winners), zone)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cluster.filesystem import is_complete
-from duebook.cluster.workspace import small_table
+from duebook.cluster.workspace import small_table, temporary_tables
 from duebook.functions.risk import is_active
 from duebook.plans.clean import store_cleaned
 from duebook.plans.profile import write_profile
@@ -77,6 +77,7 @@ def check_zone(trusted: DataFrame, delivered_rows: int) -> int:
     return rows
 
 
+@temporary_tables()
 def prepare_snapshot(spark: SparkSession, source: str, layout: Layout, reuse_landed: bool = False) -> DataFrame:
     """Land, profile, clean, check and validate the delivery at ``source``; return one row of control figures.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cluster.filesystem import size_of
-from duebook.cluster.workspace import temporary_table
+from duebook.cluster.workspace import temporary_table, temporary_tables
 from duebook.operators import profiling
 from duebook.operators.reshape import as_facts, stack
 from duebook.schema import STATUS_COLUMNS
@@ -18,6 +18,7 @@ from duebook.sources.deliveries import Delivery, read_delivery
 from duebook.sources.reports import Report, write_reports
 
 
+@temporary_tables()
 def profile_delivery(
     spark: SparkSession, source: str, output: str, cutoff: datetime.date = DEFAULT_CUTOFF
 ) -> dict[str, DataFrame]:

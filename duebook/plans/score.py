@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cluster.session import run_together
-from duebook.cluster.workspace import materialise
+from duebook.cluster.workspace import materialise, temporary_tables
 from duebook.operators.classifiers import score_records
 from duebook.operators.cleaning import clean_delivery
 from duebook.operators.modelling import model_frame
@@ -27,6 +27,7 @@ from duebook.sources.tables import read_table, replace_table
 from duebook.sources.zones import read_zone
 
 
+@temporary_tables()
 def score_delivery(
     spark: SparkSession,
     source: str,
@@ -56,6 +57,7 @@ def report_metrics(spark: SparkSession, source: str, output: str) -> DataFrame:
     return write_report(Report(metrics_table(read_score_table(spark, source)), RUN_AND_MODEL), output)
 
 
+@temporary_tables()
 def store_worklist(
     spark: SparkSession, zone: str, score_zone: str, output: str, experiment: Experiment, length: int = WORKLIST_LENGTH
 ) -> DataFrame:

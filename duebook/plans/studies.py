@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.cluster.workspace import materialise, small_table
+from duebook.cluster.workspace import materialise, small_table, temporary_tables
 from duebook.functions.keys import TEST, TRAIN
 from duebook.functions.periods import Period, in_period, is_calendar_period, month_number, period_columns
 from duebook.operators import classifiers
@@ -39,6 +39,7 @@ def _published_metrics(scores: DataFrame, score_zone: str, *run_ids: str) -> Dat
     return metrics_table(stored).withColumn("positive_rows", F.col("tp") + F.col("fn"))
 
 
+@temporary_tables()
 def compare_settings(
     spark: SparkSession,
     zone: str,
@@ -67,6 +68,7 @@ def compare_settings(
     return metrics.select("setting", "model", "test_rows", "positive_rows", "auc_roc", "auc_pr", "f1_positive", rank)
 
 
+@temporary_tables()
 def backtest_latest_period(
     spark: SparkSession, zone: str, score_zone: str, experiment: Experiment = DEFAULT_EXPERIMENT
 ) -> DataFrame:
@@ -94,6 +96,7 @@ def backtest_latest_period(
     )
 
 
+@temporary_tables()
 def converged_coefficients(
     spark: SparkSession, zone: str, output: str, experiment: Experiment = DEFAULT_EXPERIMENT, max_iterations: int = 500
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cluster.session import run_together
-from duebook.cluster.workspace import materialise
+from duebook.cluster.workspace import materialise, temporary_tables
 from duebook.functions.keys import TEST, TRAIN
 from duebook.operators import classifiers
 from duebook.operators.evaluation import confusion_matrix
@@ -66,6 +66,7 @@ def fit_run(
     return FittedRun(experiment, split, training.preparation.feature_names, models)
 
 
+@temporary_tables()
 def train_and_compare(
     spark: SparkSession,
     zone: str,

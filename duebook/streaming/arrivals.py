@@ -53,3 +53,5 @@ def replay(
         if exists(spark, f"{waiting.location}/{arrival}"):
             waiting.hand_over(arrival, inbox)
             start(read_arrivals(spark, inbox.location, schema)).awaitTermination()
+    inbox.remove()
+    waiting.remove()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ import pytest
 
 from duebook.cluster.filesystem import holds_parquet
 from duebook.cluster.session import run_together
-from duebook.cluster.workspace import materialise, shared_folder, temporary_table
+from duebook.cluster.workspace import materialise, shared_folder, temporary_table, temporary_tables
 from duebook.queries.inputs import RAW
 from duebook.streaming.monitors import monitor_session
 from tests.helpers import stored
@@ -35,6 +36,13 @@ def test_a_temporary_table_removes_itself_and_nothing_else(spark):
     assert lasting.count() == 3
 
 
+def test_a_block_that_fails_still_removes_what_its_threads_have_stored(spark):
+    before = set(Path(shared_folder(spark)).iterdir())
+    with pytest.raises(ZeroDivisionError), temporary_tables():
+        run_together(spark, partial(materialise, spark.range(3), "numbers"), lambda: 1 / 0)
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
 def test_reading_changes_no_setting_and_a_monitor_has_a_session_of_its_own(spark, small_dir):
     session = spark.newSession()
     session.conf.unset("spark.sql.codegen.hugeMethodLimit")
