@@ -10,7 +10,8 @@ _TAB, _LINE_FEED, _CARRIAGE_RETURN = "chr(9)", "chr(10)", "chr(13)"
 _QUOTE, _TWO_QUOTES = "'\"'", "'\"\"'"
 
 # Possessive quantifiers keep matching linear, and off the call stack, however long a field is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^"\t]*+'
+_WRAPPED = '"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'{_WRAPPED}|[^"\t]*+'
 
 
 def without_carriage_return(line: str) -> str:
@@ -49,3 +50,23 @@ def wrap_field(value: str) -> str:
 def join_fields(values: str) -> str:
     """An array of values as one record without its line end. Nulls become empty fields."""
     return f"array_join(transform({values}, value -> {wrap_field('value')}), {_TAB}, '')"
+
+
+def has_odd_quotes(line: str) -> str:
+    """Whether ``line`` opens or closes a value that spans lines, or else has a stray quote."""
+    return f"(contains({line}, {_QUOTE}) AND regexp_count({line}, {_QUOTE}) % 2 = 1)"
+
+
+def split_leniently(record: str, width: int) -> str:
+    """The fields of a ``record`` that should have ``width``, still wrapped. A quote that wraps no field is text."""
+    return rf"""IF(
+        size(split({record}, {_TAB})) <= {width},
+        split({record}, {_TAB}),
+        regexp_extract_all(concat({record}, {_TAB}), r'\G({_WRAPPED}|[^\t]*+)\t')
+    )"""
+
+
+def unwrap_leniently(field: str) -> str:
+    """The value of one of :func:`split_leniently`'s fields; null if it is empty."""
+    is_stray = rf"startswith({field}, {_QUOTE}) AND NOT {field} RLIKE r'\A{_WRAPPED}\z'"
+    return f"IF({is_stray}, {field}, {unwrap_field(field)})"

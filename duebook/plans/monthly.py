@@ -22,7 +22,7 @@ from duebook.plans.train import train_and_compare
 from duebook.plans.validate import validate_zone
 from duebook.schema import LABEL, RUN_AND_MODEL, TRUSTED_COLUMNS
 from duebook.settings import DEFAULT_CUTOFF, Experiment
-from duebook.sources.deliveries import read_delivery, write_delivery
+from duebook.sources.deliveries import land_delivery, read_delivery
 from duebook.sources.reports import Report, write_report
 from duebook.sources.score_zone import read_scores
 
@@ -85,18 +85,19 @@ def prepare_snapshot(spark: SparkSession, source: str, layout: Layout, reuse_lan
     """
     if reuse_landed and is_complete(spark, layout.raw):
         logger.warning("Using the delivery that is already in %s; %s is not read", layout.raw, source)
+        delivered = landed = read_delivery(spark, layout.raw)
+        landed.check_header()
     else:
         logger.info("Landing the delivery in %s", layout.raw)
-        write_delivery(read_delivery(spark, source).checked_rows(), layout.raw)
-    landed = read_delivery(spark, layout.raw)
-    landed.check_header()
+        delivered = read_delivery(spark, source)
+        landed = land_delivery(delivered.checked_rows(), layout.raw)
 
     logger.info("Profiling the delivery")
     profile = write_profile(landed, layout.analytics("profile"), layout.cutoff)["duplicates"].first()
 
     logger.info("Building the trusted zone in %s", layout.trusted)
     trusted = store_cleaned(landed, layout.trusted, layout.cutoff)
-    trusted_rows = check_zone(trusted, profile.total_rows)
+    trusted_rows = check_zone(trusted, delivered.sizes.total)
 
     logger.info("Validating the trusted zone")
     reports = validate_zone(spark, layout.trusted, layout.analytics("validation"))

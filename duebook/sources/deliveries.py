@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cluster.filesystem import holds_parquet
 from duebook.cluster.skew import TaskSizes, spread
+from duebook.functions.sql_text import sql_among
+from duebook.functions.tsv import split_fields, without_carriage_return
+from duebook.operators.records import delivered_rows
 from duebook.schema import ORIGIN, RAW_COLUMNS, RAW_SCHEMA, name_pattern
+from duebook.sources.landed_files import number_lines
 from duebook.sources.reports import EXACT_TEXT_OPTIONS
 from duebook.sources.tables import read_table
 
 _TSV_OPTIONS = {**EXACT_TEXT_OPTIONS, "sep": "\t"}
 _HEADER = r"\A" + r"\t".join(map(name_pattern, RAW_COLUMNS)) + r"\r?\z"
 
-# A file whose values hold line breaks is read by a single task, so landed files are kept short.
+# A landed file is read back by a single task, so it is kept short.
 _ROWS_PER_FILE = 250_000
 
 
@@ -33,7 +38,13 @@ class Delivery:
     rows: DataFrame
     header_matches: bool
     absent_columns: Sequence[str]
-    task_sizes: TaskSizes | None = None
+    counted_lines: TaskSizes | None = None
+    is_spread: bool = False
+
+    @cached_property
+    def sizes(self) -> TaskSizes:
+        """The records in all and in the largest task. Those of delivered files are counted without the CSV reader."""
+        return self.counted_lines or TaskSizes.of(self.rows)
 
     def check_header(self) -> None:
         if self.absent_columns:
@@ -44,7 +55,7 @@ class Delivery:
     def checked_rows(self) -> DataFrame:
         """The rows for a job that converts and stores them, which costs several times more than reading them."""
         self.check_header()
-        return spread(self.rows, self.task_sizes)
+        return self.rows if self.is_spread else spread(self.rows, self.sizes)
 
 
 def read_delivery(spark: SparkSession, location: str) -> Delivery:
@@ -52,10 +63,15 @@ def read_delivery(spark: SparkSession, location: str) -> Delivery:
     return _read_parquet(spark, location) if holds_parquet(spark, location) else _read_tsv(spark, location)
 
 
-def write_delivery(raw: DataFrame, location: str) -> None:
-    """Land raw rows as TSV. Empty text comes back as null; everything else comes back unchanged."""
+def land_delivery(raw: DataFrame, location: str) -> Delivery:
+    """Store raw rows as TSV and open them again. Empty text comes back as null; everything else unchanged.
+
+    These files are known to be short and well quoted, so they need no inspection.
+    """
     writer = raw.select(*RAW_COLUMNS).write.mode("overwrite")
     writer.options(**_TSV_OPTIONS, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(location)
+    rows = raw.sparkSession.read.schema(RAW_SCHEMA).options(**_TSV_OPTIONS, enforceSchema=False).csv(location)
+    return Delivery(location, rows, header_matches=True, absent_columns=(), is_spread=True)
 
 
 def _read_parquet(spark: SparkSession, location: str) -> Delivery:
@@ -68,44 +84,46 @@ def _read_parquet(spark: SparkSession, location: str) -> Delivery:
 
 
 def _read_tsv(spark: SparkSession, location: str) -> Delivery:
-    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
+    """Spark's CSV reader takes the files that have one regular record per line; the others are put together here."""
+    text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
+    lines = text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
         F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
     )
     files = _inspect_files(lines)
-    options = _TSV_OPTIONS | {"multiLine": not files.one_record_per_line, "recursiveFileLookup": True}
-    if files.one_record_per_line or files.windows_line_ends:
-        del options["lineSep"]
-    rows = spark.read.schema(RAW_SCHEMA).options(**options).csv(location)
-    sizes = TaskSizes(files.lines, files.longest_block if files.one_record_per_line else files.longest_file)
-    return Delivery(location, rows, files.headers_match, () if files.headers_match else _absent_columns(lines), sizes)
+    is_irregular = F.expr(sql_among("_metadata.file_path", files.irregular))
+    options = _TSV_OPTIONS | {"multiLine": False, "recursiveFileLookup": True}
+    del options["lineSep"]
+    rows = spark.read.schema(RAW_SCHEMA).options(**options).csv(location).where(~is_irregular)
+    records = files.regular_records
+    if files.irregular:
+        assembled = delivered_rows(number_lines(text.where(is_irregular)))
+        rows, records = rows.select(*RAW_COLUMNS).union(assembled), records + assembled.count()
+    absent = () if files.headers_match else _absent_columns(lines)
+    return Delivery(location, rows, files.headers_match, absent, TaskSizes(records, files.longest_block))
 
 
 def _inspect_files(lines: DataFrame) -> Row:
     """Find out, in one parallel pass over the plain lines, what the CSV reader will not tell.
 
-    Under a declared schema it ignores header names. And it can only share a large file between
-    tasks in a mode that would cut values at line breaks and skip rows of nothing but blanks.
+    Under a declared schema it ignores header names. It misreads stray quotes, cuts values at line breaks and skips
+    rows of nothing but blanks, so files with any of these are ``irregular``.
     """
     line = F.col("line")
-    is_header = line.rlike(_HEADER)
-    open_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    broken_quoting = line.contains('"') & F.expr(split_fields(without_carriage_return("line"))).isNull()
     inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
-    only_blanks = line.rlike(r"\A[\x00-\x20]++\z") & line.contains("\t")
+    is_record = ~line.isin("", "\r")
     per_file = lines.groupBy("file").agg(
-        F.count("*").alias("lines"),
+        F.greatest(F.count_if(is_record) - 1, F.lit(0)).alias("records"),
         F.count("place").alias("first_block"),
-        F.min("place").eqNullSafe(F.min(F.when(is_header, F.col("place")))).alias("header"),
-        F.bool_or(line.endswith("\r") & is_header).alias("windows"),
-        F.bool_or(open_quote | inner_return | only_blanks).alias("irregular"),
+        F.min("place").eqNullSafe(F.min(F.when(line.rlike(_HEADER), F.col("place")))).alias("header"),
+        F.bool_or(broken_quoting | inner_return | (is_record & line.rlike(r"\A[\x00-\x20]++\z"))).alias("irregular"),
     )
     return per_file.selectExpr(
         "coalesce(bool_and(header), false) AS headers_match",
-        "bool_or(windows) AS windows_line_ends",
-        "count_if(irregular) = 0 AS one_record_per_line",
-        "coalesce(sum(lines), 0) AS lines",
-        "coalesce(max(lines), 0) AS longest_file",
+        "collect_list(file) FILTER (WHERE irregular) AS irregular",
+        "coalesce(sum(records) FILTER (WHERE NOT irregular), 0) AS regular_records",
         "coalesce(max(first_block), 0) AS longest_block",
     ).first()
 

@@ -20,10 +20,10 @@ def read_landed_lines(spark: SparkSession, location: str) -> DataFrame:
     """
     if holds_parquet(spark, location):
         return read_table(spark, location, LINE_SCHEMA.names)
-    return _number_lines(spark.read.text(location, lineSep="\n", recursiveFileLookup=True))
+    return number_lines(spark.read.text(location, lineSep="\n", recursiveFileLookup=True))
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame) -> DataFrame:
     """Number the lines of each file without bringing a file into one task.
 
     Each block of a file numbers its own lines, and only the blocks' sizes are put in order.
@@ -38,7 +38,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
         F.col("value").alias("line"),
     )
     blocks = materialise(placed, "landed-lines")
-    shifts = count_shifts(blocks, "file_path", "block", "place")
+    shifts = materialise(count_shifts(blocks, "file_path", "block", "place"), "shifts")
     return join_lookup(blocks, shifts, ["file_path", "block"]).select(
         F.xxhash64("file_path").alias("file_id"),
         (F.col("place") + F.col("shift")).alias("line_no"),

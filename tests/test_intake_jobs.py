@@ -15,7 +15,7 @@ from duebook.plans.profile import profile_delivery
 from duebook.plans.score import score_delivery
 from duebook.queries.inputs import RAW
 from duebook.schema import PERSONAL_COLUMNS, RAW_COLUMNS, SHEET_SCHEMA
-from duebook.sources.deliveries import WrongHeaderError, read_delivery, write_delivery
+from duebook.sources.deliveries import WrongHeaderError, land_delivery, read_delivery
 from duebook.sources.landed_files import read_landed_lines
 from tests.helpers import HEADER, assert_same_rows, data_files, raw_line, raw_row, raw_table, read_report, stored
 
@@ -86,8 +86,8 @@ def test_the_lines_of_a_file_that_many_tasks_read_keep_their_numbers(spark, tmp_
 
 def test_landing_keeps_every_value_but_empty_text(spark, awkward_dir, tmp_path):
     raw = RAW.read(spark, awkward_dir)
-    write_delivery(raw, str(tmp_path))
     expected = [[value or None for value in row] for row in raw.collect()]
+    assert_same_rows(land_delivery(raw, str(tmp_path)).checked_rows().collect(), expected)
     assert_same_rows(read_delivery(spark, str(tmp_path)).checked_rows().collect(), expected)
 
 
@@ -97,7 +97,7 @@ def test_landing_keeps_every_value_but_empty_text(spark, awkward_dir, tmp_path):
 def test_landing_keeps_control_characters_at_both_ends_of_a_record(spark, tmp_path, marks):
     texts = ["".join(text) for length in (1, 2, 3) for text in itertools.product(f"a{marks}", repeat=length)]
     raw = raw_table(spark, *[raw_row(anio=text, fecha_de_cancelacion=text) for text in texts])
-    write_delivery(raw.coalesce(2), str(tmp_path))
+    assert_same_rows(land_delivery(raw.coalesce(2), str(tmp_path)).checked_rows().collect(), raw.collect())
     assert_same_rows(read_delivery(spark, str(tmp_path)).checked_rows().collect(), raw.collect())
 
 
@@ -114,6 +114,31 @@ def test_one_large_file_does_not_leave_its_rows_in_one_task(spark, tmp_path, nam
     assert len({row.task for row in found}) >= 4
 
 
+@pytest.mark.parametrize(
+    "odd_names",
+    [{10: '"ACME SA'}, {10: '"ACME SA', 500: '"OTRA SA'}, {10: '"ACME SA', 500: 'TUBO 5"', 501: '"A" Y "B"'}],
+    ids=["unclosed", "two unclosed", "seemingly closed"],
+)
+def test_a_stray_quote_is_text_and_swallows_no_row(spark, tmp_path, odd_names):
+    names = dict.fromkeys(range(1000), "PLAIN") | odd_names
+    written = names | {700: '"THREE\n\n""LINES""\t"'}
+    lines = [raw_line(numero_de_obligacion=str(number), nombre_completo=name) for number, name in written.items()]
+    (tmp_path / "all.tsv").write_text("\n".join([HEADER, *lines]))
+    delivery = read_delivery(spark, str(tmp_path))
+    found = delivery.checked_rows().selectExpr("int(numero_de_obligacion)", "nombre_completo").collect()
+    assert_same_rows(found, (names | {700: 'THREE\n\n"LINES"\t'}).items())
+    assert delivery.sizes.total == 1000
+
+
+def test_a_clean_file_is_still_split_beside_an_irregular_one(spark, tmp_path):
+    (tmp_path / "clean.tsv").write_text("\n".join([HEADER, *[raw_line(sexo="F")] * 1000]))
+    (tmp_path / "odd one.tsv").write_text("\n".join([HEADER, raw_line(nombre_completo='"TWO\nLINES"')]))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 2000):
+        rows = read_delivery(spark, str(tmp_path)).rows.select("sexo", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 1001
+    assert len({row.task for row in rows if row.sexo}) > 15
+
+
 @pytest.mark.parametrize(
     ("first_lines", "complaint"),
     [

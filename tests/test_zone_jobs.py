@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 import pytest
 
 from duebook.cluster.workspace import small_table
@@ -11,7 +13,7 @@ from duebook.queries.inputs import RAW
 from duebook.schema import TRUSTED_COLUMNS
 from duebook.settings import Experiment, ModelSettings
 from duebook.sources import zones
-from duebook.sources.deliveries import WrongHeaderError
+from duebook.sources.deliveries import WrongHeaderError, read_delivery
 from duebook.sources.score_zone import publish_scores, read_score_table
 from tests.helpers import (
     HEADER,
@@ -168,6 +170,14 @@ def test_the_zone_check_names_every_fault(spark):
         monthly.check_zone(faulty, delivered_rows=2)
 
 
+def test_a_row_that_the_reader_loses_fails_the_snapshot(spark, tmp_path, monkeypatch):
+    (tmp_path / "delivery.tsv").write_text("\n".join([HEADER, *[raw_line()] * 3]))
+    whole = read_delivery(spark, str(tmp_path / "delivery.tsv"))
+    monkeypatch.setattr(monthly, "read_delivery", lambda *_: dataclasses.replace(whole, rows=whole.rows.limit(2)))
+    with pytest.raises(monthly.ZoneCheckError, match="has 2 rows where the delivery has 3"):
+        monthly.prepare_snapshot(spark, whole.location, monthly.Layout(str(tmp_path / "base")))
+
+
 def test_a_wrong_header_stops_the_snapshot_before_anything_is_written(spark, tmp_path):
     (tmp_path / "delivery.tsv").write_text(raw_line())
     with pytest.raises(WrongHeaderError):
