@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -48,8 +49,12 @@ def in_period(period: Period) -> Column:
 
 
 def in_periods(periods: Iterable[Period]) -> Column:
-    """True for the rows of any of ``periods``. It prunes the folders of a zone."""
-    return F.concat_ws("/", "anio", "mes").isin([f"{anio}/{mes}" for anio, mes in periods])
+    """True for the rows of any of ``periods``. It prunes the folders of a zone, and the row groups of a flat table."""
+    months = defaultdict(list)
+    for anio, mes in periods:
+        months[anio].append(f"{mes:d}")
+    years = [f"(anio = {anio:d} AND mes IN ({', '.join(listed)}))" for anio, listed in months.items()]
+    return F.expr(" OR ".join(years) or "false")
 
 
 def is_calendar_period() -> Column:

@@ -74,4 +74,9 @@ def test_two_branches_share_their_scan_and_shuffle(verbose, small_dir, name):
 def test_choosing_periods_prunes_the_folders_of_a_zone(verbose, small_dir, tmp_path):
     write_zone(TRUSTED.read(verbose, small_dir), str(tmp_path))
     chosen = read_zone(verbose, str(tmp_path)).where(in_periods([Period(2026, 3)]))
-    assert re.search(r"PartitionFilters: \[[^\]]*2026/3", plan_of(chosen))
+    assert re.search(r"PartitionFilters: \[[^\]]*anio#\d+ = 2026[^\]]*mes#\d+ = 3", plan_of(chosen))
+
+
+def test_choosing_periods_reaches_the_scan_of_a_flat_table(verbose, small_dir):
+    plan = plan_of(ready_made_queries()["collections_worklist"](verbose, small_dir))
+    assert re.search(r"PushedFilters: \[.*EqualTo\(anio,2026\).*In\(mes", plan)
