@@ -41,8 +41,6 @@ logger = logging.getLogger(__name__)
 # A secret does not belong on a command line, where other users and the cluster's logs can see it.
 SALT_VARIABLE = "DUEBOOK_KEY_SALT"
 
-_SHOWN_ROWS = 100
-
 Arguments = argparse.Namespace
 Job = Callable[[SparkSession, Arguments], DataFrame | None]
 Options = Callable[[argparse.ArgumentParser], None]
@@ -171,10 +169,10 @@ def load_period(spark: SparkSession, args: Arguments) -> DataFrame:
     return maintain.load_period(spark, args.source, args.zone, args.set_aside, args.cutoff)
 
 
-@_command("source", "zone")
+@_command("source", "zone", "reports")
 def preview_corrections(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show what correction files would change, without changing the zone."""
-    return maintain.preview_corrections(spark, args.source, args.zone)
+    """Report what correction files would change, without changing the zone."""
+    return maintain.preview_corrections(spark, args.source, args.zone, args.reports)
 
 
 @_command("source", "zone", "quarantine")
@@ -328,4 +326,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("duebook").setLevel(logging.INFO)
     summary = args.job(build_session(f"duebook {args.command}"), args)
     if summary is not None:
-        summary.show(_SHOWN_ROWS, truncate=False)
+        summary.show(summary.count(), truncate=False)

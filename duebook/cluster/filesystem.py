@@ -65,18 +65,26 @@ def _data_files(filesystem, entries: Iterable) -> Iterator:
             yield path
 
 
-def move_data_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files under ``source`` to the same places under ``target``. After a stop, just call it again."""
+def move_data_files(spark: SparkSession, source: str, target: str, only: Iterable[str] | None = None) -> None:
+    """Move the data files under ``source``, or ``only`` those with the given URIs, to the same places under ``target``.
+
+    After a stop, just call it again.
+    """
     filesystem, old_root = resolve(spark, source)
-    root_length = len(filesystem.makeQualified(old_root).toString())
+    root_length = len(filesystem.makeQualified(old_root).toUri().getPath())
 
     def move(file) -> None:
-        _, new_path = resolve(spark, target + file.toString()[root_length:])
-        filesystem.mkdirs(new_path.getParent())
-        _rename(filesystem, file, new_path)
-
+        _, new_path = resolve(spark, target + file.toUri().getPath()[root_length:])
+        if not filesystem.exists(new_path) or filesystem.exists(file):
+            filesystem.mkdirs(new_path.getParent())
+            _rename(filesystem, file, new_path)
+
+    if only is None:
+        files = _data_files(filesystem, filesystem.listStatus(old_root))
+    else:
+        files = (spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)) for uri in only)
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(move, _data_files(filesystem, filesystem.listStatus(old_root))))
+        list(pool.map(move, files))
 
 
 def _rename(filesystem, old_path, new_path) -> None:

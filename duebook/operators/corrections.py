@@ -55,10 +55,14 @@ def uncorrected_rows(zone: DataFrame, winners: DataFrame) -> DataFrame:
     return join_lookup(zone, winners.select(*OBLIGATION_KEY), OBLIGATION_KEY, "left_anti").select(*zone.columns)
 
 
+def corrected_rows(zone: DataFrame, winners: DataFrame) -> DataFrame:
+    """The other rows of ``zone``: those that a winner replaces."""
+    return join_lookup(zone, winners.select(*OBLIGATION_KEY), OBLIGATION_KEY, "left_semi")
+
+
 def correction_effects(zone: DataFrame, winners: DataFrame) -> DataFrame:
     """Per period: how many winners replace rows of ``zone``, and how many are new to it."""
-    keys = winners.select(*OBLIGATION_KEY)
-    matched = join_lookup(zone.select(*OBLIGATION_KEY), keys, OBLIGATION_KEY, "left_semi")
+    keys, matched = (rows.select(*OBLIGATION_KEY) for rows in (winners, corrected_rows(zone, winners)))
     sightings = keys.withColumn("known", F.lit(False)).unionByName(matched.withColumn("known", F.lit(True)))
     return (
         sightings.groupBy(*OBLIGATION_KEY)
@@ -75,7 +79,7 @@ def correction_impact(zone: DataFrame, winners: DataFrame) -> DataFrame:
     """
     # The names sort from the most harmless class to the worst.
     standing = F.when(is_active(), risk_class()).otherwise("closed")
-    replaced = join_lookup(zone, winners.select(*OBLIGATION_KEY), OBLIGATION_KEY, "left_semi")
+    replaced = corrected_rows(zone, winners)
     sides = [
         rows.select(*OBLIGATION_KEY, standing.alias(f"class_{side}"), F.col("valor_saldo_total").alias(f"saldo_{side}"))
         for side, rows in (("before", replaced), ("after", winners))

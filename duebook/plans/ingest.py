@@ -10,19 +10,20 @@ from duebook.cluster.session import run_together
 from duebook.cluster.workspace import temporary_tables
 from duebook.operators.ingestion import SortedLines, sort_out_lines
 from duebook.sources.landed_files import read_landed_lines
-from duebook.sources.tables import read_if_present, replace_partitions
+from duebook.sources.tables import read_if_present, replace_folders
 
 
 @temporary_tables()
 def ingest_files(spark: SparkSession, source: str, output: str) -> SortedLines:
     """Load the landed files at ``source`` into ``output``, and return what it holds, earlier loads included.
 
-    All three outputs have one folder per ``file_id``, so loading a file again replaces it and adds nothing.
+    All three outputs have one folder per ``file_id``, and loading a file again replaces it in all of them.
     """
+    lines = read_landed_lines(spark, source)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        replace_partitions(rows, f"{output}/{name}", "file_id")
+        replace_folders(rows, f"{output}/{name}", lines.select("file_id"))
         return read_if_present(spark, f"{output}/{name}", rows.schema)
 
-    outputs = sort_out_lines(read_landed_lines(spark, source))._asdict()
+    outputs = sort_out_lines(lines)._asdict()
     return SortedLines(*run_together(spark, *[partial(store, name, rows) for name, rows in outputs.items()]))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from duebook.cluster.session import run_together
 from duebook.cluster.workspace import lasting_result, materialise, temporary_tables
 from duebook.functions.periods import Period, in_period, periods_of
+from duebook.functions.sql_text import sql_among
 from duebook.operators import corrections
 from duebook.operators.cleaning import clean_delivery
 from duebook.operators.ingestion import sort_out_lines
@@ -22,7 +23,8 @@ from duebook.settings import DEFAULT_CUTOFF
 from duebook.sources import zones
 from duebook.sources.deliveries import read_delivery
 from duebook.sources.landed_files import read_landed_lines
-from duebook.sources.tables import read_if_present, replace_partitions, replace_table
+from duebook.sources.reports import Report, write_report
+from duebook.sources.tables import read_if_present, replace_folders, replace_table
 
 
 @temporary_tables()
@@ -48,29 +50,31 @@ def load_period(
 
 
 @temporary_tables()
-def preview_corrections(spark: SparkSession, source: str, zone: str) -> DataFrame:
-    """What :func:`upsert_corrections` would do to risk classes and balances. The zone is only read."""
+def preview_corrections(spark: SparkSession, source: str, zone: str, report: str) -> DataFrame:
+    """Write and return the ``report`` of what :func:`upsert_corrections` would do to risk classes and balances."""
     usable = corrections.usable_corrections(
         corrections.clean_corrections(sort_out_lines(read_landed_lines(spark, source)).loaded)
     )
     winners = materialise(corrections.winning_corrections(usable, corrections.IMPACT_COLUMNS), "winners")
-    return corrections.correction_impact(zones.read_zone(spark, zone, periods_of(winners)), winners)
+    impact = corrections.correction_impact(zones.read_zone(spark, zone, periods_of(winners)), winners)
+    return write_report(Report(impact, [*PERIOD, "class_before", "class_after"]), report)
 
 
 @temporary_tables()
 def upsert_corrections(spark: SparkSession, source: str, zone: str, quarantine: str) -> DataFrame:
     """Merge the correction files at ``source`` into the zone; the latest version of an obligation wins.
 
-    Only corrected periods are rewritten. Whatever cannot be used goes to ``quarantine`` with its reason:
-    ``refused_files``, ``malformed`` lines, and corrections ``rejected`` for naming no obligation or period.
+    Only the files that hold a corrected obligation are rewritten. Whatever cannot be used goes to ``quarantine`` with
+    its reason: ``refused_files``, ``malformed`` lines, and corrections ``rejected`` for naming no obligation or period.
     Returns, per period, what the zone holds and how many keys were updated or inserted.
     """
+    zones.open_for_change(spark, zone)
+    landed = read_landed_lines(spark, source)
 
     def set_aside(name: str, rows: DataFrame) -> Callable[[], None]:
-        return partial(replace_partitions, rows, f"{quarantine}/{name}", "file_id")
+        return partial(replace_folders, rows, f"{quarantine}/{name}", landed.select("file_id"))
 
-    zones.open_for_change(spark, zone)
-    lines = sort_out_lines(read_landed_lines(spark, source))
+    lines = sort_out_lines(landed)
     cleaned, *_ = run_together(
         spark,
         partial(materialise, corrections.clean_corrections(lines.loaded), "corrections"),
@@ -83,11 +87,16 @@ def upsert_corrections(spark: SparkSession, source: str, zone: str, quarantine:
         set_aside("rejected", corrections.rejected_corrections(cleaned)),
     )
 
-    affected = zones.read_zone(spark, zone, periods_of(winners))
-    effects = lasting_result(corrections.correction_effects(affected, winners))
+    affected = zones.read_zone(spark, zone, periods_of(winners), with_file=True)
+    effects, holders = run_together(
+        spark,
+        lambda: lasting_result(corrections.correction_effects(affected, winners)),
+        lambda: corrections.corrected_rows(affected, winners).select(zones.FILE).distinct().collect(),
+    )
+    old_files = [file for (file,) in holders]
+    kept = corrections.uncorrected_rows(affected.where(sql_among(zones.FILE, old_files)).drop(zones.FILE), winners)
     # A zone with further columns keeps them; they are null in the corrected rows.
-    changed = affected.limit(0).unionByName(winners, allowMissingColumns=True)
-    zones.rewrite_periods(changed, corrections.uncorrected_rows(affected, winners), zone)
+    zones.replace_files(kept.unionByName(winners, allowMissingColumns=True), old_files, zone)
 
     figures = side_by_side(PERIOD, _stored_totals(spark, zone), effects)
     return figures.select(

@@ -38,7 +38,8 @@ def load_period_into_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before merging the correction files: which obligations they would move to another risk class."""
-    return maintain.preview_corrections(spark, LINES.location(data_dir), TRUSTED.location(data_dir))
+    report = new_workspace(spark, "preview")
+    return maintain.preview_corrections(spark, LINES.location(data_dir), TRUSTED.location(data_dir), report)
 
 
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,3 +40,16 @@ def replace_partitions(rows: DataFrame, location: str, *partition_columns: str)
     """Write ``rows`` as Parquet, replacing only the partitions in which they fall, and only on success."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_columns).parquet(location)
+
+
+def replace_folders(rows: DataFrame, location: str, covered: DataFrame) -> None:
+    """Like :func:`replace_partitions`, but the ``covered`` partitions for which there are no rows are emptied too.
+
+    ``covered`` has one integer column, by which the table is partitioned.
+    """
+    spark, (column,) = rows.sparkSession, covered.columns
+    if exists(spark, location):
+        filled = read_if_present(spark, location, rows.schema).select(column).distinct()
+        for (value,) in filled.intersect(covered.distinct()).subtract(rows.select(column).distinct()).collect():
+            replace_table(rows.drop(column).limit(0), f"{location}/{column}={value}")
+    replace_partitions(rows, location, column)

@@ -5,7 +5,7 @@ A zone has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,14 @@ from duebook.functions.sql_text import sql_name
 from duebook.schema import PERIOD, TRUSTED_SCHEMA
 from duebook.sources.tables import read_table, replace_partitions, replace_table
 
-# Readers of the zone skip this folder, as they skip every name that starts with an underscore.
-_REWRITES = "_rewrites"
-_KEPT, _CHANGED = "kept", "changed"
+# Readers of the zone skip these folders, as they skip every name that starts with an underscore.
+_REWRITES, _SUPERSEDED = "_rewrites", "_superseded"
+_NEW_FILES, _OLD_FILES = "new", "old"
 # How far a rewrite has come.
-_STAGED, _REPLACED = "staged", "replaced"
+_STAGED, _PUBLISHED = "staged", "published"
+
+# The column that names the file in which a row is stored.
+FILE = "zone_file"
 
 # Where Spark's file sink lists the files of a stream.
 _STREAM_LOG = "_spark_metadata"
@@ -32,20 +35,29 @@ class ZoneLayoutError(ValueError):
     """A zone is stored in a way under which the change would lose or hide rows."""
 
 
-def read_zone(spark: SparkSession, location: str, periods: Iterable[Period] | None = None) -> DataFrame:
+class UnfinishedRewriteError(RuntimeError):
+    """A zone is neither in its old state nor in its new one."""
+
+
+def read_zone(
+    spark: SparkSession, location: str, periods: Iterable[Period] | None = None, with_file: bool = False
+) -> DataFrame:
     """The rows at ``location``, stored as one table or in folders by period, with the columns really there.
 
-    With ``periods``, only their rows are read.
+    With ``periods``, only their rows are read. ``with_file`` adds the column :data:`FILE`.
     """
+    if _unfinished_rewrites(spark, location):
+        raise UnfinishedRewriteError(f"A merge into {location} is under way or was stopped; running it again ends it")
     try:
-        stored = read_table(spark, location, PERIOD)
+        stored, file = read_table(spark, location, PERIOD), "_metadata.file_path"
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         # A zone without rows has no files to take columns from.
-        return small_table(spark, [], TRUSTED_SCHEMA)
+        stored, file = small_table(spark, [], TRUSTED_SCHEMA), "''"
     others = [sql_name(name) for name in stored.columns if name not in PERIOD]
-    rows = stored.selectExpr(*[f"int({name}) AS {name}" for name in PERIOD], *others)
+    extra = [f"{file} AS {FILE}"] if with_file else []
+    rows = stored.selectExpr(*[f"int({name}) AS {name}" for name in PERIOD], *others, *extra)
     return rows if periods is None else rows.where(in_periods(periods))
 
 
@@ -76,19 +88,20 @@ def replace_period(rows: DataFrame, location: str, period: Period) -> None:
         replace_partitions(rows, location, *PERIOD)
 
 
-def rewrite_periods(changed: DataFrame, kept: DataFrame, location: str) -> None:
-    """Make the periods of ``changed`` hold those rows and the ``kept`` ones. Both may be read from the zone itself.
+def replace_files(rows: DataFrame, old_files: Sequence[str], location: str) -> None:
+    """Put ``rows``, which may be read from the zone itself, in the place of its ``old_files``. No other is touched.
 
-    Swapping a period's folder is not atomic, and a stop at that moment would lose the only copy of its rows.
-    They are therefore staged inside the zone first, where :func:`open_for_change` finds them. The few changed
-    rows then replace their periods, and the files of the many kept ones are moved in and not written again.
+    Exchanging files is not atomic, so the new ones are staged inside the zone first. From then until the exchange
+    is complete, :func:`read_zone` refuses the zone, and :func:`open_for_change` can complete it. The old files
+    are kept under ``_superseded``, as a record of what was corrected, until the zone's owner clears them.
     """
-    spark = changed.sparkSession
+    spark = rows.sparkSession
     rewrite = OwnFolder(spark, f"{location}/{_REWRITES}", "rewrite")
+    listed = small_table(spark, [(file,) for file in old_files], f"{FILE} string").coalesce(1)
     run_together(
         spark,
-        lambda: changed.write.parquet(f"{rewrite.location}/{_CHANGED}"),
-        lambda: kept.write.partitionBy(*PERIOD).parquet(f"{rewrite.location}/{_KEPT}"),
+        lambda: rows.write.partitionBy(*PERIOD).parquet(f"{rewrite.location}/{_NEW_FILES}"),
+        lambda: listed.write.text(f"{rewrite.location}/{_OLD_FILES}"),
     )
     touch(spark, f"{rewrite.location}/{_STAGED}")
     _publish(spark, rewrite.location, location)
@@ -98,15 +111,13 @@ def rewrite_periods(changed: DataFrame, kept: DataFrame, location: str) -> None:
 
 
 def open_for_change(spark: SparkSession, location: str) -> None:
-    """Call this before reading a zone to change it. It publishes what a stopped :func:`rewrite_periods` had staged."""
+    """Call this before reading a zone to change it. It publishes what a stopped :func:`replace_files` had staged."""
     if exists(spark, f"{location}/{_STREAM_LOG}"):
         raise ZoneLayoutError(f"A stream writes {location}, and readers would see no change but the stream's")
     if not all(name.startswith(f"{PERIOD[0]}=") for name in _visible_names(spark, location)):
         raise ZoneLayoutError(f"{location} is not stored in folders by {' and '.join(PERIOD)}")
-    for name in child_names(spark, f"{location}/{_REWRITES}"):
-        rewrite = f"{location}/{_REWRITES}/{name}"
-        if exists(spark, f"{rewrite}/{_STAGED}"):
-            _publish(spark, rewrite, location)
+    for rewrite in _unfinished_rewrites(spark, location):
+        _publish(spark, rewrite, location)
 
 
 def open_for_stream(spark: SparkSession, location: str) -> None:
@@ -119,9 +130,15 @@ def _visible_names(spark: SparkSession, location: str) -> list[str]:
     return [name for name in child_names(spark, location) if not name.startswith(("_", "."))]
 
 
+def _unfinished_rewrites(spark: SparkSession, location: str) -> list[str]:
+    rewrites = [f"{location}/{_REWRITES}/{name}" for name in child_names(spark, f"{location}/{_REWRITES}")]
+    staged = [rewrite for rewrite in rewrites if exists(spark, f"{rewrite}/{_STAGED}")]
+    return [rewrite for rewrite in staged if not exists(spark, f"{rewrite}/{_PUBLISHED}")]
+
+
 def _publish(spark: SparkSession, rewrite: str, location: str) -> None:
     """Do whatever is still to be done of a staged rewrite, which may be nothing."""
-    if not exists(spark, f"{rewrite}/{_REPLACED}"):
-        replace_partitions(spark.read.parquet(f"{rewrite}/{_CHANGED}"), location, *PERIOD)
-        touch(spark, f"{rewrite}/{_REPLACED}")
-    move_data_files(spark, f"{rewrite}/{_KEPT}", location)
+    old_files = [row.value for row in spark.read.text(f"{rewrite}/{_OLD_FILES}").collect()]
+    move_data_files(spark, location, f"{location}/{_SUPERSEDED}", only=old_files)
+    move_data_files(spark, f"{rewrite}/{_NEW_FILES}", location)
+    touch(spark, f"{rewrite}/{_PUBLISHED}")

@@ -26,7 +26,7 @@ WORKFLOWS = {
     "zone": [
         "build-zone --source {raw} --zone {out}/zone",
         "load-period --source {raw} --zone {out}/zone --set-aside {out}/late",
-        "preview-corrections --source {lines} --zone {out}/zone",
+        "preview-corrections --source {lines} --zone {out}/zone --reports {out}/preview",
         "apply-corrections --source {lines} --zone {out}/zone --quarantine {out}/unusable",
         "validate-zone --zone {out}/zone --reports {out}/validation --periods 2026-03 2026-04",
     ],

@@ -17,7 +17,17 @@ from duebook.queries.inputs import RAW
 from duebook.schema import PERSONAL_COLUMNS, RAW_COLUMNS, SHEET_SCHEMA
 from duebook.sources.deliveries import WrongHeaderError, land_delivery, read_delivery
 from duebook.sources.landed_files import read_landed_lines
-from tests.helpers import HEADER, assert_same_rows, data_files, raw_line, raw_row, raw_table, read_report, stored
+from tests.helpers import (
+    HEADER,
+    assert_same_rows,
+    data_files,
+    line_table,
+    raw_line,
+    raw_row,
+    raw_table,
+    read_report,
+    stored,
+)
 
 
 def workbooks(spark, location, lengths: dict[int, int]) -> str:
@@ -77,6 +87,17 @@ def test_a_folder_of_files_is_loaded_refused_or_quarantined_and_only_once(spark,
     assert read_delivery(spark, str(tmp_path / "out/loaded")).checked_rows().count() == 2
 
 
+def test_a_mended_or_newly_refused_file_leaves_no_stale_rows(spark, tmp_path):
+    loads = [
+        ({1: [HEADER, raw_line(), "cut"], 2: [HEADER, raw_line()]}, [[1, 2], [1], []]),
+        ({1: [HEADER, raw_line(), raw_line()]}, [[1, 1, 2], [], []]),
+        ({1: ["wrong", raw_line()]}, [[2], [], [1]]),
+    ]
+    for number, (files, expected) in enumerate(loads):
+        outputs = ingest_files(spark, stored(line_table(spark, files), tmp_path / f"{number}"), str(tmp_path / "out"))
+        assert [sorted(row.file_id for row in rows.collect()) for rows in outputs] == expected
+
+
 def test_the_lines_of_a_file_that_many_tasks_read_keep_their_numbers(spark, tmp_path):
     (tmp_path / "long.tsv").write_text("".join(f"{number}\n" for number in range(1, 3001)))
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", 1000):

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import dataclasses
+from pathlib import Path
 
 import pytest
 
-from duebook.cluster.workspace import small_table
+from duebook.cluster.workspace import shared_folder, small_table
 from duebook.plans import clean, maintain, monthly
 from duebook.plans.validate import validate_zone
 from duebook.queries.inputs import RAW
-from duebook.schema import TRUSTED_COLUMNS
+from duebook.schema import PERSONAL_COLUMNS, TRUSTED_COLUMNS
 from duebook.settings import Experiment, ModelSettings
 from duebook.sources import zones
 from duebook.sources.deliveries import WrongHeaderError, read_delivery
@@ -118,25 +119,42 @@ def test_the_latest_correction_wins_and_merging_again_changes_nothing(spark, zon
     assert [row.file_id for row in set_aside["refused_files"]] == [3]
 
 
-@pytest.mark.parametrize("step", ["touch", "replace_partitions", "move_data_files"])
-def test_a_merge_killed_at_any_step_loses_and_doubles_nothing(spark, zone, correction_files, tmp_path, step):
-    move_files = zones.move_data_files
-
-    def die_halfway(*arguments):
-        if step == "replace_partitions":
-            (zone / "anio=2026/mes=3").rename(tmp_path / "lost")
-        if step == "move_data_files":
-            move_files(*arguments)
-        stop()
-
+@pytest.mark.parametrize(("step", "call"), [("touch", 0), ("move_data_files", 0), ("move_data_files", 1), ("touch", 1)])
+def test_a_merge_killed_at_any_step_loses_and_doubles_nothing(spark, zone, correction_files, tmp_path, step, call):
+    calls = iter([*[getattr(zones, step)] * call, stop])
+    before = balances(spark, zone)
     with pytest.MonkeyPatch.context() as patched, pytest.raises(StoppedError):
-        patched.setattr(zones, step, die_halfway)
+        patched.setattr(zones, step, lambda *arguments, **options: next(calls)(*arguments, **options))
         maintain.upsert_corrections(spark, correction_files, str(zone), str(tmp_path / "quarantine"))
 
+    if (step, call) == ("touch", 0):
+        assert_same_rows(balances(spark, zone), before)
+    else:
+        with pytest.raises(zones.UnfinishedRewriteError):
+            balances(spark, zone)
     maintain.upsert_corrections(spark, correction_files, str(zone), str(tmp_path / "quarantine"))
     assert_same_rows(balances(spark, zone), CORRECTED)
 
 
+def test_a_merge_spares_files_without_a_corrected_key_and_leaves_no_personal_data(spark, correction_files, tmp_path):
+    zone = tmp_path / "a zone"
+    zones.write_zone(trusted_table(spark, trusted_row(numero_de_obligacion="9")), str(zone))
+    spared, working = data_files(zone), set(Path(shared_folder(spark)).iterdir())
+    trusted_table(spark, trusted_row()).write.mode("append").partitionBy("anio", "mes").parquet(str(zone))
+    maintain.upsert_corrections(spark, correction_files, str(zone), str(tmp_path / "quarantine"))
+
+    assert data_files(zone).items() > spared.items()
+    assert_same_rows(balances(spark, zone), [(1, "1", 3.0), (3, "1", None), (3, "9", None)])
+    for folder in set(Path(shared_folder(spark)).iterdir()) - working:
+        assert set(spark.read.parquet(f"{folder}/rows").columns).isdisjoint(PERSONAL_COLUMNS)
+
+
+def test_a_preview_is_stored_whole(spark, zone, tmp_path):
+    lines = line_table(spark, {1: [HEADER, *[raw_line(anio=str(year)) for year in range(1900, 2050)]]})
+    maintain.preview_corrections(spark, stored(lines, tmp_path / "lines"), str(zone), str(tmp_path / "preview"))
+    assert [int(row["anio"]) for row in read_report(tmp_path / "preview")] == list(range(1900, 2050))
+
+
 def test_a_table_without_period_folders_is_not_changed(spark, correction_files, tmp_path):
     flat = stored(trusted_table(spark, trusted_row()), tmp_path / "flat")
     before = data_files(flat)
