@@ -86,6 +86,10 @@ def _interval_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
 
 
+def _buckets_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--buckets", type=int, default=corrections.DEFAULT_BUCKETS, help="folders per month")
+
+
 def _model_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--model", choices=MODELS, default=FOREST, help="the saved model to apply")
 
@@ -290,11 +294,11 @@ def stream_metrics(spark: SparkSession, args: Arguments) -> None:
     monitors.start_score_monitor(scores, args.output, args.progress, args.interval).awaitTermination()
 
 
-@_command("inbox", "output", _interval_option)
+@_command("inbox", "output", _interval_option, _buckets_option)
 def stream_corrections(spark: SparkSession, args: Arguments) -> None:
     """Keep the latest of the arriving corrections per obligation and period."""
     lines = read_arrivals(spark, args.inbox, LINE_SCHEMA)
-    corrections.start_latest_corrections(lines, args.output, key_salt(), args.interval).awaitTermination()
+    corrections.start_latest_corrections(lines, args.output, key_salt(), args.interval, args.buckets).awaitTermination()
 
 
 @_command("inbox", "models", "output", "progress", _run_options, _model_option, _cutoff_option, _interval_option)

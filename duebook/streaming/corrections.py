@@ -1,125 +1,103 @@
 """A stream that keeps the latest correction of every obligation and period in a stored table.
 
-Rewriting the table for a handful of lines would make every batch cost as much as the table. Each batch
-is therefore stored beside it, under ``versions``, and folded in once enough has come together.
-:func:`read_latest_corrections` applies whatever is still waiting, so it is current after every batch.
+The table, ``latest``, is plain Parquet in folders by period and by a hash bucket of the key. It is current after
+every arrival, which rewrites only the buckets that it touches. Nothing else in the folder grows with the arrivals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from duebook.cluster.filesystem import child_names, is_complete, size_of, touch
-from duebook.cluster.skew import join_lookup
+from duebook.cluster.filesystem import child_names, exists, is_complete, touch
+from duebook.cluster.workspace import materialise, temporary_tables
 from duebook.functions.keys import obligation_key
-from duebook.functions.periods import in_periods, periods_of
+from duebook.functions.sql_text import sql_among
 from duebook.operators import ingestion
 from duebook.operators.corrections import clean_corrections, latest_version, usable_corrections
 from duebook.schema import ORIGIN, PERIOD
 from duebook.settings import DEFAULT_SALT
-from duebook.sources import zones
-from duebook.sources.tables import read_if_present, replace_table
+from duebook.sources.tables import read_if_present, replace_partitions, replace_table
 from duebook.streaming.arrivals import start_query
 
-# Waiting batches are folded in when they reach this share of the table's size, or this number.
-FOLD_SHARE = 0.1
-_MOST_WAITING_BATCHES = 200
+DEFAULT_BUCKETS = 16
 
-_KEY = ("record_key", *PERIOD)
+_FOLDERS = (*PERIOD, "bucket")
+_FOLDER_NAME = f"concat_ws('/', {', '.join(_FOLDERS)})"
 _LATEST = (*ORIGIN, "numero_dias_mora", "valor_saldo_total")
 
 _TABLE_SCHEMA = (
-    "record_key string, anio int, mes int, versions bigint, last_batch bigint, landed_at timestamp_ntz, "
+    "record_key string, anio int, mes int, bucket int, versions bigint, landed_at timestamp_ntz, "
     "file_id bigint, line_no bigint, numero_dias_mora int, valor_saldo_total double"
 )
 
 
 def start_latest_corrections(
-    lines: DataFrame, output: str, salt: str = DEFAULT_SALT, interval: str | None = None
+    lines: DataFrame, output: str, salt: str = DEFAULT_SALT, interval: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> StreamingQuery:
     """Upsert correction lines into ``output`` as they arrive: in any order, but none before its file's header.
 
-    The table remembers batch numbers, so the progress is kept with it, inside ``output``.
+    Choose ``buckets`` so that one is cheap to rewrite; a table keeps the number that it began with. The staged
+    rows carry a batch number, so the progress is kept with them, inside ``output``.
     """
-    writer = lines.writeStream.foreachBatch(partial(upsert_batch, output=output, salt=salt))
+    spark = lines.sparkSession
+    if others := set(child_names(spark, f"{output}/buckets")) - {str(buckets)}:
+        raise ValueError(f"{output} has {others.pop()} buckets per period, not {buckets}")
+    touch(spark, f"{output}/buckets/{buckets}")
+    writer = lines.writeStream.foreachBatch(partial(upsert_batch, output=output, salt=salt, buckets=buckets))
     return start_query(writer, f"{output}/progress", interval)
 
 
 def read_latest_corrections(spark: SparkSession, output: str) -> DataFrame:
     """Per obligation and period: how many versions have arrived, and the origin and figures of the latest."""
-    table = read_if_present(spark, f"{output}/latest", _TABLE_SCHEMA)
-    if waiting := _waiting_batches(spark, output):
-        changed, kept = _upsert(table, _read_batches(spark, waiting))
-        table = kept.unionByName(changed)
-    return table.drop("last_batch", "landed_at")
+    return read_if_present(spark, f"{output}/latest", _TABLE_SCHEMA).drop("bucket", "landed_at")
 
 
+@temporary_tables()
 def upsert_batch(
-    lines: DataFrame, batch_id: int, output: str, salt: str = DEFAULT_SALT, fold_share: float = FOLD_SHARE
+    lines: DataFrame, batch_id: int, output: str, salt: str = DEFAULT_SALT, buckets: int = DEFAULT_BUCKETS
 ) -> None:
-    """Take in one batch of lines. Doing it again, after a stop at any point, changes nothing."""
-    spark, table = lines.sparkSession, f"{output}/latest"
-    zones.open_for_change(spark, table)
-    _store_batch(lines, batch_id, output, salt)
-
-    waiting = _waiting_batches(spark, output)
-    waiting_bytes = sum(size_of(spark, batch) for batch in waiting)
-    if waiting_bytes < fold_share * size_of(spark, table) and len(waiting) < _MOST_WAITING_BATCHES:
-        return
-    arrived = _read_batches(spark, waiting)
-    if periods := periods_of(arrived):
-        stored = read_if_present(spark, table, _TABLE_SCHEMA).where(in_periods(periods))
-        zones.rewrite_periods(*_upsert(stored, arrived), table)
-    touch(spark, f"{output}/folded/{batch_id}")
-
-
-def _store_batch(lines: DataFrame, batch_id: int, output: str, salt: str) -> None:
-    """Store the batch's corrections, each as a table row of one version; unusable ones keep their ``reason``.
-
-    Header verdicts are stored too rather than kept in keyed state, which would put a whole file in one task.
-    """
-    replace_table(ingestion.accepted_files(lines), f"{output}/accepted_files/batch={batch_id}")
-    accepted = read_if_present(lines.sparkSession, f"{output}/accepted_files", "file_id bigint")
-    corrections = clean_corrections(ingestion.loaded_rows(ingestion.split_data_lines(lines, accepted)))
-    counters = F.expr("1L AS versions"), F.expr(f"{batch_id}L AS last_batch")
-    versions = corrections.select(obligation_key(salt), *PERIOD, *counters, *_LATEST, "reason")
-    replace_table(versions, f"{output}/versions/{batch_id}")
-
-
-def _waiting_batches(spark: SparkSession, output: str) -> list[str]:
-    folded = max(map(int, child_names(spark, f"{output}/folded")), default=-1)
-    later = [f"{output}/versions/{name}" for name in child_names(spark, f"{output}/versions") if int(name) > folded]
-    return [batch for batch in later if is_complete(spark, batch)]
-
-
-def _read_batches(spark: SparkSession, batches: Sequence[str]) -> DataFrame:
-    return usable_corrections(spark.read.schema(f"{_TABLE_SCHEMA}, reason string").parquet(*batches))
+    """Take in the next batch of lines. Doing it again, after a stop at any point, changes nothing.
 
-
-def _upsert(stored: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The table rows that ``arrived`` changes or adds, and the ``stored`` ones that stay as they are.
-
-    A stop can come between a fold and its marker, so a row ignores the batches that it has already counted.
+    The new content of the touched buckets is staged before the table changes. A repeated batch finds it and
+    publishes it again, so it neither counts its versions twice nor builds on a half-replaced table.
     """
-    keys = arrived.select("record_key").distinct()
-    touched, kept = (join_lookup(stored, keys, keys.columns, how) for how in ("left_semi", "left_anti"))
-    per_batch = _combine(arrived.withColumn("batch", F.col("last_batch")), *_KEY, "batch")
+    spark, table, staged = lines.sparkSession, f"{output}/latest", f"{output}/staged"
+    if not (is_complete(spark, staged) and exists(spark, f"{staged}/batch={batch_id}")):
+        arrived = materialise(_versions(lines, _accepted_so_far(lines, batch_id, output), salt, buckets), "versions")
+        # At most one name for each month and bucket.
+        touched = [name for (name,) in arrived.selectExpr(_FOLDER_NAME).distinct().collect()]
+        if not touched:
+            return
+        stored = read_if_present(spark, table, _TABLE_SCHEMA).where(sql_among(_FOLDER_NAME, touched))
+        replace_table(_combine(stored.unionByName(arrived)).withColumn("batch", F.lit(batch_id)), staged, "batch")
+    content = read_if_present(spark, f"{staged}/batch={batch_id}", _TABLE_SCHEMA)
+    replace_partitions(content.repartition(spark.sparkContext.defaultParallelism, *_FOLDERS), table, *_FOLDERS)
+
+
+def _accepted_so_far(lines: DataFrame, batch_id: int, output: str) -> DataFrame:
+    """The files whose header was right, in this batch or before. Keyed state would put a whole file in one task.
+
+    Batches write to two folders in turn, so a repeated one still finds what its predecessor left.
+    """
+    before, now = (f"{output}/accepted_files/{batch % 2}" for batch in (batch_id - 1, batch_id))
+    read = partial(read_if_present, lines.sparkSession, schema="file_id bigint")
+    replace_table(read(before).union(ingestion.accepted_files(lines)).distinct(), now)
+    return read(now)
+
 
-    is_stored = F.col("batch").isNull()
-    counted = F.max(F.when(is_stored, F.col("last_batch")).otherwise(-1)).over(Window.partitionBy(*_KEY))
-    both = touched.unionByName(per_batch, allowMissingColumns=True).withColumn("counted", counted)
-    return _combine(both.where(is_stored | (F.col("batch") > F.col("counted"))), *_KEY), kept
+def _versions(lines: DataFrame, accepted: DataFrame, salt: str, buckets: int) -> DataFrame:
+    """Each usable correction as a table row of one version."""
+    loaded = ingestion.loaded_rows(ingestion.split_data_lines(lines, accepted))
+    keyed = usable_corrections(clean_corrections(loaded)).select(obligation_key(salt), *PERIOD, *_LATEST)
+    return keyed.selectExpr("*", f"pmod(hash(record_key), {buckets}) AS bucket", "1L AS versions")
 
 
-def _combine(rows: DataFrame, *groups: str) -> DataFrame:
-    combined = rows.groupBy(*groups).agg(
-        F.sum("versions").alias("versions"),
-        F.max("last_batch").alias("last_batch"),
-        latest_version(*_LATEST).alias("latest"),
+def _combine(rows: DataFrame) -> DataFrame:
+    combined = rows.groupBy("record_key", *_FOLDERS).agg(
+        F.sum("versions").alias("versions"), latest_version(*_LATEST).alias("latest")
     )
-    return combined.select(*groups, "versions", "last_batch", "latest.*")
+    return combined.select("record_key", *_FOLDERS, "versions", "latest.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -16,18 +17,7 @@ from duebook.settings import Experiment, ModelSettings
 from duebook.sources.zones import ZoneLayoutError, read_zone, replace_period, write_zone
 from duebook.streaming import corrections, loads, monitors
 from duebook.streaming.arrivals import read_arrivals
-from tests.helpers import (
-    HEADER,
-    StoppedError,
-    assert_same_rows,
-    data_files,
-    line_table,
-    raw_line,
-    raw_row,
-    raw_table,
-    score_table,
-    stop,
-)
+from tests.helpers import HEADER, assert_same_rows, data_files, line_table, raw_line, raw_row, raw_table, score_table
 
 
 @pytest.fixture
@@ -109,31 +99,21 @@ def test_an_older_correction_that_arrives_later_is_counted_but_replaces_nothing(
     assert_same_rows(latest.collect(), [(2, 2, 20), (1, 1, 5), (1, 2, None)])
 
 
-def test_small_batches_count_at_once_without_a_rewrite_and_once_after_a_broken_fold(spark, output):
-    def take(batch_id: int, fold_share: float) -> None:
-        lines = line_table(spark, {batch_id: [HEADER, raw_line(), raw_line(numero_de_obligacion=f"only {batch_id}")]})
-        corrections.upsert_batch(lines, batch_id, output, fold_share=fold_share)
+def test_one_line_is_upserted_at_once_into_its_bucket_alone_even_after_a_stop(spark, output, tmp_path):
+    many = [raw_line(numero_de_obligacion=str(number), valor_saldo_total="1") for number in range(300)]
+    corrections.upsert_batch(line_table(spark, {1: [HEADER, *many]}), 0, output)
+    before = data_files(f"{output}/latest")
 
-    def assert_holds(batches: int) -> None:
-        latest = corrections.read_latest_corrections(spark, output).select("versions", "file_id")
-        assert_same_rows(latest.collect(), [(batches, batches - 1), *[(1, batch) for batch in range(batches)]])
+    one = line_table(spark, {2: [HEADER, raw_line(valor_saldo_total="500")]})
+    corrections.upsert_batch(one, 1, output)
+    (rewritten,) = before.keys() - data_files(f"{output}/latest").keys()
+    # A stop in the middle of the exchange leaves the bucket missing.
+    Path(output, "latest", rewritten).parent.rename(tmp_path / "lost")
+    corrections.upsert_batch(one, 1, output)
 
-    take(0, fold_share=100)
-    table = data_files(f"{output}/latest")
-    take(1, fold_share=100)
-    assert table and data_files(f"{output}/latest") == table
-    assert_holds(2)
-
-    with pytest.MonkeyPatch.context() as patched, pytest.raises(StoppedError):
-        patched.setattr(corrections, "touch", stop)
-        take(2, fold_share=0)
-    take(2, fold_share=100)
-    assert_holds(3)
-
-    for _ in range(2):
-        take(3, fold_share=0)
-    assert_holds(4)
-    assert spark.read.parquet(f"{output}/latest").count() == 5
+    table = spark.read.parquet(f"{output}/latest").groupBy("versions", "valor_saldo_total").count()
+    assert_same_rows(table.collect(), [(1, 1.0, 299), (2, 500.0, 1)])
+    assert len(before) == corrections.DEFAULT_BUCKETS
 
 
 def test_streamed_scores_equal_batch_scores(spark, awkward_dir, arrive, output, progress):
