@@ -32,6 +32,9 @@ _WEIGHT = "class_weight"
 
 # A logistic iteration does so little per row that a task with fewer would mostly be overhead.
 _LOGISTIC_ROWS_PER_TASK = 100_000
+# These two decide which rows each tree draws, so they are constants and follow neither a setting nor the cluster.
+_TRAIN_ROWS_PER_TASK = 250_000
+_LEAST_TRAIN_TASKS = 8
 
 # The forest gets the label with both classes declared, which saves a scan and keeps two probabilities if one
 # class has no rows. The logistic model must not: it would then take a book without risk for one full of risk.
@@ -88,6 +91,12 @@ def estimators(settings: ModelSettings, seed: int, names: Sequence[str] = MODELS
     return {name: known[name]() for name in names}
 
 
+def _in_fixed_order(training: TrainingSet) -> DataFrame:
+    """The train rows laid out by their keys and their number alone, since the forest draws them task by task."""
+    tasks = max(math.ceil(training.size / _TRAIN_ROWS_PER_TASK), _LEAST_TRAIN_TASKS)
+    return training.rows.repartition(tasks, "record_key").sortWithinPartitions("record_key")
+
+
 def fit_models[Name](training: TrainingSet, unfitted: Mapping[Name, Estimator]) -> dict[Name, PipelineModel]:
     """Fit classifiers side by side, and return each behind its feature preparation.
 
@@ -97,7 +106,7 @@ def fit_models[Name](training: TrainingSet, unfitted: Mapping[Name, Estimator])
     if not training.size:
         raise ValueError("There are no train rows to fit a model on")
     encoding, scaling = training.preparation.encoding(), training.preparation.scaling()
-    vectors = encoding.transform(training.rows).select(FEATURES, LABEL, _WEIGHT).persist()
+    vectors = encoding.transform(_in_fixed_order(training)).select(FEATURES, LABEL, _WEIGHT).persist()
     try:
         logistic_tasks = math.ceil(vectors.count() / _LOGISTIC_ROWS_PER_TASK)
         declared = F.col(LABEL).alias(_DECLARED_LABEL, metadata=_TWO_CLASSES)

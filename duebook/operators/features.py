@@ -5,23 +5,27 @@ All code columns are learned in the same scan, and all numbers in the same few,
 
 from __future__ import annotations
 
+import itertools
+import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from duebook.cluster.session import run_together
+from duebook.cluster.skew import join_lookup, number_rows
+from duebook.cluster.workspace import materialise
 from duebook.functions.keys import TEST, TRAIN
 from duebook.functions.parsing import finite
-from duebook.functions.sql_text import sql_among, sql_text
+from duebook.functions.sql_text import sql_text
 from duebook.operators.medians import lower_medians
 from duebook.operators.modelling import side_counts
 from duebook.schema import CATEGORICAL_PREDICTORS, MISSING, NUMERIC_PREDICTORS, PREDICTORS
@@ -30,14 +34,8 @@ FEATURES = "features"
 SCALED_FEATURES = "scaled_features"
 UNSEEN = "__unknown"
 
-_TOKENS = "category_tokens"
-_SLOTS = "category_slots"
-
 _MEDIAN_TOLERANCE = 0.0005
 
-# More one-hot slots than this mean that free text or identifiers have got into a code column.
-MAX_CATEGORIES = 100_000
-
 
 def _number(name: str) -> str:
     """SQL for a predictor as a double; a ratio that has overflowed counts as missing."""
@@ -63,27 +61,31 @@ class NumericRule:
         return f"{self.filled(name)} / {self.deviation!r}D" if self.deviation else "0D"
 
 
+@dataclass(frozen=True)
+class OneHot:
+    """Per categorical predictor, the name of each of its slots, and the fitted stages that set them."""
+
+    slots: Mapping[str, Sequence[str]]
+    stages: Sequence[Transformer]
+
+
 @dataclass(frozen=True)
 class Preparation:
-    """Per categorical predictor its train values, commonest first, and per numeric predictor its rule."""
+    """The one-hot encoding of the categorical predictors, and the rule of each numeric one."""
 
-    categories: Mapping[str, Sequence[str]]
+    codes: OneHot
     numerics: Mapping[str, NumericRule]
 
     @property
     def feature_names(self) -> list[str]:
         """``predictor=value`` for each one-hot slot, then the names of the numeric predictors."""
-        slots = [f"{name}={value}" for name, values in self.categories.items() for value in (*values, UNSEEN)]
-        return [*slots, *self.numerics]
+        return [*itertools.chain.from_iterable(self.codes.slots.values()), *self.numerics]
 
     def encoding(self) -> PipelineModel:
         """The stages that both models share. They add :data:`FEATURES` to any rows that have the predictors."""
         numbers = {f"{name}_number": rule.filled(name) for name, rule in self.numerics.items()}
-        if not self.categories:
-            return PipelineModel([_adding(numbers), VectorAssembler(inputCols=list(numbers), outputCol=FEATURES)])
-        tokens, slots = _one_hot(self.categories)
-        assembler = VectorAssembler(inputCols=[_SLOTS, *numbers], outputCol=FEATURES)
-        return PipelineModel([_adding({_TOKENS: tokens, **numbers}), slots, assembler])
+        assembler = VectorAssembler(inputCols=[*_suffixed(self.codes.slots, "slots"), *numbers], outputCol=FEATURES)
+        return PipelineModel([_adding(_tokens(self.codes.slots) | numbers), *self.codes.stages, assembler])
 
     def scaling(self) -> Transformer:
         """The stage that adds :data:`SCALED_FEATURES`, in which the numbers have unit standard deviation."""
@@ -95,6 +97,25 @@ class Preparation:
         """Everything that it takes to add the column ``vector``, scaled or not."""
         return [*self.encoding().stages, *([self.scaling()] if vector == SCALED_FEATURES else [])]
 
+    def terms(self, coefficients: Iterable[float]) -> dict[str, Column]:
+        """For encoded rows: each predictor's part of the product of the scaled vector and ``coefficients``."""
+        remaining, terms = iter(coefficients), {}
+        for name, slots in self.codes.slots.items():
+            block = F.from_json(F.lit(json.dumps(list(itertools.islice(remaining, len(slots))))), "array<double>")
+            terms[name] = block[F.col(f"{name}_index").cast("int")]
+        for name, rule in self.numerics.items():
+            terms[name] = F.col(f"{name}_number") * rule.scale * next(remaining)
+        return terms
+
+
+def _suffixed(names: Iterable[str], suffix: str) -> list[str]:
+    return [f"{name}_{suffix}" for name in names]
+
+
+def _tokens(names: Iterable[str]) -> dict[str, str]:
+    """SQL for each code as ``predictor=value``, which also suits the encoder, as it refuses empty names."""
+    return {f"{name}_token": f"concat('{name}=', coalesce({name}, {sql_text(MISSING)}))" for name in names}
+
 
 def _adding(columns: Mapping[str, str]) -> Transformer:
     """A stage that adds ``columns``, each given as SQL."""
@@ -102,41 +123,34 @@ def _adding(columns: Mapping[str, str]) -> Transformer:
     return SQLTransformer(statement=f"SELECT *, {listed} FROM __THIS__")
 
 
-def _one_hot(categories: Mapping[str, Sequence[str]]) -> tuple[str, Transformer]:
-    """SQL for a row's tokens, one per predictor, and the stage that makes a sparse vector of slots from them.
-
-    One lookup so does the work of an indexer and an encoder per column. A block's last slot is for unseen values.
-    """
-    tokens, vocabulary = [], []
-    for name, values in categories.items():
-        value = f"coalesce({name}, {sql_text(MISSING)})"
-        tokens.append(f"IF({sql_among(value, values)}, concat('{name}=', {value}), '{name}')")
-        vocabulary += [*[f"{name}={known}" for known in values], name]
-    slots = CountVectorizerModel.from_vocabulary(vocabulary, inputCol=_TOKENS, outputCol=_SLOTS)
-    return f"array({', '.join(tokens)})", slots
-
-
 def category_index(split: DataFrame) -> DataFrame:
     """Every value of the categorical predictors with its index and its rows on each side.
 
-    Train values are numbered by frequency. Values seen only in test share the next index.
+    Train values are numbered by frequency, in many tasks if need be. Those seen only in test share the next index.
     """
     values = split.unpivot("side", list(CATEGORICAL_PREDICTORS), "column_name", "value")
-    counts = values.groupBy("column_name", "value").agg(*side_counts())
-    by_frequency = Window.partitionBy("column_name").orderBy(F.desc("train_rows"), "value")
-    index = F.count_if(F.col("train_rows") > 0).over(by_frequency.rowsBetween(Window.unboundedPreceding, -1))
-    return counts.select("column_name", "value", index.cast("int").alias("category_index"), "train_rows", "test_rows")
+    counts = materialise(values.groupBy("column_name", "value").agg(*side_counts()), "categories")
+    placed = number_rows(counts, ["column_name"], [F.desc("train_rows"), "value"], "place")
+    # One row per predictor.
+    known = F.broadcast(_train_values(counts))
+    index = F.least(F.col("place") - 1, "train_values").cast("int").alias("category_index")
+    return placed.join(known, "column_name").select("column_name", "value", index, "train_rows", "test_rows")
+
 
+def _train_values(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("column_name").agg(F.count_if(F.col("train_rows") > 0).alias("train_values"))
 
-def learn_categories(train: DataFrame, names: Sequence[str] = CATEGORICAL_PREDICTORS) -> dict[str, list[str]]:
-    """Each categorical predictor's values in the order of :func:`category_index`."""
+
+def learn_categories(train: DataFrame, names: Sequence[str] = CATEGORICAL_PREDICTORS) -> OneHot:
+    """One slot for each train value, in the order of :func:`category_index`, and one per predictor for all others."""
     if not names:
-        return {}
-    counts = train.unpivot([], list(names), "column_name", "value").groupBy("column_name", "value").count()
-    ordered = counts.orderBy(F.desc("count"), "value").take(MAX_CATEGORIES + 1)
-    if len(ordered) > MAX_CATEGORIES:
-        raise ValueError(f"The categorical predictors have over {MAX_CATEGORIES} values; screen them before training")
-    return {name: [row.value for row in ordered if row.column_name == name] for name in names}
+        return OneHot({}, ())
+    tokens = train.selectExpr(*[f"{sql} AS {name}" for name, sql in _tokens(names).items()])
+    indexes = _suffixed(names, "index")
+    indexer = StringIndexer(inputCols=tokens.columns, outputCols=indexes, handleInvalid="keep").fit(tokens)
+    encoder = OneHotEncoder(inputCols=indexes, outputCols=_suffixed(names, "slots"), dropLast=False)
+    slots = {name: [*labels, f"{name}={UNSEEN}"] for name, labels in zip(names, indexer.labelsArray, strict=True)}
+    return OneHot(slots, (indexer, encoder.fit(indexer.transform(tokens))))
 
 
 def learn_numerics(
@@ -180,11 +194,16 @@ def learn_preparation(
     return Preparation(*run_together(train.sparkSession, *lessons))
 
 
-def hot_positions(rows: DataFrame, categories: Mapping[str, Sequence[str]]) -> DataFrame:
-    """For each record, the number of one-hot slots and which of them are set."""
-    tokens, slots = _one_hot(categories)
-    encoded = slots.transform(rows.withColumn(_TOKENS, F.expr(tokens))).withColumn("vector", F.unwrap_udt(_SLOTS))
-    return encoded.selectExpr("record_key", "vector.size AS width", "vector.indices AS hot_positions")
+def hot_positions(split: DataFrame) -> DataFrame:
+    """For each record, the number of one-hot slots and which of them are set. The values stay in a table."""
+    index = materialise(category_index(split), "categories")
+    known, start, positions = dict(_train_values(index).collect()), 0, []
+    for name in CATEGORICAL_PREDICTORS:
+        own = index.where(f"column_name = '{name}'").selectExpr(f"value AS {name}", f"category_index AS {name}_index")
+        split = join_lookup(split, own, [name])
+        positions.append(start + F.col(f"{name}_index"))
+        start += known.get(name, 0) + 1
+    return split.select("record_key", F.lit(start).alias("width"), F.array(*positions).alias("hot_positions"))
 
 
 def scale_numerics(rows: DataFrame, numerics: Mapping[str, NumericRule]) -> DataFrame:

@@ -21,7 +21,7 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-hot slots that each model row sets."""
     split = materialise(split_frame(TRUSTED.read(spark, data_dir), predictors=CATEGORICAL_PREDICTORS), "codes")
-    return features.hot_positions(split, features.learn_categories(rows_on(split, TRAIN)))
+    return features.hot_positions(split)
 
 
 def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.sql import functions as F
 
-from duebook.cluster.session import run_together
+from duebook.cluster.session import CROWDED_ROWS, own_session, run_together
 from duebook.functions.keys import obligation_key, split_side
 from duebook.operators import classifiers, features
 from duebook.operators.cleaning import clean_delivery
 from duebook.operators.modelling import model_frame, rows_on, split_frame
 from duebook.plans import feature_tables, score, studies, train
+from duebook.queries import features as feature_queries
 from duebook.queries import models, streams
 from duebook.queries.inputs import RAW, TRUSTED
 from duebook.schema import FOREST, LOGISTIC, MODELS, PERIOD, PREDICTORS, SCORE_COLUMNS
@@ -229,11 +230,35 @@ def test_a_saved_preparation_gives_the_stored_vectors_again(spark, awkward_dir,
         assert dict(again["record_key", vector].collect()) == dict(written["record_key", "features"].collect())
 
 
-def test_training_says_what_it_lacks(spark, empty_dir, monkeypatch):
+def test_training_says_what_it_lacks(spark, empty_dir):
     with pytest.raises(ValueError, match="no train rows"):
         train.fit_run(TRUSTED.read(spark, empty_dir))
     with pytest.raises(ValueError, match=f"lacks these predictors: {PREDICTORS[0]}"):
         train.fit_run(TRUSTED.read(spark, empty_dir).drop(PREDICTORS[0]))
-    monkeypatch.setattr(features, "MAX_CATEGORIES", 5)
-    with pytest.raises(ValueError, match="screen them"):
-        features.learn_categories(spark.range(6).selectExpr("string(id) AS destino"), ["destino"])
+
+
+def test_the_forest_depends_on_the_train_rows_alone(spark, sample_dir):
+    experiment = Experiment(models=ModelSettings(rf_trees=5, rf_max_depth=4))
+
+    def scores(book) -> dict:
+        scored = train.fit_run(book, experiment, [FOREST]).held_out_scores()
+        return dict(scored["record_key", "risk_probability"].collect())
+
+    other = own_session(spark, {CROWDED_ROWS.key: "3", "spark.sql.shuffle.partitions": "3"})
+    book = TRUSTED.read(other, sample_dir)
+    renamed = book.withColumn("numero_de_obligacion", F.concat(F.lit("new "), F.monotonically_increasing_id()))
+    test_only = renamed.where(split_side(obligation_key(experiment.salt), experiment.test_size) == "test")
+    assert scores(TRUSTED.read(spark, sample_dir)).items() < scores(test_only.union(book)).items()
+
+
+def test_over_a_hundred_thousand_categories_are_encoded_and_fitted(spark, tmp_path):
+    distinct = {"numero_de_obligacion": F.col("id").cast("string"), "destino": F.col("id").cast("string")}
+    one = trusted_table(spark, trusted_row()).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(150_000))))
+    book = one.repartition(8).withColumns(distinct | {"numero_dias_mora": F.col("id") % 2 * 45}).drop("id")
+    stored(book, TRUSTED.location(str(tmp_path)))
+
+    encoded = feature_queries.one_hot_encode(spark, str(tmp_path))
+    rows, width, used = encoded.selectExpr("count(*)", "max(width)", "count(DISTINCT hot_positions[8])").first()
+    assert (rows, width) == (150_000, used + 18) and used > 100_000
+    run = train.fit_run(TRUSTED.read(spark, str(tmp_path)), Experiment(models=QUICK), [LOGISTIC])
+    assert len(run.feature_names) == run.models[LOGISTIC].stages[-1].numFeatures == width + 8
