@@ -43,17 +43,24 @@ def confusion_matrix(scores: DataFrame) -> DataFrame:
 
 
 def verdict_metrics(scores: DataFrame, groups: Sequence[str] = RUN_AND_MODEL, copies: str | None = None) -> DataFrame:
-    """Per group: ``test_rows``, the :data:`OUTCOMES`, the :data:`QUALITY` ratios and the :data:`EXPOSURES`.
+    """Per group: the :func:`verdict_totals` and the :data:`QUALITY` ratios."""
+    totals = [total.alias(name) for name, total in verdict_totals(scores, copies).items()]
+    return with_quality(scores.groupBy(*groups).agg(*totals))
 
-    A ratio without a divisor is 0. Scores without a balance, like published ones, expose one unit each.
-    """
-    priced = scores if _BALANCE in scores.columns else scores.withColumn(_BALANCE, F.lit(1.0))
+
+def verdict_totals(scores: DataFrame, copies: str | None = None) -> dict[str, Column]:
+    """Aggregates for ``test_rows``, the :data:`OUTCOMES` and, if the scores have balances, the :data:`EXPOSURES`."""
     is_outcome = {name: _outcome() == code for code, name in enumerate(OUTCOMES)}
-    totals = priced.groupBy(*groups).agg(
-        count_rows(copies).alias("test_rows"),
-        *[count_rows(copies, holds).alias(name) for name, holds in is_outcome.items()],
-        *[sum_or_zero(_BALANCE, is_outcome[error]).alias(f"{error}_saldo_expuesto") for error in ("fn", "fp")],
-    )
+    priced_errors = ("fn", "fp") if _BALANCE in scores.columns else ()
+    return {
+        "test_rows": count_rows(copies),
+        **{name: count_rows(copies, holds) for name, holds in is_outcome.items()},
+        **{f"{error}_saldo_expuesto": sum_or_zero(_BALANCE, is_outcome[error]) for error in priced_errors},
+    }
+
+
+def with_quality(totals: DataFrame) -> DataFrame:
+    """Add the :data:`QUALITY` ratios to :func:`verdict_totals`. A ratio without a divisor is 0."""
     tn, fp, fn, tp = map(F.col, OUTCOMES)
     return totals.withColumns(
         {

@@ -8,17 +8,17 @@ bands above it are added. The cuts only spread the work; no score is rounded or
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.cluster.session import shuffle_partitions
-from duebook.cluster.skew import join_lookup, number_rows, planning_sample
+from duebook.cluster.session import CROWDED_ROWS
+from duebook.cluster.skew import join_lookup, number_rows
 from duebook.cluster.workspace import materialise
 from duebook.functions.measures import ratio_or_zero, sum_or_zero
-from duebook.operators.evaluation import EXPOSURES, OUTCOMES, QUALITY, verdict_metrics
+from duebook.operators.evaluation import QUALITY, verdict_totals, with_quality
 from duebook.operators.reshape import stack
 from duebook.schema import RUN_AND_MODEL
 
@@ -27,15 +27,23 @@ RECALL_TARGETS = (80, 90, 95, 99)
 _SCORE = "risk_probability"
 # The band comes first because sorts are fastest when their first key tells most rows apart.
 _BAND = ("band", *RUN_AND_MODEL)
-_BANDS_PER_PARTITION = 8
+# More scores make the bands larger and not more numerous, so the sample stays below a million numbers.
+_MOST_BANDS = 2**16
+_SAMPLED_PER_BAND = 12
 
 
-def _score_bands(scores: DataFrame) -> Bucketizer:
-    """A transformer that adds ``band``, which rises with the score."""
-    bands = _BANDS_PER_PARTITION * shuffle_partitions(scores.sparkSession)
-    steps = [step / bands for step in range(1, bands)]
-    cuts = planning_sample(scores.select(_SCORE)).approxQuantile(_SCORE, steps, 0.25 / bands)
-    return Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol=_SCORE, outputCol="band")
+def _in_bands(scores: DataFrame) -> DataFrame:
+    """Add ``band``, which rises with the score. The bands follow from the number of scores, not from the cluster."""
+    # Adding zero turns -0.0, which would sort below 0.0, into 0.0.
+    scores = scores.withColumn(_SCORE, F.col(_SCORE) + 0.0)
+    rows = scores.count()
+    bands = min(math.ceil(rows / CROWDED_ROWS.of(scores.sparkSession)), _MOST_BANDS)
+    sample = []
+    if bands > 1:
+        drawn = scores.select(_SCORE).sample(min(1.0, bands * _SAMPLED_PER_BAND / rows), seed=0)
+        sample = drawn.dropna().toArrow()[_SCORE].sort().to_pylist()
+    cuts = sorted({-math.inf, 0.0, *sample[_SAMPLED_PER_BAND::_SAMPLED_PER_BAND], math.inf})
+    return Bucketizer(splits=cuts, inputCol=_SCORE, outputCol="band").transform(scores)
 
 
 def _in_higher_bands(name: str) -> Column:
@@ -47,25 +55,27 @@ def _in_all_bands(name: str) -> Column:
     return F.sum(name).over(Window.partitionBy(*RUN_AND_MODEL))
 
 
-def score_curve(scores: DataFrame, **further_measures: Column) -> DataFrame:
+def score_curve(scores: DataFrame, totals: Mapping[str, Column] | None = None, **further_measures: Column) -> DataFrame:
     """One row per run, model and distinct score, measuring the rows that have it.
 
     The measures are ``positives``, ``negatives`` and any further aggregates. Each also comes
     as ``flagged_<measure>``, over this and all higher scores, and as ``all_<measure>``.
+    The sums or counts in ``totals`` come only in that last form, which costs neither a scan nor a shuffle.
     """
+    totals = totals or {}
     measures = {
         "positives": F.count_if(F.col("actual_label") == 1),
         "negatives": F.count_if(F.col("actual_label") == 0),
         **further_measures,
     }
     named = [measure.alias(name) for name, measure in measures.items()]
-    banded = _score_bands(scores).transform(scores)
+    banded = _in_bands(scores)
     points = banded.groupBy(*_BAND, _SCORE).agg(*named)
-    band_totals = banded.groupBy(*_BAND).agg(*named)
+    band_totals = banded.groupBy(*_BAND).agg(*named, *[total.alias(name) for name, total in totals.items()])
     context = band_totals.select(
         *_BAND,
         *[_in_higher_bands(name).alias(f"higher_{name}") for name in measures],
-        *[_in_all_bands(name).alias(f"all_{name}") for name in measures],
+        *[_in_all_bands(name).alias(f"all_{name}") for name in (*measures, *totals)],
     )
     downwards = Window.partitionBy(*_BAND).orderBy(F.desc(_SCORE)).rowsBetween(Window.unboundedPreceding, 0)
     within_band = points.withColumns({f"band_{name}": F.sum(name).over(downwards) for name in measures})
@@ -74,12 +84,12 @@ def score_curve(scores: DataFrame, **further_measures: Column) -> DataFrame:
         _SCORE,
         *measures,
         *[(F.col(f"higher_{name}") + F.col(f"band_{name}")).alias(f"flagged_{name}") for name in measures],
-        *[f"all_{name}" for name in measures],
+        *[f"all_{name}" for name in (*measures, *totals)],
     )
 
 
-def curve_areas(scores: DataFrame) -> DataFrame:
-    """Per run and model: the exact areas under the ROC and the precision-recall curve.
+def curve_areas(scores: DataFrame, **totals: Column) -> DataFrame:
+    """Per run and model: the exact areas under the ROC and the precision-recall curve, and any ``totals``.
 
     Tied scores enter together. Without positives both are 0; without negatives both are 1.
     """
@@ -88,7 +98,7 @@ def curve_areas(scores: DataFrame) -> DataFrame:
     precision = caught / flagged
     previous_precision = F.coalesce(F.try_divide(caught - positives, flagged - positives - negatives), precision)
     sums = (
-        score_curve(scores)
+        score_curve(scores, totals)
         .groupBy(*RUN_AND_MODEL)
         .agg(
             F.sum(positives).alias("positives"),
@@ -96,6 +106,7 @@ def curve_areas(scores: DataFrame) -> DataFrame:
             F.count("*").alias("curve_points"),
             F.sum(negatives * (caught - positives / 2)).alias("ordered_pairs"),
             F.sum(positives * (precision + previous_precision) / 2).alias("precision_sum"),
+            *[F.max(f"all_{name}").alias(name) for name in totals],
         )
     )
     share_ordered = F.try_divide("ordered_pairs", positives.cast("double") * negatives)
@@ -106,13 +117,19 @@ def curve_areas(scores: DataFrame) -> DataFrame:
         "curve_points",
         F.coalesce(share_ordered, (positives > 0).cast("double")).alias("auc_roc"),
         ratio_or_zero(F.col("precision_sum"), positives).alias("auc_pr"),
+        *totals,
     )
 
 
 def metrics_table(scores: DataFrame) -> DataFrame:
-    """The full comparison of every run and model: quality ratios, curve areas, outcomes and exposures."""
-    both = verdict_metrics(scores).join(curve_areas(scores), list(RUN_AND_MODEL))
-    return both.select(*RUN_AND_MODEL, "test_rows", *QUALITY, "auc_roc", "auc_pr", *OUTCOMES, *EXPOSURES)
+    """The full comparison of every run and model: quality ratios, curve areas, outcomes and exposures.
+
+    Scores without balances, like published ones, have no exposures.
+    """
+    totals = verdict_totals(scores)
+    test_rows, *outcomes_and_exposures = totals
+    metrics = with_quality(curve_areas(scores, **totals))
+    return metrics.select(*RUN_AND_MODEL, test_rows, *QUALITY, "auc_roc", "auc_pr", *outcomes_and_exposures)
 
 
 def model_ranking(metrics: DataFrame) -> DataFrame:
@@ -173,7 +190,7 @@ def score_deciles(scores: DataFrame) -> DataFrame:
         F.sum(_SCORE).alias("score_sum"),
         F.sum("valor_saldo_total").alias("saldo"),
     ]
-    banded = _score_bands(scores).transform(scores)
+    banded = _in_bands(scores)
     placed = {"higher_rows": _in_higher_bands("registros"), "all_rows": _in_all_bands("registros")}
     bands = materialise(banded.groupBy(*_BAND).agg(*totals).withColumns(placed), "score-bands")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.periods import Period
-from duebook.operators import debtors, portfolio
+from duebook.operators import debtors, outlook, portfolio
 from duebook.operators.cleaning import clean_delivery
 from duebook.operators.target import labelled_rows
 from duebook.queries.inputs import RAW, TRUSTED
@@ -40,7 +40,7 @@ def bucket_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_risk_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many healthy obligations of each rating are at risk one, two and three months later."""
-    return portfolio.forward_risk_rates(labelled_rows(TRUSTED.read(spark, data_dir)))
+    return outlook.forward_risk_rates(TRUSTED.read(spark, data_dir))
 
 
 def debtor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

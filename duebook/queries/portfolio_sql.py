@@ -99,20 +99,26 @@ FROM (SELECT *, avg(label) OVER (PARTITION BY fecha_corte) AS book_rate FROM {la
 GROUP BY fecha_corte, grant_year"""
 
 FORWARD_RISK_RATES_SQL = f"""
-WITH states AS (
+WITH judged AS (
     SELECT numero_de_obligacion AS number, month_no, anio, mes, max(label) AS at_risk,
         max(calificacion) AS calificacion, max(valor_saldo_total) AS saldo
     FROM {labelled(_DATED)} WHERE numero_de_obligacion <> '' GROUP BY ALL
-), followed AS (
-    SELECT *, EXISTS (
-        SELECT 1 FROM states AS later
-        WHERE later.number = own.number AND later.at_risk = 1
-            AND later.month_no BETWEEN own.month_no + 1 AND own.month_no + own.horizon_months
-    ) AS turned
-    FROM (SELECT *, unnest([1, 2, 3]) AS horizon_months FROM states WHERE at_risk = 0) AS own
-    WHERE month_no + horizon_months IN (SELECT month_no FROM states)
+), states AS (
+    SELECT number, month_no, CASE
+        WHEN at_risk = 1 THEN 'risk' WHEN at_risk = 0 THEN 'healthy' WHEN is_closed THEN 'closed' ELSE 'special'
+    END AS state
+    FROM (SELECT numero_de_obligacion AS number, month_no, bool_and(credito_cerrado) AS is_closed
+          FROM {_DATED} GROUP BY ALL) LEFT JOIN judged USING (number, month_no)
+), counted AS (
+    SELECT anio, mes, calificacion, horizon_months, count(*) AS healthy_obligations,
+        count(*) FILTER (state <> 'special') AS known_outcomes, count(*) FILTER (state = 'risk') AS turned_risky,
+        count(*) FILTER (state = 'closed') AS closed, count(*) FILTER (state = 'special') AS special_code,
+        count(*) FILTER (state IS NULL) AS "absent", coalesce(sum(saldo) FILTER (state = 'risk'), 0) AS turned_saldo
+    FROM (SELECT *, unnest([1, 2, 3]) AS horizon_months FROM judged WHERE at_risk = 0) AS own
+    LEFT JOIN states AS later ON later.number = own.number AND later.month_no = own.month_no + own.horizon_months
+    GROUP BY anio, mes, calificacion, horizon_months HAVING count(state) > 0
 )
-SELECT anio, mes, calificacion, horizon_months, count(*) AS healthy_obligations,
-    count(*) FILTER (turned) AS turned_risky, avg(turned::INT) AS forward_rate,
-    coalesce(sum(saldo) FILTER (turned), 0) AS turned_saldo
-FROM followed GROUP BY ALL"""
+SELECT * EXCLUDE (turned_saldo),
+    CASE WHEN 2 * known_outcomes >= healthy_obligations THEN turned_risky / known_outcomes END AS forward_rate,
+    turned_saldo
+FROM counted"""

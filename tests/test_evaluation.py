@@ -19,8 +19,16 @@ def test_quality_and_exposure_of_a_known_confusion_matrix(spark):
     assert [row[name] for name in evaluation.QUALITY] == pytest.approx([16 / 22, 0.75, 0.6, 2 / 3])
     assert [row[name] for name in evaluation.EXPOSURES] == [40.0, 20.0]
 
-    unpriced = evaluation.verdict_metrics(scores.drop("valor_saldo_total")).first()
-    assert [unpriced[name] for name in evaluation.EXPOSURES] == [4.0, 2.0]
+
+def test_scores_without_balances_report_no_exposure(spark):
+    metrics = ranking.metrics_table(score_table(spark, [(1, 0.1), (0, 0.9)]).drop("valor_saldo_total"))
+    assert set(metrics.columns).isdisjoint(evaluation.EXPOSURES)
+    assert metrics.select("fn", "fp").first() == (1, 1)
+
+
+def test_both_zeros_are_one_score(spark):
+    areas = ranking.curve_areas(score_table(spark, [(1, 0.0), (0, -0.0)])).first()
+    assert (areas.auc_roc, areas.curve_points) == (0.5, 1)
 
 
 def test_a_model_that_flags_nothing_has_zeros_and_no_nulls(spark):

@@ -6,10 +6,12 @@ import re
 
 import pytest
 
+from duebook.cluster.session import CROWDED_ROWS, own_session
 from duebook.functions.periods import Period, in_periods
+from duebook.operators import ranking
 from duebook.operators.cleaning import clean_delivery
 from duebook.queries.index import ready_made_queries
-from duebook.queries.inputs import RAW, TRUSTED
+from duebook.queries.inputs import RAW, SCORES, TRUSTED
 from duebook.sources.zones import read_zone, write_zone
 from tests.helpers import plan_of
 
@@ -80,3 +82,10 @@ def test_choosing_periods_prunes_the_folders_of_a_zone(verbose, small_dir, tmp_p
 def test_choosing_periods_reaches_the_scan_of_a_flat_table(verbose, small_dir):
     plan = plan_of(ready_made_queries()["collections_worklist"](verbose, small_dir))
     assert re.search(r"PushedFilters: \[.*EqualTo\(anio,2026\).*In\(mes", plan)
+
+
+def test_the_metrics_take_two_scans_and_bands_that_ignore_the_size_of_the_cluster(verbose, small_dir):
+    large = own_session(verbose, {"spark.sql.shuffle.partitions": "20000", CROWDED_ROWS.key: "100"})
+    scores = SCORES.read(large, small_dir)
+    assert plan_of(ranking.metrics_table(scores)).count("FileScan") == 2
+    assert 2 < len({row.band for row in ranking._in_bands(scores).collect()}) < 2 * scores.count() / 100
