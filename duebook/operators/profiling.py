@@ -11,62 +11,61 @@ from duebook.functions.keys import fingerprint
 from duebook.functions.measures import count_rows
 from duebook.functions.parsing import is_blank
 from duebook.functions.sql_text import sql_name
+from duebook.operators.reshape import as_rows
 from duebook.schema import CODE_COLUMNS, INTEGER_COLUMNS, PERSONAL_COLUMNS, RAW_COLUMNS
 
-# What tally counts besides the code columns.
-BLANKS, REPEATS = "blanks", "repeats"
-EVERYTHING = (*CODE_COLUMNS, BLANKS, REPEATS)
+# With 2**14 registers a sketch is all but exact up to a thousand values, and within about 1 % beyond.
+_SKETCH_BITS = 14
 
 
 def without_personal_columns(rows: DataFrame) -> DataFrame:
     return rows.drop(*PERSONAL_COLUMNS)
 
 
-def tally(raw: DataFrame, topics: Sequence[str] = EVERYTHING) -> DataFrame:
-    """From one scan, the ``count`` of rows per ``column_name`` and ``value``: all that the profile's reports need.
+def column_totals(raw: DataFrame) -> DataFrame:
+    """One row with each column's blanks and each code column's different values. Every task sends just one row."""
+    blanks = [f"count_if({is_blank(name)}) AS blank_{name}" for name in RAW_COLUMNS]
+    # A sketch would skip empty text, so each value gets a prefix.
+    sketches = {name: f"hll_sketch_agg(concat('=', {name}), {_SKETCH_BITS})" for name in CODE_COLUMNS}
+    distinct = [f"hll_sketch_estimate({sketch}) AS distinct_{name}" for name, sketch in sketches.items()]
+    return raw.selectExpr("count(*) AS total", *blanks, *distinct)
 
-    Each of ``topics`` is a code column or one of these two:
 
-    - :data:`BLANKS`, whose value has a bit for each column that is blank in the row.
-    - :data:`REPEATS`, whose value says how often the row's non-personal columns occur in ``raw``.
-      Rows are compared by a 128-bit fingerprint, which is a fraction of their size in the shuffle.
-      Even among a trillion rows, the chance that any two different ones share theirs is about one in 10**15.
-    """
-    blanks = " + ".join(f"IF({is_blank(name)}, {1 << bit}L, 0)" for bit, name in enumerate(RAW_COLUMNS))
-    halves = [F.hex(fingerprint(without_personal_columns(raw).columns, half)) for half in (0, 1)]
-    values = raw.withColumns({BLANKS: F.expr(blanks), REPEATS: F.concat_ws(" ", *halves)})
-    counts = count_values(values, topics)
-    if REPEATS not in topics:
-        return counts
-    value = F.when(F.col("column_name") == REPEATS, F.col("count").cast("string")).otherwise(F.col("value"))
-    return counts.groupBy("column_name", value.alias("value")).agg(F.sum("count").alias("count"))
-
-
-def null_profile(counts: DataFrame) -> DataFrame:
-    """From :func:`tally`: how many values of each column are null, empty or only spaces."""
-    per_column = ", ".join(
-        f"'{name}', coalesce(sum(count * getbit(bigint(value), {bit})), 0)" for bit, name in enumerate(RAW_COLUMNS)
-    )
-    patterns = counts.where(F.col("column_name") == BLANKS)
-    totals = patterns.selectExpr(f"map({per_column}) AS nulls", "sum(count) AS total")
-    nulls = totals.select(F.explode("nulls").alias("column_name", "null_count"), "total")
+def null_profile(totals: DataFrame) -> DataFrame:
+    """From :func:`column_totals`: how many values of each column are null, empty or only spaces."""
+    per_column = as_rows({"column_name": name, "null_count": F.col(f"blank_{name}")} for name in RAW_COLUMNS)
+    nulls = totals.select(per_column, "total")
     return nulls.select("column_name", "null_count", F.try_divide("null_count", "total").alias("null_pct"))
 
 
-def cardinality_profile(counts: DataFrame) -> DataFrame:
-    """From :func:`tally`: how many different values each code column has. Codes are too few to need a sketch."""
-    per_column = ", ".join(f"'{name}', count_if(column_name = '{name}' AND value IS NOT NULL)" for name in CODE_COLUMNS)
-    totals = counts.selectExpr(f"map({per_column}) AS cardinalities")
-    return totals.select(F.explode("cardinalities").alias("column_name", "approx_distinct"))
+def cardinality_profile(totals: DataFrame) -> DataFrame:
+    """From :func:`column_totals`: about how many different values each code column has."""
+    return totals.select(
+        as_rows({"column_name": name, "approx_distinct": F.col(f"distinct_{name}")} for name in CODE_COLUMNS)
+    )
+
+
+def repeat_totals(raw: DataFrame, codes: Sequence[str] = ()) -> DataFrame:
+    """Per combination of ``codes``: its rows (``copies``), the different ones among them, and those that repeat.
+
+    Personal columns do not count. Rows are compared by a 128-bit fingerprint, which is a fraction of their size in
+    the shuffle. Even among a trillion rows, the chance that two different ones share theirs is one in 10**15.
+    """
+    halves = [fingerprint(without_personal_columns(raw).columns, half).alias(f"half_{half}") for half in (0, 1)]
+    sizes = raw.groupBy(*halves, *codes).count()
+    return sizes.groupBy(*codes).agg(
+        count_rows("count").alias("copies"),
+        F.count("*").alias("different"),
+        F.count_if(F.col("count") > 1).alias("repeated"),
+    )
 
 
-def duplicate_profile(counts: DataFrame) -> DataFrame:
-    """From :func:`tally`, one row: how many rows merely repeat another in all their non-personal columns."""
-    sizes = counts.where(F.col("column_name") == REPEATS).selectExpr("*", "count DIV bigint(value) AS groups")
-    return sizes.agg(
-        count_rows("count").alias("total_rows"),
-        count_rows("groups", F.col("value") != "1").alias("duplicate_groups"),
-        (count_rows("count") - count_rows("groups")).alias("duplicate_rows"),
+def duplicate_profile(repeats: DataFrame) -> DataFrame:
+    """From :func:`repeat_totals`, one row: how many rows merely repeat another in all their non-personal columns."""
+    return repeats.agg(
+        count_rows("copies").alias("total_rows"),
+        count_rows("repeated").alias("duplicate_groups"),
+        (count_rows("copies") - count_rows("different")).alias("duplicate_rows"),
     )
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cluster.filesystem import size_of
-from duebook.cluster.workspace import temporary_table, temporary_tables
+from duebook.cluster.session import run_together
+from duebook.cluster.workspace import materialise, temporary_tables
 from duebook.operators import profiling
 from duebook.operators.reshape import as_facts, stack
 from duebook.schema import STATUS_COLUMNS
@@ -26,26 +28,31 @@ def profile_delivery(
     return write_profile(read_delivery(spark, source), output, cutoff)
 
 
+@temporary_tables()
 def write_profile(delivery: Delivery, output: str, cutoff: datetime.date) -> dict[str, DataFrame]:
-    """Replace the reports in ``output`` and return them by name, as written. The rows are scanned once."""
+    """Replace the reports in ``output`` and return them by name, as written. Two scans run side by side."""
     facts = {
         "columns": len(delivery.rows.columns),
         "bytes": size_of(delivery.rows.sparkSession, delivery.location),
         "expected_columns_match": delivery.header_matches,
         "cut_off_date": cutoff,
     }
-    with temporary_table(profiling.tally(delivery.rows), "profile") as counts:
-        return write_reports(_reports(counts, facts), output)
+    totals, repeats = run_together(
+        delivery.rows.sparkSession,
+        partial(materialise, profiling.column_totals(delivery.rows), "totals"),
+        partial(materialise, profiling.repeat_totals(delivery.rows, STATUS_COLUMNS), "repeats"),
+    )
+    return write_reports(_reports(totals, repeats, facts), output)
 
 
-def _reports(counts: DataFrame, facts: Mapping[str, object]) -> dict[str, Report]:
-    duplicates = profiling.duplicate_profile(counts)
+def _reports(totals: DataFrame, repeats: DataFrame, facts: Mapping[str, object]) -> dict[str, Report]:
+    distributions = profiling.rank_values(profiling.count_values(repeats, STATUS_COLUMNS, "copies"))
     return {
-        "summary": Report(duplicates.select(as_facts({"rows": F.col("total_rows"), **facts}))),
-        "nulls": Report(profiling.null_profile(counts)),
-        "duplicates": Report(duplicates),
-        "cardinality": Report(profiling.cardinality_profile(counts)),
-        **distribution_reports(profiling.rank_values(counts), STATUS_COLUMNS, "distribution"),
+        "summary": Report(totals.select(as_facts({"rows": F.col("total"), **facts}))),
+        "nulls": Report(profiling.null_profile(totals)),
+        "duplicates": Report(profiling.duplicate_profile(repeats)),
+        "cardinality": Report(profiling.cardinality_profile(totals)),
+        **distribution_reports(distributions, STATUS_COLUMNS, "distribution"),
     }
 
 

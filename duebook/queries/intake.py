@@ -13,7 +13,7 @@ from duebook.plans.export import export_lines
 from duebook.plans.ingest import ingest_files
 from duebook.plans.profile import profile_delivery, profile_figures
 from duebook.queries.inputs import CATALOG, LINES, RAW, SHEETS
-from duebook.schema import CODE_COLUMNS, STATUS_COLUMNS
+from duebook.schema import STATUS_COLUMNS
 
 
 def inspect_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,22 +45,22 @@ def profile_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and blank values in each column of the delivery."""
-    return profiling.null_profile(profiling.tally(RAW.read(spark, data_dir), [profiling.BLANKS]))
+    return profiling.null_profile(profiling.column_totals(RAW.read(spark, data_dir)))
 
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surplus copies of rows in the delivery, judged on the non-personal columns."""
-    return profiling.duplicate_profile(profiling.tally(RAW.read(spark, data_dir), [profiling.REPEATS]))
+    return profiling.duplicate_profile(profiling.repeat_totals(RAW.read(spark, data_dir)))
 
 
 def profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different values in each code column of the delivery."""
-    return profiling.cardinality_profile(profiling.tally(RAW.read(spark, data_dir), CODE_COLUMNS))
+    return profiling.cardinality_profile(profiling.column_totals(RAW.read(spark, data_dir)))
 
 
 def profile_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered states, sub-states and ratings, ranked by frequency."""
-    return profiling.rank_values(profiling.tally(RAW.read(spark, data_dir), STATUS_COLUMNS))
+    return profiling.rank_values(profiling.count_values(RAW.read(spark, data_dir), STATUS_COLUMNS))
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:

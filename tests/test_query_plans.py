@@ -89,3 +89,8 @@ def test_the_metrics_take_two_scans_and_bands_that_ignore_the_size_of_the_cluste
     scores = SCORES.read(large, small_dir)
     assert plan_of(ranking.metrics_table(scores)).count("FileScan") == 2
     assert 2 < len({row.band for row in ranking._in_bands(scores).collect()}) < 2 * scores.count() / 100
+
+
+@pytest.mark.parametrize("name", ["profile_nulls", "profile_cardinality"])
+def test_column_profiles_shuffle_no_keys(verbose, small_dir, name):
+    assert "hashpartitioning" not in plan_of(ready_made_queries()[name](verbose, small_dir))
