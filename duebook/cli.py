@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import datetime
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -269,7 +270,9 @@ def run_month(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command(_query_option, "tables", "output")
 def run_query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the result of a ready-made query as Parquet."""
-    replace_table(ready_made_queries()[args.query](spark, args.tables), args.output)
+    query = ready_made_queries()[args.query]
+    secret = {"salt": key_salt()} if "salt" in inspect.signature(query).parameters else {}
+    replace_table(query(spark, args.tables, **secret), args.output)
     return read_table(spark, args.output).selectExpr("count(*) AS stored_rows")
 
 

@@ -1,5 +1,6 @@
 """Ready-made queries over a folder of tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 A query that runs a job writes to working storage; use :mod:`duebook.plans` to keep the outputs.
+One that makes record keys also takes a ``salt``. Its default is public, so pass a secret one for real data.
 The ``*_sql`` modules state the same results in DuckDB's SQL, independently, for the tests to compare.
 """

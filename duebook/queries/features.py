@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.cluster.workspace import materialise, new_workspace
@@ -11,30 +13,36 @@ from duebook.operators.modelling import rows_on, split_frame
 from duebook.plans.feature_tables import store_feature_vectors, store_imputed_rows
 from duebook.queries.inputs import TRUSTED
 from duebook.schema import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS
+from duebook.settings import DEFAULT_SALT, Experiment
+
+
+def _split(spark: SparkSession, data_dir: str, salt: str, predictors: Sequence[str]) -> DataFrame:
+    return split_frame(TRUSTED.read(spark, data_dir), Experiment(salt=salt), predictors)
 
 
-def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_index(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """The frequency-ordered index of every categorical value, learned on train rows."""
-    return features.category_index(split_frame(TRUSTED.read(spark, data_dir), predictors=CATEGORICAL_PREDICTORS))
+    return features.category_index(_split(spark, data_dir, salt, CATEGORICAL_PREDICTORS))
 
 
-def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_encode(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """The one-hot slots that each model row sets."""
-    split = materialise(split_frame(TRUSTED.read(spark, data_dir), predictors=CATEGORICAL_PREDICTORS), "codes")
+    split = materialise(_split(spark, data_dir, salt, CATEGORICAL_PREDICTORS), "codes")
     return features.hot_positions(split)
 
 
-def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_medians(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Fill null numeric predictors with train medians, and show each median and what it filled."""
-    return store_imputed_rows(spark, TRUSTED.location(data_dir), new_workspace(spark, "imputed"))
+    return store_imputed_rows(spark, TRUSTED.location(data_dir), new_workspace(spark, "imputed"), Experiment(salt=salt))
 
 
-def scale_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_numerics(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Each model row's numeric predictors at the unit standard deviation that the logistic model needs."""
-    split = materialise(split_frame(TRUSTED.read(spark, data_dir), predictors=NUMERIC_PREDICTORS), "numbers")
+    split = materialise(_split(spark, data_dir, salt, NUMERIC_PREDICTORS), "numbers")
     return features.scale_numerics(split, features.learn_numerics(rows_on(split, TRAIN), exact_medians=True))
 
 
-def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_features(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Store both models' feature vectors, and show the name and use of every position."""
-    return store_feature_vectors(spark, TRUSTED.location(data_dir), new_workspace(spark, "features"))
+    output = new_workspace(spark, "features")
+    return store_feature_vectors(spark, TRUSTED.location(data_dir), output, Experiment(salt=salt))

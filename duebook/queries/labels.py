@@ -8,7 +8,7 @@ from duebook.functions.keys import TRAIN
 from duebook.operators import drift, modelling, predictors, target
 from duebook.operators.cleaning import clean_delivery
 from duebook.queries.inputs import RAW, TRUSTED
-from duebook.settings import DEFAULT_EXPERIMENT, CombinedTarget
+from duebook.settings import DEFAULT_EXPERIMENT, DEFAULT_SALT, CombinedTarget, Experiment
 
 SAMPLE_FRACTION = 0.1
 
@@ -26,9 +26,9 @@ def target_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.compare_target_rules(TRUSTED.read(spark, data_dir))
 
 
-def target_combined_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_combined_rule(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Each model row labelled by the combined target, with the three signals behind that label."""
-    return modelling.combined_labels(TRUSTED.read(spark, data_dir), CombinedTarget())
+    return modelling.combined_labels(TRUSTED.read(spark, data_dir), CombinedTarget(), Experiment(salt=salt))
 
 
 def target_signal_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,32 +66,32 @@ def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.numeric_drift(_labelled(spark, data_dir), _delivered(spark, data_dir))
 
 
-def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_frame(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """The anonymous modelling table: key, label and allowed predictors."""
-    return modelling.model_frame(TRUSTED.read(spark, data_dir))
+    return modelling.model_frame(TRUSTED.read(spark, data_dir), Experiment(salt=salt))
 
 
-def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_sample(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """A repeatable tenth of the healthy and of the risky model rows."""
-    frame = modelling.model_frame(TRUSTED.read(spark, data_dir), predictors=())
+    frame = modelling.model_frame(TRUSTED.read(spark, data_dir), Experiment(salt=salt), predictors=())
     return modelling.stratified_sample(frame, SAMPLE_FRACTION, DEFAULT_EXPERIMENT.seed)
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """The side, train or test, of every model row."""
-    return modelling.split_frame(TRUSTED.read(spark, data_dir), predictors=())
+    return modelling.split_frame(TRUSTED.read(spark, data_dir), Experiment(salt=salt), predictors=())
 
 
-def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_overlap(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """How many test rows share their obligation or debtor with train rows, which flatters the test metrics."""
-    return modelling.split_overlap(TRUSTED.read(spark, data_dir))
+    return modelling.split_overlap(TRUSTED.read(spark, data_dir), Experiment(salt=salt))
 
 
-def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weights(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """The weights at which healthy and risky train rows count equally."""
-    return modelling.class_weights(modelling.rows_on(train_test_split(spark, data_dir), TRAIN))
+    return modelling.class_weights(modelling.rows_on(train_test_split(spark, data_dir, salt), TRAIN))
 
 
-def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_summary(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """The audit record of a training run with the default settings."""
-    return modelling.split_summary(train_test_split(spark, data_dir), DEFAULT_EXPERIMENT)
+    return modelling.split_summary(train_test_split(spark, data_dir, salt), DEFAULT_EXPERIMENT)

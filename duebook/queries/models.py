@@ -12,62 +12,66 @@ from duebook.plans.score import score_delivery
 from duebook.plans.train import fit_run, train_and_compare
 from duebook.queries.inputs import RAW, TRUSTED
 from duebook.schema import FOREST, LOGISTIC, SCORE_COLUMNS, SCORE_SCHEMA
-from duebook.settings import LIGHT_MODELS, Experiment
+from duebook.settings import DEFAULT_SALT, LIGHT_MODELS, Experiment
 from duebook.sources.reports import write_report
 
 
-def _held_out_scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+def _held_out_scores(spark: SparkSession, data_dir: str, salt: str, model: str) -> DataFrame:
     trusted = TRUSTED.read(spark, data_dir)
     if labelled_rows(trusted).isEmpty():
         return small_table(spark, [], SCORE_SCHEMA)
-    return fit_run(trusted, names=[model]).held_out_scores().select(*SCORE_COLUMNS)
+    return fit_run(trusted, Experiment(salt=salt), [model]).held_out_scores().select(*SCORE_COLUMNS)
 
 
-def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_scores(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Train the class-weighted logistic baseline and score every test record."""
-    return _held_out_scores(spark, data_dir, LOGISTIC)
+    return _held_out_scores(spark, data_dir, salt, LOGISTIC)
 
 
-def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_scores(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Train the class-weighted random forest and score every test record."""
-    return _held_out_scores(spark, data_dir, FOREST)
+    return _held_out_scores(spark, data_dir, salt, FOREST)
 
 
-def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_coefficients(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """The intercept and coefficients of the logistic model once it has converged."""
-    return studies.converged_coefficients(spark, TRUSTED.location(data_dir), new_workspace(spark, "coefficients"))
+    output = new_workspace(spark, "coefficients")
+    return studies.converged_coefficients(spark, TRUSTED.location(data_dir), output, Experiment(salt=salt))
 
 
-def feature_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_diagnostics(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Train both models and report what each makes of every feature."""
-    return write_report(fit_run(TRUSTED.read(spark, data_dir)).diagnostics(), new_workspace(spark, "diagnostics"))
+    run = fit_run(TRUSTED.read(spark, data_dir), Experiment(salt=salt))
+    return write_report(run.diagnostics(), new_workspace(spark, "diagnostics"))
 
 
-def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_compare_models(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Run the training job on the zone and show how the two models compare."""
     layout = Layout(new_workspace(spark, "training"))
-    zone = TRUSTED.location(data_dir)
-    return train_and_compare(spark, zone, layout.analytics("training"), layout.models, layout.scores)["metrics"]
+    places = layout.analytics("training"), layout.models, layout.scores
+    return train_and_compare(spark, TRUSTED.location(data_dir), *places, Experiment(salt=salt))["metrics"]
 
 
-def compare_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_model_settings(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Whether the default model settings earn their cost over the light ones."""
-    return studies.compare_settings(spark, TRUSTED.location(data_dir), new_workspace(spark, "settings"))
+    output = new_workspace(spark, "settings")
+    return studies.compare_settings(spark, TRUSTED.location(data_dir), output, Experiment(salt=salt))
 
 
-def latest_period_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_period_backtest(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """How well models trained on the earlier months classify the latest one."""
-    return studies.backtest_latest_period(spark, TRUSTED.location(data_dir), new_workspace(spark, "backtest"))
+    output = new_workspace(spark, "backtest")
+    return studies.backtest_latest_period(spark, TRUSTED.location(data_dir), output, Experiment(salt=salt))
 
 
-def score_new_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_delivery(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Save models trained on the zone, then load them and score the delivery."""
-    layout = Layout(new_workspace(spark, "scoring"))
-    fit_run(TRUSTED.read(spark, data_dir)).save(layout.models)
-    return score_delivery(spark, RAW.location(data_dir), layout.models, layout.scores)
+    layout, experiment = Layout(new_workspace(spark, "scoring")), Experiment(salt=salt)
+    fit_run(TRUSTED.read(spark, data_dir), experiment).save(layout.models)
+    return score_delivery(spark, RAW.location(data_dir), layout.models, layout.scores, experiment)
 
 
-def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_run(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """The whole monthly run on the delivery, with the light settings, and its completion record."""
-    experiment = Experiment(run_id="official", models=LIGHT_MODELS)
+    experiment = Experiment(run_id="official", salt=salt, models=LIGHT_MODELS)
     return run_month(spark, RAW.location(data_dir), Layout(new_workspace(spark, "month")), experiment)

@@ -9,7 +9,7 @@ from duebook.operators import debtors, outlook, portfolio
 from duebook.operators.cleaning import clean_delivery
 from duebook.operators.target import labelled_rows
 from duebook.queries.inputs import RAW, TRUSTED
-from duebook.settings import DEFAULT_CUTOFF
+from duebook.settings import DEFAULT_CUTOFF, DEFAULT_SALT
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +48,9 @@ def debtor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return debtors.debtor_concentration(TRUSTED.read(spark, data_dir))
 
 
-def preventive_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def preventive_watchlist(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Healthy obligations whose debtor is already at risk on another one."""
-    return debtors.preventive_watchlist(labelled_rows(TRUSTED.read(spark, data_dir)))
+    return debtors.preventive_watchlist(labelled_rows(TRUSTED.read(spark, data_dir)), salt)
 
 
 def distinct_debtors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from duebook.operators.validation import period_totals
 from duebook.plans.train import fit_run
 from duebook.queries.inputs import LINES, RAW, SCORES, TRUSTED
 from duebook.schema import FOREST, LINE_SCHEMA, PRICED_SCORE_SCHEMA, RAW_SCHEMA, TRUSTED_SCHEMA
-from duebook.settings import DEFAULT_EXPERIMENT
+from duebook.settings import DEFAULT_SALT, Experiment
 from duebook.sources.model_store import load_model
 from duebook.sources.tables import read_if_present
 from duebook.streaming import corrections, loads, monitors
@@ -47,22 +47,22 @@ def stream_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_if_present(spark, output, monitors.score_metrics(scores).schema)
 
 
-def stream_latest_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_corrections(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """The latest correction of each obligation and period, after the lines have arrived out of order."""
     output = new_workspace(spark, "stream")
-    start = partial(corrections.start_latest_corrections, output=output)
+    start = partial(corrections.start_latest_corrections, output=output, salt=salt)
     replay(LINES.read(spark, data_dir), LINE_SCHEMA, start, comes_first=F.col("line_no") == 1)
     return corrections.read_latest_corrections(spark, output)
 
 
-def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Score the delivery with a saved forest as it arrives, and total the stored scores by risk class."""
-    store = new_workspace(spark, "models")
-    fit_run(TRUSTED.read(spark, data_dir), names=[FOREST]).save(store)
-    forest = load_model(spark, store, DEFAULT_EXPERIMENT.run_id, FOREST)
+    store, experiment = new_workspace(spark, "models"), Experiment(salt=salt)
+    fit_run(TRUSTED.read(spark, data_dir), experiment, [FOREST]).save(store)
+    models = {FOREST: load_model(spark, store, experiment.run_id, FOREST)}
 
     output, progress = _output_and_progress(spark)
-    start = partial(loads.start_scoring, models={FOREST: forest}, output=output, progress=progress)
+    start = partial(loads.start_scoring, models=models, output=output, progress=progress, experiment=experiment)
     replay(RAW.read(spark, data_dir), RAW_SCHEMA, start)
     return (
         read_if_present(spark, output, loads.LIVE_SCORE_SCHEMA)

@@ -9,6 +9,7 @@ import pytest
 
 from duebook import cli
 from duebook.cluster.session import run_together
+from duebook.queries.index import ready_made_queries
 from duebook.queries.inputs import CATALOG, LINES, RAW, SCORES, SHEETS, TRUSTED
 from tests.helpers import data_files, read_report
 
@@ -89,6 +90,18 @@ def test_a_ready_made_query_is_stored_and_only_counted_on_screen(spark, small_di
     assert "stored_rows" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("name", ["model_frame", "preventive_watchlist"])
+def test_a_ready_made_query_makes_its_keys_with_the_secret_salt(spark, small_dir, tmp_path, monkeypatch, name):
+    # This salt is made up for the test.
+    monkeypatch.setenv(cli.SALT_VARIABLE, "pepper")
+    cli.main(["run-query", name, "--tables", small_dir, "--output", str(tmp_path)])
+    secret, public = (
+        {row.record_key for row in rows.collect()}
+        for rows in (spark.read.parquet(str(tmp_path)), ready_made_queries()[name](spark, small_dir))
+    )
+    assert len(secret) == len(public) > 0 and secret.isdisjoint(public)
+
+
 def test_the_salt_comes_from_the_environment(monkeypatch, caplog):
     monkeypatch.delenv(cli.SALT_VARIABLE, raising=False)
     cli.key_salt()
