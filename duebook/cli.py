@@ -19,6 +19,7 @@ from duebook.plans import (
     clean,
     export,
     feature_tables,
+    forecast,
     ingest,
     maintain,
     monthly,
@@ -27,6 +28,7 @@ from duebook.plans import (
     studies,
     train,
     validate,
+    workbooks,
 )
 from duebook.queries.index import ready_made_queries
 from duebook.schema import FOREST, LINE_SCHEMA, MODELS, PRICED_SCORE_SCHEMA, RAW_SCHEMA
@@ -91,6 +93,14 @@ def _buckets_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--buckets", type=int, default=corrections.DEFAULT_BUCKETS, help="folders per month")
 
 
+def _spelling_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--any-spelling", action="store_true", help="also know headers like FechaDeNacimiento")
+
+
+def _current_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--current", required=True, type=Period.parse, metavar="YYYY-MM", help="the latest month")
+
+
 def _model_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--model", choices=MODELS, default=FOREST, help="the saved model to apply")
 
@@ -137,10 +147,16 @@ def _experiment(args: Arguments) -> Experiment:
     return _run(args, models=models, **choices)
 
 
-@_command("source", "output")
+@_command("source", "output", _spelling_option)
 def export_sheets(spark: SparkSession, args: Arguments) -> DataFrame:
     """Export workbooks to TSV files with ISO dates."""
-    return export.export_workbooks(spark, args.source, args.output)
+    return export.export_workbooks(spark, args.source, args.output, any_spelling=args.any_spelling)
+
+
+@_command("source", "base", _cutoff_option)
+def load_workbooks(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Check workbooks, land the accepted ones and build the trusted zone from them."""
+    return period_totals(workbooks.load_workbooks(spark, args.source, monthly.Layout(args.base, args.cutoff)))
 
 
 @_command("source", "output")
@@ -229,6 +245,20 @@ def explain_logistic(spark: SparkSession, args: Arguments) -> DataFrame:
     return studies.converged_coefficients(spark, args.zone, args.reports, _experiment(args))
 
 
+@_command("zone", "output", _training_options)
+def explain_scores(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store what each predictor adds to every logistic test score, and count the main reasons."""
+    explained = studies.explain_test_scores(spark, args.zone, args.output, _experiment(args))
+    return explained.selectExpr("get(reasons, 0) AS main_reason").groupBy("main_reason").count()
+
+
+@_command("zone", "output", _current_option, _training_options)
+def forecast_risk(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score how likely each healthy obligation is to be at risk a month later."""
+    scores = forecast.forecast_risk(spark, args.zone, args.current, args.output, _experiment(args))
+    return scores.groupBy("model", "anio", "mes").count()
+
+
 @_command("source", "models", "scores", _run_options, _cutoff_option)
 def score_delivery(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score a delivery with a run's saved models."""

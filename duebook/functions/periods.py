@@ -57,6 +57,11 @@ def in_periods(periods: Iterable[Period]) -> Column:
     return F.expr(" OR ".join(years) or "false")
 
 
+def up_to(period: Period) -> Column:
+    """True for the rows of ``period`` and of all before it."""
+    return (F.col("anio") < period.anio) | ((F.col("anio") == period.anio) & (F.col("mes") <= period.mes))
+
+
 def is_calendar_period() -> Column:
     """True where the period is a real month."""
     return F.col("anio").isNotNull() & F.col("mes").between(1, 12)

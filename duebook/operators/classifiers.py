@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cluster.session import run_together
@@ -139,8 +139,12 @@ def with_risk(rows: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame
         outputs = {classifier.probabilityCol: column, classifier.rawPredictionCol: "", classifier.predictionCol: ""}
         scored = classifier.transform(scored, outputs)
         risks.append({"model": name, "risk_probability": vector_to_array(column)[1]})
-    prediction = (F.col("risk_probability") > DECISION_THRESHOLD).cast("double")
-    return scored.select(*rows.columns, as_rows(risks)).withColumn("prediction", prediction)
+    return scored.select(*rows.columns, as_rows(risks)).withColumn("prediction", verdict())
+
+
+def verdict() -> Column:
+    """1.0 where ``risk_probability`` is high enough to flag the record, else 0.0."""
+    return (F.col("risk_probability") > DECISION_THRESHOLD).cast("double")
 
 
 def score_records(frame: DataFrame, models: Mapping[str, PipelineModel], run_id: str) -> DataFrame:

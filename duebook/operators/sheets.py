@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from duebook.cluster.skew import join_lookup
 from duebook.functions.parsing import normalise_sheet_date
 from duebook.functions.tsv import join_fields
 from duebook.operators.ingestion import check_headers
-from duebook.schema import DATE_COLUMNS
+from duebook.schema import DATE_COLUMNS, RAW_COLUMNS
 
 
 def is_header_row() -> Column:
@@ -28,6 +30,26 @@ def inspect_workbooks(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+def _folded(name: Column) -> Column:
+    """A column name in which underscores and the case of A to Z no longer matter."""
+    return F.translate(name, f"{string.ascii_uppercase}_", string.ascii_lowercase)
+
+
+def with_standard_headers(sheet_rows: DataFrame) -> DataFrame:
+    """``sheet_rows`` with this library's names in each header that spells them otherwise, like ``NumeroDiasMora``."""
+    names = F.lit(list(RAW_COLUMNS))
+    standard = F.map_from_arrays(F.transform(names, _folded), names)
+    respelt = F.transform("cells", lambda name: F.coalesce(F.try_element_at(standard, _folded(name)), name))
+    return sheet_rows.withColumn("cells", F.when(is_header_row(), respelt).otherwise(F.col("cells")))
+
+
+def raw_rows(sheet_rows: DataFrame) -> DataFrame:
+    """The data rows of workbooks with the expected header, as raw rows with ISO dates. Further cells are dropped."""
+    cells = [f"nullif(get(cells, {place}), '') AS {name}" for place, name in enumerate(RAW_COLUMNS)]
+    dates = {name: F.expr(normalise_sheet_date(name)) for name in DATE_COLUMNS}
+    return sheet_rows.where(~is_header_row()).selectExpr(*cells).withColumns(dates)
+
+
 def sheet_lines(sheet_rows: DataFrame) -> DataFrame:
     """Each sheet row as one record, with the cells under a date column's header written as ISO dates.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.cluster.filesystem import exists
 from duebook.cluster.skew import join_lookup
 from duebook.cluster.workspace import materialise
-from duebook.operators.sheets import is_header_row, sheet_lines
+from duebook.operators.sheets import is_header_row, sheet_lines, with_standard_headers
 from duebook.schema import SHEET_SCHEMA
 from duebook.sources.tables import read_if_present, read_table
 
@@ -17,9 +17,15 @@ ROWS_PER_FILE = 100_000
 _MANIFEST_SCHEMA = "workbook_id bigint, sheet_rows bigint"
 
 
-def export_workbooks(spark: SparkSession, source: str, output: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Export the workbooks at ``source`` with ISO dates, in the manner of :func:`export_lines`."""
-    return export_lines(sheet_lines(read_table(spark, source, SHEET_SCHEMA.names)), output, rows_per_file)
+def export_workbooks(
+    spark: SparkSession, source: str, output: str, rows_per_file: int = ROWS_PER_FILE, any_spelling: bool = False
+) -> DataFrame:
+    """Export the workbooks at ``source`` with ISO dates, in the manner of :func:`export_lines`.
+
+    Dates are found by the exact names of their columns. With ``any_spelling``, headers are respelt first.
+    """
+    sheets = read_table(spark, source, SHEET_SCHEMA.names)
+    return export_lines(sheet_lines(with_standard_headers(sheets) if any_spelling else sheets), output, rows_per_file)
 
 
 def export_lines(lines: DataFrame, output: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:

@@ -13,6 +13,7 @@ from duebook.functions.keys import TEST, TRAIN
 from duebook.functions.periods import Period, in_period, is_calendar_period, month_number, period_columns
 from duebook.operators import classifiers
 from duebook.operators.evaluation import PRECISION_AND_RECALL
+from duebook.operators.explanations import EXPLANATION_SCHEMA, explain_records
 from duebook.operators.modelling import model_frame, rows_on, stratified_sample
 from duebook.operators.ranking import metrics_table
 from duebook.operators.reshape import stack
@@ -21,6 +22,7 @@ from duebook.schema import LOGISTIC, MODELS, PERIOD
 from duebook.settings import DEFAULT_EXPERIMENT, MODEL_PRESETS, Experiment, ModelSettings
 from duebook.sources.reports import Report, write_reports
 from duebook.sources.score_zone import publish_scores, read_scores
+from duebook.sources.tables import read_if_present, replace_table
 from duebook.sources.zones import read_zone
 
 logger = logging.getLogger(__name__)
@@ -123,3 +125,22 @@ def converged_coefficients(
         "convergence": Report(small_table(spark, [convergence], "iterations int, converged boolean, objective double")),
     }
     return write_reports(reports, output)["coefficients"]
+
+
+@temporary_tables()
+def explain_test_scores(
+    spark: SparkSession, zone: str, output: str, experiment: Experiment = DEFAULT_EXPERIMENT
+) -> DataFrame:
+    """Fit the logistic model, and store under the run id what each predictor adds to each test record's score.
+
+    Returns the stored rows, of which there are none if train lacks a label.
+    """
+    split = stored_split(read_zone(spark, zone), experiment)
+    training = classifiers.prepare_training(rows_on(split, TRAIN), experiment.predictors)
+    explained, iterations = small_table(spark, [], EXPLANATION_SCHEMA), experiment.models.lr_max_iter
+    if training.has_both_labels:
+        models = classifiers.fit_models(training, {LOGISTIC: classifiers.logistic_estimator(iterations)})
+        explained = explain_records(rows_on(split, TEST), models[LOGISTIC], training)
+    location = f"{output}/run_id={experiment.run_id}"
+    replace_table(explained, location)
+    return read_if_present(spark, location, EXPLANATION_SCHEMA)

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.cluster.workspace import new_workspace, small_table
+from duebook.functions.periods import Period
 from duebook.operators.target import labelled_rows
 from duebook.plans import studies
+from duebook.plans.forecast import forecast_risk
 from duebook.plans.monthly import Layout, run_month
 from duebook.plans.score import score_delivery
 from duebook.plans.train import fit_run, train_and_compare
 from duebook.queries.inputs import RAW, TRUSTED
 from duebook.schema import FOREST, LOGISTIC, SCORE_COLUMNS, SCORE_SCHEMA
-from duebook.settings import DEFAULT_SALT, LIGHT_MODELS, Experiment
+from duebook.settings import DEFAULT_CUTOFF, DEFAULT_SALT, LIGHT_MODELS, Experiment
 from duebook.sources.reports import write_report
 
 
@@ -39,6 +41,12 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, salt: str = DEFAUL
     return studies.converged_coefficients(spark, TRUSTED.location(data_dir), output, Experiment(salt=salt))
 
 
+def explain_scores(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
+    """How much each predictor raises or lowers every logistic test score, and the main reasons."""
+    output = new_workspace(spark, "explanations")
+    return studies.explain_test_scores(spark, TRUSTED.location(data_dir), output, Experiment(salt=salt))
+
+
 def feature_diagnostics(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Train both models and report what each makes of every feature."""
     run = fit_run(TRUSTED.read(spark, data_dir), Experiment(salt=salt))
@@ -64,6 +72,12 @@ def latest_period_backtest(spark: SparkSession, data_dir: str, salt: str = DEFAU
     return studies.backtest_latest_period(spark, TRUSTED.location(data_dir), output, Experiment(salt=salt))
 
 
+def forecast_next_month_risk(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
+    """How likely each obligation that is healthy in the zone's last two months is to be at risk a month later."""
+    current, output = Period.of(DEFAULT_CUTOFF).previous, new_workspace(spark, "forecast")
+    return forecast_risk(spark, TRUSTED.location(data_dir), current, output, Experiment(salt=salt)).drop("run_id")
+
+
 def score_new_delivery(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Save models trained on the zone, then load them and score the delivery."""
     layout, experiment = Layout(new_workspace(spark, "scoring")), Experiment(salt=salt)

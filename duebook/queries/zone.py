@@ -9,7 +9,8 @@ from duebook.operators import validation, zone_audits
 from duebook.plans import clean, maintain
 from duebook.plans.monthly import Layout, prepare_snapshot
 from duebook.plans.validate import validate_zone, validation_figures
-from duebook.queries.inputs import LINES, RAW, TRUSTED
+from duebook.plans.workbooks import load_workbooks
+from duebook.queries.inputs import LINES, RAW, SHEETS, TRUSTED
 from duebook.sources.zones import write_zone
 
 
@@ -25,6 +26,11 @@ def build_trusted_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.build_trusted_zone(spark, RAW.location(data_dir), new_workspace(spark, "zone"))
 
 
+def workbooks_to_trusted_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the workbooks with an acceptable header through the raw zone into a new trusted zone, and list its rows."""
+    return load_workbooks(spark, SHEETS.location(data_dir), Layout(new_workspace(spark, "workbooks")))
+
+
 def prepare_snapshot_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, profile, clean and validate the delivery, and show the control figures."""
     return prepare_snapshot(spark, RAW.location(data_dir), Layout(new_workspace(spark, "snapshot")))

@@ -18,7 +18,8 @@ QUICK = "--run-id r1 --lr-max-iter 2 --rf-trees 2 --rf-max-depth 2 --predictors
 # The commands of one workflow need each other's outputs.
 WORKFLOWS = {
     "intake": [
-        "export-sheets --source {sheets} --output {out}/export",
+        "export-sheets --source {sheets} --output {out}/export --any-spelling",
+        "load-workbooks --source {sheets} --base {out}/workbooks",
         "ingest-files --source {lines} --output {out}/ingested",
         "profile-delivery --source {raw} --reports {out}/profile --cutoff 2026-05-31",
         "quarantine-rows --source {raw} --catalog {catalog} --output {out}/judged",
@@ -54,6 +55,10 @@ WORKFLOWS = {
         "publish --source {scores} --scores {out}/published",
     ],
     "month": [f"run-month --source {{raw}} --base {{out}}/month {QUICK}"],
+    "outlook": [
+        f"explain-scores --zone {{trusted}} --output {{out}}/reasons {QUICK}",
+        f"forecast-risk --zone {{history}} --output {{out}}/forecast --current 2026-03 {QUICK}",
+    ],
 }
 
 
@@ -62,9 +67,10 @@ def test_the_workflows_use_every_command():
     assert used | {"run-query"} == {job.__name__.replace("_", "-") for job, _ in cli.COMMANDS}
 
 
-def test_the_workflows_write_where_they_are_told_and_show_no_personal_data(spark, awkward_dir, tmp_path):
+def test_the_workflows_write_where_they_are_told_and_show_no_personal_data(spark, awkward_dir, sample_dir, tmp_path):
     tables = {"sheets": SHEETS, "lines": LINES, "raw": RAW, "trusted": TRUSTED, "catalog": CATALOG, "scores": SCORES}
     locations = {name: table.location(awkward_dir) for name, table in tables.items()}
+    locations["history"] = TRUSTED.location(sample_dir)
 
     def follow(commands) -> None:
         session = spark.newSession()

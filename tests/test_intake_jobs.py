@@ -11,8 +11,10 @@ from duebook.cluster.session import session_setting
 from duebook.cluster.workspace import small_table
 from duebook.plans.export import export_workbooks
 from duebook.plans.ingest import ingest_files
+from duebook.plans.monthly import Layout
 from duebook.plans.profile import profile_delivery
 from duebook.plans.score import score_delivery
+from duebook.plans.workbooks import load_workbooks
 from duebook.queries.inputs import RAW
 from duebook.schema import PERSONAL_COLUMNS, RAW_COLUMNS, SHEET_SCHEMA
 from duebook.sources.deliveries import WrongHeaderError, land_delivery, read_delivery
@@ -53,6 +55,29 @@ def test_an_export_is_cut_into_ordered_parts_that_read_back_as_a_delivery(spark,
     assert [row.nombre_completo for row in rows.collect()] == ['A\t"B"'] * 11
 
 
+def test_workbooks_in_any_spelling_keep_their_serial_dates_and_every_row(spark, tmp_path):
+    name, spelt = '"A\t\\\nB', [column.title().replace("_", "") for column in RAW_COLUMNS]
+    cells = [cell or "" for cell in raw_row(nombre_completo=name, fecha_de_cancelacion="46142.75").values()]
+    layout = Layout(str(tmp_path / "base"))
+
+    def load(folder: str, headers: dict) -> list:
+        rows = [(book, 1, header) for book, header in headers.items() if header]
+        rows += [(book, row_no, row) for book in headers for row_no, row in enumerate([[*cells, "more"], []], 2)]
+        zone = load_workbooks(spark, stored(small_table(spark, rows, SHEET_SCHEMA), tmp_path / folder), layout)
+        return zone.select("nombre_completo", "credito_cerrado").collect()
+
+    refused = {3: [*spelt, "extra"], 4: [" Anio", *spelt[1:]], 5: None}
+    accepted = {1: spelt, 2: [f"_{column.upper()}" for column in RAW_COLUMNS]}
+    assert_same_rows(load("first", accepted | refused), [(name, True), (None, False)] * 2)
+    assert_same_rows(load("second", {1: spelt, 2: spelt[::-1]}), [(name, True), (None, False)])
+    assert [row["workbook_id"] for row in read_report(layout.analytics("refused_workbooks"))] == ["2"]
+
+    for any_spelling in (False, True):
+        output = tmp_path / f"export {any_spelling}"
+        export_workbooks(spark, str(tmp_path / "second"), str(output), any_spelling=any_spelling)
+        assert [b"2026-04-30" in file for file in data_files(output / "tsv/workbook_id=1").values()] == [any_spelling]
+
+
 def test_a_restarted_export_skips_only_the_complete_workbooks(spark, tmp_path):
     output = tmp_path / "out"
     export_workbooks(spark, workbooks(spark, tmp_path / "first", {1: 2, 2: 2}), str(output))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+from collections import Counter
 from functools import partial
 
 import numpy as np
@@ -12,10 +14,12 @@ from pyspark.sql import functions as F
 
 from duebook.cluster.session import CROWDED_ROWS, own_session, run_together
 from duebook.functions.keys import obligation_key, split_side
+from duebook.functions.periods import Period
 from duebook.operators import classifiers, features
 from duebook.operators.cleaning import clean_delivery
 from duebook.operators.modelling import model_frame, rows_on, split_frame
 from duebook.plans import feature_tables, score, studies, train
+from duebook.plans.forecast import forecast_risk
 from duebook.queries import features as feature_queries
 from duebook.queries import models, streams
 from duebook.queries.inputs import RAW, TRUSTED
@@ -34,7 +38,7 @@ def results(spark, sample_dir):
     fitting = [
         *[models.logistic_scores, models.forest_scores, models.train_compare_models, models.feature_diagnostics],
         *[models.compare_model_settings, models.latest_period_backtest, models.score_new_delivery, models.full_run],
-        streams.stream_scoring,
+        *[streams.stream_scoring, models.explain_scores],
     ]
     tables = run_together(spark, *[partial(_as_pandas, query, spark, sample_dir) for query in fitting])
     return {query.__name__: table for query, table in zip(fitting, tables, strict=True)}
@@ -118,6 +122,40 @@ def test_diagnostics_name_the_features_that_matter(results):
     assert logistic["sexo=__unknown"] == forest["sexo=__unknown"] == 0
 
 
+def test_contributions_add_up_to_the_logistic_score_and_name_its_reasons(results):
+    scores = results["logistic_scores"].set_index("record_key").risk_probability
+    explained = results["explain_scores"].set_index("record_key").loc[scores.index]
+    contributions = np.stack(explained.contributions)
+    assert contributions.shape == (len(results["explain_scores"]), len(PREDICTORS))
+    np.testing.assert_allclose(explained.risk_probability, scores, atol=1e-6)
+    np.testing.assert_allclose(1 / (1 + np.exp(-explained.base_log_odds - contributions.sum(1))), scores, atol=1e-6)
+    assert np.abs(contributions.mean(axis=0)).max() < 0.1
+    for amounts, reasons in zip(contributions, explained.reasons, strict=True):
+        assert list(reasons) == [PREDICTORS[at] for at in np.argsort(-amounts, kind="stable")[:3] if amounts[at] > 0]
+
+
+def test_the_forecast_learns_from_the_past_and_never_from_the_months_that_it_scores(spark, tmp_path):
+    # Each month has obligations of its own, of which those with a high instalment turn risky a month later.
+    def history(last_month_days: int) -> str:
+        rows = []
+        for month, number in itertools.product((1, 2, 3), range(40)):
+            own = {"numero_de_obligacion": f"{month}-{number}", "valor_cuota": float(number)}
+            days = (45 if month == 1 else last_month_days) * (number >= 30)
+            later = {"mes": month + 1, "numero_dias_mora": days, "credito_cerrado": not days}
+            rows += [trusted_row(mes=month, **own), trusted_row(**later, **own)]
+        return stored(trusted_table(spark, *rows), tmp_path / f"zone {last_month_days}")
+
+    def scores(zone: str) -> list:
+        return sorted(forecast_risk(spark, zone, Period(2026, 3), str(tmp_path), Experiment(models=QUICK)).collect())
+
+    unknown, known = scores(history(999)), scores(history(45))
+    assert Counter((row.mes, row.next_label) for row in known) == {(2, 0): 60, (2, 1): 20, (3, None): 80}
+    assert Counter((row.mes, row.next_label) for row in unknown) == {(2, 0): 60, (2, None): 20, (3, None): 80}
+    assert [row.risk_probability for row in known] == pytest.approx([row.risk_probability for row in unknown])
+    quality = {row["model"]: float(row["auc_roc"]) for row in read_report(tmp_path / "quality/experiment")}
+    assert quality.keys() == set(MODELS) and quality[LOGISTIC] == 1
+
+
 def test_streamed_scores_cover_all_active_rows_and_tell_the_classes_apart(spark, sample_dir, results):
     classes = results["stream_scoring"].set_index("risk_class")
     assert classes.scored_rows.sum() == clean_delivery(RAW.read(spark, sample_dir)).where("NOT credito_cerrado").count()
