@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cluster.session import build_session
-from duebook.cluster.workspace import working_folder
+from duebook.cluster.workspace import temporary_tables, working_folder
 from duebook.llm.common.frames import across_cores, unpack_row, whole_row
 from duebook.llm.duplicates.texts import drop_near_duplicates
 from duebook.llm.language.identify import keep_identified, train_language_model
@@ -67,8 +67,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all ``STAGES``. A stage's table is removed once the next is stored."""
     docs, earlier = corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        result, folder = stage(spark, docs, sf_dir), working_folder(spark, name)
-        result.write.parquet(f"{folder.location}/docs")
+        with temporary_tables():
+            result, folder = stage(spark, docs, sf_dir), working_folder(spark, name)
+            result.write.parquet(f"{folder.location}/docs")
         docs = spark.read.schema(result.schema).parquet(f"{folder.location}/docs")
         if earlier:
             earlier.remove()
