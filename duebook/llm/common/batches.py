@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import io
 import threading
 import zipfile
@@ -63,13 +64,29 @@ def steps(values: pa.Array, size: int = STEP_BYTES) -> Iterator[slice]:
     yield from map(slice, cuts[:-1], cuts[1:])
 
 
+def releasing_memory[**Arguments, Result](function: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """``function``, handing the memory that it has freed back to the system.
+
+    Python workers outlive their tasks, and their allocators would hold on to it while the JVM needs the room.
+    """
+
+    @functools.wraps(function)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> Result:
+        result = function(*arguments, **options)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return result
+
+    return run
+
+
 def stepwise_udf(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str, size: int = STEP_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that hands ``function`` its values in :func:`steps`."""
 
     def run(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(values[step]) for step in steps(values, size)])
+        return pa.concat_arrays([releasing_memory(function)(values[step]) for step in steps(values, size)])
 
     ship_library(spark)
     run.__name__ = function.__name__

@@ -19,7 +19,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.common.batches import cut_bytes, cut_items, flat_bytes, map_distinct, offsets_of, ship_library
+from duebook.llm.common.batches import (
+    cut_bytes,
+    cut_items,
+    flat_bytes,
+    map_distinct,
+    offsets_of,
+    releasing_memory,
+    ship_library,
+)
 from duebook.llm.duplicates.weighted_sampling import band_keys, draw_samples, scramble
 
 # For counting, a shingle is known by its bucket and 40 more bits. A bucket has under a million shingles, so about
@@ -152,6 +160,7 @@ def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return offsets, keys, count_bytes.view(_COUNT)
 
 
+@releasing_memory
 def _count_in_block(block: pa.Table, size: int, buckets: int) -> pa.Table:
     hashes, _, _ = _term_frequencies(block, size)
     keys, holders = np.unique(_counting_keys(hashes, buckets), return_counts=True)
@@ -169,6 +178,7 @@ def _answer_blocks(bucket: pa.Table) -> pa.Table:
     return _pack(*addresses, np.searchsorted(shared, offsets), keys[shared], holders[shared])
 
 
+@releasing_memory
 def _vectors_of_block(block: pa.Table, answers: pa.Table, n_texts: int, buckets: int, rule: Resemblance) -> pa.Table:
     hashes, owners, frequencies = _term_frequencies(block, rule.shingle_words)
     _, keys, counts = _unpack(answers)

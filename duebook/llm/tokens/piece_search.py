@@ -23,7 +23,7 @@ from duebook.llm.tokens.piece_model import PieceModel
 
 _IMPOSSIBLE = -math.inf
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED = 2**18
+_REMEMBERED = 2**17
 _REMEMBERED_WORD_BYTES = 16 * 2**20
 
 

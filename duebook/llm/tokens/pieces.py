@@ -16,7 +16,7 @@ from duebook.llm.common.frames import text_or_empty, with_fields
 from duebook.llm.tokens.piece_search import PieceSearch, piece_search
 
 # The words of this much text share one trie.
-_TRIE_BYTES = 16 * 2**20
+_TRIE_BYTES = 8 * 2**20
 _IDS_PER_STEP = 2**21
 
 

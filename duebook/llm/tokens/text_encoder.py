@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from duebook.llm.common.batches import flat_bytes, flat_items, map_distinct
+from duebook.llm.common.batches import flat_bytes, flat_items, map_distinct, releasing_memory
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -69,6 +69,7 @@ class TextEncoder:
         )
         self._plain_ids = self._plain_encoder() if self.is_wordwise else None
 
+    @releasing_memory
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the offset of each text's first."""
         if self.is_wordwise:
