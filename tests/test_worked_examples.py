@@ -107,7 +107,8 @@ def test_unknown_codes(expect):
 def test_unparsable_values(expect):
     values = [(" 3.9", "1,2.5", "31/12/2026"), ("1,0", "1E+3", "1/2/2026"), ("2147483648", "NaN", "2026-02-30")]
     raw = [raw_row(mes=a, valor_cuota=b, fecha_de_nacimiento=c) for a, b, c in [*values, (" ", None, "12/31/2026")]]
-    expected = [("mes", "integer", 1, 1, 2), ("valor_cuota", "amount", 1, 2, 1), ("fecha_de_nacimiento", "date", 0, 2, 2)]
+    expected = [("mes", "integer", 1, 1, 2), ("valor_cuota", "amount", 1, 2, 1)]
+    expected += [("fecha_de_nacimiento", "date", 0, 2, 2)]
     expect("unparsable_values", expected, "unparsable_rows > 0", raw=raw)
 
 
@@ -198,7 +199,8 @@ def test_label_distribution(expect):
 
 
 def test_label_rate_by_code(expect):
-    expected = [("sexo", MISSING, False, 3, 1, 1 / 3), ("sexo", "F", False, 1, 1, 1.0), ("estado", MISSING, True, 4, 2, 0.5)]
+    expected = [("sexo", MISSING, False, 3, 1, 1 / 3), ("sexo", "F", False, 1, 1, 1.0)]
+    expected += [("estado", MISSING, True, 4, 2, 0.5)]
     expect("label_rate_by_code", expected, "column_name IN ('sexo', 'estado')", zone=JUDGED + UNJUDGED)
 
 
@@ -209,7 +211,8 @@ def test_predictor_screen(expect):
 
 
 def test_category_drift(expect):
-    zone, raw = [loan(sexo=sex) for sex in ("F", "F", "M", None)], [raw_row(sexo=sex) for sex in (" F ", "f", "f", None)]
+    zone = [loan(sexo=sex) for sex in ("F", "F", "M", None)]
+    raw = [raw_row(sexo=sex) for sex in (" F ", "f", "f", None)]
     raw += [raw_row(sexo="X", numero_dias_mora="999")]
     expect("category_drift", [("sexo", 1, 2, 1, 0.5)], "share_shift > 0", zone=zone, raw=raw)
 
@@ -259,14 +262,18 @@ def test_model_agreement(expect):
 def test_score_deciles(expect):
     # Of twelve places, 1 and 2 make the first decile and 7 and 8 the sixth. The keys order the eleven tied scores.
     scores = [score("z", 1, 0.9, 5), *[score(name, int(name in "afk"), 0.5, 1) for name in "kjihgfedcba"]]
-    expected = [(1, 2, 2, 1.0, 0.5, 0.7, 6.0, 0.5), (6, 2, 1, 0.5, 0.5, 0.5, 2.0, 0.75), (10, 1, 1, 1.0, 0.5, 0.5, 1.0, 1.0)]
+    expected = [(1, 2, 2, 1.0, 0.5, 0.7, 6.0, 0.5), (6, 2, 1, 0.5, 0.5, 0.5, 2.0, 0.75)]
+    expected += [(10, 1, 1, 1.0, 0.5, 0.5, 1.0, 1.0)]
     expected += [(decile, 1, 0, 0.0, 0.5, 0.5, 1.0, 0.5 if decile < 6 else 0.75) for decile in (2, 3, 4, 5, 7, 8, 9)]
     expect("score_deciles", [("r", "m", *row) for row in expected], scores=scores)
 
 
 TRACED = {
     "runs": [("r", 2026, 3, "s"), ("idle", 2026, 2, "t")],
-    "zone": [loan("1", 0, 100), loan("1", 45, 200, sexo="F"), loan("2", 0, 0), loan("3", 0, 900), loan("1", 0, 7, mes=2)],
+    "zone": [
+        *[loan("1", 0, 100), loan("1", 45, 200, sexo="F"), loan("1", 0, 7, mes=2)],
+        *[loan("2", 0, 0), loan("3", 0, 900)],
+    ],
     "scores": [
         *[score(key("1", "s"), 0, 1.0, 5), score(key("1", "s", 2), 1, 0.75), score(key("2", "s"), 0, 0.9)],
         *[score(key("3", "s"), 0, 0.5), score(key("3", "another salt"), 1, 0.9)],
@@ -285,9 +292,11 @@ def test_segment_model_quality(expect):
 
 
 def test_delivery_reconciliation(expect):
-    zone = [loan("1", 0, 5), loan("1", 0, 8, **CLOSED), loan("2", 0, 3), loan("3", **CLOSED), loan("4", mes=2), loan("")]
+    zone = [loan("1", 0, 5), loan("1", 0, 8, **CLOSED), loan("2", 0, 3), loan("3", **CLOSED)]
+    zone += [loan("4", mes=2), loan("")]
     raw = [raw_row(numero_de_obligacion=number, valor_saldo_total="6") for number in (" 1", "1", "4")]
-    raw += [raw_row(numero_de_obligacion="2", fecha_de_cancelacion="30/04/2026"), raw_row(numero_de_obligacion="3", mes="3")]
+    raw += [raw_row(numero_de_obligacion="2", fecha_de_cancelacion="30/04/2026")]
+    raw += [raw_row(numero_de_obligacion="3", mes="3")]
     expected = [("active", "active", 1, 8.0, 6.0), ("active", "closed", 1, 3.0, 0.0)]
     expected += [("closed", "absent", 1, 0.0, 0.0), ("absent", "active", 1, 0.0, 6.0)]
     expect("delivery_reconciliation", expected, zone=zone, raw=raw)
@@ -338,7 +347,8 @@ def test_a_stray_row_of_a_later_month_makes_no_forward_rate(expect):
 
 def test_debtor_concentration(expect):
     zone = [loan("1", 0, 4, debtor="A"), loan("1", 0, 3, debtor="A"), loan("2", 999, 2, debtor="A")]
-    zone += [loan("2", 0, 2, debtor="B"), loan("3", 0, -1, debtor="C"), loan("4", 0, 9, debtor=""), loan("", 0, 9, debtor="D")]
+    zone += [loan("2", 0, 2, debtor="B"), loan("3", 0, -1, debtor="C")]
+    zone += [loan("4", 0, 9, debtor=""), loan("", 0, 9, debtor="D")]
     expect("debtor_concentration", [(MARCH_END, 2, 2, 8.0, 0.75, 1.0, 1.0, 0.625)], zone=zone)
 
 
