@@ -3,7 +3,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from duebook.cluster.workspace import small_table
 from duebook.llm.queries import URL_RULES, corpus_table, url_verdicts
