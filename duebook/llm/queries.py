@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.cluster.workspace import materialise, new_workspace
-from duebook.llm.common.frames import across_cores, text_or_empty
+from duebook.llm.common.frames import across_cores
 from duebook.llm.duplicates.embeddings import near_duplicate_vectors
 from duebook.llm.duplicates.texts import near_duplicate_classes
 from duebook.llm.language.identify import identify_language, train_language_model
@@ -17,7 +17,7 @@ from duebook.llm.licenses.templates import BASE_TEMPLATES
 from duebook.llm.mixing import mix_sources, word_count
 from duebook.llm.quality import rules
 from duebook.llm.quality.cascade import apply_rules, estimate_rules
-from duebook.llm.tokens.pieces import decode_pieces, encode_pieces
+from duebook.llm.tokens.pieces import encode_and_verify
 from duebook.llm.tokens.store import read_token_store, write_token_store
 from duebook.llm.web.main_text import extract_main_text, fit_block_tree
 from duebook.llm.web.starter_pages import starter_pages
@@ -98,12 +98,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document as SentencePiece ids, and say whether decoding them gives its text back."""
     documents, model = across_cores(corpus_table(spark, data_dir, "documents")), tokenizer_file(PIECE_MODEL)
-    return decode_pieces(encode_pieces(documents, model), model).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == text_or_empty("text")).alias("round_trip"),
-    )
+    encoded = encode_and_verify(documents, model)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "round_trip")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,21 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     return encoded.withColumn("decoded", _with_model(encoded, model_file, decode_ids, "string", _IDS_PER_STEP)("ids"))
 
 
+def encode_and_verify(documents: DataFrame, model_file: str) -> DataFrame:
+    """Like :func:`encode_pieces`, and add ``round_trip``: whether decoding the ids gives the text back.
+
+    Both happen in one Python worker, where chaining the two operators would take two for every task.
+    """
+    result_type = "struct<ids: array<int>, round_trip: boolean>"
+    verify = _with_model(documents, model_file, _there_and_back, result_type, _TRIE_BYTES)
+    return with_fields(documents, verify(text_or_empty("text")))
+
+
+def _there_and_back(search: PieceSearch, texts: pa.Array) -> pa.Array:
+    ids = encode_texts(search, texts)
+    return pa.StructArray.from_arrays([ids, pc.equal(decode_ids(search, ids), texts)], ["ids", "round_trip"])
+
+
 def _with_model(
     rows: DataFrame, model_file: str, convert: Callable[[PieceSearch, pa.Array], pa.Array], result_type: str, step: int
 ) -> Callable[[Column | str], Column]:

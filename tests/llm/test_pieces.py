@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from duebook.llm.queries import PIECE_MODEL, corpus_table, sentence_pieces, tokenizer_file
 from duebook.llm.tokens.piece_model import PieceModel
 from duebook.llm.tokens.piece_search import PieceSearch
-from duebook.llm.tokens.pieces import decode_ids, decode_pieces, encode_pieces, encode_texts
+from duebook.llm.tokens.pieces import decode_ids, decode_pieces, encode_and_verify, encode_pieces, encode_texts
 from tests.helpers import plan_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -100,9 +100,14 @@ def test_odd_rows_make_the_round_trip(spark, library):
     ]
 
 
+def test_verifying_finds_the_one_character_that_does_not_come_back(spark):
+    rows = encode_and_verify(documents(spark, [None, "a b", "a\u2581b"]).coalesce(1), tokenizer_file(PIECE_MODEL))
+    assert [row.round_trip for row in rows.collect()] == [True, True, False]
+
+
 def test_the_query_equals_the_library_and_encodes_once(spark, library, small_dir):
     result, texts = sentence_pieces(spark, small_dir), by_id(corpus_table(spark, small_dir, "documents"))
-    assert plan_of(result).count("encode_texts(") == 1
+    assert plan_of(result).count("_there_and_back(") == plan_of(result).count("EvalPython") == 1
     assert {row.doc_id: (row.ids, row.round_trip) for row in result.collect()} == {
         doc_id: (library.encode(row.text), True) for doc_id, row in texts.items()
     }
