@@ -49,10 +49,14 @@ def in_period(period: Period) -> Column:
 
 
 def in_periods(periods: Iterable[Period]) -> Column:
-    """True for the rows of any of ``periods``. It prunes the folders of a zone, and the row groups of a flat table."""
+    """True for the rows of any of ``periods``; one with a null part has no rows.
+
+    It prunes the folders of a zone, and the row groups of a flat table.
+    """
     months = defaultdict(list)
     for anio, mes in periods:
-        months[anio].append(f"{mes:d}")
+        if anio is not None and mes is not None:
+            months[anio].append(f"{mes:d}")
     years = [f"(anio = {anio:d} AND mes IN ({', '.join(listed)}))" for anio, listed in months.items()]
     return F.expr(" OR ".join(years) or "false")
 
