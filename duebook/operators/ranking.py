@@ -2,12 +2,14 @@
 
 A window over a model's scores would send all of them through one task. Instead the score range
 is cut into bands of about equal size. Each band is ordered on its own, and the totals of the
-bands above it are added. The cuts only spread the work; no score is rounded or binned.
+bands above it are added. A score that would fill a band by itself gets one of its own, which needs
+no ordering. The cuts only spread the work; no score is rounded or binned.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -33,7 +35,10 @@ _SAMPLED_PER_BAND = 12
 
 
 def _in_bands(scores: DataFrame) -> DataFrame:
-    """Add ``band``, which rises with the score. The bands follow from the number of scores, not from the cluster."""
+    """Add ``band``, which rises with the score, and ``level``, which marks the bands that hold just one common score.
+
+    The bands follow from the number of scores, not from the cluster.
+    """
     # Adding zero turns -0.0, which would sort below 0.0, into 0.0.
     scores = scores.withColumn(_SCORE, F.col(_SCORE) + 0.0)
     rows = scores.count()
@@ -42,8 +47,12 @@ def _in_bands(scores: DataFrame) -> DataFrame:
     if bands > 1:
         drawn = scores.select(_SCORE).sample(min(1.0, bands * _SAMPLED_PER_BAND / rows), seed=0)
         sample = drawn.dropna().toArrow()[_SCORE].sort().to_pylist()
-    cuts = sorted({-math.inf, 0.0, *sample[_SAMPLED_PER_BAND::_SAMPLED_PER_BAND], math.inf})
-    return Bucketizer(splits=cuts, inputCol=_SCORE, outputCol="band").transform(scores)
+    common = {score for score, copies in Counter(sample).items() if copies >= _SAMPLED_PER_BAND}
+    just_above = [math.nextafter(score, math.inf) for score in common]
+    cuts = sorted({-math.inf, 0.0, *sample[_SAMPLED_PER_BAND::_SAMPLED_PER_BAND], *common, *just_above, math.inf})
+    level_bands = ", ".join(str(band) for band, lowest in enumerate(cuts) if lowest in common)
+    banded = Bucketizer(splits=cuts, inputCol=_SCORE, outputCol="band").transform(scores)
+    return banded.withColumn("level", F.expr(f"int(band) IN ({level_bands})") if common else F.lit(False))
 
 
 def _in_higher_bands(name: str) -> Column:
@@ -61,6 +70,8 @@ def score_curve(scores: DataFrame, totals: Mapping[str, Column] | None = None, *
     The measures are ``positives``, ``negatives`` and any further aggregates. Each also comes
     as ``flagged_<measure>``, over this and all higher scores, and as ``all_<measure>``.
     The sums or counts in ``totals`` come only in that last form, which costs neither a scan nor a shuffle.
+    One shuffle by band serves the aggregate, the running sums and the join. Rows with a common score skip even
+    that, since their band's totals are their point on the curve.
     """
     totals = totals or {}
     measures = {
@@ -70,20 +81,22 @@ def score_curve(scores: DataFrame, totals: Mapping[str, Column] | None = None, *
     }
     named = [measure.alias(name) for name, measure in measures.items()]
     banded = _in_bands(scores)
-    points = banded.groupBy(*_BAND, _SCORE).agg(*named)
-    band_totals = banded.groupBy(*_BAND).agg(*named, *[total.alias(name) for name, total in totals.items()])
+    points = banded.where("NOT level").repartition(*_BAND).groupBy(*_BAND, _SCORE).agg(*named)
+    band_totals = banded.groupBy(*_BAND).agg(
+        F.min(_SCORE).alias(_SCORE), *named, *[total.alias(name) for name, total in totals.items()]
+    )
     context = band_totals.select(
         *_BAND,
+        *[F.col(name).alias(f"band_{name}") for name in (_SCORE, *measures)],
         *[_in_higher_bands(name).alias(f"higher_{name}") for name in measures],
         *[_in_all_bands(name).alias(f"all_{name}") for name in (*measures, *totals)],
     )
     downwards = Window.partitionBy(*_BAND).orderBy(F.desc(_SCORE)).rowsBetween(Window.unboundedPreceding, 0)
-    within_band = points.withColumns({f"band_{name}": F.sum(name).over(downwards) for name in measures})
-    return within_band.join(context, list(_BAND), "left").select(
+    within_band = points.withColumns({f"running_{name}": F.sum(name).over(downwards) for name in measures})
+    return within_band.join(context, list(_BAND), "right").select(
         *RUN_AND_MODEL,
-        _SCORE,
-        *measures,
-        *[(F.col(f"higher_{name}") + F.col(f"band_{name}")).alias(f"flagged_{name}") for name in measures],
+        *[F.coalesce(name, f"band_{name}").alias(name) for name in (_SCORE, *measures)],
+        *[F.expr(f"higher_{name} + coalesce(running_{name}, band_{name}) AS flagged_{name}") for name in measures],
         *[f"all_{name}" for name in (*measures, *totals)],
     )
 
