@@ -156,6 +156,21 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column |
     return ordinary.unionByName(_number_in_slices(rows.where(is_crowded), groups, order, name, slices))
 
 
+def first_rows(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str, limit: int
+) -> DataFrame:
+    """The rows that :func:`number_rows` would number up to ``limit``.
+
+    Spark applies a short limit inside each task, before the shuffle. With a longer one it would sort a whole
+    group in one task, so crowded groups are then sorted across many.
+    """
+    if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    else:
+        numbered = number_rows(materialise(rows, "contenders"), groups, order, name)
+    return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
+
+
 def _number_in_slices(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str, slices: int
 ) -> DataFrame:

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.cluster.skew import with_group_totals
+from duebook.cluster.skew import first_rows, with_group_totals
 from duebook.cluster.workspace import lasting_result, materialise, temporary_tables
 from duebook.functions.keys import obligation_key
 from duebook.functions.risk import code_or_missing, is_active, is_filled
@@ -41,11 +41,9 @@ def debtor_concentration(trusted: DataFrame, tops: Sequence[int] = (1, 10, 100))
         F.sum(exposure).alias("exposure_total"),
         F.sum(exposure * exposure).alias("squares"),
     )
-    # Both branches read the same columns and so share their shuffles. Each task keeps only its own top.
-    largest_first = Window.partitionBy("fecha_corte").orderBy(F.desc("exposure"), "obligations")
+    # Both branches read the same columns and so share their shuffles.
     largest = (
-        debtors.withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") <= max(tops))
+        first_rows(debtors, ["fecha_corte"], [F.desc("exposure"), "obligations"], "place", max(tops))
         .groupBy("fecha_corte")
         .agg(*[F.sum(F.when(F.col("place") <= top, exposure)).alias(f"top_{top}") for top in tops])
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.cluster.workspace import small_table
+from duebook.cluster.workspace import materialise, small_table
 from duebook.functions.measures import count_rows
 from duebook.functions.risk import code_or_missing
 from duebook.operators.reshape import stack
@@ -30,7 +30,8 @@ def _frequencies(trained_on: DataFrame, delivered: DataFrame, values: dict[str,
     )
 
 
-def _share(rows: Column) -> Column:
+def _bin_share(rows: Column) -> Column:
+    """A bin's part of its predictor's ``rows``. The window holds eleven bins at most."""
     return F.try_divide(rows, F.sum(rows).over(Window.partitionBy("column_name")))
 
 
@@ -46,11 +47,16 @@ def category_drift(
     """Per categorical predictor: new values, vanished values and the share of rows that has moved.
 
     ``share_shift`` is the total variation distance between the two sides, and null if one is empty.
+    A predictor's values are never gathered in one task, however many it has.
     """
     old, new = F.col("old"), F.col("new")
-    frequencies = _frequencies(trained_on, delivered, {name: code_or_missing(name) for name in predictors})
+    codes = {name: code_or_missing(name) for name in predictors}
+    frequencies = materialise(_frequencies(trained_on, delivered, codes), "values")
+    # One row per predictor.
+    sizes = frequencies.groupBy("column_name").agg(F.sum(old).alias("all_old"), F.sum(new).alias("all_new"))
+    gap = F.abs(F.try_divide(new, "all_new") - F.try_divide(old, "all_old"))
     return _per_predictor(
-        frequencies.withColumn("gap", F.abs(_share(new) - _share(old))),
+        frequencies.join(F.broadcast(sizes), "column_name").withColumn("gap", gap),
         predictors,
         F.count_if(old == 0).alias("unseen_values"),
         count_rows("new", old == 0).alias("unseen_rows"),
@@ -72,7 +78,7 @@ def numeric_drift(
     frequencies = _frequencies(trained_on, delivered, {name: _bin(name, cuts or [0.0]) for name, cuts in deciles})
 
     old, new, is_null = F.col("old"), F.col("new"), F.col("value").isNull()
-    before, after = _share(old + _SMOOTHING), _share(new + _SMOOTHING)
+    before, after = _bin_share(old + _SMOOTHING), _bin_share(new + _SMOOTHING)
     return _per_predictor(
         frequencies.withColumn("term", (after - before) * F.ln(after / before)),
         predictors,

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.cluster.skew import number_rows
+from duebook.cluster.workspace import materialise
 from duebook.functions.keys import fingerprint
 from duebook.functions.measures import count_rows
 from duebook.functions.parsing import is_blank
@@ -87,7 +89,8 @@ def rank_values(counts: DataFrame) -> DataFrame:
     """Add to :func:`count_values` each value's ``sort_order`` within its column, commonest first.
 
     Equally frequent values follow their own order: null first, integers as numbers, text by code point.
+    A column with very many values, as when ids slip into it, is ranked in many tasks.
     """
     as_number = F.when(F.col("column_name").isin(*INTEGER_COLUMNS), F.col("value").try_cast("bigint"))
-    by_frequency = Window.partitionBy("column_name").orderBy(F.desc("count"), as_number, "value")
-    return counts.withColumn("sort_order", F.row_number().over(by_frequency).cast("bigint"))
+    by_frequency = [F.desc("count"), as_number, "value"]
+    return number_rows(materialise(counts, "values"), ["column_name"], by_frequency, "sort_order")

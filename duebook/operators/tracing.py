@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.cluster.skew import join_lookup
+from duebook.cluster.skew import first_rows, join_lookup
 from duebook.cluster.workspace import materialise
 from duebook.functions.periods import in_periods, periods_of
 from duebook.operators.evaluation import OUTCOMES, PRECISION_AND_RECALL, verdict_metrics
@@ -45,7 +45,7 @@ def collections_worklist(
 ) -> DataFrame:
     """Per run, model and product: the ``length`` flagged obligations with the most balance at risk.
 
-    Spark applies the limit inside each task first, so a large product is never sorted in one place.
+    However long the list, a large product is never sorted in one place.
     """
     flagged = scores.where(F.col("prediction") == 1)
     traced = trace_scores(flagged, runs, labelled, ["tipo_de_obligacion", "valor_saldo_total"])
@@ -53,11 +53,10 @@ def collections_worklist(
         "saldo_at_risk", F.col("risk_probability") * F.col("valor_saldo_total")
     )
     queue = (*RUN_AND_MODEL, "tipo_de_obligacion")
-    priority = F.row_number().over(Window.partitionBy(*queue).orderBy(F.desc("saldo_at_risk"), "record_key"))
-    ranked = at_risk.select(
-        *queue, priority.alias("priority"), "record_key", "risk_probability", "valor_saldo_total", "saldo_at_risk"
-    )
-    return ranked.where(F.col("priority") <= length)
+    shown = ("record_key", "risk_probability", "valor_saldo_total", "saldo_at_risk")
+    most_at_risk = [F.desc("saldo_at_risk"), "record_key"]
+    ranked = first_rows(at_risk.select(*queue, *shown), queue, most_at_risk, "priority", length)
+    return ranked.select(*queue, "priority", *shown)
 
 
 def segment_model_quality(

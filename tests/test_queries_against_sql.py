@@ -23,6 +23,8 @@ SIZE_DEPENDENT = (
     "export_sheets_to_tsv",
     "ingest_raw_files",
     "quarantine_invalid_rows",
+    "profile_distributions",
+    "active_distributions",
     "build_trusted_zone",
     "correction_impact",
     "upsert_corrections",

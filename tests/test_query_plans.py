@@ -7,8 +7,9 @@ import re
 import pytest
 
 from duebook.cluster.session import CROWDED_ROWS, own_session
+from duebook.cluster.workspace import materialise
 from duebook.functions.periods import Period, in_periods
-from duebook.operators import ranking
+from duebook.operators import drift, profiling, ranking
 from duebook.operators.cleaning import clean_delivery
 from duebook.queries.index import ready_made_queries
 from duebook.queries.inputs import RAW, SCORES, TRUSTED
@@ -50,7 +51,9 @@ def verbose(spark):
 
 
 @pytest.mark.parametrize("name", SINGLE_SCANS)
-def test_one_scan_of_only_the_needed_columns_without_joins_or_python(verbose, small_dir, name):
+def test_one_scan_of_only_the_needed_columns_without_joins_or_python(verbose, small_dir, name, monkeypatch):
+    # Stored value counts would hide the scan behind them.
+    monkeypatch.setattr(profiling, "materialise", lambda rows, purpose: rows)
     plan = plan_of(ready_made_queries()[name](verbose, small_dir))
     assert [len(read.split(",")) for read in re.findall(r"ReadSchema: struct<(.*)>", plan)] == [SINGLE_SCANS[name]]
     assert not re.search("Join|Cartesian|Python|Pandas", plan)
@@ -91,6 +94,26 @@ def test_the_metrics_take_two_scans_and_bands_that_ignore_the_size_of_the_cluste
     assert 2 < len({row.band for row in ranking._in_bands(scores).collect()}) < 2 * scores.count() / 100
 
 
+def test_a_curve_shuffles_its_scores_by_band_only(verbose, small_dir):
+    plan = plan_of(ranking.score_curve(SCORES.read(verbose, small_dir)))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert sum("REPARTITION_BY_COL" in shuffle for shuffle in shuffles) == 1
+    assert not any("risk_probability" in shuffle for shuffle in shuffles)
+
+
+def test_category_drift_scans_each_side_once_and_gathers_no_predictor(verbose, small_dir, monkeypatch):
+    plans = []
+
+    def store(rows, purpose):
+        plans.append(plan_of(rows))
+        return materialise(rows, purpose)
+
+    monkeypatch.setattr(drift, "materialise", store)
+    plans.append(plan_of(ready_made_queries()["category_drift"](verbose, small_dir)))
+    assert [plan.count(small_dir) for plan in plans] == [2, 0]
+    assert not any("Window" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("name", ["profile_nulls", "profile_cardinality"])
 def test_column_profiles_shuffle_no_keys(verbose, small_dir, name):
     assert "hashpartitioning" not in plan_of(ready_made_queries()[name](verbose, small_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from duebook.cluster import skew
 from duebook.cluster.session import BROADCAST_BYTES, CROWDED_ROWS, session_setting
+from duebook.operators import profiling, ranking
 from duebook.operators.modelling import number_repeats
 from tests.helpers import assert_same_rows, plan_of
 
@@ -44,6 +45,34 @@ def test_no_task_numbers_a_whole_crowded_key(skewed, crowd):
     assert largest_task(numbered.where(f"{crowd} AND place > 0")) < ROWS / 6
 
 
+@pytest.mark.parametrize("limit", [1000, 3000])
+def test_short_and_long_tops_equal_a_plain_window_without_sorting_a_crowded_key_in_one_task(skewed, limit):
+    top = skew.first_rows(skewed, ["key"], [F.desc("value")], "place", limit)
+    plain = skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("value"))))
+    assert top.dtypes == plain.dtypes
+    assert_same_rows(top.collect(), plain.where(F.col("place") <= limit).collect())
+    assert "WindowGroupLimit" in plan_of(top) or largest_task(top.where("key = 'hot'")) < ROWS / 6
+
+
+def test_a_code_column_full_of_ids_is_ranked_in_many_tasks(spark, skewed):
+    slipped = spark.range(0, ROWS, 1, 8).selectExpr("id % 9000 AS numero_dias_mora")
+    ranked = profiling.rank_values(profiling.count_values(slipped, slipped.columns))
+    assert sorted((row.sort_order, row.value) for row in ranked.collect()) == [(n + 1, str(n)) for n in range(9000)]
+    assert largest_task(ranked.where("sort_order > 0")) < 9000 / 3
+
+
+def test_common_scores_skip_the_shuffle_and_keep_their_place_on_the_curve(spark, skewed):
+    score = "CASE id % 6 WHEN 0 THEN 0D WHEN 1 THEN 1D WHEN 2 THEN 0.5D ELSE pmod(hash(id), 1001) / 1000 END"
+    labelled = ["'run' AS run_id", "string(id % 5 = 0) AS model", "int(id % 7 = 0) AS actual_label"]
+    scores = spark.range(0, ROWS, 1, 8).selectExpr(*labelled, f"{score} AS risk_probability")
+    assert ranking._in_bands(scores).where("NOT level AND risk_probability IN (0, 0.5, 1)").isEmpty()
+
+    points = scores.groupBy("model", "risk_probability").agg(F.sum("actual_label").alias("positives"))
+    downwards = Window.partitionBy("model").orderBy(F.desc("risk_probability"))
+    plain = points.withColumn("flagged_positives", F.sum("positives").over(downwards))
+    assert_same_rows(ranking.score_curve(scores).select(*plain.columns).collect(), plain.collect())
+
+
 def test_no_task_writes_out_all_repeats_of_a_crowded_obligation(skewed):
     labelled = skewed.selectExpr("key AS numero_de_obligacion", "2026 AS anio", "3 AS mes", "0 AS label")
     numbered = number_repeats(labelled, predictors=()).where("stem = 'hot|2026|3'")
