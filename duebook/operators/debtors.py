@@ -43,7 +43,7 @@ def debtor_concentration(trusted: DataFrame, tops: Sequence[int] = (1, 10, 100))
     )
     # Both branches read the same columns and so share their shuffles.
     largest = (
-        first_rows(debtors, ["fecha_corte"], [F.desc("exposure"), "obligations"], "place", max(tops))
+        first_rows(debtors.drop(DEBTOR), ["fecha_corte"], [F.desc("exposure"), "obligations"], "place", max(tops))
         .groupBy("fecha_corte")
         .agg(*[F.sum(F.when(F.col("place") <= top, exposure)).alias(f"top_{top}") for top in tops])
     )

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from duebook.cluster import skew
 from duebook.cluster.session import BROADCAST_BYTES, CROWDED_ROWS, session_setting
-from duebook.operators import profiling, ranking
+from duebook.cluster.workspace import materialise
+from duebook.operators import debtors, profiling, ranking
 from duebook.operators.modelling import number_repeats
-from tests.helpers import assert_same_rows, plan_of
+from tests.helpers import assert_same_rows, plan_of, trusted_row, trusted_table
 
 ROWS = 12_000
 
@@ -54,6 +55,20 @@ def test_short_and_long_tops_equal_a_plain_window_without_sorting_a_crowded_key_
     assert "WindowGroupLimit" in plan_of(top) or largest_task(top.where("key = 'hot'")) < ROWS / 6
 
 
+def test_a_long_top_of_debtors_stores_none_of_their_ids(spark, monkeypatch):
+    stored = []
+
+    def store(rows, purpose):
+        stored.extend(rows.columns)
+        return materialise(rows, purpose)
+
+    monkeypatch.setattr(skew, "materialise", store)
+    book = trusted_table(spark, *[trusted_row(identificacion6=str(n), valor_saldo_total=n + 0.0) for n in (1, 2, 5)])
+    shares = debtors.debtor_concentration(book, tops=(1, 2, 5000)).first()
+    assert (shares.share_top_1, shares.share_top_2, shares.share_top_5000) == (5 / 8, 7 / 8, 1.0)
+    assert stored and debtors.DEBTOR not in stored
+
+
 def test_a_code_column_full_of_ids_is_ranked_in_many_tasks(spark, skewed):
     slipped = spark.range(0, ROWS, 1, 8).selectExpr("id % 9000 AS numero_dias_mora")
     ranked = profiling.rank_values(profiling.count_values(slipped, slipped.columns))
