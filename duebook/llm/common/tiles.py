@@ -10,14 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from duebook.cluster.skew import join_lookup
-from duebook.cluster.workspace import materialise
+from duebook.cluster.workspace import as_struct, materialise
 from duebook.llm.common.batches import ship_library
 
 
 class Tile(NamedTuple):
-    """Two slices of one group, or the same slice twice."""
+    """Two slices of one group, or the same slice twice. Neither is empty."""
 
     left: pa.Table
     right: pa.Table
@@ -58,11 +59,13 @@ def map_tiles(
         *rows.columns, own.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
     )
     tiled = dealt.withColumns({"first": F.least("own", "partner"), "second": F.greatest("own", "partner")})
+    nothing = to_arrow_schema(as_struct(schema)).empty_table()
 
     def run(members: pa.Table) -> pa.Table:
         if members["first"][0] == members["second"][0]:
             return compare(Tile(members, members))
         is_left = pc.equal(members["own"], members["first"])
-        return compare(Tile(members.filter(is_left), members.filter(pc.invert(is_left))))
+        tile = Tile(members.filter(is_left), members.filter(pc.invert(is_left)))
+        return compare(tile) if len(tile.left) and len(tile.right) else nothing
 
-    return tiled.groupBy(*group, "first", "second").applyInArrow(run, schema)
+    return tiled.drop("partner").groupBy(*group, "first", "second").applyInArrow(run, schema)

@@ -3,6 +3,9 @@
 Close vectors see a set of reference points, the pivots, in nearly the same order of distance. So each vector is
 described by its nearest pivots in order, and entered in the inverted lists of the first few. Two vectors that meet
 in a list are candidates if their descriptions share enough pivots, and are linked if their cosine confirms it.
+
+The lists hold sketches of one byte per number. A whole vector travels only to the lists in which its sketch has a
+candidate that rounding alone could have moved out of reach, so the sketches cost no link.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from duebook.llm.common.frames import fingerprint
 from duebook.llm.common.tiles import Tile, map_tiles
 
 _SIMILARITIES_PER_STEP = 2**22
+_LIST = ("label", "length", "pivot")
 _IS_USABLE = """
     vec_id IS NOT NULL AND label IS NOT NULL AND size(array_compact(embedding)) = size(embedding)
     AND greatest(array_max(embedding), -array_min(embedding)) NOT IN (0, double('Infinity'), double('NaN'))
@@ -60,18 +64,13 @@ def near_duplicate_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex
     usable = embeddings.where(_IS_USABLE).select("vec_id", "label", "embedding")
     pivots = spark.sparkContext.broadcast(_choose_pivots(usable, index))
     describe = stepwise_udf(spark, lambda some: _nearest_pivots(some, pivots.value, index.described_by), "array<int>")
+    sketch = stepwise_udf(spark, sketches, "array<tinyint>")
     distinct = usable.groupBy("label", "embedding").agg(
         F.min("vec_id").cast("bigint").alias("id"), F.count("*").alias("copies")
     )
-    described = distinct.select("*", *fingerprint("label", "embedding"), describe("embedding").alias("pivots"))
-    vectors = materialise(described, "pivots")
-
-    entries = vectors.drop("high", "low").withColumns(
-        {"length": F.size("embedding"), "pivot": F.explode(F.slice("pivots", 1, index.listed_by))}
-    )
-    compare, schema = functools.partial(_compare_in_tile, index), "id bigint, root bigint, linked bigint"
-    tiles = map_tiles(entries, ["label", "length", "pivot"], compare, schema, F.lit(1 / index.slice_vectors))
-    found = materialise(tiles, "links")
+    described = distinct.withColumns({"pivots": describe("embedding"), "sketch": sketch("embedding")})
+    vectors = materialise(described.select("*", *fingerprint("label", "embedding")), "pivots")
+    found = materialise(_search_lists(vectors, index), "links")
 
     outcomes = vectors.join(found.groupBy("id").agg(F.sum("linked").alias("linked")), "id", "left")
     linked = outcomes.where("copies > 1 OR linked > 0").join(connected_components(found), "id", "left")
@@ -86,6 +85,40 @@ def near_duplicate_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex
     )
 
 
+def _search_lists(vectors: DataFrame, index: PivotIndex) -> DataFrame:
+    """Screen the lists by sketches, then verify with whole vectors. Gives the rows of :func:`_verify_in_tile`."""
+    listed = vectors.withColumns({"length": F.size("sketch"), "lists": F.slice("pivots", 1, index.listed_by)})
+    entry, load = ("label", "length", "id", "pivots"), F.lit(1 / index.slice_vectors)
+
+    sketched = listed.select(*entry, "sketch", F.explode("lists").alias("pivot"))
+    hits = map_tiles(sketched, _LIST, functools.partial(_screen_in_tile, index), "id bigint, pivot int", load)
+    shortlist = materialise(hits.groupBy("id").agg(F.collect_set("pivot").alias("promising")), "shortlist")
+
+    promising = F.explode(F.array_intersect("lists", "promising")).alias("pivot")
+    whole = join_lookup(listed, shortlist, ["id"]).select(*entry, "copies", "embedding", promising)
+    verify = functools.partial(_verify_in_tile, index)
+    return map_tiles(whole, _LIST, verify, "id bigint, root bigint, linked bigint", load)
+
+
+def sketches(embeddings: pa.Array) -> pa.Array:
+    """Each vector, which must be finite and not zero, scaled to fill signed bytes and rounded."""
+    items, offsets = flat_items(embeddings)
+    values = items.to_numpy().astype(np.float64)
+    largest = np.repeat(np.maximum.reduceat(np.abs(values), offsets[:-1]), np.diff(offsets))
+    return cut_items(np.rint(values / largest * np.iinfo(np.int8).max).astype(np.int8), offsets)
+
+
+def least_angles(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each left and right sketch, a lower bound on the angle between the vectors that they stand for.
+
+    Rounding moves each number by at most a half, which bounds the angle between a vector and its own sketch.
+    """
+    left, right = left.astype(np.float64), right.astype(np.float64)
+    lengths = [np.linalg.norm(side, axis=1) for side in (left, right)]
+    blurs = [np.arcsin(np.minimum(math.sqrt(left.shape[1]) / 2 / length, 1)) for length in lengths]
+    return np.arccos(np.clip(left @ right.T / np.outer(*lengths), -1, 1)) - np.add.outer(*blurs)
+
+
 def _directions(embeddings: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """The vectors as rows of length 1. Those that do not have ``width`` numbers are cut or padded with zeros."""
     items, offsets = flat_items(embeddings)
@@ -138,29 +171,31 @@ def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return holds[slots[: len(left)]].sum(axis=1, dtype=np.uint16)
 
 
+def _matrices(tile: Tile, column: str) -> list[np.ndarray]:
+    """The equally long lists in ``column`` as rows, for each side of ``tile``."""
+    return [flat_items(side[column])[0].to_numpy().reshape(len(side), -1) for side in tile]
+
+
 def _candidates(tile: Tile, index: PivotIndex) -> np.ndarray:
     """The pairs that share enough pivots, and meet in no list with a lower number, where they count instead."""
-    left, right = (flat_items(side["pivots"])[0].to_numpy().reshape(len(side), -1) for side in tile)
+    left, right = _matrices(tile, "pivots")
     share_enough = _shared_counts(left, right) >= min(index.min_shared, left.shape[1])
     left_lists, right_lists = left[:, : index.listed_by], right[:, : index.listed_by]
     lower_lists = np.where(left_lists < tile.left["pivot"][0].as_py(), left_lists, -1)
     return tile.own_pairs() & share_enough & (_shared_counts(lower_lists, right_lists) == 0)
 
 
-def _links(tile: Tile, index: PivotIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The left and the right row of each candidate pair whose cosine reaches the threshold."""
-    if not len(tile.left) or not len(tile.right):
-        return np.zeros(0, int), np.zeros(0, int)
-    candidates = _candidates(tile, index)
-    rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
-    cosines = _directions(tile.left["embedding"])[rows] @ _directions(tile.right["embedding"])[columns].T
-    left, right = np.nonzero(candidates[rows][:, columns] & (cosines >= index.threshold))
-    return rows[left], columns[right]
+def _screen_in_tile(index: PivotIndex, tile: Tile) -> pa.Table:
+    """The ``id`` and ``pivot`` of the entries that have a candidate which, going by the sketches, may be a link."""
+    may_link = _candidates(tile, index) & (least_angles(*_matrices(tile, "sketch")) <= math.acos(index.threshold))
+    hits = [tile.left.filter(may_link.any(axis=1)), tile.right.filter(may_link.any(axis=0))]
+    return pa.concat_tables(hits).select(["id", "pivot"])
 
 
-def _compare_in_tile(index: PivotIndex, tile: Tile) -> pa.Table:
-    """Per linked vector, not per pair: the rows that it is linked with here, and a ``root`` that it reaches."""
-    left, right = _links(tile, index)
+def _verify_in_tile(index: PivotIndex, tile: Tile) -> pa.Table:
+    """Per linked vector, not per pair: the rows that it is ``linked`` with here, and a ``root`` that it reaches."""
+    cosines = _directions(tile.left["embedding"]) @ _directions(tile.right["embedding"]).T
+    left, right = np.nonzero(_candidates(tile, index) & (cosines >= index.threshold))
     right = right + len(tile.left)
     ids, copies = (np.concatenate([side[name].to_numpy() for side in tile]) for name in ("id", "copies"))
     linked = (np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))).astype(np.int64)
