@@ -4,8 +4,10 @@
 2. The other texts become TF-IDF vectors, whose weighted samples are cut into bands.
 3. Texts that are joined by a chain of equal bands form a neighbourhood.
 4. Every member is compared with the centre of its neighbourhood, which settles most families in linear time.
-5. Each member left over is compared with all that share a band with it, in tiles of bounded size.
-6. The classes are the connected components of the copies and of all verified links.
+5. A neighbourhood with many members left over, such as a long chain or several families, is split into one group
+   for each band, and these get centres of their own.
+6. Each member still left over is compared with all that share a band with it, in tiles of bounded size.
+7. The classes are the connected components of the copies and of all verified links.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.cluster.skew import join_lookup
@@ -69,31 +71,50 @@ def _superseded(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
     return connected_components(copies.select("id", "root").union(_verified_links(vectors, resemblance)))
 
 
-def _neighbourhoods(vectors: DataFrame) -> DataFrame:
-    """The ``id`` of every vector that shares a band with another, and its ``neighbourhood``."""
+def _verified_links(vectors: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Links that connect the same texts as would those of all similar pairs that share a band."""
     bands = vectors.select("id", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("id").alias("root"), F.max("id").alias("last"))
-    firsts = materialise(buckets.where("root != last").drop("last"), "bands")
-    chains = connected_components(join_lookup(bands, firsts, ["band"]).select("id", "root").distinct())
-    return chains.union(chains.select("root").distinct().select("root", "root")).toDF("id", "neighbourhood")
+    shared_bands = join_lookup(bands, materialise(buckets.where("root != last").drop("last"), "bands"), ["band"])
+    judged = _judge_by_centres(vectors, _neighbourhoods(shared_bands), resemblance)
+    links = judged.select("id", "root")
 
+    # Tiles copy a member once for each slice of those left over; a split copies it at most once for each band.
+    left_over = judged.where("root IS NULL").groupBy("group").agg(F.sum(_slice_load()).alias("slices"))
+    sprawling = materialise(left_over.where(F.col("slices") > resemblance.bands).select("group"), "sprawling")
+    if not sprawling.isEmpty():
+        to_split = join_lookup(judged, sprawling, ["group"]).select("id")
+        by_band = shared_bands.join(to_split, "id", "left_semi").select("id", F.col("band").alias("group"))
+        compact = join_lookup(judged, sprawling, ["group"], "left_anti")
+        split = _judge_by_centres(vectors, by_band, resemblance)
+        judged, links = compact.unionByName(split), links.union(split.select("id", "root"))
 
-def _verified_links(vectors: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Links that connect the same texts as would those of all similar pairs that share a band."""
-    members = join_lookup(vectors, materialise(_neighbourhoods(vectors), "neighbourhoods"), ["id"])
+    compare, settled = functools.partial(_compare_in_tile, resemblance), F.col("root").isNotNull()
+    return links.union(map_tiles(judged, ["group"], compare, LINK_SCHEMA, _slice_load(), settled))
+
+
+def _slice_load() -> Column:
+    """The part of a tile's slice that a vector fills."""
+    return F.greatest(F.lit(1 / _SLICE_TEXTS), F.size("shingles") / _SLICE_SHINGLES)
+
+
+def _neighbourhoods(shared_bands: DataFrame) -> DataFrame:
+    """The ``id`` of every vector that shares a band with another, and its neighbourhood as ``group``."""
+    chains = connected_components(shared_bands.select("id", "root").distinct())
+    return chains.union(chains.select("root").distinct().select("root", "root")).toDF("id", "group")
+
+
+def _judge_by_centres(vectors: DataFrame, groups: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each vector in each of its ``groups``, with the group's centre as ``root`` if it resembles that, else null."""
+    members = join_lookup(vectors, materialise(groups, "groups"), ["id"])
     # The centre is the member with the least text of its own, which is most likely the original.
     centrality = F.struct(F.col("shared") / F.col("total"), "id")
-    chosen = members.groupBy("neighbourhood").agg(F.max(centrality)["id"].alias("id"))
+    chosen = members.groupBy("group").agg(F.max(centrality)["id"].alias("id"))
     centres = join_lookup(vectors, materialise(chosen, "centres"), ["id"])
-    packed = centres.select("neighbourhood", F.struct(*_Vector._fields).alias("centre"))
-    paired = join_lookup(members, packed, ["neighbourhood"]).select(*members.columns, "centre")
+    packed = centres.select("group", F.struct(*_Vector._fields).alias("centre"))
+    paired = join_lookup(members, packed, ["group"]).select(*members.columns, "centre")
     schema = f"{members.schema.toDDL()}, root bigint"
-    judged = materialise(paired.mapInArrow(functools.partial(_compare_with_centre, resemblance), schema), "members")
-
-    load = F.greatest(F.lit(1 / _SLICE_TEXTS), F.size("shingles") / _SLICE_SHINGLES)
-    compare = functools.partial(_compare_in_tile, resemblance)
-    further = map_tiles(judged, ["neighbourhood"], compare, LINK_SCHEMA, load, settled=F.col("root").isNotNull())
-    return judged.select("id", "root").union(further)
+    return materialise(paired.mapInArrow(functools.partial(_compare_with_centre, resemblance), schema), "members")
 
 
 class _Vector(NamedTuple):

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from duebook.llm.common.tiles import map_tiles
 from duebook.llm.duplicates import texts as duplicates
 from duebook.llm.duplicates.shingle_vectors import Resemblance
 from duebook.llm.duplicates.texts import drop_near_duplicates, near_duplicate_classes
@@ -60,6 +61,27 @@ def test_families_on_both_sides_of_the_threshold_equal_brute_force(spark, as_if_
     assert sorted(map(tuple, rows)) == [(at, root, at == root) for at, root in expected.items()]
 
 
+def test_a_sprawling_neighbourhood_is_split_by_band_and_loses_no_link(spark, monkeypatch):
+    def map_and_measure_tiles(rows, group, *others):
+        left_over.append(rows.where("root IS NULL").groupBy(*group).count().agg(F.max("count")).first()[0])
+        return map_tiles(rows, group, *others)
+
+    left_over = []
+    monkeypatch.setattr(duplicates, "_SLICE_TEXTS", 8)
+    monkeypatch.setattr(duplicates, "map_tiles", map_and_measure_tiles)
+    # A chain in which every fiftieth step is too long for a link, and a family at each of its ends.
+    words = prose(6, 2000).split()
+    starts = itertools.accumulate(13 if step % 50 == 0 else 5 for step in range(300))
+    chain = [" ".join(words[start : start + 100]) for start in starts]
+    texts = [*chain, *[edited(original, 1, seed) for original in (chain[0], chain[-1]) for seed in range(80)]]
+
+    rows = near_duplicate_classes(documents(spark, texts)).collect()
+    expected = classes_by_brute_force(texts)
+    assert len(set(expected.values())) == 6
+    assert {row.doc_id: row.class_id for row in rows} == expected
+    assert max(left_over) < len(texts) / 4
+
+
 def test_the_query_equals_brute_force(spark, small_dir):
     texts = [row.text for row in corpus_table(spark, small_dir, "documents").orderBy("doc_id").collect()]
     found = {row.doc_id: row.class_id for row in text_duplicate_classes(spark, small_dir).collect()}
