@@ -164,8 +164,10 @@ def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _count_in_block(block: pa.Table, size: int, buckets: int) -> pa.Table:
     hashes, _, _ = _term_frequencies(block, size)
     keys, holders = np.unique(_counting_keys(hashes, buckets), return_counts=True)
-    offsets = np.searchsorted(keys, np.arange(buckets + 1, dtype=np.uint64) << _KEY_BITS)
-    return _pack(np.full(buckets, block["block"][0].as_py()), np.arange(buckets), offsets, keys, holders)
+    homes = (keys >> _KEY_BITS).astype(np.int64)
+    firsts = _run_starts(homes)
+    senders = np.full(len(firsts), block["block"][0].as_py())
+    return _pack(senders, homes[firsts], np.append(firsts, len(keys)), keys, holders)
 
 
 def _answer_blocks(bucket: pa.Table) -> pa.Table:
