@@ -19,6 +19,8 @@ UNDETERMINED = "und"
 _EXCERPT_BYTES = 512
 # The numbers that one step of the network handles at once; with more, they no longer fit the processor's cache.
 _NUMBERS_PER_STEP = 8192
+# This part of the training windows changes language somewhere, so that the network learns to follow a change.
+_SPLICED_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,17 @@ class LanguageTraining:
     units: int = 8
     # The network reads a text in windows of so many bytes, in training and afterwards.
     window: int = 64
+    # Windows overlap, so that each byte is labelled with at least this many bytes of its text on either side.
+    context: int = 8
     batch: int = 64
     steps: int = 200
     rate: float = 0.05
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 0 <= 2 * self.context < self.window:
+            raise ValueError("A window must be longer than the context at both of its ends")
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -43,18 +51,27 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: Network
     window: int
+    context: int
 
     def _read(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For a group of windows at a time: the text that each belongs to, and the probabilities of their bytes."""
+        """For a group of windows at a time: the text that each belongs to, and the probabilities of their bytes.
+
+        Every byte is labelled in one window. Where it only serves as context, its probabilities are 0.
+        """
         content, offsets = flat_bytes(texts)
-        counts = -(-np.diff(offsets) // self.window)
+        stride = self.window - 2 * self.context
+        counts = -(-np.diff(offsets) // stride)
         owners = np.repeat(np.arange(len(texts)), counts)
-        starts = offsets[owners] + self.window * (np.arange(len(owners)) - offsets_of(counts)[owners])
+        labelled_from = offsets[owners] + stride * (np.arange(len(owners)) - offsets_of(counts)[owners])
+        latest = np.maximum(offsets[owners + 1] - self.window, offsets[owners])
+        starts = np.clip(labelled_from - self.context, offsets[owners], latest)
         together = max(_NUMBERS_PER_STEP // max(self.network.outputs.shape), 1)
         for first in range(0, len(owners), together):
             group = slice(first, first + together)
             symbols = _windows(content, starts[group], offsets[owners[group] + 1], self.window)
-            yield owners[group], position_probabilities(self.network, symbols)
+            places = starts[group] - labelled_from[group] + np.arange(self.window)[:, None]
+            is_labelled = (places >= 0) & (places < stride)
+            yield owners[group], position_probabilities(self.network, symbols) * is_labelled[:, None]
 
     def pool(self, texts: pa.Array) -> pa.Array:
         """For each text, the language with the greatest mean probability over all its bytes, and that mean."""
@@ -91,15 +108,21 @@ def fit_excerpts(excerpts: pa.Array, labels: list[str], training: LanguageTraini
     content, offsets = flat_bytes(excerpts)
     chances = 1 / np.bincount(classes)[classes] / len(languages)
 
-    def next_batch() -> tuple[np.ndarray, np.ndarray]:
+    def random_windows() -> tuple[np.ndarray, np.ndarray]:
         chosen = generator.choice(len(labels), training.batch, p=chances)
         first, end = offsets[chosen], offsets[chosen + 1]
         # Some windows overrun their excerpt, so the network also learns to judge short texts.
         starts = generator.integers(first, np.maximum(end - training.window // 8, first + 1))
         return _windows(content, starts, end, training.window), classes[chosen]
 
+    def next_batch() -> tuple[np.ndarray, np.ndarray]:
+        (symbols, own), (continuation, other) = random_windows(), random_windows()
+        changes_at = generator.integers(round(training.window / _SPLICED_SHARE), size=training.batch)
+        has_changed = (np.arange(training.window)[:, None] >= changes_at) & (symbols != PADDING)
+        return np.where(has_changed, continuation, symbols), np.where(has_changed, other, own)
+
     train(network, next_batch, training.steps if len(languages) > 1 else 0, training.rate)
-    return LanguageModel(tuple(languages), network, training.window)
+    return LanguageModel(tuple(languages), network, training.window, training.context)
 
 
 def train_language_model(labelled: DataFrame, training: LanguageTraining = LanguageTraining()) -> LanguageModel:
@@ -132,7 +155,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the language with the greatest mean probability over all bytes, and that ``score``.
 
     A text that is null or has no letter gets ``und`` and 0. In a tie the language that sorts first wins.
-    Every text is read whole, window by window, and nothing is shuffled.
+    Every text is read whole, in overlapping windows, and nothing is shuffled.
     """
     return with_fields(documents, _verdict(documents, model))
 

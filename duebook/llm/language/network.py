@@ -89,11 +89,11 @@ def position_probabilities(network: Network, symbols: np.ndarray) -> np.ndarray:
 
 
 def gradients(network: Network, symbols: np.ndarray, classes: np.ndarray) -> Network:
-    """The gradient of the mean cross-entropy of all positions, each of which has the class of its window."""
+    """The gradient of the mean cross-entropy of all positions, each of which has its own of the ``classes``."""
     readings = [list(_read(network, direction, symbols)) for direction in (0, 1)]
     is_text = symbols != PADDING
     errors = _probabilities(network, symbols, readings)
-    errors[:, classes, np.arange(len(classes))] -= is_text
+    errors[np.arange(len(symbols))[:, None], classes, np.arange(symbols.shape[1])] -= is_text
     errors /= int(is_text.sum())
     halves = [
         _through_time(network, direction, readings[direction], symbols[order], errors[order])

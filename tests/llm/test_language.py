@@ -38,10 +38,11 @@ def model(labelled):
 def test_backpropagation_through_time_equals_numerical_differences():
     generator = np.random.default_rng(0)
     network = Network(*[weights.astype(float) for weights in Network.random(3, 3, generator)])
-    symbols, classes = np.array([[1, 2], [2, 0], [0, PADDING], [1, PADDING]]), np.array([2, 0])
+    symbols = np.array([[1, 2], [2, 0], [0, PADDING], [1, PADDING]])
+    classes = np.array([[2, 0], [2, 1], [0, 1], [1, 1]])
 
     def loss() -> float:
-        right = position_probabilities(network, symbols)[:, classes, [0, 1]]
+        right = np.take_along_axis(position_probabilities(network, symbols), classes[:, None], axis=1)[:, 0]
         return -np.log(right[symbols != PADDING]).mean()
 
     for weights, slopes in zip(network, gradients(network, symbols, classes), strict=True):
@@ -92,6 +93,19 @@ def test_positions_are_labelled(spark, model):
     ]
 
 
+def test_a_change_of_language_is_found_wherever_it_lies_in_a_window(model):
+    changes = range(70, 140)
+    found = model.runs(pa.array([("abcd" * 40)[:at] + "mnop" * 20 for at in changes])).to_pylist()
+    assert {tuple(run["lang"] for run in runs) for runs in found} == {("aa", "bb")}
+    assert [runs[0]["end"] for runs in found] == pytest.approx(list(changes), abs=2)
+    assert [runs[1]["end"] for runs in found] == [at + 80 for at in changes]
+
+
+def test_a_context_that_fills_the_window_is_refused():
+    with pytest.raises(ValueError, match="context"):
+        LanguageTraining(window=16, context=8)
+
+
 def test_the_filter_drops_only_texts_without_a_leading_language(spark, model):
     texts = ["abcd" * 48, "abcd" * 48 + "mnop" * 48, "abcd" * 48 + "mnop" * 48 + "ñç" * 48, None, "42"]
     assert sorted(by_id(keep_identified(documents(spark, texts), model))) == [0, 1]
