@@ -54,6 +54,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.duebook.broadcastBytes", 32 * 2**20)
 # The number of rows from which one key may be spread over several tasks.
 CROWDED_ROWS = Limit("spark.duebook.crowdedRows", 50_000)
+# The size of a forest's cached rows from which no other model is fitted beside it.
+FOREST_BYTES = Limit("spark.duebook.forestBytes", 256 * 2**20)
 # The size of a delivery from which its late rows are gathered before they are written.
 GATHER_BYTES = Limit("spark.duebook.gatherBytes", 8 * 2**30)
 # The most catalog entries that are written into a plan instead of being joined.

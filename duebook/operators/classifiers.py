@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.cluster.session import run_together
+from duebook.cluster.session import FOREST_BYTES, run_together
 from duebook.cluster.workspace import small_table
 from duebook.operators.features import FEATURES, SCALED_FEATURES, Preparation, learn_preparation
 from duebook.operators.modelling import class_weights
@@ -35,6 +35,8 @@ _LOGISTIC_ROWS_PER_TASK = 100_000
 # These two decide which rows each tree draws, so they are constants and follow neither a setting nor the cluster.
 _TRAIN_ROWS_PER_TASK = 250_000
 _LEAST_TRAIN_TASKS = 8
+# A forest caches one integer for each row and feature, however sparse the vectors are.
+_FOREST_BYTES_PER_VALUE = 4
 
 # The forest gets the label with both classes declared, which saves a scan and keeps two probabilities if one
 # class has no rows. The logistic model must not: it would then take a book without risk for one full of risk.
@@ -97,8 +99,21 @@ def _in_fixed_order(training: TrainingSet) -> DataFrame:
     return training.rows.repartition(tasks, "record_key").sortWithinPartitions("record_key")
 
 
+def _in_turns[Name](training: TrainingSet, unfitted: Mapping[Name, Estimator]) -> list[list[Name]]:
+    """The names of the classifiers, in groups that may be fitted side by side. A large forest has a turn of its own.
+
+    Each fit caches its own copy of the rows and reads it on every pass. Copies that outgrow the memory together
+    push one another to disk, so that every level of every forest has to load all its rows again.
+    """
+    forest_bytes = training.size * len(training.preparation.feature_names) * _FOREST_BYTES_PER_VALUE
+    if forest_bytes < FOREST_BYTES.of(training.rows.sparkSession):
+        return [list(unfitted)]
+    forests = [name for name, each in unfitted.items() if isinstance(each, RandomForestClassifier)]
+    return [[name for name in unfitted if name not in forests], *([name] for name in forests)]
+
+
 def fit_models[Name](training: TrainingSet, unfitted: Mapping[Name, Estimator]) -> dict[Name, PipelineModel]:
-    """Fit classifiers side by side, and return each behind its feature preparation.
+    """Fit classifiers, side by side as far as their size allows, and return each behind its feature preparation.
 
     Every fit reads its vectors two or three times, so they are built once for all and cached.
     Whatever a lost executor held is built again from the stored train rows.
@@ -111,11 +126,13 @@ def fit_models[Name](training: TrainingSet, unfitted: Mapping[Name, Estimator])
         logistic_tasks = math.ceil(vectors.count() / _LOGISTIC_ROWS_PER_TASK)
         declared = F.col(LABEL).alias(_DECLARED_LABEL, metadata=_TWO_CLASSES)
         inputs = scaling.transform(vectors).select("*", declared)
-        fits = [
-            partial(each.fit, inputs.coalesce(logistic_tasks) if isinstance(each, LogisticRegression) else inputs)
-            for each in unfitted.values()
-        ]
-        fitted = dict(zip(unfitted, run_together(vectors.sparkSession, *fits), strict=True))
+        fits = {
+            name: partial(each.fit, inputs.coalesce(logistic_tasks) if isinstance(each, LogisticRegression) else inputs)
+            for name, each in unfitted.items()
+        }
+        fitted = dict.fromkeys(unfitted)
+        for turn in _in_turns(training, unfitted):
+            fitted.update(zip(turn, run_together(vectors.sparkSession, *[fits[name] for name in turn]), strict=True))
     finally:
         vectors.unpersist()
     stages = {FEATURES: encoding.stages, SCALED_FEATURES: [*encoding.stages, scaling]}

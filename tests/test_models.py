@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import time
 from collections import Counter
 from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.sql import functions as F
 
@@ -289,6 +291,38 @@ def test_the_forest_depends_on_the_train_rows_alone(spark, sample_dir):
     assert scores(TRUSTED.read(spark, sample_dir)).items() < scores(test_only.union(book)).items()
 
 
+def test_large_forests_are_fitted_alone_and_give_the_same_scores(spark, tmp_path, monkeypatch):
+    rows = [
+        trusted_row(numero_de_obligacion=str(n), numero_dias_mora=n % 3 * 20, valor_cuota=float(n % 3 + n % 7))
+        for n in range(120)
+    ]
+    zone = stored(trusted_table(spark, *rows), tmp_path / "zone")
+    settings, fits = {"quick": QUICK, "deeper": ModelSettings(lr_max_iter=5, rf_trees=4, rf_max_depth=3)}, []
+
+    def scores(forest_bytes: int) -> list:
+        session = own_session(spark, {"spark.duebook.forestBytes": str(forest_bytes)})
+        studies.compare_settings(session, zone, f"{tmp_path}/{forest_bytes}", settings=settings)
+        return read_scores(spark, f"{tmp_path}/{forest_bytes}").collect()
+
+    def timed(fit):
+        def timed_fit(estimator, vectors):
+            start = time.monotonic()
+            model = fit(estimator, vectors)
+            fits.append((type(estimator), start, time.monotonic()))
+            return model
+
+        return timed_fit
+
+    side_by_side = scores(2**30)
+    for kind in (LogisticRegression, RandomForestClassifier):
+        monkeypatch.setattr(kind, "fit", timed(kind.fit))
+    assert_same_rows(scores(0), side_by_side)
+
+    assert Counter(kind for kind, *_ in fits) == {LogisticRegression: 2, RandomForestClassifier: 2}
+    for (kind, start, end), (_, other_start, other_end) in itertools.permutations(fits, 2):
+        assert kind is LogisticRegression or end <= other_start or other_end <= start
+
+
 def test_over_a_hundred_thousand_categories_are_encoded_and_fitted(spark, tmp_path):
     distinct = {"numero_de_obligacion": F.col("id").cast("string"), "destino": F.col("id").cast("string")}
     one = trusted_table(spark, trusted_row()).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(150_000))))
