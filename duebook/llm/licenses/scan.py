license_findings: split words with named character classes

Symptom: The license scan took 229 CPU seconds a GB, nearly all of it in the stage that splits texts into words.
Evidence: That stage used 111 s of JVM CPU on 0.51 GB. Timed step by step, most of it was the word pattern, whose list of ranges Java tries one by one for every character.
Fix: State the same set of characters with two named classes, which Java looks up in a table. The words are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 528 -> 303 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3366 -> 1042 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 77 -> 26 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 284 -> 222 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from duebook.llm.common.frames import ascii_lower, text_or_empty
 from duebook.llm.licenses.templates import TEMPLATES, Template
 
-# After lower-casing, a word is a run of ASCII digits, ASCII letters and characters outside ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII digits, ASCII letters and characters outside ASCII. Java looks a named class up in a table,
+# but tries a list of ranges one by one for every character, which takes several times as long.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 # Runs have this many words, or all of a shorter template's. Their hash covers the first two, which every run has.
 _RUN = 3
 _DOCUMENT = ("doc_id", "text_hash", "n_words")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from duebook.llm.licenses.scan import scan_licenses
 from duebook.llm.licenses.templates import Template
 from duebook.llm.queries import corpus_table, license_findings
+from tests.helpers import plan_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -67,3 +68,16 @@ def test_standard_notices_null_ids_repeats_and_clashing_columns(spark):
     clashing = table.withColumns({name: F.lit(0) for name in ("words", "place", "template", "spans", "n_words")})
     found = [(row.doc_id, [span.label for span in row.spans]) for row in scan_licenses(clashing).collect()]
     assert sorted(found, key=str) == [(1, ["mit"]), (2, ["cc-by", "cc-by-nc"]), (None, ["all-rights-reserved"])]
+
+
+def test_words_end_at_ascii_separators_only_and_are_found_without_a_list_of_ranges(spark, tmp_path):
+    # Made up for the test: a license name with each kind of character between its words.
+    between = map(chr, [*range(0x100), 0x130, 0x2028, 0x212A, 0x3000, 0xFFFD, 0xFFFF, 0x1F600, 0x10FFFF])
+    texts = [*ODD_TEXTS, *[f"MIT{character}License" for character in between]]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+
+    findings = license_findings(spark, str(tmp_path))
+    patterns = re.findall(r", (\[\S+\]\+), 0\)", plan_of(findings))
+    assert patterns and not any("-" in pattern for pattern in patterns)
+    rows = by_id(findings)
+    assert [tuple(rows[at])[1:6] for at in range(len(texts))] == list(map(by_brute_force, texts))
