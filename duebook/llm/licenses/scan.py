license_findings: lower-case texts with Spark's lower, not translate

Symptom: The license scan still took 118 s of JVM CPU a GB, nearly all of it in the stage that prepares the words.
Evidence: Timed step by step, lower-casing with translate cost more than splitting the words. It looks every character up in a map.
Fix: Use Spark's lower, in a fixed locale and with the Kelvin sign masked, which gives the same matches for templates in ASCII. Other templates keep translate.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 528 -> 303 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3366 -> 1042 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 77 -> 26 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 284 -> 222 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -53,15 +53,28 @@ def scan_licenses(
     return spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(verified)).alias("spans")).drop("text_hash")
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0)
+def _words(lowered: Column) -> Column:
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+
+
+def _lower_for(templates: Sequence[Template], text: Column) -> Column:
+    """``text`` such that it matches ``templates`` whatever the case of its ASCII letters.
+
+    Spark's own lower-casing costs far less than ``ascii_lower``. That it changes other letters too is nothing to
+    templates in ASCII, once the Kelvin sign is kept from becoming a k. The collation shuts out the machine's locale.
+    """
+    if not all(template.text.isascii() for template in templates):
+        return ascii_lower(text)
+    masked = F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.collate(F.lower(F.collate(masked, "UNICODE")), "UTF8_BINARY")
 
 
 def _template_runs(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """Every run of every template, with its hash and its place."""
     listed = [F.struct(*[F.lit(value).alias(name) for name, value in each._asdict().items()]) for each in templates]
     rows = spark.range(1, numPartitions=1).select(F.posexplode(F.array(*listed)).alias("index", "entry"))
-    split = rows.select("index", "entry.*", _words(F.col("entry.text")).alias("words")).where("size(words) >= 2")
+    words = _words(ascii_lower(F.col("entry.text")))
+    split = rows.select("index", "entry.*", words.alias("words")).where("size(words) >= 2")
     places = split.selectExpr(
         "struct(index, label, exact, size(words) AS length) AS template",
         "words",
@@ -74,7 +87,7 @@ def _template_runs(spark: SparkSession, templates: Sequence[Template]) -> DataFr
 
 def _votes(documents: DataFrame, templates: Sequence[Template]) -> DataFrame:
     """Every match of a run with its ``diagonal``, and a row without a template so that no document goes missing."""
-    words = _words(text_or_empty("text"))
+    words = _words(_lower_for(templates, text_or_empty("text")))
     split = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), words.alias("words"))
     places = split.select("*", F.posexplode_outer("words").alias("place", "word"))
     # The words are compared as well, so no match rests on a hash alone. As a CASE, this stays out of the join key.

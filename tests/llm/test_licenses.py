@@ -4,10 +4,11 @@ import random
 import re
 import string
 
+import pytest
 from pyspark.sql import functions as F
 
-from duebook.llm.licenses.scan import scan_licenses
-from duebook.llm.licenses.templates import Template
+from duebook.llm.licenses.scan import _lower_for, scan_licenses
+from duebook.llm.licenses.templates import TEMPLATES, Template
 from duebook.llm.queries import corpus_table, license_findings
 from tests.helpers import plan_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -81,3 +82,38 @@ def test_words_end_at_ascii_separators_only_and_are_found_without_a_list_of_rang
     assert patterns and not any("-" in pattern for pattern in patterns)
     rows = by_id(findings)
     assert [tuple(rows[at])[1:6] for at in range(len(texts))] == list(map(by_brute_force, texts))
+
+
+def test_whole_texts_are_not_translated(spark, small_dir):
+    plan = plan_of(scan_licenses(corpus_table(spark, small_dir, "documents")))
+    (splitting,) = [step for step in plan.splitlines() if "AS text_hash" in step]
+    assert "regexp_extract_all" in splitting and "translate" not in splitting
+
+
+@pytest.fixture(params=["en", "tr"])
+def machine_locale(request, spark):
+    locales = spark._jvm.java.util.Locale
+    before = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag(request.param))
+    yield
+    locales.setDefault(before)
+
+
+# Made up for the test: names, and texts whose letters change case in unusual ways.
+@pytest.mark.parametrize(
+    ("name", "matching", "others"),
+    [
+        ("kind work", ["KIND Work", "É KIND WORK"], ["\N{KELVIN SIGN}ind work", "KİND work", "kınd work", None]),
+        ("Été libéré", ["ÉTé LIBéRé"], ["été libéré", "ÉTÉ LIBÉRÉ", ""]),
+    ],
+)
+def test_only_the_case_of_ascii_letters_is_ignored(spark, machine_locale, name, matching, others):
+    rows = by_id(scan_licenses(documents(spark, matching + others), [Template("own", name)]))
+    assert [text for at, text in enumerate(matching + others) if rows[at].spans] == matching
+
+
+def test_no_character_outside_ascii_is_lowered_into_it(spark):
+    characters = [chr(code) for code in [*range(0x80, 0xD800), *range(0xE000, 0x110000)]]
+    table = documents(spark, [" ".join(characters)])
+    lowered = table.select(_lower_for(TEMPLATES, F.col("text"))).first()[0].split(" ")
+    assert len(lowered) == len(characters) and not any(map(str.isascii, lowered))
