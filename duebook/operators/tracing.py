segment_model_quality: shuffle the parts of a key, not its digest

Symptom: Tracing scores back to the zone shuffled 111 MB for 0.10 GB of input.
Evidence: 65 MB of that was 1.3 million zone rows on their way to the join, each with a 32-byte digest that does not compress.
Fix: The digest now only chooses a row's partition. Its short, repetitive parts travel, and it is made again on arrival. The join still compares whole keys and nothing more is broadcast. collections_worklist uses the same code.
Effect: at 1 GB of input CPU 349 -> 403 s, shuffle 1.09 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 319 -> 168 MB; at 6 GB of input CPU 956 -> 978 s, shuffle 6.56 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 319 -> 407 s, shuffle 1.09 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 319 -> 168 MB.

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.cluster.session import shuffle_partitions
 from duebook.cluster.skew import first_rows, join_lookup
 from duebook.cluster.workspace import materialise
+from duebook.functions.keys import record_key
 from duebook.functions.periods import in_periods, periods_of
 from duebook.operators.evaluation import OUTCOMES, PRECISION_AND_RECALL, verdict_metrics
 from duebook.operators.modelling import anonymise, number_repeats
@@ -26,18 +28,38 @@ def trace_scores(
     """``scores`` with the ``predictors`` of the ``labelled`` rows that they were given for.
 
     A run's salt makes the keys of its period again. Only the periods of runs with scores are read,
-    and a period is numbered once however many runs share it. Keys are shuffled as bytes, at half their size.
+    and a period is numbered once however many runs share it. The keys of the scores are shuffled as bytes,
+    at half their size, and those of the rows not at all.
     """
     scored_runs = materialise(runs.join(scores.select("run_id").distinct(), "run_id", "left_semi"), "runs")
     numbered = number_repeats(labelled.where(in_periods(periods_of(scored_runs))), predictors, keep=PERIOD)
     per_run = join_lookup(numbered, scored_runs.select("run_id", "key_salt", *PERIOD), PERIOD)
-    records = anonymise(per_run, F.col("key_salt")).withColumn("packed_key", F.unhex("record_key"))
+    records = _records_by_key(per_run, predictors)
 
     # Other text gets a digest of another length, which matches nothing and, unlike null, crowds no task.
     key = F.col("record_key")
     digits = F.when(key.rlike(r"\A[0-9a-f]{64}\z"), key).otherwise(F.md5(key))
     packed = scores.select(*SCORE_COLUMNS, F.unhex(digits).alias("packed_key"))
-    return packed.join(records.select(*_RECORD, *predictors), _RECORD, how).drop("packed_key")
+    return packed.join(records, _RECORD, how).drop("packed_key")
+
+
+def _records_by_key(per_run: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """The key, run and ``predictors`` of each row, in the partitions that a join on key and run needs.
+
+    A digest does not compress, but the short and repetitive parts that it is made of do. So the key only
+    chooses a row's partition, the parts travel, and the key is made again on arrival.
+    """
+
+    def packed(key: Column) -> Column:
+        # No key is null. Unless told so, Spark computes each digest once more to make sure.
+        return F.coalesce(F.unhex(key), F.lit(b""))
+
+    salt = F.col("key_salt")
+    destination = packed(record_key(F.col("stem"), F.col("occurrence"), salt))
+    parts = per_run.select("occurrence", *predictors, "stem", "run_id", "key_salt")
+    # Left to Spark, partitions would be merged by their compressed size, and each task would sort more rows.
+    arrived = parts.repartition(shuffle_partitions(per_run.sparkSession), destination, "run_id")
+    return anonymise(arrived, salt).withColumn("packed_key", packed(F.col("record_key"))).select(*_RECORD, *predictors)
 
 
 def collections_worklist(
