@@ -14,8 +14,9 @@ from duebook.functions.keys import TRAIN
 from duebook.operators import features
 from duebook.operators.classifiers import VECTOR_OF
 from duebook.operators.modelling import rows_on
+from duebook.operators.reshape import as_rows
 from duebook.plans.train import stored_split
-from duebook.schema import LABEL, MODELS
+from duebook.schema import FOREST, LABEL, LOGISTIC, MODELS
 from duebook.settings import DEFAULT_EXPERIMENT, Experiment
 from duebook.sources.model_store import save_model
 from duebook.sources.tables import replace_table
@@ -40,19 +41,24 @@ def store_feature_vectors(
     """Write each model's vectors to ``output/vectors`` and what makes them to ``output/preparation``.
 
     Returns the name of every vector position, with how often it is used and the sum of its entries.
+    Encoding is the costly step, so it is done once: the logistic vectors are the forest's stored ones, scaled.
     """
     split = stored_split(read_zone(spark, zone), experiment)
     preparation = features.learn_preparation(rows_on(split, TRAIN), experiment.predictors, exact_medians=True)
-    writes = []
+    record, forest_folder = ("record_key", LABEL, "side"), f"{output}/vectors/model={FOREST}"
+    encoded = preparation.encoding().transform(split).select(*record, features.FEATURES)
+    writes = [partial(replace_table, encoded, forest_folder)]
     for name, vector in VECTOR_OF.items():
         pipeline = PipelineModel(preparation.stages(vector))
-        vectors = pipeline.transform(split).select("record_key", LABEL, "side", F.col(vector).alias(features.FEATURES))
-        writes.append(partial(replace_table, vectors, f"{output}/vectors/model={name}"))
         writes.append(partial(save_model, spark, pipeline, f"{output}/preparation", experiment.run_id, name))
     run_together(spark, *writes)
 
+    both = preparation.scaling().transform(spark.read.schema(encoded.schema).parquet(forest_folder))
+    scaled = both.select(*record, F.col(features.SCALED_FEATURES).alias(features.FEATURES))
+    replace_table(scaled, f"{output}/vectors/model={LOGISTIC}")
+
     positions = [(name, *position) for name in MODELS for position in enumerate(preparation.feature_names)]
     return features.describe_vectors(
-        spark.read.parquet(f"{output}/vectors"),
+        both.select(as_rows({"model": name, features.FEATURES: F.col(vector)} for name, vector in VECTOR_OF.items())),
         small_table(spark, positions, "model string, feature_index int, feature_name string"),
     )
