@@ -17,7 +17,7 @@ from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.cluster.session import run_together
@@ -26,7 +26,7 @@ from duebook.cluster.workspace import materialise
 from duebook.functions.keys import TEST, TRAIN
 from duebook.functions.parsing import finite
 from duebook.functions.sql_text import sql_text
-from duebook.operators.medians import lower_medians
+from duebook.operators.medians import Outline, lower_medians, outline_columns
 from duebook.operators.modelling import side_counts
 from duebook.schema import CATEGORICAL_PREDICTORS, MISSING, NUMERIC_PREDICTORS, PREDICTORS
 
@@ -160,27 +160,19 @@ def learn_numerics(
     if not names:
         return {}
     numbers = train.selectExpr(*[f"{_number(name)} AS {name}" for name in names])
-    described = [
-        f"""struct(
-            count({name}) AS known, count(*) - count({name}) AS unknown, avg({name}) AS mean,
-            var_pop({name}) AS variance, min({name}) < max({name}) AS varies
-        ) AS {name}"""
-        for name in names
-    ]
-    moments, medians = run_together(
-        train.sparkSession,
-        numbers.selectExpr(*described).first,
-        partial(lower_medians, numbers, names, 0.0 if exact_medians else _MEDIAN_TOLERANCE),
-    )
-    return {name: NumericRule(median, _filled_deviation(moments[name], median)) for name, median in medians.items()}
+    outlines = outline_columns(numbers, names)
+    medians = lower_medians(numbers, names, 0.0 if exact_medians else _MEDIAN_TOLERANCE, outlines)
+    return {name: NumericRule(median, _filled_deviation(outlines[name], median)) for name, median in medians.items()}
 
 
-def _filled_deviation(moments: Row, median: float | None) -> float:
-    """The sample standard deviation after filling, by pooling the known values with copies of the median."""
-    if not moments.varies:
+def _filled_deviation(outline: Outline, median: float | None) -> float:
+    """The sample standard deviation after filling, by pooling the bins of known values with copies of the median."""
+    if all(found.low == found.high == median for found in outline.bins):
         return 0.0
-    rows, shift = moments.known + moments.unknown, moments.mean - median
-    squares = moments.variance * moments.known + shift * shift * moments.known * moments.unknown / rows
+    groups = [(outline.nulls, 0.0, 0.0), *[(found.size, found.mean - median, found.variance) for found in outline.bins]]
+    rows = sum(size for size, _, _ in groups)
+    centre = sum(size * shift for size, shift, _ in groups) / rows
+    squares = sum(size * (variance + (shift - centre) * (shift - centre)) for size, shift, variance in groups)
     return math.sqrt(squares / (rows - 1)) if math.isfinite(squares) else 0.0
 
 

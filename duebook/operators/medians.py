@@ -8,16 +8,28 @@ Two passes usually come within a thousandth of the middle, and each further one
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from duebook.cluster.workspace import materialise, temporary_tables
+
 _BINS_PER_DOUBLING = 16
 _FINER_BINS = 4096
 # Added to binary exponents to make those of all doubles positive.
 _EXPONENT_SHIFT = 1100
+# Storing a larger share of the rows costs more than reading them all again.
+_MOST_STORED_SHARE = 0.25
+
+
+@dataclass(frozen=True)
+class Outline:
+    """A column's number of ``nulls``, and coarse ``bins`` of its values: size, low, high, mean and variance."""
+
+    nulls: int
+    bins: Sequence[Row]
 
 
 @dataclass(frozen=True)
@@ -29,14 +41,18 @@ class _Range:
     size: int | None = None
     place: int | None = None
 
+    def holds(self, name: str) -> str:
+        return f"{name} >= {self.low!r}D AND {name} <= {self.high!r}D"
+
     def bin_of(self, name: str) -> str:
         """SQL for a bin that rises with the column ``name``; null outside the range. The bins are few at any size."""
         if self.size is None:
             exponent = f"coalesce(log2(abs({name})) + {_EXPONENT_SHIFT}, 0)"
-            return f"signum({name}) * floor({exponent} * {_BINS_PER_DOUBLING})"
+            # The first pass counts the nulls too, in a bin of their own.
+            return f"coalesce(signum({name}) * floor({exponent} * {_BINS_PER_DOUBLING}), double('NaN'))"
         low, high = f"{self.low!r}D", f"{self.high!r}D"
         finer = name if self.size <= _FINER_BINS else f"rint(({name} - {low}) / ({high} - {low}) * {_FINER_BINS})"
-        return f"IF({name} >= {low} AND {name} <= {high}, {finer}, NULL)"
+        return f"IF({self.holds(name)}, {finer}, NULL)"
 
     def narrowed(self, bins: Iterable[Row]) -> _Range:
         """The one of this range's ``bins`` that holds the median."""
@@ -49,38 +65,68 @@ class _Range:
         raise RuntimeError("The rows changed between two passes; store them before asking for their medians")
 
 
-def lower_medians(rows: DataFrame, columns: Sequence[str], tolerance: float = 0.0) -> dict[str, float | None]:
+def outline_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, Outline]:
+    """The first pass of :func:`lower_medians`, which also tells how the values of ``columns`` are spread."""
+    moments = F.avg("value").alias("mean"), F.var_pop("value").alias("variance")
+    return {
+        name: Outline(
+            nulls=sum(found.size for found in bins if found.low is None),
+            bins=sorted((found for found in bins if found.low is not None), key=lambda found: found.low),
+        )
+        for name, bins in _histograms(rows, dict.fromkeys(columns, _Range()), *moments).items()
+    }
+
+
+def lower_medians(
+    rows: DataFrame, columns: Sequence[str], tolerance: float = 0.0, outlines: Mapping[str, Outline] | None = None
+) -> dict[str, float | None]:
     """The median of each of ``columns``, which hold finite doubles or nulls; ``None`` without values.
 
     Of an even number of values it is the lower middle one. With a ``tolerance``, it may
     instead be a value whose place is off by at most that fraction of the column's values.
+    Passing the columns' ``outlines`` saves the first pass.
     """
-    medians: dict[str, float | None] = dict.fromkeys(columns)
-    searching, sizes = dict.fromkeys(columns, _Range()), {}
-    while searching:
-        histograms, still_searching = _histograms(rows, searching), {}
-        for name, bins in histograms.items():
-            sizes.setdefault(name, sum(found.size for found in bins))
-            closer = searching[name].narrowed(bins)
-            if closer.low == closer.high or closer.place - 1 <= tolerance * sizes[name]:
-                medians[name] = closer.low
-            else:
-                still_searching[name] = closer
-        searching = still_searching
-    return medians
-
-
-def _histograms(rows: DataFrame, ranges: dict[str, _Range]) -> dict[str, list[Row]]:
-    """The filled bins of every range, from one scan."""
+    if not columns:
+        return {}
+    outlines = outlines or outline_columns(rows, columns)
+    sizes = {name: sum(found.size for found in outlines[name].bins) for name in columns}
+    ranges = {name: _Range().narrowed(outlines[name].bins) for name in columns if sizes[name]}
+
+    def unsettled() -> dict[str, _Range]:
+        return {
+            name: near
+            for name, near in ranges.items()
+            if near.low < near.high and near.place - 1 > tolerance * sizes[name]
+        }
+
+    with temporary_tables():
+        if not tolerance and unsettled():
+            rows = _rows_within(rows, unsettled(), max(sizes.values()))
+        while searching := unsettled():
+            ranges |= {name: searching[name].narrowed(bins) for name, bins in _histograms(rows, searching).items()}
+    return {name: ranges[name].low if sizes[name] else None for name in columns}
+
+
+def _rows_within(rows: DataFrame, ranges: Mapping[str, _Range], total: int) -> DataFrame:
+    """Those of ``total`` rows that lie in any of ``ranges``, stored, if they are few and have several passes ahead."""
+    sizes = [near.size for near in ranges.values()]
+    if max(sizes) <= _FINER_BINS or sum(sizes) > _MOST_STORED_SHARE * total:
+        return rows
+    within = " OR ".join(near.holds(name) for name, near in ranges.items())
+    return materialise(rows.select(*ranges).where(within), "middles")
+
+
+def _histograms(rows: DataFrame, ranges: Mapping[str, _Range], *measures: Column) -> dict[str, list[Row]]:
+    """The filled bins of every range, with any further ``measures`` of their values, from one scan."""
     names = list(ranges)
     cells = ", ".join(f"{number}, {ranges[name].bin_of(name)}, {name}" for number, name in enumerate(names))
     bins = (
         rows.selectExpr(f"stack({len(names)}, {cells}) AS (number, bin, value)")
         .where("bin IS NOT NULL")
         .groupBy("number", "bin")
-        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"), *measures)
     )
-    histograms: dict[str, list[Row]] = {}
+    histograms: dict[str, list[Row]] = {name: [] for name in names}
     for found in bins.collect():
-        histograms.setdefault(names[found.number], []).append(found)
+        histograms[names[found.number]].append(found)
     return histograms

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import math
+import random
+import statistics
+from pathlib import Path
+
 import numpy as np
 import pytest
 
+from duebook.cluster.workspace import shared_folder, small_table
+from duebook.operators import features, medians
 from duebook.plans import feature_tables
 from duebook.queries.inputs import TRUSTED
 from duebook.schema import FOREST, MODELS
@@ -44,3 +51,41 @@ def test_a_zone_without_rows_leaves_both_tables_empty(spark, empty_dir, tmp_path
     report = feature_tables.store_feature_vectors(spark, TRUSTED.location(empty_dir), str(tmp_path))
     assert {(row.nonzero_rows, row.total) for row in report.collect()} == {(0, 0.0)}
     assert all(spark.read.parquet(f"{tmp_path}/vectors/model={name}").isEmpty() for name in MODELS)
+
+
+def test_deviations_come_with_the_first_pass_of_the_medians(spark, monkeypatch):
+    columns = {
+        "gaps": [None, math.nan, math.inf, -3.0, 0.0, 8.0, 8.0],
+        "offset": [1e9, 1e9, 1e9 + 0.25, None, None, None, 1e9 + 0.5],
+        "constant": [0.1] * 6 + [None],
+        "nothing": [None] * 7,
+        "overflowing": [1e300, -1e300, 5.0, None, None, None, None],
+    }
+    table = small_table(spark, zip(*columns.values(), strict=True), ", ".join(f"{name} double" for name in columns))
+    plans, collect = [], type(table).collect
+    monkeypatch.setattr(type(table), "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
+    rules = features.learn_numerics(table, list(columns), exact_medians=True)
+    assert medians.lower_medians(table, []) == {}
+    assert len(plans) == 2
+    assert {name: (rule.median, rule.deviation) for name, rule in rules.items()} == {
+        "gaps": (0.0, pytest.approx(statistics.stdev([0, 0, 0, -3, 0, 8, 8]), rel=1e-12)),
+        "offset": (1e9, pytest.approx(statistics.stdev([0, 0, 0, 0, 0, 0.25, 0.5]))),
+        "constant": (0.1, 0.0),
+        "nothing": (None, 0.0),
+        "overflowing": (5.0, 0.0),
+    }
+
+
+def test_later_passes_for_exact_medians_read_only_the_rows_near_the_middle(spark, monkeypatch):
+    dice = random.Random(1)
+    rows = [(dice.uniform(0, 1000), dice.choice([None, dice.gauss(-100, 20)])) for _ in range(100_000)] * 2
+    passes, histograms = [], medians._histograms
+    monkeypatch.setattr(medians, "_histograms", lambda *given: passes.append(given[0].count()) or histograms(*given))
+    rules = features.learn_numerics(small_table(spark, rows, "a double, b double"), ["a", "b"], exact_medians=True)
+
+    assert passes[0] == len(rows) and max(passes[1:]) < len(rows) / 4
+    assert not list(Path(shared_folder(spark)).glob("duebook-middles*"))
+    for rule, values in zip(rules.values(), zip(*rows, strict=True), strict=True):
+        assert rule.median == statistics.median_low(value for value in values if value is not None)
+        filled = [rule.median if value is None else value for value in values]
+        assert rule.deviation == pytest.approx(np.std(filled, ddof=1), rel=1e-12)
